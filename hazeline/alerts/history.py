@@ -10,8 +10,8 @@ from hazeline.functions.columns import any_of
 from hazeline.functions.measures import is_critical
 from hazeline.functions.time import hour_bit, seconds_between, utc_day
 from hazeline.operators.joins import lookup
-from hazeline.operators.series import with_running
 from hazeline.schema import LIMITS
+from hazeline.sources.workspace import materialize
 
 # 2^14 registers per sketch: at most 16 KB and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -39,31 +39,50 @@ def reconcile(readings: DataFrame, alerts: DataFrame, limits: Mapping[str, float
 def recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """For each alert, when its city's air was next back within the alert's own threshold.
 
-    Alerts and good readings are laid on one timeline per city and rule, which is then read backwards, so an
-    alert is never paired with the readings after it.
+    On days with alerts, alerts and good readings are laid on one timeline per city and rule, which is read
+    backwards. Of all other days only the first good reading is kept. No alert is paired with its later readings.
     """
     rule = ["city_id", "pollutant", "threshold"]
-    raised = alerts.dropna(subset=rule).where(F.col("pollutant").isin(*LIMITS))
-    values = readings.select("record_id", "city_id", "ts", measured_values(tuple(LIMITS)))
-    within = lookup(values, raised.select(*rule).distinct(), ["city_id", "pollutant"], "record_id").where(
-        F.col("measured_value").between(0, F.col("threshold"))
+    rule_day = [*rule, "day"]
+    raised = alerts.dropna(subset=rule).where(F.col("pollutant").isin(*LIMITS)).withColumn("day", utc_day())
+    alert_days = materialize(raised.groupBy(*rule_day).agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+
+    def good_readings(rules: DataFrame, on: list[str]) -> DataFrame:
+        """Readings within the threshold of ``rules``, which are packed so that each reading is joined once."""
+        packed = rules.groupBy(*on).agg(F.collect_list(F.struct(*rules.drop(*on).columns)).alias("rules"))
+        value = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in LIMITS))
+        tested = lookup(readings.withColumn("day", utc_day()), packed, on, "record_id").select("*", F.inline("rules"))
+        return tested.where(value.between(0, F.col("threshold")))
+
+    later = Window.rowsBetween(Window.unboundedPreceding, -1)
+    after_the_day = (
+        good_readings(alert_days.select(*rule).distinct(), ["city_id"])
+        .select(*rule_day, "ts")
+        .unionByName(alert_days.select(*rule_day), allowMissingColumns=True)
+        .groupBy(*rule_day)
+        .agg(F.min(F.min("ts")).over(later.partitionBy(*rule).orderBy(F.desc("day"))).alias("on_later_day"))
     )
-    timeline = (
-        within.select(*rule, "ts", F.lit(False).alias("alert"))
-        .unionByName(raised.select(*rule, "ts", F.lit(True).alias("alert")))
-        .groupBy(*rule, "ts")
-        .agg(F.bool_or("alert").alias("any_alert"), F.bool_and("alert").alias("only_alerts"))
+    # Everything after a day's last alert shares one point on the timeline, which has no ts.
+    in_the_day = (
+        good_readings(alert_days, ["city_id", "day"])
+        .where(F.col("ts") > F.col("first"))
+        .select(*rule_day, F.when(F.col("ts") <= F.col("last"), F.col("ts")).alias("ts"), F.col("ts").alias("good"))
+        .unionByName(raised.select(*rule_day, "ts", F.lit(True).alias("alert")), allowMissingColumns=True)
+        .groupBy(*rule_day, "ts")
+        .agg(F.min("good").alias("good"), F.bool_or("alert").alias("alert"))
+        .withColumn("on_same_day", F.min("good").over(later.partitionBy(*rule_day).orderBy(F.desc_nulls_first("ts"))))
+        .where("alert")
     )
-    next_good = {"recovered_at": (F.min, F.when(~F.col("only_alerts"), F.col("ts")))}
-    outcomes = with_running(timeline, rule, utc_day(), ["ts"], next_good, backwards=True).where("any_alert")
-    return raised.join(outcomes, [*rule, "ts"]).select(
+    outcomes = in_the_day.join(after_the_day, rule_day, "left")
+    recovered_at = F.coalesce("on_same_day", "on_later_day")
+    return raised.join(outcomes, [*rule_day, "ts"], "left").select(
         "alert_id",
         "city_id",
         "pollutant",
         "ts",
-        "recovered_at",
-        seconds_between("ts", "recovered_at").alias("recovery_seconds"),
-        F.col("recovered_at").isNull().alias("still_active"),
+        recovered_at.alias("recovered_at"),
+        seconds_between("ts", recovered_at).alias("recovery_seconds"),
+        recovered_at.isNull().alias("still_active"),
     )
 
 

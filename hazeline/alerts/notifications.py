@@ -20,6 +20,7 @@ from hazeline.operators.joins import lookup
 from hazeline.sources.workspace import materialize
 
 SERIES = ["city_id", "pollutant"]
+BLOCK = [*SERIES, "block"]
 QUIET_TIMES_PER_BLOCK = 16
 
 # A quiet time holds at most a reminder and an escalation, and a block may open with one more escalation.
@@ -38,26 +39,36 @@ def notifications(alerts: DataFrame, quiet_seconds: int = 6 * HOUR) -> DataFrame
         is_critical().alias("critical"),
     )
     blocks = materialize(_linked_blocks(log, quiet))
-    sent = blocks.join(_block_entries(blocks, quiet), [*SERIES, "block"]).select(
-        *SERIES, "block", "before", _path_from(F.col("entry")).alias("sent")
+    paths = materialize(
+        blocks.join(_block_entries(blocks, quiet), BLOCK).select(
+            *BLOCK, F.concat(F.array("before"), _path_from(F.col("entry"))).alias("path")
+        )
     )
 
     # Each alert is charged to the notification in force, which for a sent alert is itself.
-    so_far = F.filter("sent", lambda alert: F.struct(alert.at, alert.alert_id) <= F.struct("at", "alert_id"))
-    charged = lookup(log, sent, [*SERIES, "block"], "alert_id").select(
-        *SERIES, "alert_id", F.concat(F.array("before"), so_far).alias("history")
+    moments = F.transform(F.array_compact("path"), lambda sent: F.array(sent.at, sent.alert_id))
+    sent_at = paths.select(*BLOCK, moments.alias("moments"))
+    in_force = F.element_at(F.filter("moments", lambda moment: moment <= F.col("own")), -1)[1]
+    charges = (
+        lookup(log.withColumn("own", F.array("at", "alert_id")), sent_at, BLOCK, "alert_id")
+        .groupBy(in_force.alias("alert_id"))
+        .agg((F.count("*") - 1).alias("held_back"))
     )
-    current, previous = (F.try_element_at("history", F.lit(place)) for place in (-1, -2))
-    reason = (
-        F.when(previous.isNull(), "first").when(current.at - previous.at >= quiet, "reminder").otherwise("escalation")
+
+    previous = F.col("path")[F.col("step") - 1]
+    reason = F.when(previous.isNull(), "first").when(F.col("sent.at") - previous.at >= quiet, "reminder")
+    return (
+        paths.select("*", F.posexplode("path").alias("step", "sent"))
+        .where("step > 0")
+        .select(
+            "sent.alert_id",
+            *SERIES,
+            F.timestamp_micros("sent.at").alias("ts"),
+            "sent.alert_level",
+            reason.otherwise("escalation").alias("reason"),
+        )
+        .join(charges, "alert_id", "left")
     )
-    is_sent = current.alert_id == F.col("alert_id")
-    return charged.groupBy(
-        current.alert_id.alias("alert_id"),
-        *SERIES,
-        F.timestamp_micros(current.at).alias("ts"),
-        current.alert_level.alias("alert_level"),
-    ).agg(F.max(F.when(is_sent, reason)).alias("reason"), F.count_if(~is_sent).alias("held_back"))
 
 
 def _linked_blocks(log: DataFrame, quiet: int) -> DataFrame:
@@ -66,11 +77,11 @@ def _linked_blocks(log: DataFrame, quiet: int) -> DataFrame:
     Of one instant only the first critical and the first other alert can be sent, so the clock bounds the array.
     """
     candidates = (
-        log.groupBy(*SERIES, "block", "at", "critical")
+        log.groupBy(*BLOCK, "at", "critical")
         .agg(F.min(F.struct("alert_id", "alert_level")).alias("first"))
-        .select(*SERIES, "block", "at", "critical", "first.*")
+        .select(*BLOCK, "at", "critical", "first.*")
     )
-    block = Window.partitionBy(*SERIES, "block")
+    block = Window.partitionBy(*BLOCK)
     later = block.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
     reminder = F.count("*").over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, quiet - 1))
     escalation = F.when(~F.col("critical"), F.min(F.when(F.col("critical"), F.col("place"))).over(later))
@@ -78,7 +89,7 @@ def _linked_blocks(log: DataFrame, quiet: int) -> DataFrame:
     return (
         candidates.withColumn("place", F.row_number().over(block.orderBy("at", "alert_id")) - 1)
         .withColumn("next", F.least(reminder.cast("int"), escalation))
-        .groupBy(*SERIES, "block")
+        .groupBy(*BLOCK)
         .agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
     )
 

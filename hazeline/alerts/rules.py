@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.measures import row_per_measure, severity
 from hazeline.functions.time import utc_day
 from hazeline.operators.joins import lookup
-from hazeline.schema import ANY_MEASURE, CONCENTRATION, LIMITS, MEASURES, POLLUTANTS
+from hazeline.schema import ALERTS, ANY_MEASURE, CONCENTRATION, LIMITS, MEASURES, POLLUTANTS
 from hazeline.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -62,12 +62,12 @@ def proposed_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """The alerts that each sound rule of a rule table would have raised on stored ``readings``."""
     sound = with_rule_problem(rules).where("problem is null").drop("problem")
     values = readings.select("record_id", "city_id", "ts", measured_values())
-    value, threshold = F.col("measured_value").cast("double"), F.col("threshold")
+    value, threshold = F.col("value"), F.col("threshold")
     return (
-        lookup(values, sound, ["pollutant"], "record_id")
+        lookup(values.withColumn("value", F.col("measured_value").cast("double")), sound, ["pollutant"], "record_id")
         .where(value > threshold)
-        .select("rule_id", "record_id", "rule_set", "city_id", "ts", "pollutant", "threshold", "measured_value")
         .withColumn("alert_level", severity(F.col("pollutant"), value, threshold))
+        .select("rule_id", "record_id", "rule_set", *ALERTS.columns[1:])
     )
 
 
@@ -107,14 +107,21 @@ def sweep_thresholds(readings: DataFrame, step: int = 5, steps: int = 400) -> Da
     for kind, rows in kinds.items():
         tallies = tallies.unionByName(tally(rows, kind))
 
-    # A value is critical for the thresholds up to half its rung.
-    counts = tallies.groupBy("pollutant", "rung").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds))
-    critical = counts.select("pollutant", F.floor(F.col("rung") / 2).alias("rung"), F.col("alerts").alias("critical_alerts"))
     from_the_top = Window.partitionBy("pollutant").orderBy(F.desc("rung"))
-    figures = ("alerts", "critical_alerts", "cities", "city_days")
-    return (
-        counts.unionByName(critical, allowMissingColumns=True)
-        .withColumns({"own": F.col("alerts").isNotNull()} | {name: F.sum(name).over(from_the_top) for name in figures})
-        .where(F.col("own") & (F.col("rung") <= steps))
-        .select("pollutant", (F.col("rung") * step).cast("int").alias("threshold"), *figures)
+    reaching = (F.sum(F.count_if(F.col("kind") == kind)).over(from_the_top).alias(kind) for kind in kinds)
+    ladders = (
+        tallies.groupBy("pollutant", "rung")
+        .agg(*reaching)
+        .groupBy("pollutant")
+        .agg(F.sort_array(F.collect_list(F.struct("rung", *kinds))).alias("ladder"))
+    )
+    # The critical alerts of a threshold are the alerts of twice that threshold.
+    critical = F.element_at("ladder", (F.col("rung") * 2).cast("int")).alerts
+    return ladders.select("*", F.inline(F.slice("ladder", 1, steps))).select(
+        "pollutant",
+        (F.col("rung") * step).cast("int").alias("threshold"),
+        "alerts",
+        critical.alias("critical_alerts"),
+        "cities",
+        "city_days",
     )

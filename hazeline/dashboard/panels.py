@@ -109,6 +109,6 @@ def _newest(facts: DataFrame, cities: DataFrame, key: str, count: int) -> DataFr
         named_shortlist = cities.select("city_id", "city_name").join(F.broadcast(shortlist), "city_id")
         if (candidates := materialize(named_shortlist)).count() >= count:
             known = candidates
-    top = known.orderBy(*newest_first).limit(count)
-    ordered = top.agg(F.sort_array(F.collect_list(F.struct("ts", key, F.struct("*").alias("row"))), asc=False).alias("rows"))
-    return ordered.select(F.posexplode("rows.row")).select((F.col("pos") + 1).alias("place"), "col.*")
+    entries = F.collect_list(F.struct("ts", key, F.struct("*").alias("row")))
+    in_order = known.orderBy(*newest_first).limit(count).agg(F.sort_array(entries, asc=False).row.alias("rows"))
+    return in_order.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("place"), "col.*")

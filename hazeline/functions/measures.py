@@ -1,6 +1,7 @@
 """Expressions on pollutant concentrations and the air-quality index."""
 
 from collections.abc import Callable, Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,9 +47,22 @@ def usable(value: ColumnOrName) -> Column:
     return F.when(column(value) >= 0, column(value))
 
 
+def hundredths(value: ColumnOrName) -> Column:
+    """A concentration as a whole number, which stays exact and is far cheaper to sum and sort than a decimal."""
+    return (column(value) * 100).cast("bigint")
+
+
+def from_hundredths(number: ColumnOrName) -> Column:
+    """The inverse of :func:`hundredths`."""
+    return (column(number).cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast(CONCENTRATION)
+
+
 def mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean of decimals as a double. The sum is exact, so partitioning cannot change it."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+    """Aggregate: the mean of concentrations as a double.
+
+    It is one division of whole numbers, so equal means are equal doubles, whatever the counts and the partitioning.
+    """
+    return F.try_divide(hundredths(F.sum(value)), F.count(value) * 100)
 
 
 def rounded_mean(value: ColumnOrName) -> Column:
@@ -57,8 +71,7 @@ def rounded_mean(value: ColumnOrName) -> Column:
     ``avg`` would round to six places first, which can push a mean just under a half over it.
     """
     count = F.count(value)
-    hundredths = F.call_function("div", F.sum(value) * 200 + count, F.nullifzero(count * 2))
-    return (hundredths.cast("decimal(18,0)") / 100).cast(CONCENTRATION)
+    return from_hundredths(F.call_function("div", F.sum(value) * 200 + count, F.nullifzero(count * 2)))
 
 
 def mean_exceeds(value: ColumnOrName, limit: int) -> Column:

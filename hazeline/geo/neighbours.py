@@ -1,26 +1,29 @@
 """Holding each city against the cities around it."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.measures import pearson
-from hazeline.functions.time import DAY, seconds_between
+from hazeline.functions.measures import from_hundredths, hundredths
+from hazeline.functions.time import DAY, MICROS
 from hazeline.geo import NEIGHBOURHOOD_KM
 from hazeline.operators.latest import latest_per_city
+from hazeline.operators.layout import spread
 from hazeline.operators.resample import daily_levels, hourly_means, measured
 from hazeline.operators.spatial import Boxes, located, nearest
-from hazeline.schema import CONCENTRATION
 from hazeline.sources.workspace import materialize
 
-HOURS_PER_PACK = 7 * 24
+# Correlations this close count as tied.
+_ROUNDING_NOISE = 1e-13
 
 
 def stand_ins(readings: DataFrame, cities: DataFrame, count: int = 3, fresh_seconds: int = DAY) -> DataFrame:
     """For every city, the nearest others whose PM2.5 is at most ``fresh_seconds`` older than the newest reading."""
-    newest = readings.agg(F.max("ts")).scalar()
-    fresh = measured(readings, "pm25").where(seconds_between("ts", newest) <= fresh_seconds)
+    newest = readings.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
+    fresh = measured(readings, "pm25").where(F.col("ts") >= F.timestamp_micros(F.lit(newest - fresh_seconds * MICROS)))
     reporting = materialize(latest_per_city(fresh, "pm25").join(located(cities), "city_id"))
     values = reporting.select(F.col("city_id").alias("neighbour_id"), F.col("pm25").alias("neighbour_pm25"))
     return (
@@ -38,14 +41,14 @@ def hotspots(
     min_neighbours: int = 2,
 ) -> DataFrame:
     """Days on which a city's PM2.5 level is above ``percent`` of the exact median level of its neighbours."""
-    levels = daily_levels(readings, "pm25").withColumn("value", (F.col("level") * 100).cast("bigint"))
+    levels = daily_levels(readings, "pm25").withColumn("value", hundredths("level"))
     schema = "city_id long, utc_day date, value long, neighbours long, twice_median long"
     medians = Boxes(located(cities)).reduce_neighbours(levels, ["utc_day"], radius_km, _medians, schema)
     stands_out = F.col("value") * 200 > F.col("twice_median") * percent
     return medians.where(stands_out & (F.col("neighbours") >= min_neighbours)).select(
         "city_id",
         "utc_day",
-        (F.col("value").cast("decimal(10,0)") / 100).cast(CONCENTRATION).alias("pm25_level"),
+        from_hundredths("value").alias("pm25_level"),
         "neighbours",
         (F.col("twice_median").cast("decimal(10,0)") / 200).cast("decimal(9,3)").alias("neighbour_median"),
     )
@@ -61,42 +64,58 @@ def lead_lag(
 ) -> DataFrame:
     """For each city and its nearest neighbours, the shift in hours at which their PM2.5 agrees best.
 
-    A positive lag means that the city leads. Series are joined as packs of a week, and only then unpacked by
-    hour and lag straight into the aggregation, so the multiplied rows are never shuffled.
+    A positive lag means that the city leads. A city's hourly means travel as one array, whose length the
+    calendar bounds, so trying the lags multiplies no rows.
     """
-    hours = materialize(hourly_means(readings, "pm25").drop("readings"))
-    places = located(cities).join(hours.select("city_id").distinct(), "city_id")
-    pairs = nearest(places, places, count, radius_km).select("city_id", "neighbour_id")
-
-    own = _packs(hours, 0).toDF("city_id", "pack", "own")
-    theirs = _packs(hours, max_lag).toDF("neighbour_id", "pack", "theirs")
-    lags = (
-        pairs.join(own, "city_id")
-        .join(theirs, ["neighbour_id", "pack"])
-        .select("city_id", "neighbour_id", "theirs", F.posexplode("own").alias("offset", "a"))
-        .where("a is not null")
-        .select("*", F.posexplode(F.slice("theirs", F.col("offset") + 1, 2 * max_lag + 1)).alias("shift", "b"))
-        .where("b is not null")
-        .groupBy("city_id", "neighbour_id", (F.col("shift") - max_lag).alias("lag_hours"))
-        .agg(pearson("a", "b").alias("correlation"), F.count("*").alias("matched_hours"))
-        .where(F.col("correlation").isNotNull() & (F.col("matched_hours") >= min_hours))
+    series = materialize(
+        hourly_means(readings, "pm25")
+        .groupBy("city_id")
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "mean"))).alias("series"))
+        .select("city_id", F.col("series.hour").alias("hours"), F.col("series.mean").alias("means"))
+    )
+    places = located(cities).join(series, "city_id", "left_semi")
+    pairs = (
+        spread(nearest(places, places, count, radius_km), "city_id")
+        .join(series, "city_id")
+        .join(series.toDF("neighbour_id", "their_hours", "their_means"), "neighbour_id")
     )
-    # Correlations that differ only by rounding noise count as tied.
-    best = F.min_by(F.struct("lag_hours", "correlation", "matched_hours"), F.struct(-F.round("correlation", 13), "lag_hours"))
-    return lags.groupBy("city_id", "neighbour_id").agg(best.alias("best")).select("city_id", "neighbour_id", "best.*")
+    lags = np.arange(-max_lag, max_lag + 1)
 
+    def best_lags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if found := [best for pair in batch.itertuples() if (best := _best_lag(pair, lags, min_hours))]:
+                yield pd.DataFrame(found)
 
-def _packs(hours: DataFrame, margin: int) -> DataFrame:
-    """Per city and pack, an array with the mean or null for each of its hours and ``margin`` more on both sides."""
-    first, last = (F.floor((F.col("hour") + reach) / HOURS_PER_PACK) for reach in (-margin, margin))
-    start = F.col("pack") * HOURS_PER_PACK
-    every_hour = F.sequence(start - margin, start + (HOURS_PER_PACK - 1 + margin))
-    return (
-        hours.withColumn("pack", F.explode(F.sequence(first, last)))
-        .groupBy("city_id", "pack")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "mean"))).alias("means"))
-        .select("city_id", "pack", F.transform(every_hour, lambda hour: F.try_element_at("means", hour)))
-    )
+    schema = "city_id long, neighbour_id long, lag_hours int, correlation double, matched_hours long"
+    return pairs.mapInPandas(best_lags, schema)
+
+
+def _best_lag(pair: tuple, lags: np.ndarray, min_hours: int) -> dict | None:
+    """The lag with the highest correlation for one pair of series. The matrices have one row per lag."""
+    wanted = pair.hours + lags[:, None]
+    found = np.searchsorted(pair.their_hours, wanted).clip(max=len(pair.their_hours) - 1)
+    matched = pair.their_hours[found] == wanted
+    counts = matched.sum(axis=1)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Measuring from a matched value first leaves a constant series at exactly zero.
+        shifted = (values - values[np.arange(len(lags)), matched.argmax(axis=1), None]) * matched
+        return (shifted - (shifted.sum(axis=1) / counts.clip(1))[:, None]) * matched
+
+    own, theirs = centred(np.broadcast_to(pair.means, matched.shape)), centred(pair.their_means[found])
+    scale = np.sqrt((own**2).sum(axis=1) * (theirs**2).sum(axis=1))
+    valid = np.flatnonzero((counts >= min_hours) & (scale > 0))
+    if not len(valid):
+        return None
+    correlations = (own * theirs).sum(axis=1)[valid] / scale[valid]
+    best = (correlations >= correlations.max() - _ROUNDING_NOISE).argmax()
+    return {
+        "city_id": pair.city_id,
+        "neighbour_id": pair.neighbour_id,
+        "lag_hours": lags[valid[best]],
+        "correlation": correlations[best],
+        "matched_hours": counts[valid[best]],
+    }
 
 
 def _medians(own: pd.DataFrame, values: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
@@ -104,4 +123,5 @@ def _medians(own: pd.DataFrame, values: np.ndarray, counts: np.ndarray) -> pd.Da
     running = counts.cumsum(axis=1)
     total = running[:, -1:]
     lower, upper = (2 * running >= total).argmax(axis=1), (2 * running > total).argmax(axis=1)
-    return own[["city_id", "utc_day", "value"]].assign(neighbours=total[:, 0], twice_median=values[lower] + values[upper])
+    city_days = own[["city_id", "utc_day", "value"]]
+    return city_days.assign(neighbours=total[:, 0], twice_median=values[lower] + values[upper])

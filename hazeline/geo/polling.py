@@ -22,7 +22,8 @@ def reduced_set(cities: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataF
     index = Boxes(located(cities))
     places = index.points.drop("slot")
     candidates = within_reach(places, _independent_set(places, radius_km), radius_km)
-    served = first_per_key(candidates.withColumn("served_by", F.col("other.city_id")), ["city_id"], ["distance_km", "served_by"], [])
+    candidates = candidates.withColumn("served_by", F.col("other.city_id"))
+    served = first_per_key(candidates, ["city_id"], ["distance_km", "served_by"], [])
     alike = places.select("city_id", F.lit(0).alias("value"))
     counts = index.reduce_neighbours(alike, [], radius_km, _count, "city_id long, neighbours long")
     polled = (F.col("served_by") == F.col("city_id")).alias("polled")

@@ -7,8 +7,9 @@ from hazeline.functions.time import period_start, seconds_between, utc_day
 from hazeline.ingest.messages import MESSAGE_FIELDS, decode, outcome_counts, screen
 from hazeline.ingest.responses import FIRST_ERROR_STATUS
 from hazeline.operators.histogram import middle_value
-from hazeline.operators.joins import lookup, use_all_cores
-from hazeline.operators.json import utf8_text, with_columns_once, with_json_object
+from hazeline.operators.joins import lookup
+from hazeline.operators.json import utf8_text, with_json_object
+from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.operators.ranking import with_range_block
 from hazeline.operators.series import with_running
 from hazeline.sources.workspace import materialize

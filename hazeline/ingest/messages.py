@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hazeline.alerts.rules import broken_rule_count
 from hazeline.functions.columns import any_of, reasons
 from hazeline.functions.time import parse_iso
-from hazeline.operators.joins import use_all_cores, with_city_known
-from hazeline.operators.json import utf8_text, with_columns_once, with_json_object
+from hazeline.operators.joins import with_city_known
+from hazeline.operators.json import utf8_text, with_json_object
+from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.schema import CONCENTRATION, LIMITS, POLLUTANTS, QUARANTINE
 
 MESSAGE_FIELDS = {

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.time import iso_text
-from hazeline.operators.joins import lookup, use_all_cores
-from hazeline.operators.json import variant_integer, variant_number, with_columns_once, with_json_object
+from hazeline.operators.joins import lookup
+from hazeline.operators.json import variant_integer, variant_number, with_json_object
+from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.schema import POLLUTANTS
 from hazeline.sources.topic import Topic
 from hazeline.sources.workspace import cached

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.models.common import complete, fit_gaussians
 from hazeline.operators.joins import lookup
-from hazeline.operators.json import with_columns_once
+from hazeline.operators.layout import with_columns_once
 from hazeline.schema import POLLUTANTS
 from hazeline.sources.workspace import materialize
 

@@ -21,7 +21,14 @@ from hazeline.schema import POLLUTANTS
 from hazeline.sources.workspace import materialize
 
 # The kind of source that each pollutant is a tracer of. A learned profile is named after its strongest tracer.
-TRACERS = {"pm25": "smoke", "pm10": "dust", "co": "combustion", "no2": "traffic", "o3": "photochemistry", "so2": "industry"}
+TRACERS = {
+    "pm25": "smoke",
+    "pm10": "dust",
+    "co": "combustion",
+    "no2": "traffic",
+    "o3": "photochemistry",
+    "so2": "industry",
+}
 
 SEEDING_STEPS = 60
 MAX_PASSES = 20

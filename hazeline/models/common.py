@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from hazeline.functions.columns import all_of
 from hazeline.functions.measures import varies
 from hazeline.functions.time import DAY, period_number
-from hazeline.operators.json import with_columns_once
+from hazeline.operators.layout import with_columns_once
 from hazeline.schema import POLLUTANTS
 
 TEST_DAYS = 7

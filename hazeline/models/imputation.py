@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.measures import on_scale
 from hazeline.functions.time import DAY
 from hazeline.models.common import TEST_DAYS, complete, first_test_day
-from hazeline.operators.joins import use_all_cores
+from hazeline.operators.layout import use_all_cores
 from hazeline.schema import POLLUTANTS
 
 log = logging.getLogger(__name__)

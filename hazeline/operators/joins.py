@@ -1,17 +1,13 @@
-"""Joins of many rows with a much smaller table, and the size checks behind them."""
+"""Joins of many rows with a much smaller table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
+from hazeline.operators.layout import estimated_bytes
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -43,9 +39,3 @@ def with_city_known(rows: DataFrame, cities: DataFrame, spread_by: str) -> DataF
     known = cities.select("city_id", F.lit(True).alias("city_known"))
     joined = lookup(rows, known, ["city_id"], spread_by, "left")
     return joined.withColumn("city_known", F.col("city_known").isNotNull())
-
-
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread an input too small to be split by its scan, ahead of costly per-row work. Large ones stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -1,20 +1,13 @@
 """Strict JSON parsing on top of ``from_json``."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import named
+from hazeline.operators.layout import with_columns_once
 
 _END = "_end_of_text"
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly new columns through a generator, so that later filters do not get their own copy of them."""
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
-
-
 def with_json_object(rows: DataFrame, name: str, text: str, fields: str | None = None) -> DataFrame:
     """Parse the column ``text`` into ``name``, which is null unless the text is exactly one JSON object.
 

@@ -9,7 +9,7 @@ pollers report for a city. Other series can use :func:`hazeline.operators.rankin
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import ColumnOrName, column, named
@@ -54,34 +54,51 @@ def with_running(
 def merge_runs(
     pieces: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: str,
     continues: Callable[[Previous], Column],
     totals: Mapping[str, Column],
-    keep: Column | None = None,
+    keep: Column,
+    eligible: Column | None = None,
 ) -> DataFrame:
     """Fuse consecutive pieces of each key into maximal runs, and return those that satisfy ``keep``.
 
     Pieces and runs have the same columns: the keys, ``started``, ``ended`` and one for each associative
     aggregate in ``totals``. ``continues(previous)`` says whether a piece carries on the one before it, whose
-    columns it gets from ``previous(name)``. Pieces must not overlap.
+    columns it gets from ``previous(name)``. ``eligible`` rules out early the pieces that
+    cannot be part of a kept run, and must not change within a run.
     """
-    keep = F.lit(True) if keep is None else keep
     merged = named({"started": F.min("started"), "ended": F.max("ended"), **totals})
+    eligible = F.lit(True) if eligible is None else eligible
 
-    def fuse(rows: DataFrame, lane: str, joins: Callable[[Previous], Column]) -> DataFrame:
-        series = Window.partitionBy(*keys, lane).orderBy("started")
-        opens = F.when(joins(lambda name: F.lag(name).over(series)), 0).otherwise(1)
-        so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-        numbered = rows.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(so_far))
-        return numbered.groupBy(*keys, lane, "_run").agg(*merged)
+    def run_number(series: WindowSpec) -> Column:
+        return F.sum(F.when(F.col("_joins"), 0).otherwise(1)).over(series.rowsBetween(Window.unboundedPreceding, 0))
 
-    # Only a block's first and last run can reach into other blocks. They share lane null; the rest stay apart.
-    runs_of_block = Window.partitionBy(*keys, "_block").orderBy("_run")
-    inner = F.lag("_run").over(runs_of_block).isNotNull() & F.lead("_run").over(runs_of_block).isNotNull()
+    inside = Window.partitionBy(*keys, block).orderBy("started")
+    marks = {
+        "_joins": eligible & continues(lambda name: F.lag(name).over(inside)),
+        "_first": F.lag("started").over(inside).isNull(),
+        "_last": F.lead("started").over(inside).isNull(),
+    }
+    at_edge = F.col("_first") | F.col("_last")
     local = (
-        fuse(pieces.withColumn("_block", block), "_block", continues)
-        .withColumn("_lane", F.when(inner, F.col("_block")))
-        .where(F.col("_lane").isNull() | keep)
+        pieces.withColumns(marks)
+        .where(eligible | at_edge)
+        .withColumns({"_run": run_number(inside), "_joined": F.lead("_joins").over(inside)})
+        .where(F.col("_joins") | F.col("_joined") | at_edge | keep)
+        .groupBy(*keys, block, "_run")
+        .agg(*merged, F.max("_first").alias("_first"), F.max("_last").alias("_last"))
+        .where(at_edge | keep)
+    )
+
+    # Only runs at the edge of a block can reach into another. They share lane null; the rest stay apart.
+    across = Window.partitionBy(*keys, "_lane").orderBy("started")
+    blocks_meet = F.lag("_last").over(across) & F.col("_first")
+    return (
+        local.withColumn("_lane", F.when(~at_edge, F.col(block)))
+        .withColumn("_joins", blocks_meet & continues(lambda name: F.lag(name).over(across)))
+        .withColumn("_run", run_number(across))
+        .groupBy(*keys, "_lane", "_run")
+        .agg(*merged)
+        .where(keep)
+        .drop("_lane", "_run")
     )
-    whole = fuse(local, "_lane", lambda previous: continues(previous) & (previous("_block") != F.col("_block")))
-    return whole.where(keep).drop("_lane", "_run")

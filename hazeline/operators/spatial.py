@@ -5,7 +5,7 @@ curve and packed, sixteen at a time, into nested boxes. Each box holds the same
 density, and a search is a few joins that open only the boxes it cannot decide as a whole.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import product
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.sphere import AXES, chord_km, cube_id, distance_km, on_globe, position, z_order
 from hazeline.operators.joins import lookup
+from hazeline.operators.layout import spread
 from hazeline.operators.ranking import with_position
 from hazeline.sources.workspace import materialize
 
@@ -57,7 +58,7 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, max_km: float =
     on_spot = F.row_number().over(Window.partitionBy("at.lat", "at.lon").orderBy("city_id"))
     index = Boxes(targets.withColumn("on_spot", on_spot).where(F.col("on_spot") <= count + 1).drop("on_spot"))
 
-    search = origins.select("city_id", "at", F.lit(chord_km(max_km)).alias("bound"))
+    search = spread(origins.select("city_id", "at", F.lit(chord_km(max_km)).alias("bound")), "city_id")
     for level in range(index.height, 0, -1):
         # A box with enough targets limits the search to its own far corner.
         enough = F.when(F.col("size") > count, _farthest(F.col("at")))
@@ -75,6 +76,7 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, max_km: float =
     place = F.row_number().over(Window.partitionBy("city_id").orderBy("distance_km", "neighbour_id"))
     return (
         lookup(search, members, ["parent"], "city_id")
+        .where(_length(F.col(f"at.{axis}") - F.col(f"there.{axis}") for axis in AXES) - _SLACK_KM <= F.col("bound"))
         .select("city_id", "neighbour_id", distance_km(F.col("at"), F.col("there")).alias("distance_km"))
         .where((F.col("city_id") != F.col("neighbour_id")) & (F.col("distance_km") <= max_km))
         .withColumn("place", place)
@@ -124,7 +126,9 @@ class Boxes:
                 return pd.DataFrame()
             return pd.concat(reducer(*chunk) for chunk in _neighbour_counts(mine, theirs, reach))
 
-        return own.groupBy("tile", *by).cogroup(around.toDF(*around.columns).groupBy("tile", *by)).applyInPandas(reduce_tile, schema)
+        # Both sides come from the same rows; renaming one keeps Spark from confusing their columns.
+        tiles = own.groupBy("tile", *by).cogroup(around.toDF(*around.columns).groupBy("tile", *by))
+        return tiles.applyInPandas(reduce_tile, schema)
 
     def _cover(self, radius_km: float) -> DataFrame:
         """Per tile, disjoint boxes that hold all its neighbours, each with the position of one city inside.
@@ -132,7 +136,7 @@ class Boxes:
         No box is cut by the circle around any city of the tile, so that one city can stand for its whole box.
         """
         reach = chord_km(radius_km)
-        tiles = self.points.groupBy(_box_of("slot", TILE_LEVEL).alias("tile"))
+        tiles = spread(self.points.withColumn("tile", _box_of("slot", TILE_LEVEL)), "tile").groupBy("tile")
         search = tiles.agg(F.collect_list(F.struct(*_axes("at"))).alias("centres"))
         reached = F.exists("centres", lambda centre: _nearest(centre) <= reach)
         cut = F.exists("centres", lambda centre: (_nearest(centre) <= reach) & (_farthest(centre) > reach))
@@ -181,13 +185,17 @@ def _children(box: Column) -> Column:
     return F.explode(F.sequence(first, first + (2**BITS_PER_LEVEL - 1)))
 
 
+def _length(components: Iterable[Column]) -> Column:
+    return F.sqrt(sum(component * component for component in components))
+
+
 def _nearest(point: Column) -> Column:
     """A lower bound of the straight-line distance from ``point`` to anything in the row's box."""
     gaps = (F.greatest(F.col(f"low.{a}") - point[a], point[a] - F.col(f"high.{a}"), F.lit(0.0)) for a in AXES)
-    return F.sqrt(sum(gap**2 for gap in gaps)) - _SLACK_KM
+    return _length(gaps) - _SLACK_KM
 
 
 def _farthest(point: Column) -> Column:
     """An upper bound of the straight-line distance from ``point`` to anything in the row's box."""
     spans = (F.greatest(point[a] - F.col(f"low.{a}"), F.col(f"high.{a}") - point[a]) for a in AXES)
-    return F.sqrt(sum(span**2 for span in spans)) + _SLACK_KM
+    return _length(spans) + _SLACK_KM

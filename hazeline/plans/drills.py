@@ -1,6 +1,5 @@
 """Faults to rehearse against the ingest, and the tallies that show whether it came through."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
@@ -21,7 +20,6 @@ class PlannedStop(RuntimeError):
     """The failure that a drill causes on purpose."""
 
 
-@dataclass(frozen=True)
 class _StopsBeforeAlerts(ParquetWarehouse):
     def append(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         super().append(spec, rows, batch)

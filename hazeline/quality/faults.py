@@ -17,13 +17,14 @@ def stuck_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
         "city_id",
         F.col("ts").alias("started"),
         F.col("ts").alias("ended"),
+        utc_day().alias("day"),
         F.lit(1).alias("readings"),
         *POLLUTANTS,
     )
     runs = merge_runs(
         pieces,
         ["city_id"],
-        utc_day("started"),
+        "day",
         continues=lambda previous: F.array(*map(previous, POLLUTANTS)) == F.array(*POLLUTANTS),
         totals={"readings": F.sum("readings"), **{name: F.max(name) for name in POLLUTANTS}},
         keep=(F.col("readings") >= min_readings) & F.coalesce(*POLLUTANTS).isNotNull(),
@@ -43,9 +44,9 @@ def spikes(readings: DataFrame, pollutant: str = "pm25", deviations: int = 6, mi
         median = F.avg(middle_value(value)).over(Window.partitionBy(*group)).cast("decimal(10,4)")
         return with_cumulative_counts(counts, group, value).withColumn(name, median)
 
-    values = with_median(rows.groupBy(*group, pollutant).count(), pollutant, "day_median")
-    values = with_median(values.withColumn("deviation", F.abs(F.col(pollutant) - F.col("day_median"))), "deviation", "day_mad")
     median, mad = F.col("day_median"), F.col("day_mad")
+    values = with_median(rows.groupBy(*group, pollutant).count(), pollutant, "day_median")
+    values = with_median(values.withColumn("deviation", F.abs(F.col(pollutant) - median)), "deviation", "day_mad")
     outlying = values.where((F.col("total") >= min_readings) & (mad > 0) & (F.col("deviation") > mad * deviations))
     return rows.join(outlying, [*group, pollutant]).select(
         "record_id",

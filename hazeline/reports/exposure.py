@@ -45,7 +45,7 @@ def time_per_category(readings: DataFrame, hold_seconds: int = 2 * HOUR) -> Data
     return (
         following.where("next is not null")
         .withColumn("day", F.explode(days))
-        .groupBy("city_id", F.date_from_unix_date(F.col("day").cast("int")).alias("utc_day"), aqi_label().alias("aqi_label"))
+        .groupBy("city_id", utc_day(F.timestamp_micros(midnight)).alias("utc_day"), aqi_label().alias("aqi_label"))
         .agg((F.sum(held) / MICROS).alias("held_seconds"))
         .withColumn("day_share", F.col("held_seconds") / whole_day)
     )
@@ -84,7 +84,9 @@ def episodes(
     values = row_per_measure(limits, lambda name: {"value": F.col(name), "over": F.col(name) > limits[name]})
     pieces = (
         current_versions(readings, *limits)
-        .select("city_id", "ts", values)
+        .withColumn("day", utc_day())
+        .repartition("city_id", "day")
+        .select("city_id", "day", "ts", values)
         .where("value >= 0")
         .withColumns({"started": F.col("ts"), "ended": F.col("ts")})
         .withColumns({"readings": F.lit(1), "peak": F.struct((-F.col("value")).alias("negated"), "ts")})
@@ -92,12 +94,13 @@ def episodes(
     runs = merge_runs(
         pieces,
         ["city_id", "pollutant"],
-        utc_day("started"),
+        "day",
         continues=lambda previous: (
             (previous("over") == F.col("over")) & (seconds_between(previous("ended"), "started") <= gap_seconds)
         ),
         totals={"over": F.max("over"), "readings": F.sum("readings"), "peak": F.min("peak")},
         keep=F.col("over"),
+        eligible=F.col("over"),
     )
     limit = F.create_map(*(F.lit(item) for pair in limits.items() for item in pair))[F.col("pollutant")]
     peak_value = -F.col("peak.negated")

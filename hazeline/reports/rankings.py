@@ -26,7 +26,7 @@ def weekly_league(readings: DataFrame, cities: DataFrame) -> DataFrame:
     by_week = Window.partitionBy("city_id").orderBy("week_start")
     consecutive = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
     change = F.col("pm25_mean") - F.lag("pm25_mean").over(by_week)
-    return lookup(means, places, level, "city_id").select(
+    return lookup(means, places, level, "city_id", "left").select(
         "week_start",
         "city_id",
         "city_name",

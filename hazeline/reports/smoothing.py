@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import named
+from hazeline.functions.measures import from_hundredths, hundredths
 from hazeline.functions.time import DAY, HOUR, MICROS, period_number
 from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import measured
@@ -24,7 +25,9 @@ def trailing_day(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
     rows = measured(readings, pollutant)
     folds = {"samples": F.sum, "total": F.sum, "peak": F.max}
     instants = rows.groupBy("city_id", "ts").agg(
-        F.count("*").alias("samples"), F.sum(pollutant).alias("total"), F.max(pollutant).alias("peak")
+        F.count("*").alias("samples"),
+        hundredths(F.sum(pollutant)).alias("total"),
+        hundredths(F.max(pollutant)).alias("peak"),
     )
     twice = instants.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
         {"day": period_number("ts", DAY) + F.col("age"), "time": F.pmod(F.unix_micros("ts"), DAY * MICROS)}
@@ -38,16 +41,16 @@ def trailing_day(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
         "ts",
         "age",
         *named({name: today[name] + F.zeroifnull(before[name]) for name in ("samples", "total")}),
-        F.greatest(today["peak"], before["peak"]).alias("max_24h"),
+        F.greatest(today["peak"], before["peak"]).alias("peak"),
     ).where("age = 0")
     return rows.join(spans, ["city_id", "ts"]).select(
         "record_id",
         "city_id",
         "ts",
         "samples",
-        (F.col("total").cast("double") / F.col("samples")).alias("mean_24h"),
-        "max_24h",
-        (F.col("total") > F.col("samples") * POLLUTANT_LIMITS[pollutant]).alias("over_limit"),
+        (F.col("total") / F.col("samples") / 100).alias("mean_24h"),
+        from_hundredths("peak").alias("max_24h"),
+        (F.col("total") > F.col("samples") * (100 * POLLUTANT_LIMITS[pollutant])).alias("over_limit"),
     )
 
 
@@ -60,30 +63,30 @@ def fading_mean(readings: DataFrame, pollutant: str = "pm25", half_life_seconds:
     """
     block_seconds = half_life_seconds * HALF_LIVES_PER_BLOCK
     block = ["city_id", "block"]
-    points = current_versions(measured(readings, pollutant), pollutant).select(
-        "city_id",
-        "ts",
-        pollutant,
-        F.col(pollutant).cast("double").alias("value"),
-        period_number("ts", block_seconds).alias("block"),
-        F.pow(2.0, F.pmod(F.unix_micros("ts"), block_seconds * MICROS) / (half_life_seconds * MICROS)).alias("scale"),
-    )
     in_block = Window.partitionBy(*block).orderBy("ts")
-    points = points.withColumn("gain", F.col("value") * (F.col("scale") - F.lag("scale", 1, 0.0).over(in_block)))
-    points = points.withColumns(
-        {
-            "gains": F.sum("gain").over(in_block),
-            "first": F.first("value").over(in_block),
-            "low": F.min("value").over(in_block),
-            "high": F.max("value").over(in_block),
-            "closes": F.lead("ts").over(in_block).isNull(),
-        }
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    scale = F.pow(2.0, F.pmod(F.unix_micros("ts"), block_seconds * MICROS) / (half_life_seconds * MICROS))
+    points = (
+        current_versions(measured(readings, pollutant), pollutant)
+        .withColumn("block", period_number("ts", block_seconds))
+        .repartition(*block)
+        .withColumns({"value": F.col(pollutant).cast("double"), "scale": scale})
+        .withColumn("gain", F.col("value") * (F.col("scale") - F.lag("scale", 1, 0.0).over(in_block)))
+        .withColumns(
+            {
+                "gains": F.sum("gain").over(so_far),
+                "first": F.first("value").over(so_far),
+                "low": F.min("value").over(so_far),
+                "high": F.max("value").over(so_far),
+                "closes": F.lead("ts").over(in_block).isNull(),
+            }
+        )
     )
     smoothed = (F.col("gains") + F.col("carried")) / F.col("scale")
     # Rounding must not take the mean outside the values it is a mean of.
     bounded = F.least(F.greatest(smoothed, F.least("low", "low_before")), F.greatest("high", "high_before"))
     carries = _carried_into_blocks(points.where("closes"))
-    return points.join(carries, block).select("city_id", "ts", pollutant, bounded.alias("smoothed"))
+    return points.join(carries, block, "left").select("city_id", "ts", pollutant, bounded.alias("smoothed"))
 
 
 def _carried_into_blocks(closing_points: DataFrame) -> DataFrame:

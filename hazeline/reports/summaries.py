@@ -5,14 +5,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.measures import mean, on_scale, pearson, row_per_measure, usable
-from hazeline.functions.time import HOUR, period_number, utc_day, week_start
+from hazeline.functions.measures import from_hundredths, hundredths, mean, on_scale, pearson, row_per_measure, usable
+from hazeline.functions.time import DAY, HOUR, MICROS, period_number, utc_day, week_start
 from hazeline.operators.histogram import percentile, with_cumulative_counts
-from hazeline.operators.joins import with_city
+from hazeline.operators.joins import lookup, with_city
 from hazeline.operators.latest import last_per_key
 from hazeline.operators.resample import per_pollutant
 from hazeline.operators.summary import Summary
 from hazeline.schema import POLLUTANTS, Field
+from hazeline.sources.workspace import materialize
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -22,17 +23,23 @@ _EPOCH_HOUR_OF_WEEK = 3 * 24
 
 def daily_statistics(readings: DataFrame) -> DataFrame:
     """Count, mean, range, spread and the time of the peak, per city, UTC day and pollutant."""
+    day_micros = DAY * MICROS
+    before_midnight = day_micros - 1 - F.pmod(F.unix_micros("ts"), day_micros)
+    last_micro = (F.unix_date("utc_day") + 1) * day_micros - 1
 
     def figures(_: str, value: Column) -> dict[str, Column]:
+        # Value and time of day just fit one bigint together, which keeps this a hash aggregation.
+        peak = F.max(hundredths(value) * day_micros + before_midnight)
         return {
             "mean_value": mean(value),
             "min_value": F.min(value),
             "max_value": F.max(value),
             "stddev_value": F.stddev_samp(value),
-            "peak_ts": F.min(F.when(value.isNotNull(), F.struct(-value, "ts"))).ts,
+            "peak_ts": F.timestamp_micros(last_micro - peak % day_micros),
         }
 
-    return per_pollutant(readings.where("city_id is not null"), ["city_id", utc_day().alias("utc_day")], figures)
+    dated = readings.where("city_id is not null").withColumn("utc_day", utc_day())
+    return per_pollutant(dated, ["city_id", "utc_day"], figures)
 
 
 def monthly_rollup(readings: DataFrame, alerts: DataFrame, cities: DataFrame) -> DataFrame:
@@ -78,16 +85,35 @@ def daily_cycle(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def exact_percentiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90, 98)) -> DataFrame:
-    """Percentiles of each pollutant per city. They are exact, and always values that occur."""
+def exact_percentiles(
+    readings: DataFrame, percents: tuple[int, ...] = (50, 90, 98), sortable: int = 20_000
+) -> DataFrame:
+    """Percentiles of each pollutant per city. They are exact, and always values that occur.
+
+    A city with up to ``sortable`` readings is sorted in memory. Busier ones go through value counts.
+    """
     keys = ["city_id", "pollutant"]
-    values = readings.select("city_id", row_per_measure(POLLUTANTS, lambda name: {"value": F.col(name)}))
-    counts = values.where("city_id is not null and value >= 0").groupBy(*keys, "value").count()
-    return (
-        with_cumulative_counts(counts, keys, "value")
+    rows = readings.where("city_id is not null")
+    busy = materialize(rows.groupBy("city_id").count().where(F.col("count") > sortable).select("city_id"))
+
+    def from_sorted(_: str, value: Column) -> dict[str, Column]:
+        return {"sorted": F.sort_array(F.collect_list(hundredths(value)))}
+
+    ordinary = lookup(rows, busy, ["city_id"], "record_id", "left_anti").repartition("city_id")
+    ranks = {f"p{percent}": F.ceil(F.col("samples") * percent / 100).cast("int") for percent in percents}
+    by_sorting = per_pollutant(ordinary, ["city_id"], from_sorted).select(
+        *keys, "samples", *(from_hundredths(F.element_at("sorted", rank)).alias(name) for name, rank in ranks.items())
+    )
+
+    values = lookup(rows, busy, ["city_id"], "record_id", "left_semi").select(
+        "city_id", row_per_measure(POLLUTANTS, lambda name: {"value": F.col(name)})
+    )
+    by_counting = (
+        with_cumulative_counts(values.where("value >= 0").groupBy(*keys, "value").count(), keys, "value")
         .groupBy(*keys)
         .agg(F.sum("count").alias("samples"), *(percentile("value", p).alias(f"p{p}") for p in percents))
     )
+    return by_sorting.unionByName(by_counting)
 
 
 def weekly_percentiles(
@@ -96,7 +122,7 @@ def weekly_percentiles(
     """Percentiles of each pollutant per country and week, from mergeable sketches of bounded size."""
     shares = [percent / 100 for percent in percents]
     sketched = per_pollutant(
-        with_city(readings, cities, "ts", "country"),
+        with_city(readings, cities, "record_id", "country"),
         ["country", week_start().alias("week_start")],
         lambda _, value: {"estimates": F.percentile_approx(value.cast("double"), shares, round(1 / rank_error))},
     )
@@ -108,10 +134,10 @@ def correlations(readings: DataFrame, min_samples: int = 3) -> DataFrame:
     """Per city and pair of pollutants, the correlation of their logarithms, which no single spike dominates."""
     logs = readings.where("city_id is not null").select("city_id", *(F.log1p(usable(p)).alias(p) for p in POLLUTANTS))
     pairs = list(combinations(POLLUTANTS, 2))
-    points = F.array(*(F.struct(F.lit(n).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for n, (a, b) in enumerate(pairs)))
+    points = (F.expr(f"struct({number} AS pair, {a} AS a, {b} AS b)") for number, (a, b) in enumerate(pairs))
     first, second = (F.get(F.lit(list(names)), F.col("pair")) for names in zip(*pairs, strict=True))
     return (
-        logs.select("city_id", F.inline(points))
+        logs.select("city_id", F.inline(F.array(*points)))
         .where("a is not null and b is not null")
         .groupBy("city_id", "pair")
         .agg(F.count("*").alias("samples"), pearson("a", "b").alias("correlation"))

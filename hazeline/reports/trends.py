@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.measures import varies
+from hazeline.functions.measures import hundredths, mean, varies
 from hazeline.functions.time import DAY, period_number
 from hazeline.operators.resample import daily_levels, per_pollutant
 
@@ -13,8 +13,7 @@ def linear_trends(readings: DataFrame, min_days: int = 7) -> DataFrame:
     days = per_pollutant(
         readings.where("city_id is not null"),
         ["city_id", period_number("ts", DAY).alias("day")],
-        # Dividing as decimals makes equal means equal doubles, whatever their counts.
-        lambda _, value: {"mean": F.try_divide(F.sum(value), F.count(value)).cast("double")},
+        lambda _, value: {"mean": mean(value)},
     )
     moments = days.groupBy("city_id", "pollutant").agg(
         F.count("*").cast("int").alias("days_measured"),
@@ -47,15 +46,15 @@ def level_shifts(readings: DataFrame, pollutant: str = "pm25", min_days: int = 1
     by_day = Window.partitionBy("city_id").orderBy("utc_day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hundredths = (F.col("level") * 100).cast("bigint")
+    level = hundredths("level")
     splits = daily_levels(readings, pollutant).select(
         "city_id",
         F.col("utc_day").alias("shift_day"),
         F.count("*").over(earlier).alias("days_before"),
-        F.sum(hundredths).over(earlier).alias("sum_before"),
+        F.sum(level).over(earlier).alias("sum_before"),
         F.count("*").over(whole).alias("days"),
-        F.sum(hundredths).over(whole).alias("sum"),
-        F.var_pop(hundredths).over(whole).alias("variance"),
+        F.sum(level).over(whole).alias("sum"),
+        F.var_pop(level).over(whole).alias("variance"),
     )
     days, before, after = F.col("days"), F.col("days_before"), F.col("days") - F.col("days_before")
     contrast = (F.col("sum_before") * days - F.col("sum") * before).cast("double")

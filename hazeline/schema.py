@@ -31,6 +31,11 @@ class Field:
     max_length: int | None = None
 
 
+def ddl(fields: tuple[Field, ...]) -> str:
+    """Fields as a Spark schema."""
+    return ", ".join(f"{field.name} {field.type}" for field in fields)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A warehouse table. The first field is its key; ``lineage`` ties ingested rows to their message."""
@@ -51,7 +56,7 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields + self.lineage)
+        return ddl(self.fields + self.lineage)
 
 
 CITIES = TableSpec(

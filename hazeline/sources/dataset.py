@@ -1,27 +1,22 @@
 """The input tables: one Parquet file or folder each, side by side."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hazeline.schema import ALERTS, CITIES, READINGS, TOPIC_SCHEMA, TableSpec
+from hazeline.schema import ALERTS, CITIES, READINGS, TOPIC_SCHEMA, TableSpec, ddl
+from hazeline.sources.files import Files
+from hazeline.sources.warehouse import ParquetWarehouse
 
 RESPONSE_LOG_SCHEMA = "poll_id bigint, city_id bigint, polled_at timestamp, http_status int, body string"
 ROSTER_SCHEMA = "line_id bigint, city_name string, country string, latitude double, longitude double"
 RULES_SCHEMA = "rule_id bigint, rule_set string, pollutant string, threshold double"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
-    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
-
-
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of ``<table>.parquet`` inputs. Schemas are declared, so opening a table runs no job."""
+    """A folder of ``<table>.parquet`` inputs, or a warehouse. Schemas are declared, so opening a table runs no job."""
 
     spark: SparkSession
     folder: str
@@ -32,7 +27,10 @@ class Dataset:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table of the star schema."""
-        return self._open(self.readings_table if spec is READINGS else spec.name, spec.ddl).select(*spec.columns)
+        name = self.readings_table if spec is READINGS else spec.name
+        if name == spec.name and self._is_warehouse:
+            return ParquetWarehouse(self.spark, self.folder).read(spec).select(*spec.columns)
+        return self._open(name, ddl(spec.fields))
 
     @property
     def cities(self) -> DataFrame:
@@ -67,5 +65,9 @@ class Dataset:
     def rules(self) -> DataFrame:
         return self._open("alert_rules", RULES_SCHEMA)
 
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        return Files(self.spark, self.folder).exists(f"{self.folder}/{CITIES.name}/manifests")
+
     def _open(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -64,7 +64,7 @@ class Files:
         return path
 
     def release(self, path: str) -> None:
-        """Remove ``path`` if this object made it. Anything else is left alone."""
-        if path in self._made:
-            self._made.remove(path)
+        """Remove ``path`` if this object made it, or made the folder it lies in. Anything else is left alone."""
+        if path in self._made or path.rpartition("/")[0] in self._made:
+            self._made.discard(path)
             self._fs.delete(self._path(path), True)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.sources.dataset import no_rows
 from hazeline.sources.files import Files
 from hazeline.sources.workspace import cached
 
@@ -21,6 +20,10 @@ NULL_PARTITION = "none"
 _LONGEST_LABEL = 120
 
 
+class ConcurrentChange(RuntimeError):
+    """Another writer replaced what a write was based on. Nothing was changed, and the job can be run again."""
+
+
 class Batch(NamedTuple):
     """Names one write. A table ignores it if the same ``writer`` got that far before."""
 
@@ -44,6 +47,12 @@ class Manifest:
         return [folder for folder, part in self.folders.items() if partitions is None or part in partitions]
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+
+
 def text_partition(name: str) -> Column:
     """A partition label for free text that is safe as a folder name and tells null from empty."""
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
@@ -54,8 +63,8 @@ def text_partition(name: str) -> Column:
 class Table:
     """The table at ``path``, split by the expression ``partition``.
 
-    Of two writers that start from the same version, the second fails and can be run again. Folders that this
-    object wrote and later replaced are removed one version later, which lets running readers finish.
+    One job may append while another rewrites. Only files that this object wrote itself are ever removed, one
+    version after they were replaced, which lets running readers finish.
     """
 
     def __init__(
@@ -151,33 +160,39 @@ class Table:
     def commit(
         self, base: Manifest, rows: DataFrame | None = None, drop: Collection[str] = (), notes: Mapping | None = None
     ) -> None:
-        """Make the version after ``base``: with ``rows`` added, the folders ``drop`` gone and ``notes`` set."""
-        dropped = set(drop)
-        folders = {folder: part for folder, part in base.folders.items() if folder not in dropped}
-        schema = base.schema
-        if rows is not None:
-            folders |= self._write(rows)
-            schema = rows.schema.jsonValue()
-        manifest = Manifest(base.version + 1, schema, folders, {**base.notes, **(notes or {})})
+        """Add ``rows``, take out the folders ``drop`` and set ``notes``, as decided from the version ``base``."""
+        if rows is not None and self._schema:
+            rows = no_rows(self.spark, self._schema).unionByName(rows, allowMissingColumns=True)
+        added = {} if rows is None else self._write(rows)
+        dropped, notes, current = set(drop), dict(notes or {}), self.manifest()
+        if dropped - current.folders.keys() or any(current.notes.get(key) != base.notes.get(key) for key in notes):
+            raise ConcurrentChange(f"{self.path} has changed since version {base.version}")
+        kept = {folder: part for folder, part in current.folders.items() if folder not in dropped}
+        schema = current.schema if rows is None else rows.schema.jsonValue()
+        manifest = Manifest(current.version + 1, schema, kept | added, current.notes | notes)
         self._files.create_json(self._manifest_path(manifest), asdict(manifest))
         self.release_replaced()
-        self._replaced = [self._manifest_path(base), *(self._writes(base) - self._writes(manifest))]
+        self._replaced = [self._manifest_path(current), *(self._in_use(current) - self._in_use(manifest))]
 
     def release_replaced(self) -> None:
         """Free the space of what this object wrote and has since replaced."""
         while self._replaced:
             self._files.release(self._replaced.pop())
 
+    def live_folders(self) -> list[str]:
+        """The folders of plain files that make up the table, for readers outside Spark."""
+        return sorted(f"{self.path}/{folder}" for folder in self.manifest().folders)
+
     def unused_folders(self) -> list[str]:
-        """Folders outside the current version, which an operator may remove while no job is running."""
-        present = {f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data-")}
-        return sorted(present - self._writes(self.manifest()))
+        """Folders that earlier runs left behind, which an operator may remove while no job is writing."""
+        in_use = self._in_use(self.manifest())
+        writes = {f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data-")}
+        inside = {f"{write}/{name}" for write in writes & in_use for name in self._files.names(write) if "=" in name}
+        return sorted((writes | inside) - in_use)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         target = self._files.new_folder(self.path, "data")
         name = target.rpartition("/")[2]
-        if self._schema:
-            rows = no_rows(self.spark, self._schema).unionByName(rows, allowMissingColumns=True)
         if self._partition is None:
             rows.write.save(target, self._format, **self._options)
             return {name: NULL_PARTITION}
@@ -186,8 +201,9 @@ class Table:
         labelled.write.save(target, self._format, partitionBy="part", **self._options)
         return {f"{name}/{part}": unquote(part.removeprefix("part=")) for part in self._files.names(target)}
 
-    def _writes(self, manifest: Manifest) -> set[str]:
-        return {f"{self.path}/{folder.partition('/')[0]}" for folder in manifest.folders}
+    def _in_use(self, manifest: Manifest) -> set[str]:
+        """A version's folders and the folders that hold them."""
+        return {f"{self.path}/{name}" for folder in manifest.folders for name in (folder, folder.partition("/")[0])}
 
     def _manifest_path(self, manifest: Manifest) -> str:
         return f"{self.path}/manifests/{manifest.version:012d}.json"

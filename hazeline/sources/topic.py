@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.schema import TOPIC_SCHEMA
-from hazeline.sources.dataset import no_rows
 from hazeline.sources.files import Files
+from hazeline.sources.table import no_rows
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 

@@ -5,13 +5,12 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.time import utc_day
 from hazeline.schema import QUARANTINE, STAR, TableSpec
-from hazeline.sources.dataset import no_rows
-from hazeline.sources.table import Batch, Table
+from hazeline.sources.table import Batch, Table, no_rows
 from hazeline.sources.workspace import is_local, materialize
 
 
@@ -32,20 +31,22 @@ class Warehouse(Store, Protocol):
         """Add rows to one table. Appending the same batch again adds nothing."""
 
 
-@dataclass(frozen=True)
 class ParquetWarehouse:
     """One :class:`Table` per warehouse table under ``path``, with facts partitioned by UTC day."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        partition = utc_day(spec.time_column) if spec.time_column else None
-        return Table(self.spark, f"{self.path}/{spec.name}", partition, spec.ddl)
-
-    def side_table(self, name: str) -> Table:
-        """A table for a job's by-products, such as refused rows."""
-        return Table(self.spark, f"{self.path}/{name}")
+        """A table of the star schema, for jobs that do more than append."""
+        return self.side_table(spec.name, utc_day(spec.time_column) if spec.time_column else None, spec.ddl)
+
+    def side_table(self, name: str, partition: Column | None = None, schema: str | None = None) -> Table:
+        """Any other table kept in the warehouse, such as an archive or refused rows."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}", partition, schema)
+        return self._tables[name]
 
     def create(self) -> None:
         for spec in (*STAR, QUARANTINE):

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.measures import is_critical
 from hazeline.functions.time import utc_day
+from hazeline.operators.joins import lookup
 from hazeline.operators.latest import last_per_key
-from hazeline.schema import MEASURES, MEASURES_SCHEMA, READINGS
+from hazeline.schema import MEASURES, MEASURES_SCHEMA, READINGS, ddl
 from hazeline.sources.table import Batch, Table
 from hazeline.sources.workspace import cached
 from hazeline.streaming.consumer import Consumer
@@ -23,7 +24,7 @@ class AlertContext(Consumer):
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(home)
-        self._readings = Table(spark, f"{home}/readings", utc_day(), READINGS.ddl)
+        self._readings = Table(spark, f"{home}/readings", utc_day(), ddl(READINGS.fields))
         self._matches = Table(spark, f"{home}/matches", utc_day(), self.SCHEMA)
 
     @classmethod
@@ -36,13 +37,18 @@ class AlertContext(Consumer):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             days = self._matches.partitions_of(rows)
-            self._readings.append(rows.where("record_id is not null").select(*READINGS.columns), batch)
+            new_readings = rows.where("record_id is not null").select(*READINGS.columns)
             new_alerts = rows.where("alert_id is not null")
-            alerts = self._matches.read(days).unionByName(new_alerts).select(*self.ALERT)
+            alerts = self._matches.read(days).unionByName(new_alerts)
+
+            # Stored matches only have to meet the new readings; older readings are fetched for new alerts alone.
+            moment = ["city_id", "ts"]
+            fetched = lookup(self._readings.read(days), new_alerts.select(*moment).distinct(), moment, "record_id")
+            offers = fetched.unionByName(new_readings).unionByName(alerts.select(*READINGS.columns))
             # Grouping by the day as well gives the join its own shuffle, in which a flood of equal alerts is split.
-            candidates = self._readings.read(days).withColumn("day", utc_day())
-            readings = last_per_key(candidates, ["day", "city_id", "ts"], ["record_id"], MEASURES).drop("day")
-            self._matches.replace(alerts.join(readings, ["city_id", "ts"], "left"), days, batch)
+            best = last_per_key(offers.withColumn("day", utc_day()), ["day", *moment], ["record_id"], MEASURES)
+            self._matches.replace(alerts.select(*self.ALERT).join(best.drop("day"), moment, "left"), days, batch)
+            self._readings.append(new_readings, batch)
 
     def read(self) -> DataFrame:
         return self._matches.read()

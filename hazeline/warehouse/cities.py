@@ -1,6 +1,6 @@
 """Maintaining the city dimension. A city is identified by its exact name and country, null equal to null."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import reasons
@@ -8,28 +8,39 @@ from hazeline.functions.sphere import on_globe
 from hazeline.operators.joins import lookup
 from hazeline.operators.ranking import with_position
 from hazeline.schema import ALERTS, CITIES, COORDINATE, READINGS
+from hazeline.sources.dataset import ROSTER_SCHEMA
 from hazeline.sources.table import Table
-from hazeline.sources.warehouse import ParquetWarehouse, Store
+from hazeline.sources.warehouse import ParquetWarehouse, Store, Warehouse
 from hazeline.sources.workspace import materialize
 from hazeline.warehouse.constraints import conform, field_checks
 
 PLACE = ("latitude", "longitude")
 CITY_MAP = "city_id_map"
 
+# Name, country, latitude and longitude of the cities that a new installation monitors by default.
+STARTER_CITIES = (
+    ("Nairobi", "KE", -1.286389, 36.817223),
+    ("London", "GB", 51.507351, -0.127758),
+    ("New York", "US", 40.712776, -74.005974),
+    ("Delhi", "IN", 28.613939, 77.209023),
+    ("Beijing", "CN", 39.904202, 116.407394),
+)
 
-def seed(warehouse: ParquetWarehouse, roster: DataFrame) -> DataFrame:
+
+def starter_roster(spark: SparkSession) -> DataFrame:
+    """``STARTER_CITIES`` as a roster."""
+    return spark.createDataFrame([(line, *city) for line, city in enumerate(STARTER_CITIES, 1)], ROSTER_SCHEMA)
+
+
+def seed(warehouse: Warehouse, roster: DataFrame, refused: Table) -> DataFrame:
     """Add a roster's new cities to the dimension, and return what became of each line.
 
-    A line is ``rejected`` (and kept with its reasons in the side table ``roster_refused``), ``exists``
-    already, is ``inserted`` under the next free id, or is ``repeated`` from an earlier line.
+    A line is ``rejected`` (and written with its reasons to ``refused``), ``exists`` already, is ``inserted``
+    under the next free id, or is ``repeated`` from an earlier line.
     """
-    dimension = warehouse.table(CITIES)
-    version = dimension.manifest()
-    stored = dimension.read_folders(version, version.folders)
-    details = CITIES.fields[1:]
-
+    stored, details = warehouse.read(CITIES), CITIES.fields[1:]
     lines = roster.withColumns({"identity": _identity(), "reasons": reasons(field_checks(details))})
-    warehouse.side_table("roster_refused").replace(lines.where("reasons is not null").drop("identity"))
+    refused.replace(lines.where("reasons is not null").drop("identity"))
     claims = (
         lines.where("reasons is null")
         .select("identity", "line_id")
@@ -48,7 +59,7 @@ def seed(warehouse: ParquetWarehouse, roster: DataFrame) -> DataFrame:
     last_id = stored.agg(F.max("city_id")).first()[0] or 0
     new = with_position(conform(judged.where("outcome = 'inserted'"), details), ["line_id"], "serial")
     new = new.withColumn("city_id", F.col("serial") + last_id)
-    dimension.commit(version, new.select(*CITIES.columns))
+    warehouse.append(CITIES, new.select(*CITIES.columns))
 
     existing = F.when(F.col("outcome") == "exists", F.col("first_city")).alias("existing_city_id")
     inserted = new.select("line_id", F.col("city_id").alias("new_city_id"), *PLACE)
@@ -83,7 +94,8 @@ def merge_duplicates(source: Store, target: ParquetWarehouse) -> None:
     renamed = id_map.read().where("city_id != kept_city_id")
     for spec in (READINGS, ALERTS):
         facts = lookup(source.read(spec), renamed, ["city_id"], spec.key, "left")
-        target.table(spec).replace(facts.withColumn("city_id", F.coalesce("kept_city_id", "city_id")).drop("kept_city_id"))
+        facts = facts.withColumn("city_id", F.coalesce("kept_city_id", "city_id"))
+        target.table(spec).replace(facts.drop("kept_city_id"))
     target.table(CITIES).replace(cities.where("city_id = kept_city_id").select(*CITIES.columns))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hazeline.functions.time import utc_day
 from hazeline.operators.latest import current_versions, last_per_key
 from hazeline.operators.ranking import with_position
-from hazeline.schema import MEASURES
+from hazeline.schema import MEASURES, READINGS
 from hazeline.sources.table import Table
+from hazeline.sources.warehouse import Warehouse
 from hazeline.sources.workspace import materialize
 
 CONTENT = ("city_id", "ts", *MEASURES)
@@ -71,12 +72,12 @@ def mirror_differences(primary: DataFrame, mirror: DataFrame) -> DataFrame:
     )
 
 
-def catch_up(primary: DataFrame, mirror: Table) -> DataFrame:
+def catch_up(primary: DataFrame, mirror: Warehouse) -> DataFrame:
     """Append what the mirror lacks, under new ids, and return the differences found per city and day.
 
     Surplus rows are reported but never deleted.
     """
-    stored = mirror.read()
+    stored = mirror.read(READINGS)
     differences = materialize(mirror_differences(primary, stored))
 
     # A reading that is missing millions of times is first cut into lots, so that no task makes all its copies.
@@ -90,7 +91,7 @@ def catch_up(primary: DataFrame, mirror: Table) -> DataFrame:
     missing = spread.select(*CONTENT, F.explode(F.sequence("lot", last_copy)).alias("copy"))
     last_id = stored.agg(F.max("record_id")).first()[0] or 0
     numbered = with_position(missing, ["ts", "city_id", *MEASURES, "copy"], "serial")
-    mirror.append(numbered.select((F.col("serial") + last_id).alias("record_id"), *CONTENT))
+    mirror.append(READINGS, numbered.select((F.col("serial") + last_id).alias("record_id"), *CONTENT))
 
     counts = ("primary_rows", "mirror_rows", "missing_rows", "surplus_rows")
     return differences.groupBy("city_id", utc_day().alias("utc_day")).agg(*(F.sum(c).alias(c) for c in counts))

@@ -31,7 +31,8 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the city roster into the dimension and tell what became of each line."""
     data = Dataset(spark, data_dir)
-    return cities.seed(_working_copy(data, CITIES), data.roster)
+    warehouse = _working_copy(data, CITIES)
+    return cities.seed(warehouse, data.roster, warehouse.side_table("roster_refused"))
 
 
 def update_city_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +72,9 @@ def compact_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings that the mirror missed, and count both stores per city and day."""
     data = Dataset(spark, data_dir)
-    mirror = _working_copy(data.mirror, READINGS).table(READINGS)
+    mirror = _working_copy(data.mirror, READINGS)
     found = history.catch_up(data.readings, mirror)
-    after = mirror.read().select("city_id", utc_day().alias("utc_day"), F.lit(1).alias("mirror_rows_after"))
+    after = mirror.read(READINGS).select("city_id", utc_day().alias("utc_day"), F.lit(1).alias("mirror_rows_after"))
     both = found.unionByName(after, allowMissingColumns=True)
     return both.groupBy("city_id", "utc_day").agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in both.columns[2:]))
 
@@ -90,10 +91,7 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_old_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last week's readings, archive older ones by the hour, and total both tiers per day."""
-    warehouse = ParquetWarehouse(spark, workspace(spark, "warehouse"))
-    live = warehouse.table(READINGS)
-    live.append(Dataset(spark, data_dir).readings)
-    retention = Retention(live, f"{warehouse.path}/hourly_archive")
+    retention = Retention(_working_copy(Dataset(spark, data_dir), READINGS))
     retention.expire()
     return retention.daily_totals().drop("max_aqi")
 

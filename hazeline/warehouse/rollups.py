@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import HOUR, period_start, utc_day
 from hazeline.operators.summary import Summary
-from hazeline.schema import POLLUTANTS, Field
+from hazeline.schema import POLLUTANTS, READINGS, Field
 from hazeline.sources.table import Batch, Table
+from hazeline.sources.warehouse import ParquetWarehouse
 
 DAILY = Summary(Field("utc_day", "date"), ("pm25",))
 HOURLY_ARCHIVE = Summary(Field("hour_start", "timestamp"), POLLUTANTS)
@@ -31,11 +32,11 @@ class DailyRollup:
 
 
 class Retention:
-    """Keeps a day-partitioned table of readings short by folding old days into an hourly archive."""
+    """Keeps a warehouse's readings short by folding old days into an hourly archive."""
 
-    def __init__(self, live: Table, archive_path: str):
-        self.live = live
-        self.archive = Table(live.spark, archive_path, utc_day("hour_start"), HOURLY_ARCHIVE.schema)
+    def __init__(self, warehouse: ParquetWarehouse):
+        self.live = warehouse.table(READINGS)
+        self.archive = warehouse.side_table("hourly_archive", utc_day("hour_start"), HOURLY_ARCHIVE.schema)
 
     def expire(self, keep_days: int = 7, today: date | None = None) -> None:
         """Keep ``today``, by default the newest stored day, and the days just before it; archive the rest.

@@ -21,7 +21,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(definition(name), data_dir))
+    expected = run_sql(definition(name), data_dir)
+    assert expected.num_rows, "the tables give this query nothing to find"
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
