@@ -61,10 +61,17 @@ def with_rule_problem(rules: DataFrame) -> DataFrame:
 def proposed_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """The alerts that each sound rule of a rule table would have raised on stored ``readings``."""
     sound = with_rule_problem(rules).where("problem is null").drop("problem")
-    values = readings.select("record_id", "city_id", "ts", measured_values())
-    value, threshold = F.col("value"), F.col("threshold")
+    # Most values are below every rule of their measure, and are dropped before the join.
+    lowest = dict(sound.groupBy("pollutant").min("threshold").collect())
+
+    def candidate(name: str) -> dict[str, Column]:
+        above_lowest = F.col(name).cast("double") > lowest.get(name, float("inf"))
+        return {"measured_value": F.when(above_lowest, F.col(name).cast(ANY_MEASURE))}
+
+    values = readings.select("record_id", "city_id", "ts", row_per_measure(MEASURES, candidate))
+    value, threshold = F.col("measured_value").cast("double"), F.col("threshold")
     return (
-        lookup(values.withColumn("value", F.col("measured_value").cast("double")), sound, ["pollutant"], "record_id")
+        lookup(values.where("measured_value is not null"), sound, ["pollutant"], "record_id")
         .where(value > threshold)
         .withColumn("alert_level", severity(F.col("pollutant"), value, threshold))
         .select("rule_id", "record_id", "rule_set", *ALERTS.columns[1:])

@@ -11,6 +11,7 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_ISO_8601_IN_FULL = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 
 
 def period_number(ts: ColumnOrName, seconds: int) -> Column:
@@ -69,4 +70,4 @@ def parse_iso(text: ColumnOrName) -> Column:
         F.replace(rest, F.lit(","), F.lit(".")),
         F.when(rest.rlike("[Z+-]"), "").otherwise("Z"),
     )
-    return F.when(text.rlike(_ISO_8601), complete.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_8601_IN_FULL), text).when(text.rlike(_ISO_8601), complete).try_cast("timestamp")

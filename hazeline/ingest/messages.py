@@ -101,7 +101,5 @@ def outcome_counts(limits: Mapping[str, float] = LIMITS) -> list[Column]:
 
 def _bare_number(name: str) -> Column:
     """``from_json`` also takes the texts "NaN" and "Infinity" for numbers, so those rare values get a second look."""
-    return F.expr(
-        f"""CASE WHEN abs(sent.{name}) < double('inf') OR sent.{name} IS NULL THEN sent.{name}
-                 WHEN schema_of_variant(from_json(text, '{name} variant').{name}) != 'STRING' THEN sent.{name} END"""
-    )
+    value = F.col(f"sent.{name}")
+    return F.when(value.isNull() | (F.abs(value) < float("inf")) | ~F.col("text").rlike(rf'"{name}"\s*:\s*"'), value)

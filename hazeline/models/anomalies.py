@@ -16,16 +16,18 @@ def unusual_readings(readings: DataFrame, threshold: float = 30.0, min_samples:
     """Readings whose logarithms lie over ``threshold``, as a squared Mahalanobis distance, from their city's mean."""
     logs = complete(readings).where("city_id is not null")
     logs = logs.select("record_id", "city_id", "ts", *(F.log1p(name).alias(name) for name in POLLUTANTS))
-    usual = materialize(fit_gaussians(logs, "city_id", POLLUTANTS, min_samples).drop("covariance"))
-
     size = len(POLLUTANTS)
-    offsets = {f"offset_{i}": F.col(name) - F.col("means")[i] for i, name in enumerate(POLLUTANTS)}
-    score = sum(
-        F.col(f"offset_{i}") * F.col(f"offset_{j}") * F.col("precision")[i * size + j] * (1 if i == j else 2)
-        for i, j in combinations_with_replacement(range(size), 2)
+    pairs = list(combinations_with_replacement(range(size), 2))
+    usual = fit_gaussians(logs, "city_id", POLLUTANTS, min_samples).select(
+        "city_id",
+        "samples",
+        "means",
+        *((F.col("precision")[i * size + j] * (1 if i == j else 2)).alias(f"weight_{i}_{j}") for i, j in pairs),
     )
+    offsets = {f"offset_{i}": F.col(name) - F.col("means")[i] for i, name in enumerate(POLLUTANTS)}
+    score = F.expr(" + ".join(f"offset_{i} * offset_{j} * weight_{i}_{j}" for i, j in pairs))
     return (
-        with_columns_once(lookup(logs, usual, ["city_id"], "record_id"), offsets)
+        with_columns_once(lookup(logs, materialize(usual), ["city_id"], "record_id"), offsets)
         .select("record_id", "city_id", "ts", "samples", score.alias("score"))
         .where(F.col("score") > threshold)
     )

@@ -44,11 +44,12 @@ def fit_gaussians(rows: DataFrame, key: str, columns: Sequence[str], min_samples
 
     Spark aggregates the moments; only the small matrices go to Python. Keys with a singular one are left out.
     """
-    covariance = [F.covar_samp(*sorted((a, b))) for a in columns for b in columns]
+    # These aggregates need the fewest buffer fields; above a hundred, Spark stops generating code for the stage.
+    covariance = [F.var_samp(a) if a == b else F.covar_samp(*sorted((a, b))) for a in columns for b in columns]
     moments = rows.groupBy(key).agg(
         F.count("*").alias("samples"),
         all_of(map(varies, columns)).alias("all_vary"),
-        F.array(*map(F.avg, columns)).alias("means"),
+        F.array(*(F.sum(name) / F.count("*") for name in columns)).alias("means"),
         F.array(*covariance).alias("covariance"),
         *extra,
     )

@@ -7,25 +7,25 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.layout import estimated_bytes
 
-SALTS = 16
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner", salts: int = 16
+) -> DataFrame:
     """Join ``rows`` with a far smaller ``table``; ``how`` is inner, left, left_semi or left_anti.
 
-    A table that passes the size check is broadcast. A larger one is copied for each salt, and the rows of a
+    A table that passes the size check is broadcast. A larger one is copied ``salts`` times, and the rows of a
     key are dealt over the copies by ``spread_by``. Because the salt gives both sides a shuffle of their own,
     adaptive execution can also split whatever is still too large.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -43,6 +43,7 @@ def trailing_day(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
         *named({name: today[name] + F.zeroifnull(before[name]) for name in ("samples", "total")}),
         F.greatest(today["peak"], before["peak"]).alias("peak"),
     ).where("age = 0")
+    # Both sides are shuffled for this join, so adaptive execution can split an instant with very many copies.
     return rows.join(spans, ["city_id", "ts"]).select(
         "record_id",
         "city_id",

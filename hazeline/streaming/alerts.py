@@ -19,6 +19,7 @@ class AlertContext(Consumer):
     A stream-stream join would need a bound on that margin, so the readings are kept in a table by day.
     """
 
+    MOMENT = ("city_id", "ts")
     ALERT = ("alert_id", "city_id", "ts", "pollutant")
     SCHEMA = f"alert_id bigint, city_id bigint, ts timestamp, pollutant string, record_id bigint, {MEASURES_SCHEMA}"
 
@@ -42,14 +43,19 @@ class AlertContext(Consumer):
             alerts = self._matches.read(days).unionByName(new_alerts)
 
             # Stored matches only have to meet the new readings; older readings are fetched for new alerts alone.
-            moment = ["city_id", "ts"]
-            fetched = lookup(self._readings.read(days), new_alerts.select(*moment).distinct(), moment, "record_id")
-            offers = fetched.unionByName(new_readings).unionByName(alerts.select(*READINGS.columns))
-            # Grouping by the day as well gives the join its own shuffle, in which a flood of equal alerts is split.
-            best = last_per_key(offers.withColumn("day", utc_day()), ["day", *moment], ["record_id"], MEASURES)
-            self._matches.replace(alerts.select(*self.ALERT).join(best.drop("day"), moment, "left"), days, batch)
+            offers = (
+                self._at_times_of(alerts, new_readings)
+                .unionByName(self._at_times_of(new_alerts, self._readings.read(days)))
+                .unionByName(alerts.select(*READINGS.columns))
+            )
+            best = last_per_key(offers, self.MOMENT, ["record_id"], MEASURES)
+            matches = lookup(alerts.select(*self.ALERT), best, self.MOMENT, "alert_id", "left", salts=2)
+            self._matches.replace(matches, days, batch)
             self._readings.append(new_readings, batch)
 
+    def _at_times_of(self, alerts: DataFrame, readings: DataFrame) -> DataFrame:
+        return lookup(readings, alerts.select(*self.MOMENT).distinct(), self.MOMENT, "record_id", salts=2)
+
     def read(self) -> DataFrame:
         return self._matches.read()
 

@@ -100,7 +100,8 @@ class ReportingGaps(Consumer):
     def __init__(self, spark: SparkSession, home: str, gap_seconds: int = 2 * HOUR):
         super().__init__(home)
         self._reporting = Spells(spark, f"{home}/reporting", gap_seconds)
-        self._silences = Table(spark, f"{home}/silences", utc_day("resumed_at"))
+        schema = "city_id bigint, last_seen timestamp, resumed_at timestamp, silent_seconds double"
+        self._silences = Table(spark, f"{home}/silences", utc_day("resumed_at"), schema)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._reporting.add(rows, batch)
