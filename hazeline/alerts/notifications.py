@@ -1,137 +1,98 @@
 """Deciding which alerts reach people.
 
 After a notification, a city and pollutant stay quiet for a while unless a critical alert follows one that was
-not. Whether an alert is sent therefore depends on every decision before it. To avoid walking a busy city's
-whole log in one task, time is cut into blocks:
-
-1. Within a block, each alert points to the alert that would be sent next if it were sent itself.
-2. The first alert sent in a block must lie near its start. For each of those few, following the pointers
-   gives the last one sent in the block.
-3. Folding these short summaries in time order tells where each block is really entered.
-4. Following the pointers from there lists the notifications.
+not. Whether an alert is sent therefore depends on every decision before it. A series that fits one task is
+simply walked in order. In a longer one, each alert points to the alert that would be sent after it, and the
+chain from the first is found by pointer doubling.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.measures import is_critical
-from hazeline.functions.time import HOUR, MICROS, period_number
-from hazeline.operators.joins import lookup
-from hazeline.sources.workspace import materialize
+from hazeline.functions.time import HOUR, MICROS
+from hazeline.operators.graph import follow_chains
+from hazeline.operators.ranking import with_position, with_range_block
+from hazeline.operators.series import with_running
+from hazeline.operators.skew import split_by_size
 
 SERIES = ["city_id", "pollutant"]
-BLOCK = [*SERIES, "block"]
-QUIET_TIMES_PER_BLOCK = 16
-
-# A quiet time holds at most a reminder and an escalation, and a block may open with one more escalation.
-_MOST_SENT_PER_BLOCK = 2 * QUIET_TIMES_PER_BLOCK + 1
+ORDER = [*SERIES, "micros", "alert_id"]
+_SENT = "alert_id long, city_id long, pollutant string, micros long, alert_level string, reason string, held_back long"
 
 
 def notifications(alerts: DataFrame, quiet_seconds: int = 6 * HOUR) -> DataFrame:
     """The alerts that are sent, with the ``reason`` and the number of alerts ``held_back`` after each."""
+    if quiet_seconds <= 0:
+        raise ValueError("the quiet time must be positive")
     quiet = quiet_seconds * MICROS
     log = alerts.dropna(subset=SERIES).select(
-        *SERIES,
-        period_number("ts", quiet_seconds * QUIET_TIMES_PER_BLOCK).alias("block"),
-        F.unix_micros("ts").alias("at"),
-        "alert_id",
-        "alert_level",
-        is_critical().alias("critical"),
-    )
-    blocks = materialize(_linked_blocks(log, quiet))
-    paths = materialize(
-        blocks.join(_block_entries(blocks, quiet), BLOCK).select(
-            *BLOCK, F.concat(F.array("before"), _path_from(F.col("entry"))).alias("path")
-        )
-    )
-
-    # Each alert is charged to the notification in force, which for a sent alert is itself.
-    moments = F.transform(F.array_compact("path"), lambda sent: F.array(sent.at, sent.alert_id))
-    sent_at = paths.select(*BLOCK, moments.alias("moments"))
-    in_force = F.element_at(F.filter("moments", lambda moment: moment <= F.col("own")), -1)[1]
-    charges = (
-        lookup(log.withColumn("own", F.array("at", "alert_id")), sent_at, BLOCK, "alert_id")
-        .groupBy(in_force.alias("alert_id"))
-        .agg((F.count("*") - 1).alias("held_back"))
+        "alert_id", *SERIES, F.unix_micros("ts").alias("micros"), "alert_level", is_critical().alias("critical")
     )
-
-    previous = F.col("path")[F.col("step") - 1]
-    reason = F.when(previous.isNull(), "first").when(F.col("sent.at") - previous.at >= quiet, "reminder")
+    ordinary, busy = split_by_size(log, SERIES, "alert_id")
+    sent = ordinary.repartition(*SERIES).sortWithinPartitions(*ORDER).mapInPandas(lambda b: _walk(b, quiet), _SENT)
+    if busy is not None:
+        sent = sent.unionByName(_by_pointers(busy, quiet).select(*sent.columns))
+    return sent.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "ts")
+
+
+def _walk(batches: Iterator[pd.DataFrame], quiet: int) -> Iterator[pd.DataFrame]:
+    """Go through ordered alerts. The newest notification is kept back, as the next batch may add to its count."""
+    sent, last = [], None
+    for batch in batches:
+        for alert in batch.itertuples(index=False):
+            if last is None or (alert.city_id, alert.pollutant) != (last.city_id, last.pollutant):
+                reason = "first"
+            elif alert.micros - last.micros >= quiet:
+                reason = "reminder"
+            elif alert.critical and not last.critical:
+                reason = "escalation"
+            else:
+                sent[-1]["held_back"] += 1
+                continue
+            last = alert
+            sent.append({**alert._asdict(), "reason": reason, "held_back": 0})
+        if len(sent) > 1:
+            yield pd.DataFrame(sent[:-1]).drop(columns="critical")
+            sent = sent[-1:]
+    if sent:
+        yield pd.DataFrame(sent).drop(columns="critical")
+
+
+def _by_pointers(log: DataFrame, quiet: int) -> DataFrame:
+    """The same decisions without ever holding a series in one task."""
+    numbered = with_position(log, ORDER, "place")
+    bounds = numbered.groupBy(*SERIES).agg(F.min("place").alias("first"), (F.max("place") + 1).alias("end"))
+    chains = follow_chains(bounds.select(F.col("first").alias("node")), _successors(numbered, quiet))
+
+    in_order = Window.partitionBy(*SERIES).orderBy("place")
+    since_last = F.col("micros") - F.lag("micros").over(in_order)
+    reason = F.when(since_last.isNull(), "first").when(since_last >= quiet, "reminder").otherwise("escalation")
+    held_back = F.coalesce(F.lead("place").over(in_order), "end") - F.col("place") - 1
     return (
-        paths.select("*", F.posexplode("path").alias("step", "sent"))
-        .where("step > 0")
-        .select(
-            "sent.alert_id",
-            *SERIES,
-            F.timestamp_micros("sent.at").alias("ts"),
-            "sent.alert_level",
-            reason.otherwise("escalation").alias("reason"),
-        )
-        .join(charges, "alert_id", "left")
+        numbered.join(chains.toDF("place"), "place")
+        .join(bounds, SERIES)
+        .withColumns({"reason": reason, "held_back": held_back})
     )
 
 
-def _linked_blocks(log: DataFrame, quiet: int) -> DataFrame:
-    """Per block, the ordered array of alerts that could be sent, each with the ``next`` place to be sent after it.
+def _successors(numbered: DataFrame, quiet: int) -> DataFrame:
+    """For each alert's place (``node``), the ``next`` place to be sent if it were sent itself.
 
-    Of one instant only the first critical and the first other alert can be sent, so the clock bounds the array.
+    The end of each alert's quiet time is put on the timeline as a marker, just before any alerts of that instant.
     """
-    candidates = (
-        log.groupBy(*BLOCK, "at", "critical")
-        .agg(F.min(F.struct("alert_id", "alert_level")).alias("first"))
-        .select(*BLOCK, "at", "critical", "first.*")
-    )
-    block = Window.partitionBy(*BLOCK)
-    later = block.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    reminder = F.count("*").over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, quiet - 1))
-    escalation = F.when(~F.col("critical"), F.min(F.when(F.col("critical"), F.col("place"))).over(later))
-    alert = F.struct("place", "next", "at", "alert_id", "alert_level", "critical")
+    alerts = numbered.select(*SERIES, "micros", F.col("place").alias("node"), "place", "critical")
+    markers = numbered.select(*SERIES, (F.col("micros") + quiet).alias("micros"), F.col("place").alias("node"))
+    order = ["micros", "place", "node"]
+    timeline = with_range_block(alerts.unionByName(markers, allowMissingColumns=True), [*SERIES, *order])
+    upcoming = {"next_alert": (F.min, "place"), "next_critical": (F.min, F.when(F.col("critical"), F.col("place")))}
+    offer = F.when(F.col("place").isNull(), F.col("next_alert")).when(~F.col("critical"), F.col("next_critical"))
     return (
-        candidates.withColumn("place", F.row_number().over(block.orderBy("at", "alert_id")) - 1)
-        .withColumn("next", F.least(reminder.cast("int"), escalation))
-        .groupBy(*BLOCK)
-        .agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
-    )
-
-
-def _path_from(start: Column) -> Column:
-    """The alerts of a block that are sent if the one at place ``start`` is; none if ``start`` is null."""
-
-    def extend(path: Column, _: Column) -> Column:
-        following = F.get("alerts", F.try_element_at(path, F.lit(-1)).next)
-        return F.when(following.isNull(), path).otherwise(F.concat(path, F.array(following)))
-
-    hops = F.array_repeat(F.lit(0), F.least(F.size("alerts"), F.lit(_MOST_SENT_PER_BLOCK)) - 1)
-    return F.array_compact(F.aggregate(hops, F.array(F.get("alerts", start)), extend))
-
-
-def _block_entries(blocks: DataFrame, quiet: int) -> DataFrame:
-    """Per block, the last alert sent ``before`` it and the place of its own first sent alert, ``entry``."""
-    # Any earlier quiet time is over one quiet time after the block's first alert.
-    head = F.size(F.filter("alerts", lambda alert: alert.at < F.col("alerts")[0].at + quiet)) + 1
-    routes = F.transform(
-        F.slice("alerts", 1, head),
-        lambda alert: F.struct(alert.alias("first"), F.element_at(_path_from(alert.place), -1).alias("last")),
+        with_running(timeline, SERIES, F.col("block"), order, upcoming, backwards=True)
+        .where(offer.isNotNull())
+        .groupBy("node")
+        .agg(F.min(offer).alias("next"))
     )
-    summaries = blocks.groupBy(*SERIES).agg(
-        F.sort_array(F.collect_list(F.struct("block", routes.alias("routes")))).alias("summaries")
-    )
-
-    def enter(visited: Column, summary: Column) -> Column:
-        before = F.try_element_at(visited, F.lit(-1)).after
-
-        def would_send(route: Column) -> Column:
-            return before.isNull() | (route.first.at - before.at >= quiet) | (route.first.critical & ~before.critical)
-
-        taken = F.get(F.filter(summary.routes, would_send), 0)
-        visit = F.struct(
-            summary.block.alias("block"),
-            before.alias("before"),
-            taken.first.place.alias("entry"),
-            F.coalesce(taken.last, before).alias("after"),
-        )
-        return F.concat(visited, F.array(visit))
-
-    alert = blocks.schema["alerts"].dataType.elementType.simpleString()
-    nothing_yet = F.array().cast(f"array<struct<block bigint, before {alert}, entry int, after {alert}>>")
-    return summaries.select(*SERIES, F.inline(F.aggregate("summaries", nothing_yet, enter))).drop("after")

@@ -9,6 +9,7 @@ from hazeline.dashboard import panels
 from hazeline.schema import ALERTS, CITIES, READINGS
 from hazeline.sources.table import Table
 from hazeline.sources.warehouse import Store
+from hazeline.sources.workspace import short_lived_stages
 
 # Each panel, and the column that holds the value it draws.
 PANEL_VALUES = {
@@ -27,6 +28,7 @@ class Dashboard:
     def __init__(self, spark: SparkSession, path: str):
         self._tables = {panel: Table(spark, f"{path}/{panel}") for panel in PANEL_VALUES}
 
+    @short_lived_stages()
     def refresh(self, primary: Store, mirror: Store | None = None) -> None:
         """Replace every panel. A ``mirror`` is read if there is one, which keeps the load off the primary."""
         store = mirror or primary

@@ -12,10 +12,10 @@ from hazeline.operators.json import utf8_text, with_json_object
 from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.operators.ranking import with_range_block
 from hazeline.operators.series import with_running
+from hazeline.operators.skew import max_group_rows
 from hazeline.sources.workspace import materialize
 
 RATE_LIMITED = 429
-OFFSETS_PER_BLOCK = 1 << 16
 
 
 def counts_per_batch(messages: DataFrame, cities: DataFrame, batch_seconds: int = 30) -> DataFrame:
@@ -84,7 +84,7 @@ def lag_per_city(messages: DataFrame, late_seconds: int = 600) -> DataFrame:
         .where("city_id is not null and ts is not null")
         .select("city_id", "msg_offset", "ts", seconds_between("ts", "broker_ts").alias("lag"))
     )
-    offset_block = F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK)
+    offset_block = F.floor(F.col("msg_offset") / max_group_rows(timed))
     ordered = with_running(timed, ["city_id"], offset_block, ["msg_offset"], {"newest": (F.max, "ts")})
     counts = ordered.groupBy("city_id").agg(
         F.count("*").alias("messages"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.time import iso_text
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import lookup, with_city
 from hazeline.operators.json import variant_integer, variant_number, with_json_object
 from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.schema import POLLUTANTS
@@ -31,27 +31,27 @@ FIRST_ERROR_STATUS = 400
 
 
 def read_polls(responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per poll, with its ``city_name``, list ``entries``, first ``reading`` and ``reason`` for failing."""
-    # Deduplicating on all columns lets copies of a poll collapse before the shuffle.
-    polls = use_all_cores(responses.distinct(), "poll_id")
-    polls = with_json_object(polls, "answer", "body", BODY_FIELDS)
-    polls = _with_reading(polls, F.get("answer.list", 0))
-    polls = lookup(polls, cities.select("city_id", "city_name"), ["city_id"], "poll_id", "left")
+    """Each logged poll with its ``city_name``, its ``reading`` and any ``reason`` for failing.
+
+    Bodies are parsed where they are read and never shuffled.
+    """
+    polls = _with_reading(_with_answer(responses), F.get("answer.list", 0))
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
         .when(F.col("answer").isNull(), "bad_json")
         .when(F.get("answer.list", 0).isNull(), "no_entry")
         .when(F.col("reading").isNull(), "bad_entry")
-        .when(F.col("city_name").isNull(), "unknown_city")
     )
-    return polls.withColumns({"reason": reason, "entries": F.col("answer.list")}).drop("body", "answer")
+    polls = polls.withColumn("reason", reason).drop("body", "answer")
+    polls = lookup(polls, cities.select("city_id", "city_name"), ["city_id"], "poll_id", "left")
+    return polls.withColumn("reason", F.coalesce("reason", F.when(F.col("city_name").isNull(), "unknown_city")))
 
 
 def failures(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The polls that yield no reading, each with the first reason that applies."""
     failed = read_polls(responses, cities).where("reason is not null")
-    return failed.select("poll_id", "city_id", "polled_at", "http_status", "reason")
+    return failed.select("poll_id", "city_id", "polled_at", "http_status", "reason").distinct()
 
 
 def to_messages(polls: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def encode_message() -> Column:
 
 def publish(responses: DataFrame, cities: DataFrame, topic: Topic) -> dict[str, int]:
     """Send one message per good poll to ``topic``. Failed polls are skipped, logged and counted by reason."""
-    with cached(read_polls(responses, cities).drop("entries")) as polls:
+    with cached(read_polls(responses, cities).distinct()) as polls:
         skipped = dict(polls.where("reason is not null").groupBy("reason").count().collect())
         topic.send(to_messages(polls))
     for reason, count in sorted(skipped.items()):
@@ -89,17 +89,22 @@ def recover_history(responses: DataFrame, cities: DataFrame) -> DataFrame:
 
     The latest poll wins, and within it the earliest entry. ``entries`` counts the candidates.
     """
-    answered = read_polls(responses, cities).where(f"http_status < {FIRST_ERROR_STATUS} and city_name is not null")
-    entries = answered.select("city_id", "poll_id", "polled_at", F.posexplode("entries").alias("place", "entry"))
-    readings = _with_reading(entries, F.col("entry")).where("reading is not null")
+    answered = _with_answer(responses.where(F.col("http_status") < FIRST_ERROR_STATUS))
+    entries = answered.select("city_id", "poll_id", "polled_at", F.posexplode("answer.list").alias("place", "entry"))
+    readings = _with_reading(entries, F.col("entry")).where("reading is not null").drop("entry").distinct()
     precedence = F.struct("polled_at", "poll_id", -F.col("place"), "reading")
     return (
         readings.groupBy("city_id", "reading.ts")
         .agg(F.max(precedence).alias("winner"), F.count("*").alias("entries"))
+        .transform(with_city, cities, "ts")
         .select("city_id", "ts", "winner.poll_id", *(f"winner.reading.{m}" for m in ("aqi", *POLLUTANTS)), "entries")
     )
 
 
+def _with_answer(responses: DataFrame) -> DataFrame:
+    return with_json_object(use_all_cores(responses, "poll_id"), "answer", "body", BODY_FIELDS)
+
+
 def _with_reading(rows: DataFrame, entry: Column) -> DataFrame:
     """Add a list entry's time and measures as ``reading``; null without a valid time, index key or components."""
     typed = with_columns_once(rows, {"typed": entry.try_cast(ENTRY_SCHEMA)})

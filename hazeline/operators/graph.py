@@ -1,4 +1,4 @@
-"""Connected components by repeated local contraction."""
+"""Graph algorithms that need only a few passes, however long the paths are."""
 
 from collections.abc import Iterator
 
@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import lookup
 from hazeline.sources.workspace import materialize
 
 
@@ -35,6 +36,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def follow_chains(starts: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Every ``node`` reached from ``starts`` along ``pointers`` (``node``, ``next``), which must have no cycle.
+
+    Each pass doubles both the known part of the chains and the length of the jumps. A node that no jump lands
+    on cannot lie further down a chain, so the jumps thin out as they grow.
+    """
+    reached, jumps = materialize(starts), materialize(pointers)
+    while not (further := jumps.join(reached, "node").select("next")).isEmpty():
+        reached = materialize(reached.union(further).distinct())
+        needed = jumps.join(reached.union(jumps.select("next")).distinct(), "node").toDF("origin", "node")
+        doubled = lookup(needed, jumps, ["node"], "origin", salts=2)
+        jumps = materialize(doubled.select(F.col("origin").alias("node"), "next"))
+    return reached
+
+
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The lowest reachable node for every node in one partition's edges."""
     parts = [batch.to_numpy() for batch in batches]

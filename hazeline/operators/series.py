@@ -3,8 +3,8 @@
 The caller cuts each series into blocks with an expression that never falls as the order rises. Rows are
 processed per key and block; only a summary of each block meets the key's other blocks.
 
-For a series with one row per instant the UTC day is a good block: the clock bounds it, however many
-pollers report for a city. Other series can use :func:`hazeline.operators.ranking.with_range_block`.
+Blocks come from :func:`hazeline.operators.skew.time_block` for a series with one row per instant, and from
+:func:`hazeline.operators.ranking.with_range_block` for any other.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -8,6 +8,7 @@ from hazeline.operators.histogram import middle_value, with_cumulative_counts
 from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import hourly_means, measured
 from hazeline.operators.series import merge_runs
+from hazeline.operators.skew import time_block
 from hazeline.schema import POLLUTANTS
 
 
@@ -17,14 +18,14 @@ def stuck_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
         "city_id",
         F.col("ts").alias("started"),
         F.col("ts").alias("ended"),
-        utc_day().alias("day"),
+        time_block(readings).alias("block"),
         F.lit(1).alias("readings"),
         *POLLUTANTS,
     )
     runs = merge_runs(
         pieces,
         ["city_id"],
-        "day",
+        "block",
         continues=lambda previous: F.array(*map(previous, POLLUTANTS)) == F.array(*POLLUTANTS),
         totals={"readings": F.sum("readings"), **{name: F.max(name) for name in POLLUTANTS}},
         keep=(F.col("readings") >= min_readings) & F.coalesce(*POLLUTANTS).isNotNull(),

@@ -10,6 +10,7 @@ from hazeline.functions.time import DAY, HOUR, MICROS, period_number, seconds_be
 from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import hourly_means, per_pollutant
 from hazeline.operators.series import merge_runs, with_running
+from hazeline.operators.skew import time_block
 from hazeline.schema import POLLUTANT_LIMITS
 
 
@@ -35,7 +36,8 @@ def time_per_category(readings: DataFrame, hold_seconds: int = 2 * HOUR) -> Data
     A reading holds until the next one, for ``hold_seconds`` at most, so polling more often adds no weight.
     """
     versions = current_versions(readings, "aqi").drop("record_id")
-    following = with_running(versions, ["city_id"], utc_day(), ["ts"], {"next": (F.min, "ts")}, backwards=True)
+    next_time = {"next": (F.min, "ts")}
+    following = with_running(versions, ["city_id"], time_block(readings), ["ts"], next_time, backwards=True)
     start = F.unix_micros("ts")
     end = F.least(F.unix_micros("next"), start + hold_seconds * MICROS)
     days = F.sequence(period_number("ts", DAY), period_number(F.timestamp_micros(end - 1), DAY))
@@ -84,9 +86,9 @@ def episodes(
     values = row_per_measure(limits, lambda name: {"value": F.col(name), "over": F.col(name) > limits[name]})
     pieces = (
         current_versions(readings, *limits)
-        .withColumn("day", utc_day())
-        .repartition("city_id", "day")
-        .select("city_id", "day", "ts", values)
+        .withColumn("block", time_block(readings))
+        .repartition("city_id", "block")
+        .select("city_id", "block", "ts", values)
         .where("value >= 0")
         .withColumns({"started": F.col("ts"), "ended": F.col("ts")})
         .withColumns({"readings": F.lit(1), "peak": F.struct((-F.col("value")).alias("negated"), "ts")})
@@ -94,7 +96,7 @@ def episodes(
     runs = merge_runs(
         pieces,
         ["city_id", "pollutant"],
-        "day",
+        "block",
         continues=lambda previous: (
             (previous("over") == F.col("over")) & (seconds_between(previous("ended"), "started") <= gap_seconds)
         ),

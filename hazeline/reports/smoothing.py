@@ -1,6 +1,6 @@
-"""Moving averages at every reading. Work is linear in the readings and is split by city and UTC day."""
+"""Moving averages at every reading. Work is linear in the readings, and split by city and block of time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import named
@@ -8,41 +8,41 @@ from hazeline.functions.measures import from_hundredths, hundredths
 from hazeline.functions.time import DAY, HOUR, MICROS, period_number
 from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import measured
+from hazeline.operators.skew import time_block
 from hazeline.schema import POLLUTANT_LIMITS
 
-HALF_LIVES_PER_BLOCK = 8
+HALF_LIVES_PER_PERIOD = 8
 
 # What lies further back has faded by more than 2^-96, far below the precision of a double.
-_BLOCKS_REMEMBERED = 12
+_PERIODS_REMEMBERED = 12
+
+_FOLDS = {"samples": F.sum, "total": F.sum, "peak": F.max}
 
 
 def trailing_day(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
     """At every reading, the count, mean and peak of its city's last 24 hours, and whether the mean is too high.
 
-    Those hours are today up to the present time of day, plus yesterday after it. Both parts are running
-    aggregates, whereas a sliding window would go through its whole frame again for every row.
+    Those hours are today up to the present time of day, plus yesterday after it. So each instant is also laid
+    on the next day's timeline, where both parts are running aggregates. A sliding window would instead go
+    through its whole frame again for every row.
     """
     rows = measured(readings, pollutant)
-    folds = {"samples": F.sum, "total": F.sum, "peak": F.max}
     instants = rows.groupBy("city_id", "ts").agg(
         F.count("*").alias("samples"),
-        hundredths(F.sum(pollutant)).alias("total"),
-        hundredths(F.max(pollutant)).alias("peak"),
+        F.sum(hundredths(pollutant)).alias("total"),
+        F.max(hundredths(pollutant)).alias("peak"),
     )
-    twice = instants.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
-        {"day": period_number("ts", DAY) + F.col("age"), "time": F.pmod(F.unix_micros("ts"), DAY * MICROS)}
+    block = ["city_id", "day", "block"]
+    timeline = (
+        instants.withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + F.col("age") * (DAY * MICROS)))
+        .withColumns({"day": period_number("ts", DAY), "block": time_block(rows)})
     )
-    day = Window.partitionBy("city_id", "day").rowsBetween(Window.unboundedPreceding, 0)
-    until_now, after_now = day.orderBy("time"), day.orderBy(F.desc("time"), "age")
-    today = {name: fold(F.when(F.col("age") == 0, F.col(name))).over(until_now) for name, fold in folds.items()}
-    before = {name: fold(F.when(F.col("age") == 1, F.col(name))).over(after_now) for name, fold in folds.items()}
-    spans = twice.select(
-        "city_id",
-        "ts",
-        "age",
-        *named({name: today[name] + F.zeroifnull(before[name]) for name in ("samples", "total")}),
-        F.greatest(today["peak"], before["peak"]).alias("peak"),
-    ).where("age = 0")
+    block_totals = timeline.groupBy(*block, "age").agg(*named({name: fold(name) for name, fold in _FOLDS.items()}))
+    # What a block's spans cover of the other blocks enters it as one more row, ahead of all times.
+    other_blocks = _spans(block_totals, ["city_id", "day"], "block", until=-1)
+    spans = _spans(timeline.unionByName(other_blocks, allowMissingColumns=True), block, "ts", until=0)
+
     # Both sides are shuffled for this join, so adaptive execution can split an instant with very many copies.
     return rows.join(spans, ["city_id", "ts"]).select(
         "record_id",
@@ -59,17 +59,18 @@ def fading_mean(readings: DataFrame, pollutant: str = "pm25", half_life_seconds:
     """An exponentially weighted mean per city in which weights follow elapsed time, not the number of readings.
 
     Unrolled, the recurrence is a sum: each reading enters with the share that faded since the one before, and
-    then fades itself. Measured from the start of a short block that is a plain running sum, and each block
-    starts from the faded sums of the blocks before it.
+    then fades itself. Scaled to the start of a period short enough not to overflow, that is a plain running
+    sum, and each block starts from the faded sums of the blocks before it.
     """
-    block_seconds = half_life_seconds * HALF_LIVES_PER_BLOCK
-    block = ["city_id", "block"]
+    rows = measured(readings, pollutant)
+    period_seconds = half_life_seconds * HALF_LIVES_PER_PERIOD
+    block = ["city_id", "period", "block"]
     in_block = Window.partitionBy(*block).orderBy("ts")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    scale = F.pow(2.0, F.pmod(F.unix_micros("ts"), block_seconds * MICROS) / (half_life_seconds * MICROS))
+    scale = F.pow(2.0, F.pmod(F.unix_micros("ts"), period_seconds * MICROS) / (half_life_seconds * MICROS))
     points = (
-        current_versions(measured(readings, pollutant), pollutant)
-        .withColumn("block", period_number("ts", block_seconds))
+        current_versions(rows, pollutant)
+        .withColumns({"period": period_number("ts", period_seconds), "block": time_block(rows)})
         .repartition(*block)
         .withColumns({"value": F.col(pollutant).cast("double"), "scale": scale})
         .withColumn("gain", F.col("value") * (F.col("scale") - F.lag("scale", 1, 0.0).over(in_block)))
@@ -90,23 +91,39 @@ def fading_mean(readings: DataFrame, pollutant: str = "pm25", half_life_seconds:
     return points.join(carries, block, "left").select("city_id", "ts", pollutant, bounded.alias("smoothed"))
 
 
+def _spans(rows: DataFrame, keys: list[str], time: str, until: int) -> DataFrame:
+    """Today's rows, with figures that cover today up to the row ``until`` and yesterday after the row's time."""
+    group = Window.partitionBy(*keys)
+    up_to_now = group.orderBy(time).rowsBetween(Window.unboundedPreceding, until)
+    after_now = group.orderBy(F.desc(time), "age").rowsBetween(Window.unboundedPreceding, 0)
+
+    def part(name: str, age: int, frame: WindowSpec) -> Column:
+        return F.zeroifnull(_FOLDS[name](F.when(F.col("age") == age, F.col(name))).over(frame))
+
+    parts = {name: (part(name, 0, up_to_now), part(name, 1, after_now)) for name in _FOLDS}
+    combined = {name: F.greatest(a, b) if name == "peak" else a + b for name, (a, b) in parts.items()}
+    return rows.withColumns(combined).where("age = 0")
+
+
 def _carried_into_blocks(closing_points: DataFrame) -> DataFrame:
     """Per block, what must be added to its running sum, which took the block's first reading at full weight."""
-    by_block = Window.partitionBy("city_id").orderBy("block")
+    city = Window.partitionBy("city_id")
+    by_block = city.orderBy("period", "block")
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    fade = 0.5**HALF_LIVES_PER_PERIOD
 
-    def faded(name: str, back: int) -> Column:
-        blocks_apart = F.col("block") - F.lag("block", back).over(by_block)
-        return F.zeroifnull(F.lag(name, back).over(by_block) * F.pow(0.5, blocks_apart * HALF_LIVES_PER_BLOCK))
-
-    overweight = F.col("overweight")
+    last_scale = F.lag("scale").over(by_block) * F.pow(fade, F.col("period") - F.lag("period").over(by_block))
+    carried = F.zeroifnull(F.sum("net").over(earlier.partitionBy("city_id", "period"))) - F.col("overweight")
+    for back in range(1, _PERIODS_REMEMBERED + 1):
+        carried += F.zeroifnull(F.sum("net").over(city.orderBy("period").rangeBetween(-back, -back))) * fade**back
     return (
-        closing_points.withColumn("overweight", F.col("first") * faded("scale", 1))
-        .withColumn("net", F.col("gains") - overweight)
+        closing_points.withColumn("overweight", F.col("first") * F.zeroifnull(last_scale))
+        .withColumn("net", F.col("gains") - F.col("overweight"))
         .select(
             "city_id",
+            "period",
             "block",
-            sum((faded("net", back + 1) for back in range(_BLOCKS_REMEMBERED)), -overweight).alias("carried"),
+            carried.alias("carried"),
             F.min("low").over(earlier).alias("low_before"),
             F.max("high").over(earlier).alias("high_before"),
         )

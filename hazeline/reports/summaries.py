@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from hazeline.functions.measures import from_hundredths, hundredths, mean, on_scale, pearson, row_per_measure, usable
 from hazeline.functions.time import DAY, HOUR, MICROS, period_number, utc_day, week_start
 from hazeline.operators.histogram import percentile, with_cumulative_counts
-from hazeline.operators.joins import lookup, with_city
+from hazeline.operators.joins import with_city
 from hazeline.operators.latest import last_per_key
 from hazeline.operators.resample import per_pollutant
+from hazeline.operators.skew import split_by_size
 from hazeline.operators.summary import Summary
 from hazeline.schema import POLLUTANTS, Field
-from hazeline.sources.workspace import materialize
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -85,29 +85,25 @@ def daily_cycle(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def exact_percentiles(
-    readings: DataFrame, percents: tuple[int, ...] = (50, 90, 98), sortable: int = 20_000
-) -> DataFrame:
+def exact_percentiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90, 98)) -> DataFrame:
     """Percentiles of each pollutant per city. They are exact, and always values that occur.
 
-    A city with up to ``sortable`` readings is sorted in memory. Busier ones go through value counts.
+    A city that fits one task is sorted in memory. Busier ones go through value counts.
     """
     keys = ["city_id", "pollutant"]
-    rows = readings.where("city_id is not null")
-    busy = materialize(rows.groupBy("city_id").count().where(F.col("count") > sortable).select("city_id"))
+    ordinary, busy = split_by_size(readings.where("city_id is not null"), ["city_id"], "record_id")
 
-    def from_sorted(_: str, value: Column) -> dict[str, Column]:
+    def in_order(_: str, value: Column) -> dict[str, Column]:
         return {"sorted": F.sort_array(F.collect_list(hundredths(value)))}
 
-    ordinary = lookup(rows, busy, ["city_id"], "record_id", "left_anti").repartition("city_id")
     ranks = {f"p{percent}": F.ceil(F.col("samples") * percent / 100).cast("int") for percent in percents}
-    by_sorting = per_pollutant(ordinary, ["city_id"], from_sorted).select(
+    by_sorting = per_pollutant(ordinary.repartition("city_id"), ["city_id"], in_order).select(
         *keys, "samples", *(from_hundredths(F.element_at("sorted", rank)).alias(name) for name, rank in ranks.items())
     )
+    if busy is None:
+        return by_sorting
 
-    values = lookup(rows, busy, ["city_id"], "record_id", "left_semi").select(
-        "city_id", row_per_measure(POLLUTANTS, lambda name: {"value": F.col(name)})
-    )
+    values = busy.select("city_id", row_per_measure(POLLUTANTS, lambda name: {"value": F.col(name)}))
     by_counting = (
         with_cumulative_counts(values.where("value >= 0").groupBy(*keys, "value").count(), keys, "value")
         .groupBy(*keys)

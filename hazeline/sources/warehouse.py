@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.time import utc_day
 from hazeline.schema import QUARANTINE, STAR, TableSpec
 from hazeline.sources.table import Batch, Table, no_rows
-from hazeline.sources.workspace import is_local, materialize
+from hazeline.sources.workspace import is_local, materialize, short_lived_stages
 
 
 class Store(Protocol):
@@ -83,6 +83,7 @@ class JdbcWarehouse:
             rows = rows.withColumn(spec.time_column, F.timestamp_micros(f"{spec.time_column}_micros"))
         return rows.select(*(column.name for column in spec.fields + spec.lineage))
 
+    @short_lived_stages()
     def append(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert the rows whose key is not stored yet, which also completes a half-written batch."""
         low, high = self._key_range(spec)

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,11 @@ from hazeline.sources.files import Files
 
 _SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached aggregate keeps all shuffle partitions however small it is.
+_SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -40,15 +46,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     root = shared_root(spark)
-    path = Files(spark, root).new_temporary_folder(f"{root}/hazeline")
+    files = Files(spark, root)
+    path = files.new_temporary_folder(f"{root}/hazeline")
+    if cleanup := _cleanup.get():
+        cleanup.callback(files.release, path)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Free what :func:`materialize` writes inside this block at its end, instead of at the application's end."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lineage stays, so lost blocks are computed again."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SIZE_CACHED_PARTITIONS)
+    conf.set(_SIZE_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_SIZE_CACHED_PARTITIONS, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from hazeline.operators.skew import GROUP_ROWS_SETTING
 from hazeline.session import build_session
 from hazeline.sources.dataset import Dataset
 from tests.awkward_tables import write_awkward_tables
@@ -39,18 +40,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
     def apply(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in before.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Take the paths of large data: nothing fits a broadcast, and shuffles keep several partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Take the paths of large data: nothing fits a broadcast, busy keys are split, shuffles keep their partitions."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            GROUP_ROWS_SETTING: "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

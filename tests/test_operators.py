@@ -13,6 +13,7 @@ from hazeline.operators.graph import connected_components
 from hazeline.operators.joins import lookup
 from hazeline.operators.ranking import with_position
 from hazeline.operators.series import merge_runs, with_running
+from hazeline.operators.skew import GROUP_ROWS_SETTING, time_block
 from hazeline.reports.smoothing import fading_mean
 from hazeline.reports.summaries import exact_percentiles
 from tests.comparison import assert_matches_definition, assert_same_table
@@ -78,8 +79,9 @@ def test_components_of_a_long_shuffled_path_and_a_hub(spark):
     assert values(found, "node", "component") == sorted(expected.items())
 
 
-def test_busy_and_ordinary_cities_get_the_same_percentiles(awkward):
-    assert_matches_definition(exact_percentiles(awkward.readings, sortable=300), "city_percentiles", awkward.folder)
+def test_busy_and_ordinary_cities_get_the_same_percentiles(awkward, configure):
+    configure({GROUP_ROWS_SETTING: "300"})
+    assert_matches_definition(exact_percentiles(awkward.readings), "city_percentiles", awkward.folder)
 
 
 @pytest.mark.parametrize("half_life", [60, 10800])
@@ -97,8 +99,16 @@ def test_the_fading_mean_follows_its_recurrence(awkward, half_life):
     assert set(values(result.where("city_id = 2"), "smoothed")) == {40.1}
 
 
-def test_a_quiet_time_reaches_into_a_block_that_sends_nothing(spark):
-    # With a quiet time of one minute, a block starts at minute 16.
+def test_time_blocks_slice_only_the_days_of_busy_cities(spark):
+    events = spark.range(2000).selectExpr("if(id % 100 = 0, 2, 1) AS city_id", "timestamp_seconds(id * 86) AS ts")
+    sizes = events.groupBy("city_id", time_block(events).alias("block")).count()
+    assert max(values(sizes.where("city_id = 1"), "count")) <= 41
+    assert values(sizes.where("city_id = 2"), "count") == [11, 9]
+
+
+@pytest.mark.parametrize("group_rows", ["1", "100"])
+def test_only_sent_alerts_restart_the_quiet_time(spark, configure, group_rows):
+    configure({GROUP_ROWS_SETTING: group_rows})
     levels = {15.5: "WARNING", 16.1: "WARNING", 31.9: "WARNING", 32.0: "CRITICAL", 32.5: "CRITICAL", 33.0: "WARNING"}
     log = alerts(spark, *({"ts": at(minutes=minute), "alert_level": level} for minute, level in levels.items()))
     assert values(notifications(log, quiet_seconds=60), "alert_id", "reason", "held_back") == [

@@ -13,7 +13,7 @@ from hazeline.ingest.responses import read_polls, to_messages
 from hazeline.operators.joins import with_city
 from hazeline.quality.faults import stuck_runs
 from hazeline.reports.exposure import daily_peak_ozone, episodes
-from hazeline.reports.smoothing import trailing_day
+from hazeline.reports.smoothing import fading_mean, trailing_day
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.shuffle.partitions": "64",
@@ -69,10 +69,10 @@ def test_the_newest_rows_need_no_sort_of_the_table(sample, plan):
     assert "TakeOrderedAndProject" in text and "partitioning(" not in text
 
 
-@pytest.mark.parametrize("analysis", [stuck_runs, episodes, trailing_day])
-def test_readings_are_shuffled_by_instant_and_by_day_but_never_by_city_alone(sample, plan, analysis):
-    first, second, *_ = re.findall(r"hashpartitioning\(city_id#\w+, ([a-z_]*)", plan(analysis(sample.readings)))
-    assert {first, second} <= {"ts", "day"}
+@pytest.mark.parametrize("analysis", [stuck_runs, episodes, fading_mean])
+def test_readings_are_shuffled_by_instant_and_then_by_block(sample, plan, analysis):
+    first, second, *_ = re.findall(r"hashpartitioning\((.*?)\)", plan(analysis(sample.readings)))
+    assert " ts#" in first and " block#" in second
 
 
 @pytest.mark.usefixtures("as_if_large")
