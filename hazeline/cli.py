@@ -17,14 +17,14 @@ from hazeline.catalog import all_queries
 from hazeline.dashboard.refresh import Dashboard
 from hazeline.ingest import responses
 from hazeline.plans.pipeline import run_pipeline
-from hazeline.schema import CITIES, LIMITS, READINGS
+from hazeline.schema import ALERTS, CITIES, LIMITS, READINGS
 from hazeline.session import build_session
 from hazeline.sources.dataset import RESPONSE_LOG_SCHEMA, ROSTER_SCHEMA, Dataset
 from hazeline.sources.table import Table
 from hazeline.sources.topic import FolderTopic, KafkaTopic, Topic
-from hazeline.sources.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
+from hazeline.sources.warehouse import FactLogs, JdbcWarehouse, ParquetWarehouse, Warehouse
 from hazeline.sources.workspace import workspace
-from hazeline.streaming import readings
+from hazeline.streaming import alerts, readings, spells
 from hazeline.streaming.ingest import Ingest
 from hazeline.warehouse import cities, history, setup, sharing
 from hazeline.warehouse.rollups import Retention
@@ -38,6 +38,14 @@ VIEWS = {
     "unique-readings": readings.UniqueReadings,
 }
 
+# Each view of the stored facts, and the table that it follows.
+FACT_VIEWS = {
+    "incidents": (spells.AlertIncidents, ALERTS),
+    "top-sources": (alerts.TopAlertSources, ALERTS),
+    "alert-context": (alerts.AlertContext, ALERTS),
+    "reporting-gaps": (spells.ReportingGaps, READINGS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -77,12 +85,15 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """stream the topic into facts, alerts and the quarantine"""
+    mirrors = {str(number): _warehouse(spark, place) for number, place in enumerate(args.mirror, 1)}
+    if args.fact_logs:
+        mirrors["logs"] = FactLogs(spark, args.fact_logs)
     job = Ingest(
         spark,
         _topic(spark, args.topic),
         _warehouse(spark, args.warehouse),
         args.home,
-        mirrors={str(number): _warehouse(spark, place) for number, place in enumerate(args.mirror, 1)},
+        mirrors=mirrors,
         limits={**LIMITS, **dict(args.limit)},
         from_latest=args.from_latest,
         strict=args.strict,
@@ -97,6 +108,16 @@ def view(spark: SparkSession, args: Namespace) -> None:
     job.read().show(truncate=False)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """keep a live view of the ingest's fact logs current"""
+    logs, (view_type, followed) = FactLogs(spark, args.fact_logs), FACT_VIEWS[args.name]
+    job, stream = view_type(spark, args.home), logs.log(followed).stream()
+    if view_type is alerts.AlertContext:
+        stream = job.combine(stream, logs.log(READINGS).stream())
+    job.start(stream, _interval(args)).awaitTermination()
+    job.read().show(truncate=False)
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """write the dashboard's panels, from the mirror if one is given"""
     panels = Dashboard(spark, args.out)
@@ -179,10 +200,12 @@ def _parser() -> ArgumentParser:
     command(publish, "responses", "warehouse", "topic")
     options = command(ingest, "topic", "warehouse", "home", repeats=True)
     options.add_argument("--mirror", action="append", default=[], metavar="WAREHOUSE")
+    options.add_argument("--fact-logs", metavar="FOLDER", help="also log facts and alerts there, for 'watch'")
     options.add_argument("--limit", action="append", default=[], type=_limit, metavar="MEASURE=VALUE")
     options.add_argument("--from-latest", action="store_true", help="skip the backlog on the first start")
     options.add_argument("--strict", action="store_true", help="stop at a refused message")
     command(view, "topic", "warehouse", "home", repeats=True).add_argument("name", choices=VIEWS)
+    command(watch, "fact-logs", "home", repeats=True).add_argument("name", choices=FACT_VIEWS)
     command(dashboard, "warehouse", "out", repeats=True).add_argument("--mirror", metavar="WAREHOUSE")
     command(pipeline, "responses", "topic", "warehouse", "home")
     command(compact, "warehouse").add_argument("--day", action="append", help="YYYY-MM-DD; default: all days")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.sphere import AXES, chord_km, cube_id, distance_km, on_globe, position, z_order
+from hazeline.functions.sphere import AXES, EARTH_RADIUS_KM, chord_km, cube_id, distance_km, on_globe, position, z_order
 from hazeline.operators.joins import lookup
 from hazeline.operators.layout import spread
 from hazeline.operators.ranking import with_position
@@ -25,7 +25,7 @@ TILE_LEVEL = 2
 
 # Box tests give this much room to rounding; the final test of each pair is exact.
 _SLACK_KM = 1e-6
-_CELLS_PER_CHUNK = 4_000_000
+_CELLS_PER_CHUNK = 500_000
 
 Reducer = Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame]
 
@@ -137,15 +137,27 @@ class Boxes:
         """
         reach = chord_km(radius_km)
         tiles = spread(self.points.withColumn("tile", _box_of("slot", TILE_LEVEL)), "tile").groupBy("tile")
-        search = tiles.agg(F.collect_list(F.struct(*_axes("at"))).alias("centres"))
-        reached = F.exists("centres", lambda centre: _nearest(centre) <= reach)
-        cut = F.exists("centres", lambda centre: (_nearest(centre) <= reach) & (_farthest(centre) > reach))
+        middle = F.struct(*(((F.min(f"at.{axis}") + F.max(f"at.{axis}")) / 2).alias(axis) for axis in AXES))
+        search = tiles.agg(
+            F.collect_list(F.struct(*_axes("at"))).alias("centres"),
+            middle.alias("middle"),
+            (_length(F.max(axis) - F.min(axis) for axis in _axes("at")) / 2).alias("extent"),
+        )
+        tile = search.columns
+
+        # The sphere around a tile settles most boxes, and only the others are tested against each of its cities.
+        reached = (_nearest(F.col("middle")) <= reach + F.col("extent")) & F.exists(
+            "centres", lambda centre: _nearest(centre) <= reach
+        )
+        cut = (_farthest(F.col("middle")) > reach - F.col("extent")) & F.exists(
+            "centres", lambda centre: (_nearest(centre) <= reach) & (_farthest(centre) > reach)
+        )
 
         pieces = []
         for level in range(self.height, 0, -1):
             opened = self.open(search, level, "tile").where(reached)
             pieces.append(opened.where(~cut).select("tile", "level", "box"))
-            search = opened.where(cut).select("tile", "centres", F.col("box").alias("parent"))
+            search = opened.where(cut).select(*tile, F.col("box").alias("parent"))
         pieces.append(search.select("tile", F.lit(0).alias("level"), _children(F.col("parent")).alias("box")))
 
         first_slot = F.call_function("shiftleft", F.col("box"), F.col("level") * BITS_PER_LEVEL)
@@ -162,12 +174,22 @@ def _neighbour_counts(
 ) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """The arguments of a reducer, in chunks of ``own`` that keep the matrices small."""
     around = around.sort_values("value")
-    values, starts = np.unique(around["value"].to_numpy(), return_index=True)
-    step = max(1, _CELLS_PER_CHUNK // len(around))
+    values, columns = np.unique(around["value"].to_numpy(), return_inverse=True)
+    here, there, weights = own[list(AXES)].to_numpy(), around[list(AXES)].to_numpy(), around["count"].to_numpy()
+
+    # In a crowd most boxes are within reach of the whole tile, and are counted once for all its cities.
+    centre = here.mean(axis=0)
+    shared = np.linalg.norm(there - centre, axis=1) + np.linalg.norm(here - centre, axis=1).max() <= reach
+    common = np.bincount(columns[shared], weights[shared], len(values)).astype(np.int64)
+    there, weights = there[~shared], weights[~shared]
+    fringe, starts = np.unique(columns[~shared], return_index=True)
+
+    step = max(1, _CELLS_PER_CHUNK // max(len(there), len(values)))
     for start in range(0, len(own), step):
         chunk = own.iloc[start : start + step]
-        squared = sum((chunk[axis].to_numpy()[:, None] - around[axis].to_numpy()) ** 2 for axis in AXES)
-        counts = np.add.reduceat((squared <= reach**2) * around["count"].to_numpy(), starts, axis=1)
+        near = here[start : start + step] @ there.T >= EARTH_RADIUS_KM**2 - reach**2 / 2
+        counts = np.tile(common, (len(chunk), 1))
+        counts[:, fringe] += np.add.reduceat(near * weights, starts, axis=1)
         counts[np.arange(len(chunk)), np.searchsorted(values, chunk["value"])] -= 1
         yield chunk, values, counts
 

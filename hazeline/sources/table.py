@@ -53,6 +53,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
+def in_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``schema``; columns that they lack are null."""
+    empty = no_rows(rows.sparkSession, schema)
+    return rows.unionByName(empty.drop(*rows.columns), allowMissingColumns=True).to(empty.schema)
+
+
 def text_partition(name: str) -> Column:
     """A partition label for free text that is safe as a folder name and tells null from empty."""
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
@@ -162,7 +168,7 @@ class Table:
     ) -> None:
         """Add ``rows``, take out the folders ``drop`` and set ``notes``, as decided from the version ``base``."""
         if rows is not None and self._schema:
-            rows = no_rows(self.spark, self._schema).unionByName(rows, allowMissingColumns=True)
+            rows = in_schema(rows, self._schema)
         added = {} if rows is None else self._write(rows)
         dropped, notes, current = set(drop), dict(notes or {}), self.manifest()
         if dropped - current.folders.keys() or any(current.notes.get(key) != base.notes.get(key) for key in notes):

@@ -49,13 +49,15 @@ class FolderLog:
         self._files.reveal(draft, f"{self.path}/segment={self.end()}")
 
     def end(self) -> int:
+        """The number of the next segment."""
         return max((int(name.removeprefix("segment=")) + 1 for name in self._files.names(self.path)), default=0)
 
-    def read(self) -> DataFrame:
-        """Everything appended so far."""
+    def read(self, start: int = 0) -> DataFrame:
+        """What has been appended so far, from the segment ``start`` on."""
         if not self.end():
             return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(self.path).drop("segment")
+        segments = self.spark.read.schema(self._empty.schema).parquet(self.path)
+        return segments.where(F.col("segment") >= start).drop("segment")
 
     def stream(self, start: Position = None) -> DataFrame:
         if not self.end():

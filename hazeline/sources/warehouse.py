@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import utc_day
 from hazeline.schema import QUARANTINE, STAR, TableSpec
-from hazeline.sources.table import Batch, Table, no_rows
+from hazeline.sources.table import Batch, Table, in_schema, no_rows
+from hazeline.sources.topic import FolderLog
 from hazeline.sources.workspace import is_local, materialize, short_lived_stages
 
 
@@ -59,6 +60,30 @@ class ParquetWarehouse:
         self.table(spec).append(rows, batch)
 
 
+@dataclass(frozen=True)
+class FactLogs:
+    """A mirror that appends facts and alerts to one log each, from which other streaming jobs can read them."""
+
+    spark: SparkSession
+    path: str
+
+    def log(self, spec: TableSpec) -> FolderLog:
+        return FolderLog(self.spark, f"{self.path}/{spec.name}", spec.ddl)
+
+    def create(self) -> None:
+        """A log comes into being with its first segment."""
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.log(spec).read()
+
+    def append(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Only the newest segment can hold a batch that is being replayed."""
+        log = self.log(spec)
+        new = in_schema(rows, spec.ddl).join(log.read(start=log.end() - 1), spec.key, "left_anti")
+        if not new.isEmpty():
+            log.append(new)
+
+
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """The tables in the database at ``url``, used through at most ``connections`` connections at a time.
@@ -94,7 +119,7 @@ class JdbcWarehouse:
         self._save(spec, rows, "append")
 
     def _save(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
-        rows = no_rows(self.spark, spec.ddl).unionByName(rows, allowMissingColumns=True)
+        rows = in_schema(rows, spec.ddl)
         if spec.time_column:
             rows = rows.withColumn(f"{spec.time_column}_micros", F.unix_micros(spec.time_column))
             rows = rows.drop(spec.time_column)

@@ -49,7 +49,7 @@ class Ingest(Consumer):
         self.mirror_failures: set[tuple[str, str]] = set()
         self._ready_mirrors: set[str] = set()
         primary.create()
-        self._first_start = self._register(Files(spark, home), f"{home}/first_start.json", from_latest)
+        self._first_start = self._register(Files(spark, home), f"{home}/checkpoint/first_start.json", from_latest)
         super().__init__(home, self._first_start["name"])
 
     def stream(self) -> DataFrame:

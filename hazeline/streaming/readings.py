@@ -42,17 +42,20 @@ class LatestReadings(ReadingView):
     """Each city's newest reading. A late message never displaces a newer one."""
 
     SCHEMA = f"city_id bigint, city_name string, msg_offset bigint, ts timestamp, {MEASURES_SCHEMA}"
+    IDS_PER_RANGE = 100_000
+    PARTITIONS = 1024
 
     def __init__(self, spark: SparkSession, home: str, store: Store):
         super().__init__(home, store)
-        self._latest = Table(spark, f"{home}/latest", schema=self.SCHEMA)
+        id_range = F.pmod(F.floor(F.col("city_id") / self.IDS_PER_RANGE), self.PARTITIONS)
+        self._latest = Table(spark, f"{home}/latest", id_range, self.SCHEMA)
 
     def update(self, readings: DataFrame, cities: DataFrame, batch: Batch) -> None:
         def newest(rows: DataFrame, *carry: str) -> DataFrame:
             return last_per_key(rows, ["city_id"], ["ts", "msg_offset"], [*MEASURES, *carry])
 
         changed = newest(readings).join(cities.select("city_id", "city_name"), "city_id")
-        self._latest.update(lambda stored: newest(stored.unionByName(changed), "city_name"), batch=batch)
+        self._latest.merge(changed, lambda stored, new: newest(stored.unionByName(new), "city_name"), batch)
 
     def read(self) -> DataFrame:
         return self._latest.read().select("city_id", "city_name", "msg_offset", "ts", *CARD_MEASURES)

@@ -15,7 +15,6 @@ from hazeline.sources.workspace import materialize
 from hazeline.warehouse.constraints import conform, field_checks
 
 PLACE = ("latitude", "longitude")
-CITY_MAP = "city_id_map"
 
 # Name, country, latitude and longitude of the cities that a new installation monitors by default.
 STARTER_CITIES = (
@@ -83,15 +82,15 @@ def merge_duplicates(source: Store, target: ParquetWarehouse) -> None:
     """Fold each set of identical cities into its lowest id, and point their readings and alerts at that id.
 
     ``target`` may be ``source`` itself. The dimension is written last, so a run that stops early can be
-    repeated. The side table ``city_id_map`` records the ``kept_city_id`` of every former id.
+    repeated. Each id, present or former, is recorded in the target's :func:`id_map`.
     """
     cities = source.read(CITIES).select("*", _identity())
     keepers = cities.groupBy("identity").agg(F.min("city_id").alias("kept_city_id"))
     cities = lookup(cities, keepers, ["identity"], "city_id")
-    id_map = target.side_table(CITY_MAP)
-    id_map.replace(cities.select("city_id", "kept_city_id"))
+    kept_ids = cities.select("city_id", "kept_city_id")
+    id_map(target).update(lambda earlier: earlier.join(kept_ids, "city_id", "left_anti").unionByName(kept_ids))
 
-    renamed = id_map.read().where("city_id != kept_city_id")
+    renamed = id_map(target).read().where("city_id != kept_city_id")
     for spec in (READINGS, ALERTS):
         facts = lookup(source.read(spec), renamed, ["city_id"], spec.key, "left")
         facts = facts.withColumn("city_id", F.coalesce("kept_city_id", "city_id"))
@@ -99,6 +98,11 @@ def merge_duplicates(source: Store, target: ParquetWarehouse) -> None:
     target.table(CITIES).replace(cities.where("city_id = kept_city_id").select(*CITIES.columns))
 
 
+def id_map(warehouse: ParquetWarehouse) -> Table:
+    """The id that each city goes by since duplicates were merged."""
+    return warehouse.side_table("city_id_map", schema="city_id bigint, kept_city_id bigint")
+
+
 def _identity() -> Column:
     """Structs compare equal even where their fields are null, unlike the fields themselves."""
     return F.struct("city_name", "country").alias("identity")

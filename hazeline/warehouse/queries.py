@@ -50,7 +50,7 @@ def merge_duplicate_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = ParquetWarehouse(spark, workspace(spark, "warehouse"))
     cities.merge_duplicates(Dataset(spark, data_dir), repaired)
     totals = sharing.city_totals(repaired).select("city_id", "readings", "alerts")
-    return repaired.side_table(cities.CITY_MAP).read().join(totals, "city_id", "left").fillna(0)
+    return cities.id_map(repaired).read().join(totals, "city_id", "left").fillna(0)
 
 
 def merge_messages_into_facts(spark: SparkSession, data_dir: str) -> DataFrame:

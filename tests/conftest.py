@@ -11,6 +11,14 @@ from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Nothing fits a broadcast, busy keys are split, and shuffles and Arrow transfers come in several parts.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    GROUP_ROWS_SETTING: "40",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -52,15 +60,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Take the paths of large data: nothing fits a broadcast, busy keys are split, shuffles keep their partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            GROUP_ROWS_SETTING: "40",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        }
-    )
+    """Make one test take the paths of large data."""
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def large_data_session(spark: SparkSession) -> SparkSession:
+    """A second session that always takes the paths of large data."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

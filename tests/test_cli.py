@@ -7,6 +7,7 @@ from hazeline.dashboard.refresh import Dashboard
 from hazeline.schema import READINGS
 from hazeline.sources.dataset import RESPONSE_LOG_SCHEMA
 from hazeline.sources.warehouse import ParquetWarehouse
+from hazeline.streaming.spells import AlertIncidents
 from hazeline.warehouse.sharing import read_csv_export
 from tests.rows import START, frame, values
 
@@ -25,7 +26,12 @@ def test_from_an_empty_warehouse_to_dashboard_export_and_archive(spark, tmp_path
     run("seed --warehouse {0}/main")
     run("copy --warehouse {0}/main --to {0}/mirror")
     run("publish --responses {0}/polls --warehouse {0}/main --topic {0}/topic")
-    run("ingest --topic {0}/topic --warehouse {0}/main --home {0}/ingest --mirror {0}/mirror --limit pm25=25 --once")
+    targets = "--warehouse {0}/main --mirror {0}/mirror --fact-logs {0}/logs"
+    run("ingest --topic {0}/topic --home {0}/ingest --limit pm25=25 --once " + targets)
+    run("watch alert-context --fact-logs {0}/logs --home {0}/context --once")
+    run("watch incidents --fact-logs {0}/logs --home {0}/incidents --once")
+    assert values(AlertIncidents(spark, f"{tmp_path}/incidents").read(), "city_id", "alerts") == [(2, 2)]
+
     run("dashboard --warehouse {0}/nowhere --mirror {0}/mirror --out {0}/panels --once")
     panels = Dashboard(spark, f"{tmp_path}/panels")
     assert values(panels.panel("cards"), "city_name", "aqi_label") == [("London", "Moderate")]

@@ -1,6 +1,7 @@
 """Stored tables, the shared workspace and the database warehouse."""
 
 from datetime import datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hazeline.schema import READINGS
 from hazeline.sources.table import Batch, ConcurrentChange, Table
-from hazeline.sources.warehouse import JdbcWarehouse, embedded_database_url
-from hazeline.sources.workspace import materialize, shared_root
+from hazeline.sources.warehouse import FactLogs, JdbcWarehouse, embedded_database_url
+from hazeline.sources.workspace import materialize, shared_root, short_lived_stages
 from tests.rows import readings, values
 
 
@@ -35,6 +36,12 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, open_table):
     assert table.manifest().folders_of({"0"}) == even
 
 
+def test_rows_are_stored_in_the_declared_types(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schema="id bigint, pm25 decimal(8,2), note string")
+    table.append(spark.range(1).selectExpr("1.005D AS pm25", "7 AS id"))
+    assert [tuple(row) for row in table.read().collect()] == [(7, Decimal("1.01"), None)]
+
+
 def test_a_failed_write_changes_nothing(spark, open_table):
     table = open_table()
     table.append(spark.range(2))
@@ -76,6 +83,21 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert Path(shared_root(spark).removeprefix("file:")) in Path(file.removeprefix("file:")).parents
 
 
+def test_a_repeating_job_frees_its_own_stages_and_no_others(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_stages():
+        [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert lasting.count() == 1
+
+
+def test_a_fact_log_ignores_a_replayed_batch(spark, tmp_path):
+    logs = FactLogs(spark, str(tmp_path))
+    for record_id in (1, 2, 2, 2):
+        logs.append(READINGS, readings(spark, {"record_id": record_id}))
+    assert values(logs.read(READINGS), "record_id") == [1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

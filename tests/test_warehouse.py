@@ -10,7 +10,7 @@ from hazeline.schema import ALERTS, CITIES, READINGS, STAR
 from hazeline.sources.table import Batch, Table
 from hazeline.sources.warehouse import ParquetWarehouse
 from hazeline.warehouse import constraints, history, queries, setup, sharing
-from hazeline.warehouse.cities import correct_coordinates, merge_duplicates, seed
+from hazeline.warehouse.cities import correct_coordinates, id_map, merge_duplicates, seed
 from hazeline.warehouse.rollups import DailyRollup, Retention
 from tests.comparison import assert_matches_definition, assert_same_table, run_sql
 from tests.rows import alerts, at, cities, messages, readings, values
@@ -88,7 +88,9 @@ def test_cities_can_be_merged_in_place(spark, warehouse):
     warehouse.append(CITIES, cities(spark, {"city_name": "Twin"}, {"city_name": "Twin"}))
     warehouse.append(READINGS, readings(spark, {"city_id": 2}, {"city_id": 7}))
     warehouse.append(ALERTS, alerts(spark, {"city_id": 2}))
-    merge_duplicates(warehouse, warehouse)
+    for _ in range(2):
+        merge_duplicates(warehouse, warehouse)
+    assert values(id_map(warehouse).read(), "city_id", "kept_city_id") == [(1, 1), (2, 1)]
     assert [values(warehouse.read(spec), "city_id") for spec in STAR] == [[1], [1, 7], [1]]
 
 
