@@ -21,7 +21,6 @@ from hazeline.operators.ranking import with_position
 from hazeline.sources.workspace import materialize
 
 BITS_PER_LEVEL = 4
-TILE_LEVEL = 2
 
 # Box tests give this much room to rounding; the final test of each pair is exact.
 _SLACK_KM = 1e-6
@@ -71,7 +70,7 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, max_km: float =
         )
 
     members = index.points.select(
-        _box_of("slot", 1).alias("parent"), F.col("city_id").alias("neighbour_id"), F.col("at").alias("there")
+        _parent_of("slot").alias("parent"), F.col("city_id").alias("neighbour_id"), F.col("at").alias("there")
     )
     place = F.row_number().over(Window.partitionBy("city_id").orderBy("distance_km", "neighbour_id"))
     return (
@@ -90,7 +89,9 @@ class Boxes:
     def __init__(self, points: DataFrame):
         ordered = with_position(points.withColumn("curve", z_order(F.col("at"))), ["curve", "city_id"], "slot")
         self.points = ordered.select("city_id", "at", (F.col("slot") - 1).alias("slot"))
-        self.height = max(1, (self.points.count().bit_length() - 1) // BITS_PER_LEVEL)
+        slot_bits = self.points.count().bit_length()
+        self.height = max(1, (slot_bits - 1) // BITS_PER_LEVEL)
+        self._tile = F.shiftright("slot", min(max(slot_bits // 2 + 2, 8), 12))
         low, high = (F.struct(*(edge(f"at.{axis}").alias(axis) for axis in AXES)) for edge in (F.min, F.max))
         self._boxes = materialize(
             self._on_levels(self.points, 1)
@@ -102,7 +103,7 @@ class Boxes:
         """Each search with the boxes of ``level`` inside its ``parent`` box, or with all boxes of the top level."""
         boxes = self._boxes.where(F.col("level") == level)
         if level < self.height:
-            return lookup(searches, boxes.withColumn("parent", _box_of("box", 1)), ["parent"], spread_by)
+            return lookup(searches, boxes.withColumn("parent", _parent_of("box")), ["parent"], spread_by)
         return lookup(searches.withColumn("box", _children(F.lit(0))), boxes, ["box"], spread_by)
 
     def reduce_neighbours(
@@ -113,10 +114,11 @@ class Boxes:
         ``rows`` has one row per ``city_id`` and ``by``. ``reducer(own, values, counts)`` gets some of them, a
         sorted array of values, and a matrix with how many neighbours of each row have each value.
 
-        Work is split into tiles of 256 cities. A box that no circle of the tile cuts reaches it as a histogram.
+        Work is split into tiles of 256 to 4,096 cities, larger for more cities. A box that no circle of a tile
+        cuts reaches it as a histogram.
         """
         placed = rows.join(self.points, "city_id")
-        own = placed.select(_box_of("slot", TILE_LEVEL).alias("tile"), *by, "city_id", "value", *_axes("at"))
+        own = placed.select(self._tile.alias("tile"), *by, "city_id", "value", *_axes("at"))
         histograms = self._on_levels(placed, 0).groupBy("level", "box", *by, "value").count()
         around = self._cover(radius_km).join(histograms, ["level", "box"]).select("tile", *by, "value", "count", *AXES)
         reach = chord_km(radius_km)
@@ -136,28 +138,34 @@ class Boxes:
         No box is cut by the circle around any city of the tile, so that one city can stand for its whole box.
         """
         reach = chord_km(radius_km)
-        tiles = spread(self.points.withColumn("tile", _box_of("slot", TILE_LEVEL)), "tile").groupBy("tile")
         middle = F.struct(*(((F.min(f"at.{axis}") + F.max(f"at.{axis}")) / 2).alias(axis) for axis in AXES))
-        search = tiles.agg(
-            F.collect_list(F.struct(*_axes("at"))).alias("centres"),
+        bunch = F.struct(
             middle.alias("middle"),
             (_length(F.max(axis) - F.min(axis) for axis in _axes("at")) / 2).alias("extent"),
+            F.collect_list(F.struct(*_axes("at"))).alias("cities"),
         )
-        tile = search.columns
-
-        # The sphere around a tile settles most boxes, and only the others are tested against each of its cities.
-        reached = (_nearest(F.col("middle")) <= reach + F.col("extent")) & F.exists(
-            "centres", lambda centre: _nearest(centre) <= reach
-        )
-        cut = (_farthest(F.col("middle")) > reach - F.col("extent")) & F.exists(
-            "centres", lambda centre: (_nearest(centre) <= reach) & (_farthest(centre) > reach)
+        search = (
+            spread(self.points.withColumn("tile", self._tile), "tile")
+            .groupBy("tile", _parent_of("slot"))
+            .agg(bunch.alias("bunch"))
+            .groupBy("tile")
+            .agg(F.collect_list("bunch").alias("bunches"))
         )
 
+        def any_city(test: Callable[[Column, Column], Column]) -> Column:
+            """The sphere around a bunch of cities is tested first, with its extent as the margin."""
+            return F.exists(
+                "bunches", lambda b: test(b.middle, b.extent) & F.exists(b.cities, lambda city: test(city, F.lit(0)))
+            )
+
+        reached = any_city(lambda at, margin: _nearest(at) <= reach + margin)
+        cut = any_city(lambda at, margin: (_nearest(at) <= reach + margin) & (_farthest(at) > reach - margin))
+
         pieces = []
         for level in range(self.height, 0, -1):
             opened = self.open(search, level, "tile").where(reached)
             pieces.append(opened.where(~cut).select("tile", "level", "box"))
-            search = opened.where(cut).select(*tile, F.col("box").alias("parent"))
+            search = opened.where(cut).select("tile", "bunches", F.col("box").alias("parent"))
         pieces.append(search.select("tile", F.lit(0).alias("level"), _children(F.col("parent")).alias("box")))
 
         first_slot = F.call_function("shiftleft", F.col("box"), F.col("level") * BITS_PER_LEVEL)
@@ -198,8 +206,8 @@ def _axes(struct: str) -> list[str]:
     return [f"{struct}.{axis}" for axis in AXES]
 
 
-def _box_of(number: str, levels_up: int) -> Column:
-    return F.shiftright(number, levels_up * BITS_PER_LEVEL)
+def _parent_of(number: str) -> Column:
+    return F.shiftright(number, BITS_PER_LEVEL)
 
 
 def _children(box: Column) -> Column:

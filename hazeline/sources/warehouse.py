@@ -99,7 +99,7 @@ class JdbcWarehouse:
 
     def create(self) -> None:
         for spec in (*STAR, QUARANTINE):
-            self._save(spec, no_rows(self.spark, spec.ddl), "ignore")
+            self._create(spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Rows are told apart by key, since a task lost just after its commit inserts its rows again."""
@@ -111,6 +111,7 @@ class JdbcWarehouse:
     @short_lived_stages()
     def append(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert the rows whose key is not stored yet, which also completes a half-written batch."""
+        self._create(spec)
         low, high = self._key_range(spec)
         if low is not None:
             overlap = rows.where(F.col(spec.key).between(low, high)).agg(F.min(spec.key), F.max(spec.key)).first()
@@ -118,6 +119,9 @@ class JdbcWarehouse:
                 rows = materialize(rows.join(self._scan(spec, *overlap), spec.key, "left_anti"))
         self._save(spec, rows, "append")
 
+    def _create(self, spec: TableSpec) -> None:
+        self._save(spec, no_rows(self.spark, spec.ddl), "ignore")
+
     def _save(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
         rows = in_schema(rows, spec.ddl)
         if spec.time_column:

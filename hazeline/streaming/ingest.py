@@ -47,7 +47,6 @@ class Ingest(Consumer):
         self.topic, self.primary, self.mirrors = topic, primary, dict(mirrors or {})
         self.limits, self.strict = limits, strict
         self.mirror_failures: set[tuple[str, str]] = set()
-        self._ready_mirrors: set[str] = set()
         primary.create()
         self._first_start = self._register(Files(spark, home), f"{home}/checkpoint/first_start.json", from_latest)
         super().__init__(home, self._first_start["name"])
@@ -101,9 +100,6 @@ class Ingest(Consumer):
         self.primary.append(spec, rows, batch)
         for name, mirror in self.mirrors.items():
             try:
-                if name not in self._ready_mirrors:
-                    mirror.create()
-                    self._ready_mirrors.add(name)
                 mirror.append(spec, rows, batch)
             except Exception as error:
                 self.mirror_failures.add((name, spec.name))
