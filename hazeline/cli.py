@@ -145,9 +145,12 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """append the readings that a mirror missed"""
-    found = history.catch_up(_warehouse(spark, args.warehouse).read(READINGS), _warehouse(spark, args.mirror))
-    found.groupBy().sum("missing_rows", "surplus_rows").show()
+    """append the readings and alerts that a mirror missed"""
+    primary, mirror = _warehouse(spark, args.warehouse), _warehouse(spark, args.mirror)
+    for spec in (READINGS, ALERTS):
+        found = history.catch_up(primary.read(spec), mirror, spec)
+        missing, surplus = found.groupBy().sum("missing_rows", "surplus_rows").fillna(0).first()
+        log.info("%s: appended %d missing rows, left %d surplus rows", spec.name, missing, surplus)
 
 
 def copy(spark: SparkSession, args: Namespace) -> None:

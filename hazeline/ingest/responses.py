@@ -33,7 +33,7 @@ FIRST_ERROR_STATUS = 400
 def read_polls(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Each logged poll with its ``city_name``, its ``reading`` and any ``reason`` for failing.
 
-    Bodies are parsed where they are read and never shuffled.
+    A poll that was logged twice stays twice, so that callers deduplicate its few fields rather than its body.
     """
     polls = _with_reading(_with_answer(responses), F.get("answer.list", 0))
     reason = (

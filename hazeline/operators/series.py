@@ -64,8 +64,8 @@ def merge_runs(
 
     Pieces and runs have the same columns: the keys, ``started``, ``ended`` and one for each associative
     aggregate in ``totals``. ``continues(previous)`` says whether a piece carries on the one before it, whose
-    columns it gets from ``previous(name)``. ``eligible`` rules out early the pieces that
-    cannot be part of a kept run, and must not change within a run.
+    columns it gets from ``previous(name)``. ``eligible`` rules out early the pieces that cannot be part of a
+    kept run, and must not change within a run.
     """
     merged = named({"started": F.min("started"), "ended": F.max("ended"), **totals})
     eligible = F.lit(True) if eligible is None else eligible

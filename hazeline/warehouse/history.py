@@ -1,6 +1,6 @@
 """Repairing the reading history: upserts, compaction and catching a mirror up."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.time import utc_day
 from hazeline.operators.latest import current_versions, last_per_key
 from hazeline.operators.ranking import with_position
-from hazeline.schema import MEASURES, READINGS
+from hazeline.schema import MEASURES, READINGS, TableSpec
 from hazeline.sources.table import Table
 from hazeline.sources.warehouse import Warehouse
 from hazeline.sources.workspace import materialize
@@ -59,39 +59,41 @@ def compact(readings: Table, days: Collection[str] | None = None) -> None:
     readings.update(lambda stored: without_copies(stored).drop("copies"), days)
 
 
-def mirror_differences(primary: DataFrame, mirror: DataFrame) -> DataFrame:
-    """Each distinct reading with how often each store holds it. Ids are ignored, as the stores assign their own."""
-    both = primary.select(*CONTENT, F.lit(False).alias("mirrored")).unionByName(
-        mirror.select(*CONTENT, F.lit(True).alias("mirrored"))
+def mirror_differences(primary: DataFrame, mirror: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Each distinct value of the ``content`` columns, with how often each store holds it."""
+    both = primary.select(*content, F.lit(False).alias("mirrored")).unionByName(
+        mirror.select(*content, F.lit(True).alias("mirrored"))
     )
     excess = F.col("primary_rows") - F.col("mirror_rows")
     return (
-        both.groupBy(*CONTENT)
+        both.groupBy(*content)
         .agg(F.count_if(~F.col("mirrored")).alias("primary_rows"), F.count_if("mirrored").alias("mirror_rows"))
         .withColumns({"missing_rows": F.greatest(excess, F.lit(0)), "surplus_rows": F.greatest(-excess, F.lit(0))})
     )
 
 
-def catch_up(primary: DataFrame, mirror: Warehouse) -> DataFrame:
-    """Append what the mirror lacks, under new ids, and return the differences found per city and day.
+def catch_up(primary: DataFrame, mirror: Warehouse, spec: TableSpec = READINGS) -> DataFrame:
+    """Append the facts that a mirror lacks, under new ids, and return the differences found per city and day.
 
-    Surplus rows are reported but never deleted.
+    Ids are not compared, as each store may assign its own. The new ones are negative, because the ids above the
+    mirror's highest belong to what the ingest sends next. Surplus rows are reported but never deleted. Pause
+    the ingest meanwhile, or a batch on its way to the mirror is taken for a missing one.
     """
-    stored = mirror.read(READINGS)
-    differences = materialize(mirror_differences(primary, stored))
+    stored, content = mirror.read(spec), spec.columns[1:]
+    differences = materialize(mirror_differences(primary, stored, content))
 
-    # A reading that is missing millions of times is first cut into lots, so that no task makes all its copies.
+    # A row that is missing millions of times is first cut into lots, so that no task makes all its copies.
     lots = differences.where("missing_rows > 0").select(
-        *CONTENT,
+        *content,
         "missing_rows",
         F.explode(F.sequence(F.lit(1), "missing_rows", F.lit(_COPIES_PER_TASK))).alias("lot"),
     )
     last_copy = F.least("missing_rows", F.col("lot") + (_COPIES_PER_TASK - 1))
-    spread = lots.where("lot = 1").unionByName(lots.where("lot > 1").repartition("lot", *CONTENT))
-    missing = spread.select(*CONTENT, F.explode(F.sequence("lot", last_copy)).alias("copy"))
-    last_id = stored.agg(F.max("record_id")).first()[0] or 0
-    numbered = with_position(missing, ["ts", "city_id", *MEASURES, "copy"], "serial")
-    mirror.append(READINGS, numbered.select((F.col("serial") + last_id).alias("record_id"), *CONTENT))
+    spread = lots.where("lot = 1").unionByName(lots.where("lot > 1").repartition("lot", *content))
+    missing = spread.select(*content, F.explode(F.sequence("lot", last_copy)).alias("copy"))
+    lowest_id = min(stored.agg(F.min(spec.key)).first()[0] or 0, 0)
+    numbered = with_position(missing, [*content, "copy"], "serial")
+    mirror.append(spec, numbered.select((lowest_id - F.col("serial")).alias(spec.key), *content))
 
     counts = ("primary_rows", "mirror_rows", "missing_rows", "surplus_rows")
     return differences.groupBy("city_id", utc_day().alias("utc_day")).agg(*(F.sum(c).alias(c) for c in counts))

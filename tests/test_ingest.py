@@ -11,6 +11,7 @@ from hazeline.sources.topic import FolderTopic
 from hazeline.sources.warehouse import JdbcWarehouse, ParquetWarehouse, embedded_database_url
 from hazeline.streaming import queries
 from hazeline.streaming.ingest import Ingest
+from hazeline.warehouse.history import catch_up
 from tests.comparison import assert_matches_definition
 from tests.rows import cities, messages, readings, values
 
@@ -114,7 +115,22 @@ def test_a_failing_primary_ends_the_run_before_any_mirror(spark, topic, warehous
 
 def test_a_failing_mirror_is_logged_and_a_database_mirror_still_served(spark, topic, run, tmp_path, caplog):
     database = JdbcWarehouse(spark, embedded_database_url(spark, str(tmp_path)))
+    database.create()
     topic.append(messages(spark, SMOKY))
     run(mirrors={"broken": unwritable_warehouse(spark, f"{tmp_path}/broken"), "database": database})
     assert "mirror broken refused fact_alerts" in caplog.text
     assert offsets(database) == [[1], [1, 1], []]
+
+
+def test_a_caught_up_mirror_takes_later_batches_without_a_clash_of_ids(spark, topic, warehouse, run, tmp_path):
+    mirror = ParquetWarehouse(spark, f"{tmp_path}/mirror")
+    for offset, mirrors in ((1, {}), (2, {"mirror": mirror})):
+        topic.append(messages(spark, SMOKY, first_offset=offset))
+        run(mirrors=mirrors)
+    for spec in (READINGS, ALERTS):
+        catch_up(warehouse.read(spec), mirror, spec)
+    topic.append(messages(spark, SMOKY, first_offset=3))
+    run(mirrors={"mirror": mirror})
+    for spec in (READINGS, ALERTS):
+        ids = values(mirror.read(spec), spec.key)
+        assert len(set(ids)) == len(ids) == warehouse.read(spec).count()

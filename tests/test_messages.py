@@ -130,6 +130,15 @@ def test_publishing_a_longer_log_adds_only_new_polls(spark, tmp_path):
     assert b'"0001-01-01T00:00:00+00:00"' in topic.read().first().payload
 
 
+def test_times_beyond_the_calendar_fail_their_poll_and_not_the_job(spark):
+    entry = '{"list": [{"dt": %d, "main": {"aqi": 1, "aqi": 2}, "components": {}}]}'
+    poll = {"city_id": 1, "polled_at": START, "http_status": 200}
+    times = (253402300799, 253402300800, 2**62, -(2**70))
+    log = frame(spark, RESPONSE_LOG_SCHEMA, [poll | {"body": entry % dt} for dt in times])
+    failed = responses.failures(log, cities(spark, {}))
+    assert values(failed, "poll_id", "reason") == [(2, "bad_entry"), (3, "bad_entry"), (4, "bad_entry")]
+
+
 def test_kafka_records_get_distinct_offsets_across_partitions(spark):
     sent = to_kafka_records(frame(spark, "poll_id bigint, message string", [{"message": "{}"}] * 4))
     number = F.col("key").cast("bigint")

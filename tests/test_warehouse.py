@@ -115,7 +115,7 @@ def test_a_mirror_is_caught_up_once_even_with_a_flood_of_copies(spark, warehouse
     warehouse.append(READINGS, readings(spark, {"city_id": None}, {"aqi": 3}))
     assert values(history.catch_up(primary, warehouse), "missing_rows", "surplus_rows") == [(35, 0), (1, 1)]
     assert values(history.catch_up(primary, warehouse), "missing_rows", "surplus_rows") == [(0, 0), (0, 1)]
-    assert values(warehouse.read(READINGS), "record_id") == list(range(1, 39))
+    assert values(warehouse.read(READINGS), "record_id") == [*range(-36, 0), 1, 2]
 
 
 def test_a_rollup_increment_counts_once(spark, tmp_path):
