@@ -1,5 +1,6 @@
 """Graph algorithms that need only a few passes, however long the paths are."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,27 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup
+from hazeline.operators.skew import max_group_rows
 from hazeline.sources.workspace import materialize
 
+# An edge is two numbers, so a task can take this many for each ordinary row that it may hold.
+_EDGES_PER_ROW = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b`` (bigints), its ``component``: the lowest node it can reach.
 
     Each task shrinks its own edges to one root per local component. Nodes that several tasks saw tie their
     roots together, and those ties are the next, much smaller graph. A node has at most one row per task, so
-    neither hubs nor giant components pile up anywhere.
+    neither hubs nor giant components pile up anywhere. The edges are counted at each step and dealt over as many
+    tasks as keep each one within its bound.
     """
+    per_task = _EDGES_PER_ROW * max_group_rows(edges)
     steps = []
     while True:
-        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        local = materialize(ordered.repartitionByRange("a", "b").mapInPandas(_contract, "node long, root long"))
+        edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        tasks = math.ceil(edges.count() / per_task)
+        if tasks <= 1:
+            break
+        dealt = edges.distinct().repartitionByRange(tasks, "a", "b")
+        local = materialize(dealt.mapInPandas(_contract, "node long, root long"))
         roots = local.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         steps.append(roots.select("node", "component"))
         edges = roots.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where("a != b")
-        if edges.isEmpty():
-            break
 
-    labels = steps.pop()
+    labels = materialize(edges.coalesce(1).mapInPandas(_contract, "node long, root long").toDF("node", "component"))
     for step in reversed(steps):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         joined = step.join(onward, "component", "left")

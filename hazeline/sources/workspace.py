@@ -14,6 +14,9 @@ _SETTING = "spark.checkpoint.dir"
 # Without this, a cached aggregate keeps all shuffle partitions however small it is.
 _SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# Once a stage is stored, nothing reads its shuffles again. Without this they stay until a garbage collection.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -50,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = files.new_temporary_folder(f"{root}/hazeline")
     if cleanup := _cleanup.get():
         cleanup.callback(files.release, path)
-    rows.write.mode("append").parquet(path)
+    with _switched_on(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -65,14 +69,19 @@ def short_lived_stages() -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. Lineage stays, so lost blocks are computed again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SIZE_CACHED_PARTITIONS)
-    conf.set(_SIZE_CACHED_PARTITIONS, "true")
-    try:
+    with _switched_on(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
         rows.persist()
-    finally:
-        conf.set(_SIZE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
