@@ -1,11 +1,25 @@
 """Each corpus operator applied to the whole of its table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import jaccard, lines, substrings
+from hazeline.llm import bpe, contamination, credentials, jaccard, licenses, lines, substrings, toxicity, urls
 from hazeline.llm.corpus import read_table
 
+# The crawl's policy, as verdict, host and start of the path.
+URL_RULES = (
+    (urls.ALLOW, "com", "/"),
+    (urls.BLOCK, "example.com", "/en/"),
+    (urls.ALLOW, "www.example.com", "/en/"),
+    (urls.BLOCK, "net", "/es/"),
+    (urls.BLOCK, "net", "/fr/"),
+)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is covered by 400-byte strings that occur twice, and a digest of the rest."""
@@ -18,11 +32,57 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    tokenizer = bpe.load_tokenizer()
+    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
     return lines.dedup_lines(read_table(spark, data_dir, "documents")).drop("rest")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~toxicity.is_held_out()))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.scores(docs, model).select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strong findings, counted by kind and digested, and all its spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return credentials.scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in credentials.STRONG_KINDS),
+        F.sha2(listed(of_kinds(*credentials.STRONG_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard.similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, similarity=0.85)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's policy allows or blocks each page, directly or through an alias."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it overlaps the benchmark, with which items and in how many words."""
+    return contamination.report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -62,7 +62,3 @@ def groups_of(nodes: Iterable[Hashable], links: Iterable[tuple[Hashable, Hashabl
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return groups
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
