@@ -5,7 +5,7 @@ factorisation by alternating least squares. The profiles are a handful of number
 executors, which send back only their cross-products.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations, permutations
 
 import numpy as np
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import array_literal
-from hazeline.functions.measures import mean
+from hazeline.functions.measures import mean, usable
 from hazeline.functions.time import utc_day
-from hazeline.models.common import complete, seeding_sample
+from hazeline.models.common import NotConverged
 from hazeline.schema import POLLUTANTS
 from hazeline.sources.workspace import materialize
 
@@ -30,56 +30,104 @@ TRACERS = {
     "so2": "industry",
 }
 
-SEEDING_STEPS = 60
-MAX_PASSES = 20
+# The rough fit sees all city-days, merged where their mixes agree to one part in this many.
+_GRID = 12
+
+_MOST_STEPS = 20_000
 
 
 def source_contributions(
-    readings: DataFrame, cities: DataFrame, sources: int = 4, tolerance: float = 0.005
+    readings: DataFrame, cities: DataFrame, sources: int = 4, tolerance: float = 0.002
 ) -> DataFrame:
     """Per city and source: its ``share`` of the city's pollution and its mean µg/m³ of each pollutant.
 
-    ``misfit`` is the part of the city's daily mixes that the sources leave unexplained. Passes over all
-    city-days go on until no entry of a profile moves by more than ``tolerance``.
+    Profiles are learned from all city-days with all six pollutants, in passes that go on until no entry moves by
+    more than ``tolerance``. Each day is then split on the pollutants that it has, if they are at least as many as
+    the sources. ``misfit`` is the part of the city's daily mixes that the sources leave unexplained. A city with
+    readings that cannot be split gets one row with the ``reason``.
     """
-    by_day = complete(readings).where("city_id is not null").groupBy("city_id", utc_day().alias("utc_day"))
-    days = materialize(by_day.agg(*(mean(name).alias(name) for name in POLLUTANTS)))
-    typical = days.agg(*(F.round(F.exp(F.avg(F.log1p(name))), 6) for name in POLLUTANTS)).first()
-    units = np.array([value or 1.0 for value in typical])
-
-    profiles = _seed_profiles(_directions(seeding_sample(days, POLLUTANTS) / units), sources)
-    for _ in range(MAX_PASSES):
-        previous, profiles = profiles, _refit(_total_products(days, units, profiles), profiles)
-        if np.abs(profiles - previous).max() <= tolerance:
-            break
+    by_day = readings.where("city_id is not null").groupBy("city_id", utc_day().alias("utc_day"))
+    days = materialize(by_day.agg(*(mean(usable(name)).alias(name) for name in POLLUTANTS)))
+    typical = days.dropna().agg(*(F.round(F.exp(F.avg(F.log1p(name))), 6) for name in POLLUTANTS)).first()
+    learnable, units = None not in typical, np.array([value or 1.0 for value in typical])
+    profiles = _learn_profiles(days.dropna(), units, sources, tolerance)
 
     def mixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            samples = batch[list(POLLUTANTS)].to_numpy() / units
-            weights = _mix(samples, profiles)
-            misfit = _lengths(samples - weights @ profiles) / _lengths(samples, at_least=1e-12)
-            yield batch[["city_id"]].assign(misfit=misfit[:, 0], weights=list(weights))
-
-    profile = F.get(array_literal((profiles * units).tolist(), "array<double>"), F.col("number"))
-    mass = F.col("weight") * F.get(array_literal(profiles.sum(axis=1).tolist(), "double"), F.col("number"))
-    return (
-        days.mapInPandas(mixes, "city_id long, misfit double, weights array<double>")
+            scaled = batch[list(POLLUTANTS)].to_numpy(float) / units
+            for present in np.unique(~np.isnan(scaled), axis=0):
+                alike = (np.isnan(scaled) != present).all(axis=1)
+                samples, seen = scaled[alike][:, present], profiles[:, present]
+                weights = _mix(samples, seen)
+                misfit = _lengths(samples - weights @ seen) / _lengths(samples, at_least=1e-12)
+                yield batch.loc[alike, ["city_id"]].assign(misfit=misfit[:, 0], weights=list(weights))
+
+    splits = (
+        days.where(F.lit(learnable))
+        .dropna(thresh=sources, subset=POLLUTANTS)
+        .mapInPandas(mixes, "city_id long, misfit double, weights array<double>")
         .select("city_id", "misfit", F.posexplode("weights").alias("number", "weight"))
         .groupBy("city_id", "number")
         .agg(F.count("*").alias("days"), F.avg("weight").alias("weight"), F.avg("misfit").alias("misfit"))
-        .join(cities, "city_id")
+    )
+    profile = F.get(array_literal((profiles * units).tolist(), "array<double>"), F.col("number"))
+    mass = F.col("weight") * F.get(array_literal(profiles.sum(axis=1).tolist(), "double"), F.col("number"))
+    reason = "too_few_pollutants" if learnable else "no_complete_days_to_learn_from"
+    return (
+        cities.join(days.select("city_id").distinct(), "city_id")
+        .join(splits, "city_id", "left")
         .select(
             "city_id",
             "city_name",
             F.get(F.lit(_names(profiles)), F.col("number")).alias("source"),
-            "days",
+            F.zeroifnull("days").alias("days"),
             F.try_divide(mass, F.sum(mass).over(Window.partitionBy("city_id"))).alias("share"),
             *((F.col("weight") * profile[axis]).alias(name) for axis, name in enumerate(POLLUTANTS)),
             "misfit",
+            F.when(F.col("number").isNull(), reason).alias("reason"),
         )
     )
 
 
+def _learn_profiles(days: DataFrame, units: np.ndarray, sources: int, tolerance: float) -> np.ndarray:
+    """Start from the most distinct days, settle on a histogram of all days, and finish on the days themselves.
+
+    The grid bounds the histogram's size. It takes the many early steps, which would each cost a pass.
+    """
+    scaled = [F.col(name) / float(unit) for name, unit in zip(POLLUTANTS, units, strict=True)]
+    polluted = days.where(sum(scaled) > 0)
+    shares = polluted.select(*(part / sum(scaled) for part in scaled)).toDF(*POLLUTANTS)
+    length = F.sqrt(sum(F.col(name) ** 2 for name in POLLUTANTS))
+    cells = shares.groupBy(*(F.floor(F.col(name) * _GRID) for name in POLLUTANTS)).agg(
+        F.array(*(F.round(F.avg(F.col(name) / length), 9) * F.sqrt(F.count("*")) for name in POLLUTANTS)).alias("mix")
+    )
+    histogram = np.array(sorted(row.mix for row in cells.select("mix").collect())).reshape(-1, len(POLLUTANTS))
+    rough = _settle(_extreme_mixes(shares, sources), lambda profiles: _products(histogram, profiles), tolerance / 10)
+    return _settle(rough, lambda profiles: _total_products(days, units, profiles), tolerance)
+
+
+def _extreme_mixes(shares: DataFrame, sources: int) -> np.ndarray:
+    """Successive projection: each next mix is the one furthest from all that the earlier ones can explain."""
+    profiles, unexplained = np.eye(sources, len(POLLUTANTS)), np.eye(len(POLLUTANTS))
+    for number in range(sources):
+        rests = (sum(F.col(name) * weight for name, weight in zip(POLLUTANTS, row)) for row in unexplained.tolist())
+        furthest = shares.agg(F.max(F.struct(sum(rest**2 for rest in rests), F.array(*POLLUTANTS)))).first()[0]
+        if furthest is None or furthest[0] < 1e-18:
+            break
+        profiles[number] = furthest[1]
+        away = _directions(profiles[[number]] @ unexplained)
+        unexplained = unexplained - away.T @ away
+    return _directions(profiles)
+
+
+def _settle(profiles: np.ndarray, products: Callable[[np.ndarray], np.ndarray], tolerance: float) -> np.ndarray:
+    for _ in range(_MOST_STEPS):
+        previous, profiles = profiles, _refit(products(profiles), profiles)
+        if np.abs(profiles - previous).max() <= tolerance:
+            return profiles
+    raise NotConverged(f"the source profiles still move after {_MOST_STEPS} steps")
+
+
 def _total_products(days: DataFrame, units: np.ndarray, profiles: np.ndarray) -> np.ndarray:
     """:func:`_products` summed over all city-days."""
 
@@ -95,18 +143,6 @@ def _total_products(days: DataFrame, units: np.ndarray, profiles: np.ndarray) ->
     return total
 
 
-def _seed_profiles(sample: np.ndarray, sources: int) -> np.ndarray:
-    """Start from the sample's most distinct days, by successive projection, and fit those to the sample."""
-    profiles, rest = np.eye(sources, len(POLLUTANTS)), sample / sample.sum(axis=1, keepdims=True).clip(1e-12)
-    for number in range(min(sources, len(sample))):
-        extreme = _lengths(rest).argmax()
-        profiles[number], away = sample[extreme], _directions(rest[[extreme]])
-        rest = rest - rest @ away.T @ away
-    for _ in range(SEEDING_STEPS):
-        profiles = _refit(_products(sample, profiles), profiles)
-    return profiles
-
-
 def _products(samples: np.ndarray, profiles: np.ndarray) -> np.ndarray:
     """All that a refit needs: the products of the samples' mixes with themselves and with the samples."""
     weights = _mix(samples, profiles)

@@ -1,42 +1,52 @@
 """Grouping cities by their mix of pollutants.
 
 MLlib's k-means draws its start from each partition, so a different file layout gives different clusters.
-Here the start depends on the data alone, and each Lloyd step is one aggregation.
+Here the starts are drawn from all cities by a hash of each row. Several starts are fitted side by side, and each
+Lloyd step of all of them is one aggregation.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import array_literal
 from hazeline.functions.measures import usable
-from hazeline.models.common import seeding_sample
+from hazeline.models.common import NotConverged
+from hazeline.operators.layout import with_columns_once
 from hazeline.schema import POLLUTANTS
 from hazeline.sources.workspace import materialize
 
-RESTARTS = 20
-MAX_STEPS = 100
+# Lloyd steps always come to rest. Only a cycle caused by rounding could use up this many.
+_MOST_STEPS = 1000
 
 # Features and centres are rounded to this many digits, so that the order of summing cannot move a city.
 _DIGITS = 11
 
+Centres = list[list[float]]
+
+
+class _Fit(NamedTuple):
+    """Cities belong to the nearest of ``seeds``, and ``means`` are those of the members. Better fits sort first."""
+
+    empty_clusters: int
+    cost: float
+    seeds: Centres
+    means: Centres
+
 
-def city_clusters(readings: DataFrame, clusters: int = 5, tolerance: float = 0.002) -> DataFrame:
+def city_clusters(readings: DataFrame, clusters: int = 5, tolerance: float = 0.002, starts: int = 12) -> DataFrame:
     """Each city that measures all pollutants, with its cluster and its distance from that cluster's mean.
 
-    Steps go on until at most the share ``tolerance`` of cities has another cluster's mean nearer.
+    Each of the ``starts`` goes on until at most the share ``tolerance`` of cities has another cluster's mean
+    nearer, and the tightest fit wins.
     """
     cities = standardised_profiles(readings)
-    centres = _best_start(seeding_sample(cities, POLLUTANTS), clusters)
-    assigned = cities.withColumn("cluster_id", _closest(centres))
-    for step in range(1, MAX_STEPS + 1):
-        centres = _member_means(assigned, centres)
-        moving = assigned.agg(F.avg((_closest(centres) != F.col("cluster_id")).cast("int"))).first()[0]
-        if not moving or moving <= tolerance or step == MAX_STEPS:
-            break
-        assigned = cities.withColumn("cluster_id", _closest(centres))
-    distance = F.sqrt(F.get(_squared_distances(centres), F.col("cluster_id")))
-    return assigned.select("city_id", "readings", "cluster_id", distance.alias("distance"))
+    best = min(_settled_fits(cities, _draw_starts(cities, clusters, starts), tolerance), default=_Fit(0, 0, [], []))
+    seeds, means = (_squared_distances(array_literal(centres, "array<double>")) for centres in (best.seeds, best.means))
+    assigned = cities.withColumn("cluster_id", _closest(seeds))
+    return assigned.select("city_id", "readings", "cluster_id", F.sqrt(F.get(means, "cluster_id")).alias("distance"))
 
 
 def standardised_profiles(readings: DataFrame) -> DataFrame:
@@ -51,45 +61,62 @@ def standardised_profiles(readings: DataFrame) -> DataFrame:
     return profiles.withColumns(scaled)
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
+def _squared_distances(centres: Column) -> Column:
     def to(centre: Column) -> Column:
         return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(POLLUTANTS))
 
-    return F.transform(array_literal(centres.tolist(), "array<double>"), to)
+    return F.transform(centres, to)
 
 
-def _closest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
+def _closest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _member_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
-    means = centres.copy()
-    for cluster, *mean in assigned.groupBy("cluster_id").avg(*POLLUTANTS).collect():
-        means[cluster] = np.round(mean, _DIGITS)
-    return means
-
-
-def _best_start(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample of distinct cities."""
-    if len(sample) <= clusters:
-        return sample
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters:
-            gaps = squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(MAX_STEPS):
-            members = squared_distances(centres).argmin(axis=1) == np.arange(clusters)[:, None]
-            moved = np.array([sample[m].mean(axis=0) if m.any() else c for m, c in zip(members, centres, strict=True)])
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    return min((attempt() for _ in range(RESTARTS)), key=lambda centres: squared_distances(centres).min(axis=1).sum())
+def _per_start(cities: DataFrame, **centres: list[Centres]) -> DataFrame:
+    """Each city once for each ``start``, with its squared distances to each named set of that start's centres."""
+    sets = F.arrays_zip(*(array_literal(each, "array<array<double>>").alias(name) for name, each in centres.items()))
+    paired = cities.select("*", F.posexplode(sets).alias("start", "centres"))
+    return with_columns_once(paired, {name: _squared_distances(F.col("centres")[name]) for name in centres})
+
+
+def _draw_starts(cities: DataFrame, clusters: int, starts: int) -> list[Centres]:
+    """k-means++ over all cities: each next centre wins a race in which distant cities are faster.
+
+    Some starts favour distance by a higher power than its square, which finds rare kinds of city.
+    """
+    drawn: list[Centres] = [[] for _ in range(starts)]
+    for number in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("city_id", "start", F.lit(number)), 12) + 0.5) / 2**52
+        gap = F.coalesce(F.array_min("chosen"), F.lit(1.0))
+        arrival = F.log(-F.log(uniform)) - F.log(gap) * (1 + F.col("start") % 3)
+        racing = _per_start(cities, chosen=drawn).where(gap > 0)
+        for start, centre in racing.groupBy("start").agg(F.min_by(F.array(*POLLUTANTS), arrival)).collect():
+            drawn[start].append(centre)
+    return [centres for centres in drawn if centres]
+
+
+def _settled_fits(cities: DataFrame, starts: list[Centres], tolerance: float) -> list[_Fit]:
+    """Take Lloyd steps from each start until it has settled."""
+    cluster, wanted = _closest(F.col("seeds")), _closest(F.col("means"))
+    figures = (
+        F.count("*").alias("cities"),
+        F.count_if(cluster != wanted).alias("moving"),
+        F.sum(F.get("means", cluster)).alias("cost"),
+        F.array(*map(F.avg, POLLUTANTS)).alias("mean"),
+    )
+    fits, seeds, means = [], starts, starts
+    for step in range(_MOST_STEPS):
+        if not means:
+            return fits
+        groups = _per_start(cities, seeds=seeds, means=means).groupBy("start", wanted.alias("wanted"))
+        tallies, going_on = groups.agg(*figures).collect(), []
+        for start, centres in enumerate(means):
+            own = {row.wanted: row for row in tallies if row.start == start}
+            total, moving, cost = (sum(row[name] for row in own.values()) for name in ("cities", "moving", "cost"))
+            if step and moving <= tolerance * total:
+                fits.append(_Fit(len(centres) - len(own), round(cost / total, 8), seeds[start], centres))
+            else:
+                moved = [own[number].mean if number in own else centre for number, centre in enumerate(centres)]
+                going_on.append((centres, np.round(moved, _DIGITS).tolist()))
+        seeds, means = [before for before, _ in going_on], [after for _, after in going_on]
+    raise NotConverged(f"the clusters still move after {_MOST_STEPS} steps")

@@ -1,4 +1,4 @@
-"""What the models share: the held-out days, complete readings, seeding samples and per-group covariance."""
+"""What the models share: the held-out days, complete readings and per-group covariance."""
 
 from collections.abc import Sequence
 
@@ -20,6 +20,10 @@ TEST_DAYS = 7
 _SINGULAR = 1e-11
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit did not settle, so it has no result."""
+
+
 def first_test_day(readings: DataFrame, test_days: int = TEST_DAYS) -> int:
     """The first of the last ``test_days`` UTC days, counted from the epoch. Models learn only from earlier ones."""
     return (readings.agg(period_number(F.max("ts"), DAY)).first()[0] or 0) - test_days + 1
@@ -30,25 +34,25 @@ def complete(readings: DataFrame) -> DataFrame:
     return readings.where(all_of(F.col(name) >= 0 for name in POLLUTANTS))
 
 
-def seeding_sample(rows: DataFrame, columns: Sequence[str], size: int = 500) -> np.ndarray:
-    """Up to ``size`` distinct rows to start an iterative fit from, which then goes on over all rows.
-
-    They are chosen by hash, so partitioning has no influence.
-    """
-    chosen = rows.select(*columns).distinct().orderBy(F.xxhash64(*columns)).limit(size)
-    return np.array(chosen.collect(), dtype=float).reshape(-1, len(columns))
-
-
-def fit_gaussians(rows: DataFrame, key: str, columns: Sequence[str], min_samples: int, *extra: Column) -> DataFrame:
+def fit_gaussians(
+    rows: DataFrame, key: str, columns: Sequence[str], min_samples: int, *extra: Column, optional: Sequence[str] = ()
+) -> DataFrame:
     """Per key, the ``samples``, ``means``, ``covariance`` and its inverse ``precision``, both row by row.
 
     Spark aggregates the moments; only the small matrices go to Python. Keys with a singular one are left out.
+    An ``optional`` column that is constant gets a variance of one, which leaves the other columns' figures as they
+    would be without it. ``varying`` tells for each column whether it is not constant.
     """
+
+    def variance(name: str) -> Column:
+        return F.when(varies(name), F.var_samp(name)).otherwise(1.0)
+
     # These aggregates need the fewest buffer fields; above a hundred, Spark stops generating code for the stage.
-    covariance = [F.var_samp(a) if a == b else F.covar_samp(*sorted((a, b))) for a in columns for b in columns]
+    covariance = [variance(a) if a == b else F.covar_samp(*sorted((a, b))) for a in columns for b in columns]
     moments = rows.groupBy(key).agg(
         F.count("*").alias("samples"),
-        all_of(map(varies, columns)).alias("all_vary"),
+        all_of(varies(name) for name in columns if name not in optional).alias("all_vary"),
+        F.array(*map(varies, columns)).alias("varying"),
         F.array(*(F.sum(name) / F.count("*") for name in columns)).alias("means"),
         F.array(*covariance).alias("covariance"),
         *extra,

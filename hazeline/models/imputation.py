@@ -2,20 +2,29 @@
 
 import logging
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import array_literal
 from hazeline.functions.measures import on_scale
 from hazeline.functions.time import DAY
 from hazeline.models.common import TEST_DAYS, complete, first_test_day
-from hazeline.operators.layout import use_all_cores
 from hazeline.schema import POLLUTANTS
 
 log = logging.getLogger(__name__)
 
 MIDDLE_OF_SCALE = 3
+BINS = 256
+
+# Bins are cut from cells half a percent wide, of which this many cover every concentration that can be stored.
+_CELLS_PER_E_FOLD = 200
+_CELLS = 2800
+
+# MLlib looks for split points in a sample of this number squared, so it sees every bin whatever the layout.
+_MOST_SPLIT_POINTS = 46_340
 
 
 def predicted_index(readings: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -23,19 +32,30 @@ def predicted_index(readings: DataFrame, test_days: int = TEST_DAYS) -> DataFram
 
     An index is the worst of several per-pollutant bands, which is the shape that a decision tree learns.
     """
-    rows = VectorAssembler(inputCols=POLLUTANTS, outputCol="features").transform(complete(readings))
     valid = F.coalesce(on_scale(), F.lit(False))
     held_out = F.col("ts") >= F.timestamp_seconds(F.lit(first_test_day(readings, test_days) * DAY))
+    binned = complete(readings).withColumns(_bins(complete(readings).where(valid & ~held_out)))
+    rows = VectorAssembler(inputCols=POLLUTANTS, outputCol="features").transform(binned)
     training, wanted = rows.where(valid & ~held_out), rows.where(~valid | held_out)
     if training.isEmpty():
         log.warning("there are no readings before the test days to learn from")
         predicted = wanted.withColumn("prediction", F.lit(MIDDLE_OF_SCALE))
     else:
-        tree = DecisionTreeClassifier(labelCol="aqi", maxDepth=9, maxBins=256, minInstancesPerNode=2, seed=0)
-        predicted = tree.fit(use_all_cores(training, "record_id")).transform(wanted)
+        tree = DecisionTreeClassifier(labelCol="aqi", maxDepth=9, maxBins=_MOST_SPLIT_POINTS, minInstancesPerNode=2)
+        predicted = tree.setSeed(0).fit(training).transform(wanted)
     return predicted.select(
         "record_id",
         F.when(valid, "test").otherwise("impute").alias("usage"),
         "aqi",
         F.col("prediction").cast("int").alias("predicted_aqi"),
     )
+
+
+def _bins(training: DataFrame) -> dict[str, Column]:
+    """For each pollutant, the number of its bin. Bins hold about equal shares of all training rows."""
+    cells = [F.floor(F.log1p(name) * _CELLS_PER_E_FOLD).cast("int") for name in POLLUTANTS]
+    counts = np.zeros((len(POLLUTANTS), _CELLS), np.int64)
+    for axis, cell, count in training.select(F.posexplode(F.array(*cells))).groupBy("pos", "col").count().collect():
+        counts[axis, cell] = count
+    bins = (counts.cumsum(axis=1) - counts) * BINS // max(counts[0].sum(), 1)
+    return {name: F.get(array_literal(bins[axis].tolist(), "int"), cells[axis]) for axis, name in enumerate(POLLUTANTS)}

@@ -3,39 +3,31 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.measures import mean, row_per_measure, usable
-from hazeline.functions.sphere import patch_id
+from hazeline.functions.measures import row_per_measure, usable
 from hazeline.functions.time import HOUR, period_number
 from hazeline.models.common import fit_gaussians
 from hazeline.operators.resample import hourly_means
-from hazeline.operators.spatial import located
-from hazeline.sources.workspace import materialize
 
-REGION_KM = 400.0
+FACTORS = ("wind", "rain", "temperature", "traffic", "industry")
 
+# This share of a city's hours at either end is taken for stray zeros and spikes.
+_STRAY_SHARE = 0.01
 
-def inferred_conditions(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Stand-ins for measured conditions per ``city_id`` and ``hour``, for when only readings are at hand.
 
-    ``traffic`` follows the exhaust gases NO2 and CO, and ``industry`` follows SO2. ``weather`` is how far the
-    other cities of the region are above their own usual PM2.5, since still air raises all of them together.
+def hourly_conditions(reports: DataFrame) -> DataFrame:
+    """The mean of each factor per ``city_id`` and ``hour``, from station reports.
+
+    Negative values are fault codes, except for the temperature. A city's most extreme hours are pulled in.
     """
-    logs = (F.log1p(mean(usable(name))).alias(name) for name in ("pm25", "no2", "co", "so2"))
-    hours = materialize(
-        readings.groupBy("city_id", period_number("ts", HOUR).alias("hour"))
-        .agg(*logs)
-        .where("pm25 is not null")
-        .join(located(cities).select("city_id", patch_id(F.col("at"), REGION_KM).alias("region")), "city_id")
-        .withColumn("anomaly", F.col("pm25") - F.avg("pm25").over(Window.partitionBy("city_id")))
-    )
-    regions = hours.groupBy("region", "hour").agg(F.sum("anomaly").alias("total"), F.count("*").alias("cities"))
-    return hours.join(regions, ["region", "hour"]).select(
-        "city_id",
-        "hour",
-        F.try_divide(F.col("total") - F.col("anomaly"), F.col("cities") - 1).alias("weather"),
-        ((F.col("no2") + F.col("co")) / 2).alias("traffic"),
-        F.col("so2").alias("industry"),
-    )
+    means = (F.avg(F.col(name) if name == "temperature" else usable(name)).cast("double") for name in FACTORS)
+    by_hour = reports.where("city_id is not null").groupBy("city_id", period_number("ts", HOUR))
+    hours = by_hour.agg(*means).toDF("city_id", "hour", *FACTORS)
+
+    def pulled_in(name: str) -> Column:
+        usual = F.percentile(name, [_STRAY_SHARE, 1 - _STRAY_SHARE]).over(Window.partitionBy("city_id"))
+        return F.when(F.col(name).isNotNull(), F.sort_array(F.array_append(usual, F.col(name)))[1])
+
+    return hours.withColumns({name: pulled_in(name) for name in FACTORS})
 
 
 def effects(
@@ -47,10 +39,21 @@ def effects(
     more of the factor while the others stay put, and ``t_value`` is that effect over its standard error.
     ``level_in_spikes`` is the factor's mean, in standard deviations, over the city's ``spike_hours``.
     These are associations, and successive hours are not independent, so the t values are optimistic.
+
+    Every city with readings has a row for each factor, and is fitted on the factors that it has. A row without
+    figures states the ``reason``: ``no_pm25``, ``too_little_data`` for a fit, or a factor that is ``not_reported``
+    for ``min_hours`` or ``constant``.
     """
     factors = [name for name in conditions.columns if name not in ("city_id", "hour")]
-    hours = hourly_means(readings, "pm25").join(conditions, ["city_id", "hour"]).dropna()
     city, level = Window.partitionBy("city_id"), F.log1p("mean")
+    reported = F.struct(*((F.count(name).over(city) >= min_hours).alias(name) for name in factors))
+    hours = (
+        hourly_means(readings, "pm25")
+        .join(conditions, ["city_id", "hour"])
+        .withColumn("reported", reported)
+        .withColumns({name: F.when(F.col("reported")[name], F.col(name)).otherwise(0.0) for name in factors})
+        .dropna()
+    )
     spike = level > F.avg(level).over(city) + spike_deviations * F.stddev_pop(level).over(city)
     fitted = fit_gaussians(
         hours.withColumns({"level": level, "spike": spike}),
@@ -59,23 +62,35 @@ def effects(
         min_hours,
         F.count_if("spike").alias("spike_hours"),
         F.struct(*(F.avg(F.when(F.col("spike"), F.col(name))).alias(name) for name in factors)).alias("in_spikes"),
+        F.struct(*(F.bool_or(F.col("reported")[name]).alias(name) for name in factors)).alias("reported"),
+        optional=factors,
     )
 
     # The regression can be read off the inverse covariance, whose first row belongs to the response.
     size, precision = len(factors) + 1, F.col("precision")
+    freedom = F.col("samples") - F.array_size(F.array_remove("varying", False))
 
     def figures(factor: str) -> dict[str, Column]:
         place = factors.index(factor) + 1
         diagonal = place * size + place
         deviation = F.sqrt(F.col("covariance")[diagonal])
         partial_correlation = -precision[place] / F.sqrt(precision[0] * precision[diagonal])
-        return {
+        reason = (
+            F.when(~F.col("has_pm25"), "no_pm25")
+            .when(precision.isNull(), "too_little_data")
+            .when(~F.col("reported")[factor], "not_reported")
+            .when(~F.col("varying")[place], "constant")
+        )
+        estimates = {
             "effect_percent": F.expm1(-precision[place] / precision[0] * deviation) * 100,
-            "t_value": partial_correlation * F.sqrt((F.col("samples") - size) / (1 - partial_correlation**2)),
+            "t_value": partial_correlation * F.sqrt(freedom / (1 - partial_correlation**2)),
             "level_in_spikes": (F.col("in_spikes")[factor] - F.col("means")[place]) / deviation,
         }
+        return {name: F.when(reason.isNull(), value) for name, value in estimates.items()} | {"reason": reason}
 
-    return fitted.join(cities, "city_id").select(
+    reporting = readings.groupBy("city_id").agg((F.count(usable("pm25")) > 0).alias("has_pm25"))
+    every_city = cities.join(reporting, "city_id").join(fitted, "city_id", "left")
+    return every_city.select(
         "city_id",
         "city_name",
         row_per_measure(factors, figures, "factor"),

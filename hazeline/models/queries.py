@@ -40,6 +40,6 @@ def source_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_traffic_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's PM2.5 and its spikes go with weather, traffic and industry, as inferred from the readings."""
+    """How each city's PM2.5 and its spikes go with the reported wind, rain, temperature, traffic and industry."""
     data = Dataset(spark, data_dir)
-    return influences.effects(data.readings, influences.inferred_conditions(data.readings, data.cities), data.cities)
+    return influences.effects(data.readings, influences.hourly_conditions(data.conditions), data.cities)

@@ -1,5 +1,6 @@
 """Models and sketches: held-out accuracy, error bounds, and recovery of planted structure."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.alerts.queries import approx_alerting_cities
-from hazeline.models import anomalies, apportionment, clustering, forecasting, influences, queries
+from hazeline.models import anomalies, apportionment, clustering, forecasting, imputation, influences, queries
+from hazeline.models.common import NotConverged
 from hazeline.reports.queries import approx_country_percentiles
 from hazeline.schema import POLLUTANTS
 from tests.comparison import assert_matches_definition, assert_same_table
-from tests.rows import START, at, cities, frame, readings
+from tests.rows import START, at, cities, frame, readings, values
 
 
 def to_pandas(rows) -> pd.DataFrame:
@@ -73,6 +75,12 @@ def test_the_imputed_index_agrees_on_held_out_days(spark, sample):
     assert (miss == 0).mean() >= 0.8 and (miss <= 1).mean() >= 0.97
 
 
+def test_the_imputed_index_does_not_depend_on_the_layout(sample):
+    history = replace(sample, folder=sample.folder.replace("sf0.01", "sf0.1")).readings
+    one, other = (imputation.predicted_index(rows) for rows in (history, history.repartition(7)))
+    assert one.exceptAll(other).isEmpty()
+
+
 def test_clusters_are_tight_settled_and_independent_of_the_layout(spark, sample):
     clusters = queries.cluster_cities(spark, sample.folder)
     assert_same_table(clustering.city_clusters(sample.readings.repartition(7)).toArrow(), clusters.toArrow())
@@ -88,6 +96,22 @@ def test_clusters_are_tight_settled_and_independent_of_the_layout(spark, sample)
     assert (found.distance**2).sum() <= 0.45 * (points**2).sum()
 
 
+def test_a_rare_kind_among_many_cities_gets_its_own_cluster(spark):
+    kind = "if(id < 20, 4, id % 4)"
+    levels = (f"if({kind} = {n}, 900, 10) + pmod(hash(id, {n}), 50) / 1000 AS {name}" for n, name in enumerate(POLLUTANTS))
+    history = spark.range(50_000).selectExpr("id AS city_id", *levels).withColumn("so2", F.lit(1))
+    assert sorted(values(clustering.city_clusters(history).groupBy("cluster_id").count(), "count")) == [20] + [12_495] * 4
+
+
+@pytest.mark.parametrize(
+    ("module", "query"), [(clustering, queries.cluster_cities), (apportionment, queries.source_apportionment)]
+)
+def test_a_fit_that_does_not_settle_fails(spark, sample, monkeypatch, module, query):
+    monkeypatch.setattr(module, "_MOST_STEPS", 1)
+    with pytest.raises(NotConverged):
+        query(spark, sample.folder)
+
+
 def test_fewer_kinds_of_city_than_clusters(spark):
     history = readings(spark, *({"city_id": city, **dict.fromkeys(POLLUTANTS, 5), "co": city % 2} for city in range(6)))
     found = to_pandas(clustering.city_clusters(history))
@@ -121,8 +145,11 @@ def test_planted_sources_are_recovered(spark):
         for city, days in enumerate(strengths)
         for day, mix in enumerate(days)
     ]
-    split = apportionment.source_contributions(readings(spark, *history), cities(spark, *[{}] * 6), sources=3)
-    found = to_pandas(split).sort_values(["city_id", "source"])
+    history = [row | {"co": None, "pm25": -9999} if row["city_id"] == 6 else row for row in history]
+    history.append({"city_id": 7, "pm25": 5})
+    split = apportionment.source_contributions(readings(spark, *history), cities(spark, *[{}] * 8), sources=3)
+    assert values(split.where("city_id > 6"), "city_id", "reason") == [(7, "too_few_pollutants")]
+    found = to_pandas(split.where("reason is null")).sort_values(["city_id", "source"])
     expected = strengths.mean(axis=1)[:, :, None] * [*profiles.values()]
     assert found.source.tolist() == [*profiles] * 6
     assert found[list(POLLUTANTS)].to_numpy() == pytest.approx(expected.reshape(-1, 6), rel=0.05, abs=0.5)
@@ -130,6 +157,8 @@ def test_planted_sources_are_recovered(spark):
 
 def test_a_few_sources_explain_realistic_mixes(spark, sample):
     found = to_pandas(queries.source_apportionment(spark, sample.folder))
+    assert found.city_id.nunique() == sample.cities.join(sample.readings, "city_id", "left_semi").count()
+    found = found[found.reason.isna()]
     assert found.groupby("city_id").share.sum().tolist() == pytest.approx([1] * found.city_id.nunique())
     assert found.misfit.mean() < 0.15
 
@@ -140,13 +169,16 @@ def test_effects_equal_a_least_squares_fit(spark):
     cars += 0.5 * wind
     pm25 = np.expm1(3 - 0.4 * wind + 0.2 * cars + 0.1 * noise).round(2)
     first_hour = int(START.timestamp()) // 3600
-    observed = [{"city_id": 1, "hour": first_hour + h, "cars": cars[h], "wind": wind[h]} for h in range(300)]
+    observed = [{"city_id": 1, "hour": first_hour + h, "cars": cars[h], "wind": wind[h], "x": 1} for h in range(300)]
+    hourly = [{"ts": at(hours=hour), "pm25": value} for hour, value in enumerate(pm25)]
     found = influences.effects(
-        readings(spark, *({"ts": at(hours=hour), "pm25": value} for hour, value in enumerate(pm25))),
-        frame(spark, "city_id bigint, hour bigint, cars double, wind double", observed),
-        cities(spark, {}),
+        readings(spark, *hourly, {"city_id": 2}, {"city_id": 3, "pm25": 1}),
+        frame(spark, "city_id bigint, hour bigint, cars double, wind double, x double, y double", observed),
+        cities(spark, {}, {}, {}, {}),
     )
-    found = to_pandas(found).sort_values("factor")
+    reasons = [None, None, "constant", "not_reported", *["no_pm25"] * 4, *["too_little_data"] * 4]
+    assert values(found, "reason") == reasons
+    found = to_pandas(found.where("reason is null")).sort_values("factor")
 
     design = np.column_stack([cars, wind, np.ones(300)])
     slopes, [squared_error], *_ = np.linalg.lstsq(design, np.log1p(pm25))
@@ -156,11 +188,12 @@ def test_effects_equal_a_least_squares_fit(spark):
     assert found.level_in_spikes.iloc[1] < -1
 
 
-def test_regional_weather_shows_in_realistic_readings(spark, sample):
+def test_every_city_with_readings_has_figures_or_a_reason_for_each_condition(spark, sample):
     found = to_pandas(queries.weather_traffic_effects(spark, sample.folder))
-    assert set(found.factor) == {"weather", "traffic", "industry"}
-    assert found[found.factor == "weather"].t_value.median() > 2
-    assert found.r_squared.between(0, 1).all()
+    reporting = sample.cities.join(sample.readings, "city_id", "left_semi").count()
+    assert found.factor.value_counts().to_dict() == dict.fromkeys(influences.FACTORS, reporting)
+    assert (found.reason.isna() == found.t_value.notna()).all() and found.reason.isna().mean() > 0.7
+    assert found.r_squared.dropna().between(-1e-9, 1).all()
 
 
 def test_country_percentiles_keep_their_rank_error(spark, sample):
