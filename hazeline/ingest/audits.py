@@ -8,7 +8,7 @@ from hazeline.ingest.messages import MESSAGE_FIELDS, decode, outcome_counts, scr
 from hazeline.ingest.responses import FIRST_ERROR_STATUS
 from hazeline.operators.histogram import middle_value
 from hazeline.operators.joins import lookup
-from hazeline.operators.json import utf8_text, with_json_object
+from hazeline.operators.json import STRING_TAG, tag_strings, utf8_text, with_json_object
 from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.operators.ranking import with_range_block
 from hazeline.operators.series import with_running
@@ -52,15 +52,13 @@ def city_mismatches(messages: DataFrame, cities: DataFrame) -> DataFrame:
 
 def field_drift(messages: DataFrame) -> DataFrame:
     """Which top-level keys arrive with which JSON types each day; the fixed schema hides such surprises."""
-    # Every JSON string gets a leading "s", so that a value's first character tells its type after parsing.
-    tagged = F.regexp_replace(utf8_text("payload"), r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
-    texts = with_columns_once(use_all_cores(messages, "msg_offset"), {"tagged": tagged})
+    texts = with_columns_once(use_all_cores(messages, "msg_offset"), {"tagged": tag_strings(utf8_text("payload"))})
     objects = with_json_object(texts, "object", "tagged")
     fields = objects.select("msg_offset", "broker_ts", F.inline(_last_entries(F.col("object"))))
     initial = F.substring("value", 1, 1)
     json_type = (
         F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
+        .when(initial == STRING_TAG, "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")

@@ -45,9 +45,9 @@ def decode(messages: DataFrame) -> DataFrame:
         "city_name": F.col("sent.city_name"),
         "ts": parse_iso("sent.timestamp"),
         "aqi": F.col("sent.aqi"),
-        **{name: _bare_number(name) for name in POLLUTANTS},
+        **{name: F.col("bare")[name] for name in POLLUTANTS},
     }
-    return with_columns_once(parsed, fields).drop("text", "sent")
+    return with_columns_once(parsed.withColumn("bare", _bare_pollutants()), fields).drop("text", "sent", "bare")
 
 
 def screen(messages: DataFrame, cities: DataFrame) -> DataFrame:
@@ -99,7 +99,13 @@ def outcome_counts(limits: Mapping[str, float] = LIMITS) -> list[Column]:
     ]
 
 
-def _bare_number(name: str) -> Column:
-    """``from_json`` also takes the texts "NaN" and "Infinity" for numbers, so those rare values get a second look."""
-    value = F.col(f"sent.{name}")
-    return F.when(value.isNull() | (F.abs(value) < float("inf")) | ~F.col("text").rlike(rf'"{name}"\s*:\s*"'), value)
+def _bare_pollutants() -> Column:
+    """The pollutants that were sent as numbers.
+
+    ``from_json`` also takes the texts "NaN" and "Infinity" for numbers. The rare messages with such a value are
+    parsed again with a space in front of every text value, which no number survives.
+    """
+    sent = [F.col("sent")[name].alias(name) for name in POLLUTANTS]
+    spaced = F.regexp_replace("text", r':\s*"', ':" ')
+    again = F.from_json(spaced, ", ".join(f"{name} double" for name in POLLUTANTS))
+    return F.when(any_of(F.abs(value) >= float("inf") for value in sent), again).otherwise(F.struct(*sent))

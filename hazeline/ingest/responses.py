@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import iso_text
 from hazeline.operators.joins import lookup, with_city
-from hazeline.operators.json import variant_integer, variant_number, with_json_object
+from hazeline.operators.json import STRING_TAG, tag_strings, with_json_object
 from hazeline.operators.layout import use_all_cores, with_columns_once
 from hazeline.schema import POLLUTANTS
 from hazeline.sources.topic import Topic
@@ -18,11 +18,13 @@ log = logging.getLogger(__name__)
 # The provider's name for each pollutant.
 COMPONENTS = {"pm25": "pm2_5", "pm10": "pm10", "co": "co", "no2": "no2", "o3": "o3", "so2": "so2"}
 
-# Leaves stay variants so that a null can be told from a missing key, and a quoted number from a number.
-BODY_FIELDS = "list array<variant>"
-ENTRY_SCHEMA = "struct<dt variant, main struct<aqi variant>, components struct<{}>>".format(
-    ", ".join(f"{name} variant" for name in COMPONENTS.values())
+# Each entry is parsed by itself, so that a bad one spoils no other. Strings are tagged and leaves are read as text,
+# so a quoted number fails its cast. In the map, a null index can be told from a missing one.
+BODY_FIELDS = f"{STRING_TAG}list array<string>"
+ENTRY_FIELDS = "{0}dt string, {0}main map<string, string>, {0}components struct<{1}>".format(
+    STRING_TAG, ", ".join(f"{STRING_TAG}{name} string" for name in COMPONENTS.values())
 )
+_ENTRIES = f"answer.{STRING_TAG}list"
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -35,12 +37,12 @@ def read_polls(responses: DataFrame, cities: DataFrame) -> DataFrame:
 
     A poll that was logged twice stays twice, so that callers deduplicate its few fields rather than its body.
     """
-    polls = _with_reading(_with_answer(responses), F.get("answer.list", 0))
+    polls = _with_reading(_with_answer(responses), F.get(_ENTRIES, 0))
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
         .when(F.col("answer").isNull(), "bad_json")
-        .when(F.get("answer.list", 0).isNull(), "no_entry")
+        .when(F.get(_ENTRIES, 0).isNull(), "no_entry")
         .when(F.col("reading").isNull(), "bad_entry")
     )
     polls = polls.withColumn("reason", reason).drop("body", "answer")
@@ -90,7 +92,7 @@ def recover_history(responses: DataFrame, cities: DataFrame) -> DataFrame:
     The latest poll wins, and within it the earliest entry. ``entries`` counts the candidates.
     """
     answered = _with_answer(responses.where(F.col("http_status") < FIRST_ERROR_STATUS))
-    entries = answered.select("city_id", "poll_id", "polled_at", F.posexplode("answer.list").alias("place", "entry"))
+    entries = answered.select("city_id", "poll_id", "polled_at", F.posexplode(_ENTRIES).alias("place", "entry"))
     readings = _with_reading(entries, F.col("entry")).where("reading is not null").drop("entry").distinct()
     precedence = F.struct("polled_at", "poll_id", -F.col("place"), "reading")
     return (
@@ -102,18 +104,23 @@ def recover_history(responses: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _with_answer(responses: DataFrame) -> DataFrame:
-    return with_json_object(use_all_cores(responses, "poll_id"), "answer", "body", BODY_FIELDS)
+    tagged = with_columns_once(use_all_cores(responses, "poll_id"), {"tagged": tag_strings("body")})
+    return with_json_object(tagged, "answer", "tagged", BODY_FIELDS).drop("tagged")
 
 
 def _with_reading(rows: DataFrame, entry: Column) -> DataFrame:
-    """Add a list entry's time and measures as ``reading``; null without a valid time, index key or components."""
-    typed = with_columns_once(rows, {"typed": entry.try_cast(ENTRY_SCHEMA)})
-    aqi, components = F.col("typed.main.aqi"), F.col("typed.components")
-    seconds = variant_integer(F.col("typed.dt"), "bigint")
+    """Add a list entry's time and measures as ``reading``; null without a valid time, index key or components.
+
+    A repeated key counts by its last value.
+    """
+    typed = with_columns_once(rows, {"typed": F.from_json(F.when(entry.startswith("{"), entry), ENTRY_FIELDS)})
+    dt, main, components = (F.col(f"typed.{STRING_TAG}{name}") for name in ("dt", "main", "components"))
+    aqi = F.try_element_at(F.filter(F.map_entries(main), lambda item: item.key == f"{STRING_TAG}aqi"), F.lit(-1))
+    seconds = dt.try_cast("bigint")
     sound = seconds.between(*EPOCH_RANGE) & aqi.isNotNull() & components.isNotNull()
     reading = F.struct(
         F.timestamp_seconds(seconds).alias("ts"),
-        variant_integer(aqi, "int").alias("aqi"),
-        *(variant_number(components[source]).alias(name) for name, source in COMPONENTS.items()),
+        aqi["value"].try_cast("int").alias("aqi"),
+        *(components[STRING_TAG + source].try_cast("double").alias(name) for name, source in COMPONENTS.items()),
     )
     return with_columns_once(typed, {"reading": F.when(sound, reading)}).drop("typed")

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import ColumnOrName
 from hazeline.operators.layout import with_columns_once
 
+STRING_TAG = "s"
+
 _END = "_end_of_text"
 
 
@@ -28,11 +31,6 @@ def utf8_text(payload: str) -> Column:
     return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
-def variant_number(value: Column) -> Column:
-    """A JSON number as a double; null for any other JSON type."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def variant_integer(value: Column, integer_type: str) -> Column:
-    """A JSON number written without a fraction that fits ``integer_type``; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(integer_type))
+def tag_strings(text: ColumnOrName) -> Column:
+    """JSON with ``STRING_TAG`` at the start of every string and key, so that a value read as text shows its type."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{STRING_TAG}$1"')

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A key repeated inside a provider's list entry counts by its last value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every expression dominates the planning time of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -53,6 +53,12 @@ def test_a_mistyped_field_spoils_only_itself(spark):
     ]
 
 
+def test_only_the_top_level_entry_decides_whether_a_value_is_a_number(spark):
+    nested, escaped = b'{"pm25":NaN,"units":{"pm25":"ug/m3"}}', b'{"pm2\\u0035": "N\\u0061N", "a:": 1, "co": -Infinity}'
+    (bare, _), quoted = values(decode(messages(spark, nested, escaped)), "pm25", "co")
+    assert math.isnan(bare) and quoted == (None, -math.inf)
+
+
 def test_rounding_is_as_written_and_away_from_zero(spark):
     sent = messages(spark, *({"pm25": value} for value in (1.005, -1.005, 2.675, 999999.994, 999999.995)))
     stored = rounded(accepted(screen(sent, cities(spark, {}))))
@@ -139,8 +145,22 @@ def test_times_beyond_the_calendar_fail_their_poll_and_not_the_job(spark):
     assert values(failed, "poll_id", "reason") == [(2, "bad_entry"), (3, "bad_entry"), (4, "bad_entry")]
 
 
+def test_an_odd_later_entry_spoils_neither_the_poll_nor_other_entries(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    entry = '{"dt": %d, "main": {"aqi": 1, "aqi": 2}, "components": {"co": {"x": 1, "x": 2}, "o3": 0.1}}'
+    body = f'{{"list": [{entry % 1}, {{"x": 1, "x": 2}}, {entry % 2}]}}'
+    log = frame(spark, RESPONSE_LOG_SCHEMA, [{"city_id": 1, "polled_at": START, "http_status": 200, "body": body}])
+    assert responses.failures(log, cities(spark, {})).isEmpty()
+    assert values(responses.recover_history(log, cities(spark, {})), "aqi", "co", "o3") == [(2, None, 0.1)] * 2
+
+
+def test_versions_of_a_reading_share_a_kafka_key(spark):
+    sent = [{"city_id": 1, "ts_text": text, "message": "{}"} for text in ("noon", "noon", "dusk")]
+    records = to_kafka_records(frame(spark, "poll_id bigint, city_id bigint, ts_text string, message string", sent))
+    assert values(records, "key") == ["1@dusk", "1@noon", "1@noon"]
+
+
 def test_kafka_records_get_distinct_offsets_across_partitions(spark):
-    sent = to_kafka_records(frame(spark, "poll_id bigint, message string", [{"message": "{}"}] * 4))
-    number = F.col("key").cast("bigint")
+    sent, number = spark.range(4).withColumn("value", F.lit("{}")), F.col("id")
     delivered = sent.withColumns({"partition": number % 2, "offset": F.floor(number / 2), "timestamp": F.lit(START)})
     assert from_kafka_records(delivered).select("msg_offset").distinct().count() == 4
