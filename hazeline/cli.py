@@ -21,12 +21,12 @@ from hazeline.schema import ALERTS, CITIES, LIMITS, READINGS
 from hazeline.session import build_session
 from hazeline.sources.dataset import RESPONSE_LOG_SCHEMA, ROSTER_SCHEMA, Dataset
 from hazeline.sources.table import Table
-from hazeline.sources.topic import FolderTopic, KafkaTopic, Topic
+from hazeline.sources.topic import BATCH_BYTES, BATCH_MESSAGES, FolderTopic, KafkaTopic, Topic
 from hazeline.sources.warehouse import FactLogs, JdbcWarehouse, ParquetWarehouse, Warehouse
 from hazeline.sources.workspace import workspace
 from hazeline.streaming import alerts, readings, spells
 from hazeline.streaming.ingest import Ingest
-from hazeline.warehouse import cities, history, setup, sharing
+from hazeline.warehouse import cities, history, quarantine, setup, sharing
 from hazeline.warehouse.rollups import Retention
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ def seed(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """turn a log of provider responses into messages on the topic"""
     known = _warehouse(spark, args.warehouse).read(CITIES)
-    responses.publish(_poll_log(spark, args.responses), known, _topic(spark, args.topic))
+    responses.publish(_poll_log(spark, args.responses), known, _topic(spark, args))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +90,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         mirrors["logs"] = FactLogs(spark, args.fact_logs)
     job = Ingest(
         spark,
-        _topic(spark, args.topic),
+        _topic(spark, args),
         _warehouse(spark, args.warehouse),
         args.home,
         mirrors=mirrors,
@@ -104,13 +104,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def view(spark: SparkSession, args: Namespace) -> None:
     """keep a live view of the topic current"""
     job = VIEWS[args.name](spark, args.home, _warehouse(spark, args.warehouse))
-    job.start(_topic(spark, args.topic).stream(), _interval(args)).awaitTermination()
+    job.start(_topic(spark, args).stream(), _interval(args)).awaitTermination()
     job.read().show(truncate=False)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """keep a live view of the ingest's fact logs current"""
-    logs, (view_type, followed) = FactLogs(spark, args.fact_logs), FACT_VIEWS[args.name]
+    logs, (view_type, followed) = FactLogs(spark, args.fact_logs, args.batch_bytes), FACT_VIEWS[args.name]
     job, stream = view_type(spark, args.home), logs.log(followed).stream()
     if view_type is alerts.AlertContext:
         stream = job.combine(stream, logs.log(READINGS).stream())
@@ -130,7 +130,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def pipeline(spark: SparkSession, args: Namespace) -> None:
     """publish a response log, ingest it and show each city's current air"""
-    topic, warehouse = _topic(spark, args.topic), _warehouse(spark, args.warehouse)
+    topic, warehouse = _topic(spark, args), _warehouse(spark, args.warehouse)
     run_pipeline(_poll_log(spark, args.responses), topic, warehouse, args.home).show(truncate=False)
 
 
@@ -139,6 +139,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     history.compact(ParquetWarehouse(spark, args.warehouse).table(READINGS), args.day)
 
 
+def merge_files(spark: SparkSession, args: Namespace) -> None:
+    """merge the small files of any stored table, leaving its rows as they are"""
+    Table(spark, args.table).compact(args.partition)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """store the quarantined messages of a warehouse folder that are acceptable by now"""
+    warehouse = ParquetWarehouse(spark, args.warehouse)
+    if args.register:
+        quarantine.register_unknown_cities(warehouse)
+    quarantine.replay(warehouse, {**LIMITS, **dict(args.limit)})
+
+
 def expire(spark: SparkSession, args: Namespace) -> None:
     """fold a warehouse folder's old readings into its hourly archive"""
     Retention(ParquetWarehouse(spark, args.warehouse)).expire(args.keep_days, args.today)
@@ -187,12 +200,15 @@ def _parser() -> ArgumentParser:
 
     def command(run: Callable, *places: str, repeats: bool = False) -> ArgumentParser:
         options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, batch_bytes=BATCH_BYTES, batch_messages=BATCH_MESSAGES)
         for place in places:
             options.add_argument(f"--{place}", required=True)
         if repeats:
             options.add_argument("--every", type=int, default=30, metavar="SECONDS", help="default: 30")
             options.add_argument("--once", action="store_true", help="do what is pending, then stop")
+        if repeats and "home" in places:
+            options.add_argument("--batch-bytes", type=int, help="the most that one batch takes from a folder")
+            options.add_argument("--batch-messages", type=int, help="the most that one batch takes from Kafka")
         return options
 
     command(init, "warehouse")
@@ -212,6 +228,10 @@ def _parser() -> ArgumentParser:
     command(dashboard, "warehouse", "out", repeats=True).add_argument("--mirror", metavar="WAREHOUSE")
     command(pipeline, "responses", "topic", "warehouse", "home")
     command(compact, "warehouse").add_argument("--day", action="append", help="YYYY-MM-DD; default: all days")
+    command(merge_files, "table").add_argument("--partition", action="append", help="such as a day; default: all")
+    options = command(replay, "warehouse")
+    options.add_argument("--register", action="store_true", help="first add unknown cities under the names they sent")
+    options.add_argument("--limit", action="append", default=[], type=_limit, metavar="MEASURE=VALUE")
     options = command(expire, "warehouse")
     options.add_argument("--keep-days", type=int, default=7)
     options.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
@@ -232,11 +252,11 @@ def _warehouse(spark: SparkSession, place: str) -> Warehouse:
     return JdbcWarehouse(spark, place, {key: value for key, value in login.items() if value})
 
 
-def _topic(spark: SparkSession, place: str) -> Topic:
-    if not place.startswith("kafka://"):
-        return FolderTopic(spark, place)
-    servers, _, name = place.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name)
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    if not args.topic.startswith("kafka://"):
+        return FolderTopic(spark, args.topic, args.batch_bytes)
+    servers, _, name = args.topic.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name, batch_messages=args.batch_messages)
 
 
 def _poll_log(spark: SparkSession, path: str) -> DataFrame:

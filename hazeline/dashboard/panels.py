@@ -8,7 +8,7 @@ from hazeline.functions.measures import aqi_color, aqi_label, is_critical, row_p
 from hazeline.functions.time import HOUR, clock, period_start
 from hazeline.operators.joins import fits_broadcast, with_city
 from hazeline.operators.latest import latest_per_city
-from hazeline.operators.ranking import with_position
+from hazeline.operators.ranking import with_position, with_position_in_time
 from hazeline.schema import ANY_MEASURE, CONCENTRATION, LIMITS, POLLUTANTS
 from hazeline.sources.workspace import materialize
 
@@ -44,9 +44,10 @@ def comparison(latest: DataFrame, metrics: tuple[str, ...] = COMPARED) -> DataFr
 
 def trend(readings: DataFrame, cities: DataFrame, metric: str = "pm25") -> DataFrame:
     """The full history of ``metric`` with its alert line; ``seq`` numbers it from the oldest reading on."""
-    points = with_city(readings.select("record_id", "city_id", "ts", metric), cities, "record_id", "city_name")
+    points = with_city(readings.select("record_id", "city_id", "ts", metric), cities, "record_id")
     return (
-        with_position(points, ["ts", "record_id"], "seq")
+        with_position_in_time(points, "record_id", "seq")
+        .transform(with_city, cities, "record_id", "city_name")
         .select("record_id", "seq", "city_id", "city_name", "ts", metric)
         .withColumn("threshold", F.lit(LIMITS.get(metric)).cast(CONCENTRATION))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.dashboard import panels
 from hazeline.dashboard.refresh import Dashboard
+from hazeline.schema import READINGS
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.workspace import workspace
 
@@ -58,4 +59,4 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         dashboard.refresh(data, mirror)
         return dashboard.summary().select(F.lit(store).alias("store"), "*")
 
-    return refreshed("primary", None).unionByName(refreshed("mirror", data.mirror))
+    return refreshed("primary", None).unionByName(refreshed("mirror", data.mirror(READINGS)))

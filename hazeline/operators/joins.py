@@ -20,7 +20,8 @@ def lookup(
 
     A table that passes the size check is broadcast. A larger one is copied ``salts`` times, and the rows of a
     key are dealt over the copies by ``spread_by``. Because the salt gives both sides a shuffle of their own,
-    adaptive execution can also split whatever is still too large.
+    adaptive execution can also split whatever is still too large. For a table that is not much smaller than the
+    rows, pass one salt: nothing is copied, and only the hot keys are split.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)

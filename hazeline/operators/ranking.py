@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import ColumnOrName, array_literal
+from hazeline.functions.time import MINUTE, period_number
 from hazeline.operators.joins import lookup
+from hazeline.operators.series import with_running
+from hazeline.operators.skew import max_group_rows
 from hazeline.sources.workspace import materialize
 
 # monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
@@ -19,9 +22,7 @@ def with_range_block(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFram
 
     Spark draws the cuts from a sample, so the result is stored to keep them the same for every reader.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    row_in_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return materialize(ranged.withColumns({"block": F.spark_partition_id(), "row_in_block": row_in_block}))
+    return _stored_in_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def with_position(
@@ -31,12 +32,39 @@ def with_position(
 
     Only the size of each block is collected.
     """
-    blocks = with_range_block(rows, [*within, *order])
-    sizes = dict(blocks.groupBy("block").count().collect())
-    starts = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1))
-    position = F.get(array_literal(starts, "bigint"), F.col("block")) + F.col("row_in_block")
-    numbered = blocks.withColumn(name, position).drop("block", "row_in_block")
+    numbered = _numbered(with_range_block(rows, [*within, *order]), name)
     if not within:
         return numbered
     before = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before"))
     return lookup(numbered, before, within, name).withColumn(name, F.col(name) - F.col("_before")).drop("_before")
+
+
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows and number them from 1 without holes, in no particular order and without a shuffle."""
+    return _numbered(_stored_in_blocks(rows), name)
+
+
+def with_position_in_time(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number rows from 1 by ``ts`` and then by the unique integer ``key``, without storing them.
+
+    A bucket is one instant and a range of keys that fits a task. Running sums over the buckets' sizes tell where
+    each starts, and only one sum per minute of the calendar passes through a single task.
+    """
+    bucket = ["ts", "_keys"]
+    rows = rows.withColumn("_keys", F.shiftright(key, max_group_rows(rows).bit_length() - 1))
+    sizes = rows.groupBy(*bucket).count()
+    starts = with_running(sizes, [], period_number("ts", MINUTE), bucket, {"_before": (F.sum, "count")})
+    position = F.zeroifnull("_before") + F.row_number().over(Window.partitionBy(*bucket).orderBy(key))
+    return rows.join(starts.drop("count"), bucket).withColumn(name, position).drop("_keys", "_before")
+
+
+def _stored_in_blocks(rows: DataFrame) -> DataFrame:
+    row_in_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    return materialize(rows.withColumns({"block": F.spark_partition_id(), "row_in_block": row_in_block}))
+
+
+def _numbered(blocks: DataFrame, name: str) -> DataFrame:
+    sizes = dict(blocks.groupBy("block").count().collect())
+    starts = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1))
+    position = F.get(array_literal(starts, "bigint"), F.col("block")) + F.col("row_in_block")
+    return blocks.withColumn(name, position).drop("block", "row_in_block")

@@ -54,9 +54,13 @@ class Summary:
             ]
         return figures
 
+    def add_up(self, summaries: DataFrame) -> DataFrame:
+        """One summary per key, of the readings behind all that it has."""
+        return summaries.groupBy(*self.keys).agg(*self.totals())
+
     def combine(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """The summary of the readings behind both."""
-        return first.unionByName(second).groupBy(*self.keys).agg(*self.totals())
+        return self.add_up(first.unionByName(second))
 
     @staticmethod
     def mean(name: str) -> Column:

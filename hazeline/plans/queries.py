@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from hazeline.functions.time import DAY, period_number
 from hazeline.plans import drills
 from hazeline.plans.pipeline import run_pipeline
-from hazeline.schema import CITIES, READINGS
+from hazeline.schema import CITIES, QUARANTINE, READINGS
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.replay import feed, slices
 from hazeline.sources.topic import FolderTopic, TopicDump
 from hazeline.sources.warehouse import ParquetWarehouse
-from hazeline.sources.workspace import workspace
+from hazeline.sources.workspace import materialize, workspace
 from hazeline.streaming.ingest import Ingest
+from hazeline.warehouse import quarantine
 
 EAGERLY = "0 seconds"
 
@@ -26,14 +27,16 @@ def responses_to_city_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kill the ingest between the two writes of its first batch, restart it twice, and tally what is stored."""
+    """Kill the ingest between the two writes of a batch, restart it twice, and tally what is stored."""
     data = Dataset(spark, data_dir)
     topic, warehouse, home = _installation(data)
-    first, *others = slices(data.messages, "msg_offset", 3)
-    topic.append(first)
-    drills.stop_between_writes(topic, warehouse, home)
+    instalments = slices(data.messages, "msg_offset", 3)
+    for instalment in instalments:
+        topic.append(instalment)
+        if drills.stop_between_writes(topic, warehouse, home):
+            break
     resumed = Ingest(spark, topic, warehouse, home)
-    feed(resumed.start(resumed.stream(), EAGERLY), topic, others)
+    feed(resumed.start(resumed.stream(), EAGERLY), topic, instalments)
     Ingest(spark, topic, warehouse, home).run()
     return drills.daily_tally(warehouse)
 
@@ -67,6 +70,17 @@ def ingest_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.target_tally(ingest)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, register the unknown cities, replay the quarantine, and tell what became of each refused message."""
+    data = Dataset(spark, data_dir)
+    _, warehouse, home = _installation(data)
+    Ingest(spark, TopicDump(spark, data.path("reading_messages")), warehouse, home).run()
+    once_refused = materialize(warehouse.read(QUARANTINE).select("msg_offset", "city_id"))
+    quarantine.register_unknown_cities(warehouse)
+    quarantine.replay(warehouse)
+    return quarantine.outcomes(warehouse, once_refused)
+
+
 def _installation(data: Dataset) -> tuple[FolderTopic, ParquetWarehouse, str]:
     """An empty topic, a warehouse that holds only the cities, and a home folder for the ingest."""
     home = workspace(data.spark, "ingest")

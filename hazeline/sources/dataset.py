@@ -1,10 +1,13 @@
 """The input tables: one Parquet file or folder each, side by side."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazeline.functions.time import utc_day
 from hazeline.schema import ALERTS, CITIES, READINGS, TOPIC_SCHEMA, TableSpec, ddl
 from hazeline.sources.files import Files
 from hazeline.sources.warehouse import ParquetWarehouse
@@ -12,25 +15,42 @@ from hazeline.sources.warehouse import ParquetWarehouse
 RESPONSE_LOG_SCHEMA = "poll_id bigint, city_id bigint, polled_at timestamp, http_status int, body string"
 ROSTER_SCHEMA = "line_id bigint, city_name string, country string, latitude double, longitude double"
 RULES_SCHEMA = "rule_id bigint, rule_set string, pollutant string, threshold double"
+CONDITIONS_SCHEMA = (
+    "report_id bigint, city_id bigint, ts timestamp, "
+    "wind decimal(6,1), rain decimal(6,1), temperature decimal(6,1), traffic int, industry int"
+)
+
+_MIRROR_TABLES = {READINGS: "mirror_air_quality", ALERTS: "mirror_alerts"}
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of ``<table>.parquet`` inputs, or a warehouse. Schemas are declared, so opening a table runs no job."""
+    """A folder of ``<table>.parquet`` inputs, or a warehouse. Schemas are declared, so opening a table runs no job.
+
+    ``days`` keeps the readings and alerts from a first to a last UTC day; a warehouse then opens no other day's files.
+    """
 
     spark: SparkSession
     folder: str
-    readings_table: str = READINGS.name
+    days: tuple[date, date] | None = None
+    mirrored: TableSpec | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table of the star schema."""
-        name = self.readings_table if spec is READINGS else spec.name
-        if name == spec.name and self._is_warehouse:
-            return ParquetWarehouse(self.spark, self.folder).read(spec).select(*spec.columns)
-        return self._open(name, ddl(spec.fields))
+        days = self.days if spec.time_column else None
+        if spec is self.mirrored or not self._is_warehouse:
+            rows = self._open(_MIRROR_TABLES[spec] if spec is self.mirrored else spec.name, ddl(spec.fields))
+            return rows.where(utc_day(spec.time_column).between(*days)) if days else rows
+        warehouse = ParquetWarehouse(self.spark, self.folder)
+        rows = warehouse.by_day(spec).where(F.col("utc_day").between(*days)) if days else warehouse.read(spec)
+        return rows.select(*spec.columns)
+
+    def mirror(self, spec: TableSpec) -> "Dataset":
+        """The same inputs with one fact table taken from the second store."""
+        return replace(self, mirrored=spec)
 
     @property
     def cities(self) -> DataFrame:
@@ -40,11 +60,6 @@ class Dataset:
     def readings(self) -> DataFrame:
         return self.read(READINGS)
 
-    @property
-    def mirror(self) -> "Dataset":
-        """The same inputs with the readings of the second store."""
-        return replace(self, readings_table="mirror_air_quality")
-
     @property
     def alerts(self) -> DataFrame:
         return self.read(ALERTS)
@@ -65,6 +80,10 @@ class Dataset:
     def rules(self) -> DataFrame:
         return self._open("alert_rules", RULES_SCHEMA)
 
+    @property
+    def conditions(self) -> DataFrame:
+        return self._open("city_conditions", CONDITIONS_SCHEMA)
+
     @cached_property
     def _is_warehouse(self) -> bool:
         return Files(self.spark, self.folder).exists(f"{self.folder}/{CITIES.name}/manifests")

@@ -27,21 +27,27 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_json(self, path: str) -> dict:
+    def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_json(self, path: str, content: dict) -> None:
-        """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is there already."""
-        draft = f"{path.rpartition('/')[0]}/_{uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path))
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
+
+    def read_json(self, path: str) -> dict:
+        return json.loads(self.read_text(path))
+
+    def create_json(self, path: str, content: dict) -> None:
+        """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is there already."""
+        draft = f"{path.rpartition('/')[0]}/_{uuid4().hex}"
+        self.write_text(draft, json.dumps(content))
         self.reveal(draft, path)
         self._made.add(path)
 

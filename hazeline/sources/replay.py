@@ -1,25 +1,28 @@
 """Playing a stored table back in instalments, to backfill or rehearse a streaming job."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.sources.topic import FolderLog
+from hazeline.sources.topic import BATCH_MESSAGES, FolderLog
 
 
-def slices(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
-    """All ``rows``, in ``count`` consecutive ranges of the non-null integer ``key``."""
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    low, span = (0, 0) if low is None else (low, high - low + 1)
-    for number in range(count):
-        yield rows.where(F.col(key).between(low + span * number // count, low + span * (number + 1) // count - 1))
+def slices(rows: DataFrame, key: str, at_least: int, most_rows: int = BATCH_MESSAGES) -> Iterator[DataFrame]:
+    """All ``rows``, in consecutive ranges of the non-null ``key`` that hold about equal numbers, up to ``most_rows``."""
+    count = max(at_least, -(-rows.count() // most_rows))
+    quantiles = F.percentile_approx(key, [number / count for number in range(count)], 100 * count)
+    cuts = rows.agg(quantiles).first()[0] or [0] * count
+    for low, high in pairwise([F.lit(False), *(F.col(key) <= cut for cut in cuts[1:]), F.lit(True)]):
+        yield rows.where(high & ~low)
 
 
 def feed(running: StreamingQuery, log: FolderLog, instalments: Iterable[DataFrame]) -> None:
     """Append each instalment to the log of a ``running`` query and wait until it is consumed; then stop the query."""
     try:
+        running.processAllAvailable()
         for instalment in instalments:
             log.append(instalment)
             # A trigger that listed the log just before the append can end the first wait without having seen it.

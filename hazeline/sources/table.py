@@ -2,8 +2,10 @@
 
 Spark writes every change into a fresh folder. A small numbered manifest then names the folders that make up
 the table, so a job that dies half-way leaves nothing visible and nothing is ever overwritten in place.
+Folders are named ``data=<version>-<id>/part=<label>``, from which Spark discovers and prunes the partitions.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -17,6 +19,7 @@ from hazeline.sources.files import Files
 from hazeline.sources.workspace import cached
 
 NULL_PARTITION = "none"
+PART = "part"
 _LONGEST_LABEL = 120
 
 
@@ -73,18 +76,9 @@ class Table:
     version after they were replaced, which lets running readers finish.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column | None = None,
-        schema: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, schema: str | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         self._partition, self._schema = partition, schema
-        self._format, self._options = file_format, dict(options or {})
         self._files = Files(spark, path)
         self._replaced: list[str] = []
 
@@ -112,12 +106,12 @@ class Table:
 
     def read_folders(self, manifest: Manifest, folders: Collection[str]) -> DataFrame:
         """The rows in some folders of one version."""
-        schema = self._schema or (manifest.schema and StructType.fromJson(manifest.schema))
-        if not schema:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.load([f"{self.path}/{name}" for name in folders], self._format, schema, **self._options)
+        return self._scan(manifest, folders).drop(PART)
+
+    def scan(self) -> DataFrame:
+        """All rows with their partition's label as ``part``. A filter on it leaves the other partitions unread."""
+        manifest = self.manifest()
+        return self._scan(manifest, manifest.folders)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -156,25 +150,32 @@ class Table:
             if touched := self.partitions_of(changes):
                 self.update(lambda stored: combine(stored, changes), touched, batch)
 
-    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep this table equal to ``derive(source)`` by redoing the partitions that changed there."""
-        own, theirs = self.manifest(), source.manifest()
-        if stale := {part for _, part in theirs.folders.items() ^ own.notes.get("followed", {}).items()}:
-            rows = derive(source.read_folders(theirs, theirs.folders_of(stale)))
-            self.commit(own, rows, own.folders_of(stale), {"followed": theirs.folders})
+    def compact(
+        self,
+        partitions: Collection[str] | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        after_version: int = 0,
+    ) -> None:
+        """Merge each partition's small files, or those written ``after_version``. Only a ``fold`` changes rows."""
+        manifest = self.manifest()
+        recent = [folder for folder in manifest.folders_of(partitions) if _version_of(folder) > after_version]
+        writes = Counter(manifest.folders[folder] for folder in recent)
+        if folders := [folder for folder in recent if writes[manifest.folders[folder]] > 1]:
+            rows = self._scan(manifest, folders)
+            self.commit(manifest, fold(rows.drop(PART)) if fold else rows.hint("rebalance", PART), folders)
 
     def commit(
         self, base: Manifest, rows: DataFrame | None = None, drop: Collection[str] = (), notes: Mapping | None = None
     ) -> None:
         """Add ``rows``, take out the folders ``drop`` and set ``notes``, as decided from the version ``base``."""
-        if rows is not None and self._schema:
-            rows = in_schema(rows, self._schema)
-        added = {} if rows is None else self._write(rows)
+        if rows is not None and PART not in rows.columns:
+            rows = self._laid_out(rows)
+        added = {} if rows is None else self._write(rows, base.version + 1)
         dropped, notes, current = set(drop), dict(notes or {}), self.manifest()
         if dropped - current.folders.keys() or any(current.notes.get(key) != base.notes.get(key) for key in notes):
             raise ConcurrentChange(f"{self.path} has changed since version {base.version}")
         kept = {folder: part for folder, part in current.folders.items() if folder not in dropped}
-        schema = current.schema if rows is None else rows.schema.jsonValue()
+        schema = current.schema if rows is None else rows.drop(PART).schema.jsonValue()
         manifest = Manifest(current.version + 1, schema, kept | added, current.notes | notes)
         self._files.create_json(self._manifest_path(manifest), asdict(manifest))
         self.release_replaced()
@@ -192,20 +193,32 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs left behind, which an operator may remove while no job is writing."""
         in_use = self._in_use(self.manifest())
-        writes = {f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data-")}
-        inside = {f"{write}/{name}" for write in writes & in_use for name in self._files.names(write) if "=" in name}
+        writes = {f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data=")}
+        inside = {f"{write}/{name}" for write in writes & in_use for name in self._files.names(write)}
         return sorted((writes | inside) - in_use)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        target = self._files.new_folder(self.path, "data")
-        name = target.rpartition("/")[2]
-        if self._partition is None:
-            rows.write.save(target, self._format, **self._options)
-            return {name: NULL_PARTITION}
+    def _scan(self, manifest: Manifest, folders: Collection[str]) -> DataFrame:
+        if self._schema:
+            schema = f"{self._schema}, {PART} string"
+        elif manifest.schema:
+            schema = StructType.fromJson(manifest.schema).add(PART, "string")
+        else:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).drop("data")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        labelled = (in_schema(rows, self._schema) if self._schema else rows).withColumn(PART, self.label())
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        labelled = rows.withColumn("part", self.label()).hint("rebalance", "part")
-        labelled.write.save(target, self._format, partitionBy="part", **self._options)
-        return {f"{name}/{part}": unquote(part.removeprefix("part=")) for part in self._files.names(target)}
+        return labelled if self._partition is None else labelled.hint("rebalance", PART)
+
+    def _write(self, labelled: DataFrame, version: int) -> dict[str, str]:
+        target = self._files.new_folder(self.path, f"data={version}")
+        name = target.rpartition("/")[2]
+        labelled.write.parquet(target, partitionBy=PART)
+        return {f"{name}/{part}": unquote(part.removeprefix(f"{PART}=")) for part in self._files.names(target)}
 
     def _in_use(self, manifest: Manifest) -> set[str]:
         """A version's folders and the folders that hold them."""
@@ -213,3 +226,7 @@ class Table:
 
     def _manifest_path(self, manifest: Manifest) -> str:
         return f"{self.path}/manifests/{manifest.version:012d}.json"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("data=").partition("-")[0])

@@ -14,6 +14,10 @@ from hazeline.sources.table import no_rows
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+# The most that one micro-batch takes in. A longer backlog is worked off in several.
+BATCH_BYTES = 16 << 30
+BATCH_MESSAGES = 100_000_000
+
 Position = int | str | None
 
 
@@ -31,14 +35,18 @@ class Topic(Feed, Protocol):
     """A feed that producers can append to."""
 
     def send(self, messages: DataFrame) -> None:
-        """Append rows of ``poll_id``, ``city_id`` and the text ``message``."""
+        """Append rows of ``poll_id``, ``city_id``, ``ts_text`` and the text ``message``."""
 
 
 class FolderLog:
-    """An append-only log of Parquet segments, for one writer at a time."""
+    """An append-only log of Parquet segments, for one writer at a time.
+
+    A micro-batch takes files of up to ``batch_bytes``; None suits a writer that paces its consumer itself.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = BATCH_BYTES):
         self.spark, self.path = spark, path
+        self._limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         self._empty = no_rows(spark, schema)
         self._files = Files(spark, path)
 
@@ -63,15 +71,15 @@ class FolderLog:
         if not self.end():
             self.append(self._empty)
         schema = self._empty.withColumn("segment", F.lit(0)).schema
-        segments = self.spark.readStream.schema(schema).parquet(self.path)
+        segments = self.spark.readStream.schema(schema).options(**self._limits).parquet(self.path)
         return segments.where(F.col("segment") >= (start or 0)).drop("segment")
 
 
 class FolderTopic(FolderLog):
     """The reading topic in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, TOPIC_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES):
+        super().__init__(spark, path, TOPIC_SCHEMA, batch_bytes)
 
     def send(self, messages: DataFrame) -> None:
         """A message's offset is its poll's id, so sending a poll log again adds only the new polls."""
@@ -80,7 +88,11 @@ class FolderTopic(FolderLog):
             F.current_timestamp().alias("broker_ts"),
             F.col("message").cast("binary").alias("payload"),
         )
-        self.append(records.join(self.read(), "msg_offset", "left_anti"))
+        if self.end():
+            # The range reaches the scan, where file statistics rule out the segments of other polls.
+            low, high = messages.agg(F.min("poll_id"), F.max("poll_id")).first()
+            records = records.join(self.read().where(F.col("msg_offset").between(low, high)), "msg_offset", "left_anti")
+        self.append(records)
 
 
 @dataclass(frozen=True)
@@ -89,7 +101,7 @@ class TopicDump:
 
     spark: SparkSession
     path: str
-    batch_bytes: int = 16 << 30
+    batch_bytes: int = BATCH_BYTES
 
     def end(self) -> Position:
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path).agg(F.max("msg_offset") + 1).first()[0]
@@ -111,6 +123,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_messages: int = BATCH_MESSAGES
 
     def end(self) -> Position:
         """Spark resolves this on a consumer's first start and keeps the offsets in its checkpoint."""
@@ -118,6 +131,7 @@ class KafkaTopic:
 
     def stream(self, start: Position = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = reader.option("maxOffsetsPerTrigger", self.batch_messages)
         records = reader.load(subscribe=self.name, startingOffsets=start or "earliest", **self.options)
         return from_kafka_records(records)
 
@@ -136,5 +150,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. They are keyed by poll, so that a busy city fills no single partition."""
-    return messages.select(F.col("poll_id").cast("string").alias("key"), F.col("message").alias("value"))
+    """Messages as Kafka records, keyed by city and time.
+
+    All versions of a reading then share a partition and keep their order, and a busy city fills no single one.
+    """
+    return messages.select(F.concat_ws("@", "city_id", "ts_text").alias("key"), F.col("message").alias("value"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import utc_day
 from hazeline.schema import QUARANTINE, STAR, TableSpec
-from hazeline.sources.table import Batch, Table, in_schema, no_rows
-from hazeline.sources.topic import FolderLog
+from hazeline.sources.table import PART, Batch, Table, in_schema, no_rows
+from hazeline.sources.topic import BATCH_BYTES, FolderLog
 from hazeline.sources.workspace import is_local, materialize, short_lived_stages
 
 
@@ -56,6 +56,10 @@ class ParquetWarehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def by_day(self, spec: TableSpec) -> DataFrame:
+        """A fact table with its partition as the column ``utc_day``, so that a filter on it skips other days' files."""
+        return self.table(spec).scan().withColumn("utc_day", F.col(PART).try_cast("date")).drop(PART)
+
     def append(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
         self.table(spec).append(rows, batch)
 
@@ -66,9 +70,10 @@ class FactLogs:
 
     spark: SparkSession
     path: str
+    batch_bytes: int = BATCH_BYTES
 
     def log(self, spec: TableSpec) -> FolderLog:
-        return FolderLog(self.spark, f"{self.path}/{spec.name}", spec.ddl)
+        return FolderLog(self.spark, f"{self.path}/{spec.name}", spec.ddl, self.batch_bytes)
 
     def create(self) -> None:
         """A log comes into being with its first segment."""

@@ -11,6 +11,7 @@ from hazeline.schema import MEASURES, MEASURES_SCHEMA, READINGS, ddl
 from hazeline.sources.table import Batch, Table
 from hazeline.sources.workspace import cached
 from hazeline.streaming.consumer import Consumer
+from hazeline.streaming.state import FoldedTable
 
 
 class AlertContext(Consumer):
@@ -25,8 +26,10 @@ class AlertContext(Consumer):
 
     def __init__(self, spark: SparkSession, home: str):
         super().__init__(home)
-        self._readings = Table(spark, f"{home}/readings", utc_day(), ddl(READINGS.fields))
-        self._matches = Table(spark, f"{home}/matches", utc_day(), self.SCHEMA)
+        readings = Table(spark, f"{home}/readings", utc_day(), ddl(READINGS.fields))
+        matches = Table(spark, f"{home}/matches", utc_day(), self.SCHEMA)
+        self._readings = FoldedTable(readings, self._current)
+        self._matches = FoldedTable(matches, lambda rows: last_per_key(rows, self.ALERT, ["record_id"], MEASURES))
 
     @classmethod
     def combine(cls, alerts: DataFrame, readings: DataFrame) -> DataFrame:
@@ -36,25 +39,19 @@ class AlertContext(Consumer):
         return both.where("city_id is not null")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            days = self._matches.partitions_of(rows)
-            new_readings = rows.where("record_id is not null").select(*READINGS.columns)
-            new_alerts = rows.where("alert_id is not null")
-            alerts = self._matches.read(days).unionByName(new_alerts)
-
-            # Stored matches only have to meet the new readings; older readings are fetched for new alerts alone.
-            offers = (
-                self._at_times_of(alerts, new_readings)
-                .unionByName(self._at_times_of(new_alerts, self._readings.read(days)))
-                .unionByName(alerts.select(*READINGS.columns))
-            )
-            best = last_per_key(offers, self.MOMENT, ["record_id"], MEASURES)
-            matches = lookup(alerts.select(*self.ALERT), best, self.MOMENT, "alert_id", "left", salts=2)
-            self._matches.replace(matches, days, batch)
-            self._readings.append(new_readings, batch)
-
-    def _at_times_of(self, alerts: DataFrame, readings: DataFrame) -> DataFrame:
-        return lookup(readings, alerts.select(*self.MOMENT).distinct(), self.MOMENT, "record_id", salts=2)
+        new_readings = self._current(rows.where("record_id is not null"))
+        new_alerts = rows.where("alert_id is not null").select(*self.ALERT)
+        with cached(new_readings), cached(new_alerts):
+            self._readings.add(new_readings, batch)
+            # Stored alerts only have to meet the new readings; older readings are fetched for new alerts alone.
+            stored_alerts = self._matches.matching(new_readings, self.MOMENT).select(*self.ALERT)
+            revised = lookup(stored_alerts, new_readings, self.MOMENT, "alert_id", salts=1)
+            offers = self._readings.matching(new_alerts, self.MOMENT)
+            fresh = lookup(new_alerts, offers, self.MOMENT, "alert_id", "left", salts=1)
+            self._matches.add(fresh.unionByName(revised), batch)
+
+    def _current(self, readings: DataFrame) -> DataFrame:
+        return last_per_key(readings, self.MOMENT, ["record_id"], MEASURES)
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -4,21 +4,25 @@ import logging
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.alerts.rules import raise_alerts
 from hazeline.ingest import messages
+from hazeline.operators.ranking import with_position
 from hazeline.schema import ALERTS, CITIES, LIMITS, MEASURES, QUARANTINE, READINGS, TableSpec
 from hazeline.sources.files import Files
 from hazeline.sources.table import Batch
 from hazeline.sources.topic import Feed
 from hazeline.sources.warehouse import Warehouse
-from hazeline.sources.workspace import cached
+from hazeline.sources.workspace import cached, short_lived_stages
 from hazeline.streaming.consumer import Consumer
 
 log = logging.getLogger(__name__)
 
+# A batch is numbered by its offsets, holes included, unless that takes more than this many numbers per message.
+_NUMBERS_PER_MESSAGE = 1024
+
 
 class Ingest(Consumer):
     """Stores every message of ``topic`` exactly once: as a fact with its alerts, or in the quarantine.
@@ -48,7 +52,8 @@ class Ingest(Consumer):
         self.limits, self.strict = limits, strict
         self.mirror_failures: set[tuple[str, str]] = set()
         primary.create()
-        self._first_start = self._register(Files(spark, home), f"{home}/checkpoint/first_start.json", from_latest)
+        self._files, self._claims = Files(spark, home), f"{home}/checkpoint/serials"
+        self._first_start = self._register(f"{home}/checkpoint/first_start.json", from_latest)
         super().__init__(home, self._first_start["name"])
 
     def stream(self) -> DataFrame:
@@ -59,40 +64,76 @@ class Ingest(Consumer):
         """Ingest until the backlog is done, or for good at the interval ``every``."""
         self.start(self.stream(), every).awaitTermination()
 
+    @short_lived_stages()
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # The dimension is read for each batch, so that cities added meanwhile are accepted.
         screened = messages.screen(rows, self.primary.read(CITIES))
+        if self._files.exists(self._claim_path(batch)):
+            screened = self._with_earlier_refusals(screened, rows)
         screened = screened.withColumn("payload", F.when(F.col("reasons").isNotNull(), F.col("payload")))
         with cached(screened):
-            counts = screened.agg(*messages.outcome_counts(self.limits)).first()
-            # The quarantine comes first: a message cannot get lost if its city is added before a replay.
+            offsets = F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+            counts = screened.agg(*messages.outcome_counts(self.limits), *offsets).first()
+            if not counts.messages:
+                return
+            accepted = messages.accepted(self._numbered(screened, counts, batch))
+            # The quarantine comes first, so that it tells a replay what was refused.
             if counts.rejected:
                 self.primary.append(QUARANTINE, messages.refused(screened, self.strict), batch)
             if counts.readings:
-                self._store(READINGS, self._facts(messages.accepted(screened)), batch)
+                self._store(READINGS, self._facts(accepted), batch)
             if counts.alerts:
-                self._store(ALERTS, self._alerts(messages.accepted(screened)), batch)
+                self._store(ALERTS, self._alerts(accepted), batch)
         log.info("batch %d: %s", batch.number, counts.asDict())
 
-    def _register(self, files: Files, path: str, from_latest: bool) -> dict:
+    def _register(self, path: str, from_latest: bool) -> dict:
         """What is settled once per consumer: its name, its place in the topic and the first ids it may use."""
-        if not files.exists(path):
+        if not self._files.exists(path):
             first_ids = {
-                spec.key: self.primary.read(spec).agg(F.zeroifnull(F.max(spec.key)) + 1).first()[0]
+                spec.key: self.primary.read(spec).agg(F.greatest(F.max(spec.key), F.lit(0)) + 1).first()[0]
                 for spec in (READINGS, ALERTS)
             }
             position = self.topic.end() if from_latest else None
-            files.create_json(path, {"name": f"ingest-{uuid4().hex}", "position": position, **first_ids})
-        return files.read_json(path)
+            self._files.create_json(path, {"name": f"ingest-{uuid4().hex}", "position": position, **first_ids})
+        return self._files.read_json(path)
+
+    def _with_earlier_refusals(self, screened: DataFrame, rows: DataFrame) -> DataFrame:
+        """In a replayed batch, what the first attempt set aside stays refused even if its city is known by now."""
+        sent = F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min("broker_ts"))).first()[0]))
+        set_aside = self.primary.read(QUARANTINE).where(F.col("broker_ts") >= sent)
+        earlier = set_aside.select("msg_offset", "broker_ts", F.col("reasons").alias("earlier"))
+        joined = screened.join(earlier.dropDuplicates(["msg_offset", "broker_ts"]), ["msg_offset", "broker_ts"], "left")
+        return joined.withColumn("reasons", F.coalesce("earlier", "reasons")).drop("earlier")
+
+    def _numbered(self, screened: DataFrame, counts: Row, batch: Batch) -> DataFrame:
+        """Add a ``serial`` that rises with the offset, lies above all earlier batches' and is equal on a replay."""
+        span = counts.last_offset - counts.first_offset + 1
+        if span <= counts.messages * _NUMBERS_PER_MESSAGE:
+            return screened.withColumn("serial", F.col("msg_offset") - counts.first_offset + self._claim(batch, span))
+        ranked = with_position(screened, ["msg_offset"], "serial")
+        return ranked.withColumn("serial", F.col("serial") - 1 + self._claim(batch, counts.messages))
+
+    def _claim(self, batch: Batch, count: int) -> int:
+        """The first of ``count`` serial numbers that are recorded as this batch's before it writes anything."""
+        path = self._claim_path(batch)
+        if not self._files.exists(path):
+            earlier = [f"{self._claims}/{name}" for name in self._files.names(self._claims)]
+            start = self._files.read_json(earlier[-1])["end"] if earlier else 0
+            self._files.create_json(path, {"start": start, "end": start + count})
+            for claim in earlier:
+                self._files.release(claim)
+        return self._files.read_json(path)["start"]
+
+    def _claim_path(self, batch: Batch) -> str:
+        return f"{self._claims}/{batch.number:012d}.json"
 
     def _facts(self, accepted: DataFrame) -> DataFrame:
-        """Ids follow from the offset: they rise like a sequence, cannot collide, and are equal on a replay."""
-        record_id = F.col("msg_offset") + self._first_start[READINGS.key]
+        record_id = F.col("serial") + self._first_start[READINGS.key]
         return messages.rounded(accepted).withColumn(READINGS.key, record_id).select(*READINGS.columns, "msg_offset")
 
     def _alerts(self, accepted: DataFrame) -> DataFrame:
         rule_number = F.array_position(F.lit(list(MEASURES)), F.col("rule_name")) - 1
-        alert_id = F.col("msg_offset") * len(MEASURES) + rule_number + self._first_start[ALERTS.key]
+        alert_id = F.col("serial") * len(MEASURES) + rule_number + self._first_start[ALERTS.key]
         alerts = raise_alerts(accepted, self.limits).withColumn(ALERTS.key, alert_id)
         return alerts.select(*ALERTS.columns, "msg_offset", "rule_name")
 

@@ -1,9 +1,11 @@
 """Streaming jobs, run to the end of a folder of input tables."""
 
+from itertools import zip_longest
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.functions.measures import is_critical
 from hazeline.schema import ALERTS, CITIES, READINGS
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.replay import slices
@@ -16,6 +18,7 @@ from hazeline.streaming.ingest import Ingest
 from hazeline.streaming.readings import HealthAdvisories, HourlyMeans, LatestReadings, UniqueReadings
 from hazeline.streaming.spells import AlertIncidents, ReportingGaps
 
+# The fewest batches in which a stored table is played back.
 INSTALMENTS = 3
 
 View = TypeVar("View", bound=Consumer)
@@ -57,30 +60,34 @@ def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert stream grouped into one incident per city and spell of bad air."""
-    return _replayed(AlertIncidents(spark, workspace(spark, "incidents")), Dataset(spark, data_dir).alerts).read()
+    view = AlertIncidents(spark, workspace(spark, "incidents"))
+    return _replayed(view, Dataset(spark, data_dir).alerts, *view.COLUMNS).read()
 
 
 def stream_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over two hours in each city's stream of readings."""
-    return _replayed(ReportingGaps(spark, workspace(spark, "gaps")), Dataset(spark, data_dir).readings).read()
+    view = ReportingGaps(spark, workspace(spark, "gaps"))
+    return _replayed(view, Dataset(spark, data_dir).readings, *view.COLUMNS).read()
 
 
 def approx_top_alert_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and pollutants behind half a percent or more of the alert stream."""
-    return _replayed(TopAlertSources(spark, workspace(spark, "top-sources")), Dataset(spark, data_dir).alerts).read()
+    view = TopAlertSources(spark, workspace(spark, "top-sources"))
+    return _replayed(view, Dataset(spark, data_dir).alerts, *view.SOURCE).read()
 
 
 def stream_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical alerts matched with their whole reading from a separate stream."""
     data = Dataset(spark, data_dir)
     view = AlertContext(spark, workspace(spark, "alert-context"))
-    alerts = FolderLog(spark, f"{view.home}/alert-log", data.alerts.schema)
+    critical = data.alerts.where(is_critical()).select(*view.ALERT, "alert_level")
+    alerts = FolderLog(spark, f"{view.home}/alert-log", critical.schema)
     readings = FolderLog(spark, f"{view.home}/reading-log", data.readings.schema)
-    for new_alerts, new_readings in zip(
-        slices(data.alerts, ALERTS.key, INSTALMENTS), slices(data.readings, READINGS.key, INSTALMENTS), strict=True
-    ):
-        alerts.append(new_alerts)
-        readings.append(new_readings)
+    instalments = slices(critical, ALERTS.key, INSTALMENTS), slices(data.readings, READINGS.key, INSTALMENTS)
+    for pair in zip_longest(*instalments):
+        for log, instalment in zip((alerts, readings), pair, strict=True):
+            if instalment is not None:
+                log.append(instalment)
         view.drain(view.combine(alerts.stream(), readings.stream()))
     return view.read()
 
@@ -93,9 +100,13 @@ def _ingested(data: Dataset) -> ParquetWarehouse:
     return warehouse
 
 
-def _replayed(view: View, rows: DataFrame) -> View:
-    """Stream ``rows`` through ``view`` in the order of their first column, restarting it for each instalment."""
-    log = FolderLog(rows.sparkSession, f"{view.home}/log", rows.schema)
+def _replayed(view: View, rows: DataFrame, *columns: str) -> View:
+    """Stream ``rows``, or some ``columns`` of them, through ``view``, restarting it for each instalment.
+
+    Instalments follow the first column of ``rows``, and each is one micro-batch.
+    """
+    schema = rows.select(*columns or rows.columns).schema
+    log = FolderLog(rows.sparkSession, f"{view.home}/log", schema, batch_bytes=None)
     for instalment in slices(rows, rows.columns[0], INSTALMENTS):
         log.append(instalment)
         view.drain(log.stream())

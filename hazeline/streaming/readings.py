@@ -1,9 +1,4 @@
-"""Live views of the reading topic.
-
-Their state is a day-partitioned table rather than Spark's state store. A watermark would have to drop late
-readings, and without one the state store would keep all history on the executors. Here a batch reads and
-rewrites only the days that it touches.
-"""
+"""Live views of the reading topic."""
 
 from abc import abstractmethod
 
@@ -20,6 +15,7 @@ from hazeline.sources.table import Batch, Table
 from hazeline.sources.warehouse import Store
 from hazeline.sources.workspace import cached
 from hazeline.streaming.consumer import Consumer
+from hazeline.streaming.state import FoldedTable
 
 
 class ReadingView(Consumer):
@@ -42,20 +38,18 @@ class LatestReadings(ReadingView):
     """Each city's newest reading. A late message never displaces a newer one."""
 
     SCHEMA = f"city_id bigint, city_name string, msg_offset bigint, ts timestamp, {MEASURES_SCHEMA}"
-    IDS_PER_RANGE = 100_000
-    PARTITIONS = 1024
 
     def __init__(self, spark: SparkSession, home: str, store: Store):
         super().__init__(home, store)
-        id_range = F.pmod(F.floor(F.col("city_id") / self.IDS_PER_RANGE), self.PARTITIONS)
-        self._latest = Table(spark, f"{home}/latest", id_range, self.SCHEMA)
+        table = Table(spark, f"{home}/latest", schema=self.SCHEMA)
+        self._latest = FoldedTable(table, lambda rows: self._newest(rows, "city_name"))
 
     def update(self, readings: DataFrame, cities: DataFrame, batch: Batch) -> None:
-        def newest(rows: DataFrame, *carry: str) -> DataFrame:
-            return last_per_key(rows, ["city_id"], ["ts", "msg_offset"], [*MEASURES, *carry])
+        self._latest.add(self._newest(readings).join(cities.select("city_id", "city_name"), "city_id"), batch)
 
-        changed = newest(readings).join(cities.select("city_id", "city_name"), "city_id")
-        self._latest.merge(changed, lambda stored, new: newest(stored.unionByName(new), "city_name"), batch)
+    @staticmethod
+    def _newest(rows: DataFrame, *carry: str) -> DataFrame:
+        return last_per_key(rows, ["city_id"], ["ts", "msg_offset"], [*MEASURES, *carry])
 
     def read(self) -> DataFrame:
         return self._latest.read().select("city_id", "city_name", "msg_offset", "ts", *CARD_MEASURES)
@@ -69,15 +63,16 @@ class HourlyMeans(ReadingView):
     def __init__(self, spark: SparkSession, home: str, store: Store, grace_seconds: int = HOUR):
         super().__init__(home, store)
         self.grace_seconds = grace_seconds
-        self.too_late = Table(spark, f"{home}/too_late", utc_day("broker_ts"))
-        self._hours = Table(spark, f"{home}/hours", utc_day("hour_start"), self.SUMMARY.schema)
+        self.too_late = FoldedTable(Table(spark, f"{home}/too_late", utc_day("broker_ts")))
+        hours = Table(spark, f"{home}/hours", utc_day("hour_start"), self.SUMMARY.schema)
+        self._hours = FoldedTable(hours, self.SUMMARY.add_up)
 
     def update(self, readings: DataFrame, cities: DataFrame, batch: Batch) -> None:
         late = seconds_between("ts", "broker_ts") > self.grace_seconds
         with cached(readings):
-            self.too_late.append(readings.where(late), batch)
+            self.too_late.add(readings.where(late), batch)
             in_time = readings.where(~late).withColumn("hour_start", period_start("ts", HOUR))
-            self._hours.merge(self.SUMMARY.of(in_time), self.SUMMARY.combine, batch)
+            self._hours.add(self.SUMMARY.of(in_time), batch)
 
     def read(self) -> DataFrame:
         means = map(self.SUMMARY.mean, self.SUMMARY.pollutants)
@@ -90,23 +85,22 @@ class HealthAdvisories(ReadingView):
     An advisory that later readings undo is withdrawn from the stored table.
     """
 
+    PERIOD = ["city_id", "period_start"]
+    COUNTS = ["readings", "bad_readings"]
+
     def __init__(self, spark: SparkSession, home: str, store: Store, hours: int = 3, limit: int = LIMITS["aqi"]):
         super().__init__(home, store)
         self.hours, self.limit = hours, limit
         period, counts = "city_id bigint, period_start timestamp", "readings bigint, bad_readings bigint"
         advisory = f"{period}, city_name string, country string, {counts}"
-        self._periods = Table(spark, f"{home}/periods", utc_day("period_start"), f"{period}, {counts}")
+        periods = Table(spark, f"{home}/periods", utc_day("period_start"), f"{period}, {counts}")
+        self._periods = FoldedTable(periods, self._added_up)
         self._advisories = Table(spark, f"{home}/advisories", utc_day("period_start"), advisory)
 
     def update(self, readings: DataFrame, cities: DataFrame, batch: Batch) -> None:
-        counts = ("readings", "bad_readings")
-
-        def added_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("city_id", "period_start").agg(*(F.sum(name).alias(name) for name in counts))
-
-        def in_force(periods: DataFrame) -> DataFrame:
+        def renewed(stored: DataFrame, periods: DataFrame) -> DataFrame:
             bad = periods.where("bad_readings >= 2 and 2 * bad_readings > readings").join(cities, "city_id")
-            return bad.select("city_id", "period_start", "city_name", "country", *counts)
+            return stored.join(periods, self.PERIOD, "left_anti").unionByName(bad.select(*stored.columns))
 
         hour = period_number("ts", HOUR)
         starts = F.array(*(F.timestamp_seconds((hour - back) * HOUR) for back in range(self.hours)))
@@ -116,8 +110,12 @@ class HealthAdvisories(ReadingView):
             F.lit(1).alias("readings"),
             (F.col("aqi") > self.limit).cast("int").alias("bad_readings"),
         )
-        self._periods.merge(added_up(votes), lambda stored, new: added_up(stored.unionByName(new)), batch)
-        self._advisories.follow(self._periods, in_force)
+        with cached(self._added_up(votes)) as added:
+            self._periods.add(added, batch)
+            self._advisories.merge(self._periods.matching(added, self.PERIOD), renewed, batch)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.PERIOD).agg(*(F.sum(name).alias(name) for name in self.COUNTS))
 
     def read(self) -> DataFrame:
         return self._advisories.read()
@@ -129,12 +127,12 @@ class UniqueReadings(ReadingView):
     def __init__(self, spark: SparkSession, home: str, store: Store):
         super().__init__(home, store)
         schema = f"city_id bigint, ts timestamp, msg_offset bigint, {MEASURES_SCHEMA}"
-        self._seen = Table(spark, f"{home}/readings", utc_day(), schema)
+        self._seen = FoldedTable(Table(spark, f"{home}/readings", utc_day(), schema))
 
     def update(self, readings: DataFrame, cities: DataFrame, batch: Batch) -> None:
         with cached(first_per_key(readings, ["city_id", "ts"], ["msg_offset"], MEASURES)) as firsts:
-            earlier = self._seen.read(self._seen.partitions_of(firsts))
-            self._seen.append(firsts.join(earlier, ["city_id", "ts"], "left_anti"), batch)
+            earlier = self._seen.matching(firsts, ["city_id", "ts"])
+            self._seen.add(firsts.join(earlier, ["city_id", "ts"], "left_anti"), batch)
 
     def read(self) -> DataFrame:
         return self._seen.read()

@@ -1,60 +1,52 @@
-"""Live views built on spells: stretches in which a city's events follow each other closely."""
+"""Live views built on spells: stretches in which a city's events follow each other closely.
 
-from collections.abc import Sequence
-from typing import NamedTuple
+A batch is first reduced to *pieces*: the events within one gap length always share a spell, so a city is left with
+a few pieces per day. Only the stored intervals next to those pieces are then replaced.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.measures import is_critical
-from hazeline.functions.time import HOUR, MINUTE, period_number, seconds_between, utc_day
-from hazeline.sources.table import NULL_PARTITION, Batch, Table
+from hazeline.functions.time import DAY, HOUR, MINUTE, period_number, seconds_between
+from hazeline.sources.table import NULL_PARTITION, Batch
 from hazeline.sources.workspace import cached
 from hazeline.streaming.consumer import Consumer
+from hazeline.streaming.state import IntervalTable
 
 
-class Figure(NamedTuple):
-    """A column of a spell: how it is aggregated from events, and from shorter spells."""
-
-    name: str
-    type: str
-    of_events: Column
-    of_spells: Column
+class AlertIncidents(Consumer):
+    """One incident per city and spell of alerts. A late alert may extend an incident or unite two."""
 
+    COLUMNS = ("city_id", "ts", "pollutant", "alert_level")
+    SCHEMA = (
+        "city_id bigint, started timestamp, ended timestamp, "
+        "alerts bigint, critical_alerts bigint, measures array<string>"
+    )
 
-class Spells:
-    """A stored table of each city's maximal runs of events at most ``gap_seconds`` apart.
+    def __init__(self, spark: SparkSession, home: str, gap_seconds: int = 90 * MINUTE):
+        super().__init__(home)
+        self.gap_seconds = gap_seconds
+        self._incidents = IntervalTable(spark, f"{home}/incidents", self.SCHEMA, "started", "ended")
 
-    A spell is filed under the day on which the city's next spell starts, and a city's last spell under no day.
-    New events can therefore only change that open partition and the days from their own onwards.
-    """
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        def adjoins(piece: Column) -> Column:
+            apart = F.greatest(seconds_between("ended", piece.started), seconds_between(piece.ended, "started"))
+            return apart <= self.gap_seconds
 
-    def __init__(self, spark: SparkSession, path: str, gap_seconds: int, figures: Sequence[Figure] = ()):
-        schema = "city_id bigint, started timestamp, ended timestamp, next_started timestamp"
-        schema += "".join(f", {figure.name} {figure.type}" for figure in figures)
-        self.table = Table(spark, path, utc_day("next_started"), schema)
-        self.gap_seconds = gap_seconds
-        self._of_events = [figure.of_events.alias(figure.name) for figure in figures]
-        self._of_spells = [figure.of_spells.alias(figure.name) for figure in figures]
-
-    def add(self, events: DataFrame, batch: Batch) -> None:
-        """Extend, add and unite spells, and rewrite the partitions in which that changed a row."""
-        # Events within one gap length always share a spell, so a city is left with a few pieces per day.
-        pieces = (
-            events.where("city_id is not null")
-            .groupBy("city_id", period_number("ts", self.gap_seconds).alias("period"))
-            .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), *self._of_events)
-            .drop("period")
-            .withColumn("next_started", F.lit(None).cast("timestamp"))
+        figures = (
+            F.count("*").alias("alerts"),
+            F.count_if(is_critical()).alias("critical_alerts"),
+            F.collect_set("pollutant").alias("measures"),
         )
-        with cached(pieces):
-            first_day = pieces.agg(utc_day(F.min("started")).cast("string")).first()[0] or NULL_PARTITION
-            reachable = {part for part in self.table.partitions() if part == NULL_PARTITION or part >= first_day}
-            stored = self.table.read(reachable)
-            with cached(self._fuse(stored.unionByName(pieces))) as spells:
-                differing = stored.unionByName(spells).groupBy(*stored.columns).count().where("count = 1")
-                changed = self.table.partitions_of(differing)
-                self.table.replace(spells.where(self.table.label().isin(*changed)), changed, batch)
+        with cached(_pieces_per_city(rows, self.gap_seconds, *figures)) as news:
+            nearby = self._incidents.around(_days_touched(news, self.gap_seconds))
+            with cached(nearby.join(news, "city_id").where(F.exists("pieces", adjoins)).drop("pieces")) as grown:
+                fused = self._fuse(grown.unionByName(news.select("city_id", F.inline("pieces"))))
+                self._incidents.exchange(grown, fused, batch)
+
+    def read(self) -> DataFrame:
+        return self._incidents.table.read().withColumn("pollutants", F.size("measures")).drop("measures")
 
     def _fuse(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("city_id").orderBy("started")
@@ -64,58 +56,65 @@ class Spells:
             pieces.withColumn("opens", opens)
             .withColumn("spell", F.sum("opens").over(in_order))
             .groupBy("city_id", "spell")
-            .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), *self._of_spells)
+            .agg(
+                F.min("started").alias("started"),
+                F.max("ended").alias("ended"),
+                F.sum("alerts").alias("alerts"),
+                F.sum("critical_alerts").alias("critical_alerts"),
+                F.array_distinct(F.flatten(F.collect_set("measures"))).alias("measures"),
+            )
             .drop("spell")
-            .withColumn("next_started", F.lead("started").over(in_order))
         )
 
 
-class AlertIncidents(Consumer):
-    """One incident per city and spell of alerts. A late alert may extend an incident or unite two."""
-
-    def __init__(self, spark: SparkSession, home: str, gap_seconds: int = 90 * MINUTE):
-        super().__init__(home)
-        all_measures = F.sort_array(F.array_distinct(F.flatten(F.collect_set("measures"))))
-        figures = (
-            Figure("alerts", "bigint", F.count("*"), F.sum("alerts")),
-            Figure("critical_alerts", "bigint", F.count_if(is_critical()), F.sum("critical_alerts")),
-            Figure("measures", "array<string>", F.collect_set("pollutant"), all_measures),
-        )
-        self._incidents = Spells(spark, f"{home}/incidents", gap_seconds, figures)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._incidents.add(rows, batch)
-
-    def read(self) -> DataFrame:
-        incidents = self._incidents.table.read().withColumn("pollutants", F.size("measures"))
-        return incidents.drop("measures", "next_started")
-
-
 class ReportingGaps(Consumer):
     """The silences between a city's readings, and the open ones of cities that have fallen behind the rest.
 
-    Only the readings' own times matter, so a late reading may shorten, split or remove a silence.
+    A city starts as one endless silence, and its readings are cut out of that. Only their own times matter, so a
+    late reading may shorten, split or remove a silence.
     """
 
+    COLUMNS = ("city_id", "ts")
+    SCHEMA = "city_id bigint, last_seen timestamp, resumed_at timestamp"
+
     def __init__(self, spark: SparkSession, home: str, gap_seconds: int = 2 * HOUR):
         super().__init__(home)
-        self._reporting = Spells(spark, f"{home}/reporting", gap_seconds)
-        schema = "city_id bigint, last_seen timestamp, resumed_at timestamp, silent_seconds double"
-        self._silences = Table(spark, f"{home}/silences", utc_day("resumed_at"), schema)
+        self.gap_seconds = gap_seconds
+        self._silences = IntervalTable(spark, f"{home}/silences", self.SCHEMA, "last_seen", "resumed_at")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._reporting.add(rows, batch)
-        self._silences.follow(self._reporting.table, self._silence_after)
+        def breaks_silence(piece: Column) -> Column:
+            outside = (piece.ended <= F.col("last_seen")) | (piece.started >= F.col("resumed_at"))
+            return ~outside.eqNullSafe(True)
+
+        remains = F.arrays_zip(
+            F.concat(F.array("last_seen"), "pieces.ended").alias("last_seen"),
+            F.concat("pieces.started", F.array("resumed_at")).alias("resumed_at"),
+        )
+        too_short = seconds_between("last_seen", "resumed_at") <= self.gap_seconds
+        with cached(_pieces_per_city(rows, self.gap_seconds)) as news:
+            met = news.join(self._silences.around(_days_touched(news, 0)), "city_id", "left")
+            with cached(met.withColumn("pieces", F.filter("pieces", breaks_silence)).where("size(pieces) > 0")) as cut:
+                rest = cut.select("city_id", F.inline(remains)).where(~too_short.eqNullSafe(True))
+                self._silences.exchange(cut, rest, batch)
 
     def read(self) -> DataFrame:
-        return self._silences.read()
-
-    def _silence_after(self, spells: DataFrame) -> DataFrame:
-        """The newest reading of all ends some city's last spell, so it is at hand whenever open spells are."""
-        newest = spells.agg(F.max("ended")).scalar()
-        return spells.select(
-            "city_id",
-            F.col("ended").alias("last_seen"),
-            F.col("next_started").alias("resumed_at"),
-            seconds_between("ended", F.coalesce("next_started", newest)).alias("silent_seconds"),
-        ).where(F.col("silent_seconds") > self._reporting.gap_seconds)
+        newest = self._silences.table.read({NULL_PARTITION}).agg(F.max("last_seen")).scalar()
+        length = seconds_between("last_seen", F.coalesce("resumed_at", newest))
+        silences = self._silences.table.read().withColumn("silent_seconds", length)
+        return silences.where(F.col("silent_seconds") > self.gap_seconds)
+
+
+def _pieces_per_city(events: DataFrame, gap_seconds: int, *figures: Column) -> DataFrame:
+    """Each city's ``pieces`` in order. The calendar bounds their number, however many events the city has."""
+    by_period = events.where("city_id is not null").groupBy("city_id", period_number("ts", gap_seconds))
+    pieces = by_period.agg(F.struct(F.min("ts").alias("started"), F.max("ts").alias("ended"), *figures).alias("piece"))
+    return pieces.groupBy("city_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+
+
+def _days_touched(news: DataFrame, margin_seconds: int) -> set[int]:
+    """The days since the epoch that lie within ``margin_seconds`` of a piece."""
+    first = F.floor((F.unix_seconds("started") - margin_seconds) / DAY)
+    last = F.floor((F.unix_seconds("ended") + margin_seconds) / DAY)
+    days = news.select(F.inline("pieces")).select(F.explode(F.sequence(first, last)))
+    return {day for (day,) in days.distinct().collect()}

@@ -12,7 +12,7 @@ from hazeline.sources.dataset import ROSTER_SCHEMA
 from hazeline.sources.table import Table
 from hazeline.sources.warehouse import ParquetWarehouse, Store, Warehouse
 from hazeline.sources.workspace import materialize
-from hazeline.warehouse.constraints import conform, field_checks
+from hazeline.warehouse.constraints import conform, field_checks, record_refusals
 
 PLACE = ("latitude", "longitude")
 
@@ -34,12 +34,12 @@ def starter_roster(spark: SparkSession) -> DataFrame:
 def seed(warehouse: Warehouse, roster: DataFrame, refused: Table) -> DataFrame:
     """Add a roster's new cities to the dimension, and return what became of each line.
 
-    A line is ``rejected`` (and written with its reasons to ``refused``), ``exists`` already, is ``inserted``
+    A line is ``rejected`` (and added with its reasons to ``refused``), ``exists`` already, is ``inserted``
     under the next free id, or is ``repeated`` from an earlier line.
     """
     stored, details = warehouse.read(CITIES), CITIES.fields[1:]
     lines = roster.withColumns({"identity": _identity(), "reasons": reasons(field_checks(details))})
-    refused.replace(lines.where("reasons is not null").drop("identity"))
+    record_refusals(refused, lines.where("reasons is not null").drop("identity"))
     claims = (
         lines.where("reasons is null")
         .select("identity", "line_id")
@@ -53,7 +53,7 @@ def seed(warehouse: Warehouse, roster: DataFrame, refused: Table) -> DataFrame:
         .when(F.col("line_id") == F.col("first_line"), "inserted")
         .otherwise("repeated")
     )
-    judged = materialize(lookup(lines, claims, ["identity"], "line_id", "left").withColumn("outcome", outcome))
+    judged = materialize(lookup(lines, claims, ["identity"], "line_id", "left", salts=1).withColumn("outcome", outcome))
 
     last_id = stored.agg(F.max("city_id")).first()[0] or 0
     new = with_position(conform(judged.where("outcome = 'inserted'"), details), ["line_id"], "serial")
@@ -71,7 +71,7 @@ def correct_coordinates(dimension: Table, roster: DataFrame) -> None:
     corrections = roster.where(on_globe()).groupBy(_identity()).agg(F.max_by(place, "line_id").alias("corrected"))
 
     def corrected(cities: DataFrame) -> DataFrame:
-        matched = lookup(cities.select("*", _identity()), corrections, ["identity"], "city_id", "left")
+        matched = lookup(cities.select("*", _identity()), corrections, ["identity"], "city_id", "left", salts=1)
         moved = matched.withColumns({name: F.coalesce(f"corrected.{name}", name) for name in PLACE})
         return moved.select(*CITIES.columns)
 
@@ -86,7 +86,7 @@ def merge_duplicates(source: Store, target: ParquetWarehouse) -> None:
     """
     cities = source.read(CITIES).select("*", _identity())
     keepers = cities.groupBy("identity").agg(F.min("city_id").alias("kept_city_id"))
-    cities = lookup(cities, keepers, ["identity"], "city_id")
+    cities = lookup(cities, keepers, ["identity"], "city_id", salts=1)
     kept_ids = cities.select("city_id", "kept_city_id")
     id_map(target).update(lambda earlier: earlier.join(kept_ids, "city_id", "left_anti").unionByName(kept_ids))
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import utc_day
 from hazeline.operators.latest import current_versions, last_per_key
-from hazeline.operators.ranking import with_position
+from hazeline.operators.ranking import with_serial
 from hazeline.schema import MEASURES, READINGS, TableSpec
 from hazeline.sources.table import Table
 from hazeline.sources.warehouse import Warehouse
-from hazeline.sources.workspace import materialize
 
 CONTENT = ("city_id", "ts", *MEASURES)
 _COPIES_PER_TASK = 100_000
@@ -80,20 +79,21 @@ def catch_up(primary: DataFrame, mirror: Warehouse, spec: TableSpec = READINGS)
     the ingest meanwhile, or a batch on its way to the mirror is taken for a missing one.
     """
     stored, content = mirror.read(spec), spec.columns[1:]
-    differences = materialize(mirror_differences(primary, stored, content))
+    differences = with_serial(mirror_differences(primary, stored, content), "serial")
 
     # A row that is missing millions of times is first cut into lots, so that no task makes all its copies.
-    lots = differences.where("missing_rows > 0").select(
-        *content,
-        "missing_rows",
-        F.explode(F.sequence(F.lit(1), "missing_rows", F.lit(_COPIES_PER_TASK))).alias("lot"),
-    )
+    lot = F.explode(F.sequence(F.lit(2), "missing_rows", F.lit(_COPIES_PER_TASK)))
+    lots = differences.where("missing_rows > 1").withColumn("lot", lot).repartition("serial", "lot")
     last_copy = F.least("missing_rows", F.col("lot") + (_COPIES_PER_TASK - 1))
-    spread = lots.where("lot = 1").unionByName(lots.where("lot > 1").repartition("lot", *content))
-    missing = spread.select(*content, F.explode(F.sequence("lot", last_copy)).alias("copy"))
-    lowest_id = min(stored.agg(F.min(spec.key)).first()[0] or 0, 0)
-    numbered = with_position(missing, [*content, "copy"], "serial")
-    mirror.append(spec, numbered.select((lowest_id - F.col("serial")).alias(spec.key), *content))
+    further = with_serial(lots.select(*content, F.explode(F.sequence("lot", last_copy))), "serial")
+    missing = differences.where("missing_rows > 0").select("serial", *content)
+    missing = missing.union(further.select(F.col("serial") + differences.count(), *content))
+    mirror.append(spec, missing.select((lowest_id(stored, spec) - F.col("serial")).alias(spec.key), *content))
 
     counts = ("primary_rows", "mirror_rows", "missing_rows", "surplus_rows")
     return differences.groupBy("city_id", utc_day().alias("utc_day")).agg(*(F.sum(c).alias(c) for c in counts))
+
+
+def lowest_id(stored: DataFrame, spec: TableSpec) -> int:
+    """Zero, or the lowest stored id if that is negative. Repairs take the ids below it."""
+    return min(stored.agg(F.min(spec.key)).first()[0] or 0, 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import utc_day
 from hazeline.ingest.messages import city_readings
-from hazeline.schema import CITIES, READINGS, TableSpec
+from hazeline.schema import ALERTS, CITIES, READINGS, TableSpec
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.replay import slices
 from hazeline.sources.table import Batch, Table
@@ -71,12 +71,12 @@ def compact_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings that the mirror missed, and count both stores per city and day."""
-    data = Dataset(spark, data_dir)
-    mirror = _working_copy(data.mirror, READINGS)
-    found = history.catch_up(data.readings, mirror)
-    after = mirror.read(READINGS).select("city_id", utc_day().alias("utc_day"), F.lit(1).alias("mirror_rows_after"))
-    both = found.unionByName(after, allowMissingColumns=True)
-    return both.groupBy("city_id", "utc_day").agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in both.columns[2:]))
+    return _caught_up(Dataset(spark, data_dir), READINGS)
+
+
+def mirror_alert_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the alerts that the mirror missed, and count both stores per city and day."""
+    return _caught_up(Dataset(spark, data_dir), ALERTS)
 
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,14 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: JdbcWareho
     return sharing.city_totals(database)
 
 
+def _caught_up(data: Dataset, spec: TableSpec) -> DataFrame:
+    mirror = _working_copy(data.mirror(spec), spec)
+    found = history.catch_up(data.read(spec), mirror, spec)
+    after = mirror.read(spec).select("city_id", utc_day().alias("utc_day"), F.lit(1).alias("mirror_rows_after"))
+    both = found.unionByName(after, allowMissingColumns=True)
+    return both.groupBy("city_id", "utc_day").agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in both.columns[2:]))
+
+
 def _working_copy(data: Dataset, spec: TableSpec) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(data.spark, workspace(data.spark, "warehouse"))
     warehouse.append(spec, data.read(spec))

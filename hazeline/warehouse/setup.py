@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.schema import CITIES, STAR, TableSpec
 from hazeline.sources.warehouse import ParquetWarehouse, Store
-from hazeline.warehouse.constraints import conform, with_reasons
+from hazeline.warehouse.constraints import conform, record_refusals, with_reasons
 
 
 def initialise(warehouse: ParquetWarehouse, history: Store) -> None:
@@ -23,7 +23,7 @@ def initialise(warehouse: ParquetWarehouse, history: Store) -> None:
 def load(warehouse: ParquetWarehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Append the sound ``rows`` whose key the table does not hold yet."""
     checked = with_reasons(rows, spec, warehouse.read(CITIES))
-    warehouse.side_table(f"{spec.name}_refused").replace(checked.where("reasons is not null"))
+    record_refusals(warehouse.side_table(f"{spec.name}_refused"), checked.where("reasons is not null"))
     sound = conform(checked.where("reasons is null").drop("reasons"), spec.fields)
     warehouse.append(spec, sound.join(warehouse.read(spec), spec.key, "left_anti"))
 

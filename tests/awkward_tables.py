@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from hazeline.schema import ALERTS, CITIES, LIMITS, POLLUTANTS, READINGS, TOPIC_SCHEMA
-from hazeline.sources.dataset import RESPONSE_LOG_SCHEMA, ROSTER_SCHEMA, RULES_SCHEMA
+from hazeline.sources.dataset import CONDITIONS_SCHEMA, RESPONSE_LOG_SCHEMA, ROSTER_SCHEMA, RULES_SCHEMA
 from tests.rows import arrow_table, at
 
 NAMES = ["Ash", "ash", " Ash ", "Ås", "Ås", 'Q"u,o\\te', "Two\nlines", "Cr\r\nlf\r", "", "😀" * 100, "x" * 101]
@@ -56,6 +56,10 @@ def write_awkward_tables(folder: Path, seed: int = 7, keep_rows: bool = True) ->
         "city_roster": (ROSTER_SCHEMA, _roster(pick)),
         "alert_rules": (RULES_SCHEMA, _rules(pick)),
     }
+    mirrored = pick.choices(tables["fact_alerts"][1], k=900)
+    tables["mirror_alerts"] = ALERTS, [{**row, "alert_id": -number} for number, row in enumerate(mirrored)]
+    reports = [{**row, "wind": pick.choice(VALUES), "rain": 0} for row in pick.choices(readings, k=3000)]
+    tables["city_conditions"] = CONDITIONS_SCHEMA, reports
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rows if keep_rows else []), folder / f"{name}.parquet")
 

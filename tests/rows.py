@@ -18,6 +18,7 @@ _TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "decimal(6,1)": pa.decimal128(6, 1),
     "decimal(8,2)": pa.decimal128(8, 2),
     "decimal(9,6)": pa.decimal128(9, 6),
 }

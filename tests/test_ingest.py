@@ -5,12 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazeline.plans import drills
 from hazeline.plans.drills import stop_between_writes, unwritable_warehouse
+from hazeline.plans.pipeline import city_status
+from hazeline.plans.queries import ingest_restart
 from hazeline.schema import ALERTS, CITIES, QUARANTINE, READINGS
 from hazeline.sources.topic import FolderTopic
 from hazeline.sources.warehouse import JdbcWarehouse, ParquetWarehouse, embedded_database_url
 from hazeline.streaming import queries
 from hazeline.streaming.ingest import Ingest
+from hazeline.warehouse import quarantine
 from hazeline.warehouse.history import catch_up
 from tests.comparison import assert_matches_definition
 from tests.rows import cities, messages, readings, values
@@ -62,9 +66,67 @@ def test_a_replayed_batch_doubles_nothing(spark, topic, warehouse, run, tmp_path
     assert offsets(warehouse) == [[1, 2], [1, 1, 2, 2], [3]]
 
 
+def test_a_city_added_before_a_replay_raises_no_alert_without_a_fact(spark, topic, warehouse, run, tmp_path):
+    topic.append(messages(spark, SMOKY, SMOKY | {"city_id": 2}))
+    assert stop_between_writes(topic, warehouse, f"{tmp_path}/home")
+    warehouse.append(CITIES, cities(spark, {"city_id": 2}))
+    run()
+    assert offsets(warehouse) == [[1], [1, 1], [2]]
+
+
+def test_ids_follow_the_history_in_offset_order_whatever_the_offsets(spark, topic, warehouse, run):
+    warehouse.append(READINGS, readings(spark, {"record_id": 6, "aqi": 1}, {"record_id": 10, "aqi": 1}))
+    topic.append(messages(spark, SMOKY, first_offset=-5))
+    run()
+    assert values(city_status(warehouse), "aqi") == [5]
+    topic.append(messages(spark, SMOKY, first_offset=17 * 10**17).union(messages(spark, SMOKY)))
+    run()
+    assert values(warehouse.read(READINGS), "record_id", "msg_offset")[2:] == [(11, -5), (12, 1), (13, 17 * 10**17)]
+    assert len(set(values(warehouse.read(ALERTS), "alert_id"))) == 6
+
+
+def test_the_restart_drill_stops_even_if_the_first_batch_has_no_facts(spark, tmp_path, monkeypatch):
+    def watched(*arguments):
+        stops.append(stop_between_writes(*arguments))
+        return stops[-1]
+
+    stops = []
+    monkeypatch.setattr(drills, "stop_between_writes", watched)
+    cities(spark, {}).write.parquet(f"{tmp_path}/dim_city.parquet")
+    messages(spark, b"ping", SMOKY, SMOKY).write.parquet(f"{tmp_path}/reading_messages.parquet")
+    assert values(ingest_restart(spark, str(tmp_path)), "facts", "alerts") == [(2, 4)]
+    assert stops == [False, True]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic", batch_bytes=1)
+    for offset in (1, 2):
+        topic.append(messages(spark, {}, first_offset=offset).coalesce(1))
+    Ingest(spark, topic, warehouse, f"{tmp_path}/home").run()
+    assert len(warehouse.table(READINGS).live_folders()) == 2
+
+
+def test_a_quarantine_replay_that_stops_between_its_writes_can_be_repeated(spark, topic, warehouse, run, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    names = ["Elm", "Oak", "Oak", "Ash", "Ash"]
+    topic.append(messages(spark, *(SMOKY | {"city_id": 2, "city_name": name} for name in names), b'{"city_id": 2}'))
+    run()
+    quarantine.register_unknown_cities(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(quarantine, "raise_alerts", stop)
+        quarantine.replay(warehouse)
+    quarantine.register_unknown_cities(warehouse)
+    quarantine.replay(warehouse)
+    assert list(map(sorted, offsets(warehouse))) == [[1, 2, 3, 4, 5], sorted([1, 2, 3, 4, 5] * 2), [6]]
+    assert values(warehouse.read(CITIES), "city_name") == ["City 1", "Oak"]
+    assert values(warehouse.read(QUARANTINE), "reasons") == ["bad_time"]
+
+
 def test_nothing_is_written_without_cause(spark, topic, warehouse, run):
     def written(spec):
-        return list(Path(warehouse.path, spec.name).glob("data-*"))
+        return list(Path(warehouse.path, spec.name).glob("data=*"))
 
     run()
     assert not written(READINGS)

@@ -3,13 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.schema import CITIES
 from hazeline.sources.table import Batch, Table
 from hazeline.sources.warehouse import ParquetWarehouse
+from hazeline.streaming import state
 from hazeline.streaming.alerts import AlertContext, TopAlertSources
 from hazeline.streaming.queries import approx_top_alert_sources
-from hazeline.streaming.readings import HealthAdvisories, HourlyMeans, LatestReadings, UniqueReadings
+from hazeline.streaming.readings import HealthAdvisories, HourlyMeans, LatestReadings, ReadingView, UniqueReadings
 from hazeline.streaming.spells import AlertIncidents, ReportingGaps
 from tests.rows import alerts, at, cities, messages, readings, values
 
@@ -52,7 +54,7 @@ def test_an_advisory_is_withdrawn_even_after_a_crash_between_its_two_tables(spar
     assert values(view.read(), "period_start") == [at(hours=-2), at(hours=-1), at()]
     relief = messages(spark, {"aqi": 1}, {"aqi": 1}, first_offset=3)
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "follow", lambda *_: None)
+        patch.setattr(Table, "merge", lambda *_: None)
         view.apply(relief, Batch(view.name, 1))
     assert deliver(HealthAdvisories, 1, relief, store).read().isEmpty()
 
@@ -81,6 +83,34 @@ def test_late_readings_split_a_silence_and_others_open_one(spark, deliver):
     ]
 
 
+@pytest.mark.parametrize("view_type", [AlertIncidents, ReportingGaps, HourlyMeans, HealthAdvisories, UniqueReadings])
+def test_one_late_and_one_ancient_event_touch_few_of_many_stored_days(spark, store, tmp_path, monkeypatch, view_type):
+    def watched(table, manifest, folders):
+        opened.update((table.path, manifest.folders[folder]) for folder in folders)
+        return read_folders(table, manifest, folders)
+
+    def events(*times):
+        if on_topic:
+            sent = messages(spark, *({"timestamp": time, "aqi": 5} for time in times * 2))
+            return sent.withColumn("broker_ts", F.timestamp_seconds(F.lit(0)))
+        return alerts(spark, *({"ts": time} for time in times))
+
+    on_topic, opened, read_folders = issubclass(view_type, ReadingView), set(), Table.read_folders
+    view = view_type(spark, str(tmp_path), *[store] * on_topic)
+    view.apply(events(*(at(days=day, hours=hour) for day in range(20) for hour in (6, 18))), Batch(view.name, 0))
+    monkeypatch.setattr(Table, "read_folders", watched)
+    view.apply(events(at(days=-19_786, hours=12), at(days=3, hours=12)), Batch(view.name, 1))
+    assert len(opened) <= 5
+
+
+def test_a_view_merges_its_own_files_as_it_goes(spark, store, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MERGE_EVERY", 3)
+    for number, value in enumerate((10, 20, 60)):
+        view = deliver(HourlyMeans, number, messages(spark, {"pm25": value}, first_offset=number), store)
+    assert values(view.read(), "readings", "pm25_mean") == [(3, 30)]
+    assert Table(spark, f"{tmp_path}/hours").read().count() == 2
+
+
 def test_alert_and_reading_meet_in_either_order(spark, deliver):
     def critical(alert_id, hour):
         return alerts(spark, {"alert_id": alert_id, "ts": at(hours=hour), "alert_level": "CRITICAL"})

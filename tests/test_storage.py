@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hazeline.schema import READINGS
+from hazeline.sources.replay import slices
 from hazeline.sources.table import Batch, ConcurrentChange, Table
 from hazeline.sources.warehouse import FactLogs, JdbcWarehouse, embedded_database_url
 from hazeline.sources.workspace import materialize, shared_root, short_lived_stages
@@ -69,7 +70,7 @@ def test_an_append_during_a_rewrite_survives_but_a_second_rewrite_fails(spark, o
 def test_a_table_removes_only_what_it_wrote_itself(spark, open_table, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     open_table().replace(spark.range(1))
-    [earlier] = tmp_path.glob("data-*")
+    [earlier] = tmp_path.glob("data=*")
     table = open_table()
     for _ in range(4):
         table.replace(spark.range(1))
@@ -78,6 +79,19 @@ def test_a_table_removes_only_what_it_wrote_itself(spark, open_table, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_files_of_any_table_are_merged_without_changing_its_rows(spark, open_table, tmp_path):
+    for _ in range(3):
+        open_table().append(spark.range(2))
+    Table(spark, str(tmp_path)).compact()
+    assert len(open_table().read().inputFiles()) == 2
+    assert [values(open_table().read({part}), "id") for part in "01"] == [[0] * 3, [1] * 3]
+
+
+def test_slices_are_even_despite_an_outlying_key(spark):
+    rows = spark.range(299).union(spark.range(2**62, 2**62 + 1))
+    assert [part.count() for part in slices(rows, "id", 2, most_rows=100)] == pytest.approx([100] * 3, abs=2)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(shared_root(spark).removeprefix("file:")) in Path(file.removeprefix("file:")).parents

@@ -36,6 +36,12 @@ def test_a_load_refuses_rows_with_all_their_reasons(spark, warehouse):
     assert values(constraints.orphans(facts, warehouse.read(CITIES), "record_id"), "record_id") == [3]
 
 
+def test_refusals_of_several_loads_accumulate(spark, warehouse):
+    for city_id in (1, 2, 1):
+        setup.load(warehouse, CITIES, cities(spark, {"city_id": city_id, "city_name": None}))
+    assert values(warehouse.side_table("dim_city_refused").read(), "city_id") == [1, 2]
+
+
 def test_the_set_up_describes_what_it_stored(spark, awkward):
     sound_cities = "FROM dim_city WHERE length(city_name) <= 100 AND coalesce(length(country), 0) <= 10"
     sound_city = f"(city_id IS NULL OR city_id IN (SELECT city_id {sound_cities}))"
@@ -115,7 +121,8 @@ def test_a_mirror_is_caught_up_once_even_with_a_flood_of_copies(spark, warehouse
     warehouse.append(READINGS, readings(spark, {"city_id": None}, {"aqi": 3}))
     assert values(history.catch_up(primary, warehouse), "missing_rows", "surplus_rows") == [(35, 0), (1, 1)]
     assert values(history.catch_up(primary, warehouse), "missing_rows", "surplus_rows") == [(0, 0), (0, 1)]
-    assert values(warehouse.read(READINGS), "record_id") == [*range(-36, 0), 1, 2]
+    *added, first, second = values(warehouse.read(READINGS), "record_id")
+    assert (first, second) == (1, 2) and len(added) == len(set(added)) == 36 and max(added) < 0
 
 
 def test_a_rollup_increment_counts_once(spark, tmp_path):
@@ -138,11 +145,11 @@ def test_expiry_survives_a_stop_and_takes_in_late_readings(spark, warehouse):
 def test_an_export_has_a_folder_per_country_and_replaces_the_last(spark, tmp_path):
     places = cities(spark, {"country": "AA", "city_name": 'A, "B"'}, {"country": None}, {"country": ""})
     sharing.export_csv(readings(spark, {}, {"city_id": 2}, {"city_id": 3}), places, str(tmp_path))
-    assert Table(spark, str(tmp_path)).partitions() == {"country-AA", "country-", "none"}
+    assert {f.name for f in tmp_path.glob("export-000001/*=*")} == {"part=country-AA", "part=country-", "part=none"}
     sharing.export_csv(readings(spark, {"record_id": 8, "pm25": 1.5}), places, str(tmp_path))
     assert values(sharing.read_csv_export(spark, str(tmp_path)), "record_id") == [8]
-    [folder] = Table(spark, str(tmp_path)).live_folders()
-    [file] = Path(folder).glob("*.csv")
+    assert (tmp_path / "CURRENT.txt").read_text() == "export-000002\n"
+    [file] = tmp_path.glob("export-000002/*/*.csv")
     assert file.read_text(encoding="utf-8").splitlines() == [
         "record_id,city_id,city_name,country,latitude,longitude,ts,pm25,pm10,co,no2,o3,so2,aqi",
         '8,1,"A, ""B""",AA,,,2024-03-04T00:00:00.000000Z,1.50,,,,,,',
