@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from hazeline.alerts.rules import measured_values
 from hazeline.functions.columns import any_of
 from hazeline.functions.measures import is_critical
-from hazeline.functions.time import hour_bit, seconds_between, utc_day
-from hazeline.operators.joins import lookup
-from hazeline.operators.skew import time_block
+from hazeline.functions.time import hour_bit, utc_day
 from hazeline.schema import LIMITS
-from hazeline.sources.workspace import materialize
 
 # 2^14 registers per sketch: at most 16 KB and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -37,59 +34,6 @@ def reconcile(readings: DataFrame, alerts: DataFrame, limits: Mapping[str, float
     )
 
 
-def recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each alert, when its city's air was next back within the alert's own threshold.
-
-    In blocks of time with alerts, alerts and good readings are laid on one timeline per city and rule, which is
-    read backwards. Of other blocks only the first good reading is kept. A reading is tested once for each
-    threshold that its city ever alerted on, not once for each alert.
-    """
-    rule = ["city_id", "pollutant", "threshold"]
-    rule_block = [*rule, "block"]
-    block = time_block(readings.select("city_id", "ts").union(alerts.select("city_id", "ts")))
-    raised = alerts.dropna(subset=rule).where(F.col("pollutant").isin(*LIMITS)).withColumn("block", block)
-    spans = materialize(raised.groupBy(*rule_block).agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
-
-    def good_readings(rules: DataFrame, on: list[str]) -> DataFrame:
-        """Readings within the threshold of ``rules``, which are packed so that each reading is joined once."""
-        packed = rules.groupBy(*on).agg(F.collect_list(F.struct(*rules.drop(*on).columns)).alias("rules"))
-        value = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in LIMITS))
-        tested = lookup(readings.withColumn("block", block), packed, on, "record_id").select("*", F.inline("rules"))
-        return tested.where(value.between(0, F.col("threshold")))
-
-    later = Window.rowsBetween(Window.unboundedPreceding, -1)
-    beyond = (
-        good_readings(spans.select(*rule).distinct(), ["city_id"])
-        .select(*rule_block, "ts")
-        .unionByName(spans.select(*rule_block), allowMissingColumns=True)
-        .groupBy(*rule_block)
-        .agg(F.min(F.min("ts")).over(later.partitionBy(*rule).orderBy(F.desc("block"))).alias("good_beyond"))
-    )
-    # Everything after a block's last alert shares one point on the timeline, which has no ts.
-    later_in_block = later.partitionBy(*rule_block).orderBy(F.desc_nulls_first("ts"))
-    inside = (
-        good_readings(spans, ["city_id", "block"])
-        .where(F.col("ts") > F.col("first"))
-        .select(*rule_block, F.when(F.col("ts") <= F.col("last"), F.col("ts")).alias("ts"), F.col("ts").alias("good"))
-        .unionByName(raised.select(*rule_block, "ts", F.lit(True).alias("alert")), allowMissingColumns=True)
-        .groupBy(*rule_block, "ts")
-        .agg(F.min("good").alias("good"), F.bool_or("alert").alias("alert"))
-        .withColumn("good_inside", F.min("good").over(later_in_block))
-        .where("alert")
-    )
-    outcomes = inside.join(beyond, rule_block, "left")
-    recovered_at = F.coalesce("good_inside", "good_beyond")
-    return raised.join(outcomes, [*rule_block, "ts"], "left").select(
-        "alert_id",
-        "city_id",
-        "pollutant",
-        "ts",
-        recovered_at.alias("recovered_at"),
-        seconds_between("ts", recovered_at).alias("recovery_seconds"),
-        recovered_at.isNull().alias("still_active"),
-    )
-
-
 def daily_leaders(alerts: DataFrame, cities: DataFrame, places: int = 3) -> DataFrame:
     """The cities with the most hours under alert per country and day; polling more often does not add hours."""
     hours = alerts.groupBy(utc_day().alias("utc_day"), "city_id").agg(

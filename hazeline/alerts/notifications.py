@@ -2,14 +2,11 @@
 
 After a notification, a city and pollutant stay quiet for a while unless a critical alert follows one that was
 not. Whether an alert is sent therefore depends on every decision before it. A series that fits one task is
-simply walked in order. In a longer one, each alert points to the alert that would be sent after it, and the
+simply folded in order. In a longer one, each alert points to the alert that would be sent after it, and the
 chain from the first is found by pointer doubling.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.measures import is_critical
@@ -21,7 +18,7 @@ from hazeline.operators.skew import split_by_size
 
 SERIES = ["city_id", "pollutant"]
 ORDER = [*SERIES, "micros", "alert_id"]
-_SENT = "alert_id long, city_id long, pollutant string, micros long, alert_level string, reason string, held_back long"
+_SENT = ["alert_id", *SERIES, "micros", "alert_level", "place", "end"]
 
 
 def notifications(alerts: DataFrame, quiet_seconds: int = 6 * HOUR) -> DataFrame:
@@ -33,33 +30,36 @@ def notifications(alerts: DataFrame, quiet_seconds: int = 6 * HOUR) -> DataFrame
         "alert_id", *SERIES, F.unix_micros("ts").alias("micros"), "alert_level", is_critical().alias("critical")
     )
     ordinary, busy = split_by_size(log, SERIES, "alert_id")
-    sent = ordinary.repartition(*SERIES).sortWithinPartitions(*ORDER).mapInPandas(lambda b: _walk(b, quiet), _SENT)
+    sent = _by_folding(ordinary, quiet)
     if busy is not None:
-        sent = sent.unionByName(_by_pointers(busy, quiet).select(*sent.columns))
-    return sent.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "ts")
-
-
-def _walk(batches: Iterator[pd.DataFrame], quiet: int) -> Iterator[pd.DataFrame]:
-    """Go through ordered alerts. The newest notification is kept back, as the next batch may add to its count."""
-    sent, last = [], None
-    for batch in batches:
-        for alert in batch.itertuples(index=False):
-            if last is None or (alert.city_id, alert.pollutant) != (last.city_id, last.pollutant):
-                reason = "first"
-            elif alert.micros - last.micros >= quiet:
-                reason = "reminder"
-            elif alert.critical and not last.critical:
-                reason = "escalation"
-            else:
-                sent[-1]["held_back"] += 1
-                continue
-            last = alert
-            sent.append({**alert._asdict(), "reason": reason, "held_back": 0})
-        if len(sent) > 1:
-            yield pd.DataFrame(sent[:-1]).drop(columns="critical")
-            sent = sent[-1:]
-    if sent:
-        yield pd.DataFrame(sent).drop(columns="critical")
+        sent = sent.unionByName(_by_pointers(busy, quiet))
+
+    in_order = Window.partitionBy(*SERIES).orderBy("place")
+    since_last = F.col("micros") - F.lag("micros").over(in_order)
+    reason = F.when(since_last.isNull(), "first").when(since_last >= quiet, "reminder").otherwise("escalation")
+    held_back = F.coalesce(F.lead("place").over(in_order), "end") - F.col("place") - 1
+    return sent.select(
+        "alert_id",
+        *SERIES,
+        F.timestamp_micros("micros").alias("ts"),
+        "alert_level",
+        reason.alias("reason"),
+        held_back.cast("bigint").alias("held_back"),
+    )
+
+
+def _by_folding(log: DataFrame, quiet: int) -> DataFrame:
+    """The sent alerts of series that fit a task, each with its ``place`` and the ``end`` of its series."""
+
+    def decide(sent: Column, alert: Column) -> Column:
+        last = F.element_at(sent, -1)
+        due = (alert.micros - last.micros >= quiet) | (alert.critical & ~last.critical)
+        return F.when(due, F.concat(sent, F.array(alert))).otherwise(sent)
+
+    ordered = F.sort_array(F.collect_list(F.struct("micros", "alert_id", "alert_level", "critical")))
+    numbered = F.transform(ordered, lambda alert, place: alert.withField("place", place))
+    series = log.repartition(*SERIES).groupBy(*SERIES).agg(numbered.alias("alerts"), F.count("*").alias("end"))
+    return series.select("*", F.inline(F.aggregate("alerts", F.slice("alerts", 1, 1), decide))).select(*_SENT)
 
 
 def _by_pointers(log: DataFrame, quiet: int) -> DataFrame:
@@ -67,16 +67,7 @@ def _by_pointers(log: DataFrame, quiet: int) -> DataFrame:
     numbered = with_position(log, ORDER, "place")
     bounds = numbered.groupBy(*SERIES).agg(F.min("place").alias("first"), (F.max("place") + 1).alias("end"))
     chains = follow_chains(bounds.select(F.col("first").alias("node")), _successors(numbered, quiet))
-
-    in_order = Window.partitionBy(*SERIES).orderBy("place")
-    since_last = F.col("micros") - F.lag("micros").over(in_order)
-    reason = F.when(since_last.isNull(), "first").when(since_last >= quiet, "reminder").otherwise("escalation")
-    held_back = F.coalesce(F.lead("place").over(in_order), "end") - F.col("place") - 1
-    return (
-        numbered.join(chains.toDF("place"), "place")
-        .join(bounds, SERIES)
-        .withColumns({"reason": reason, "held_back": held_back})
-    )
+    return numbered.join(chains.toDF("place"), "place").join(bounds, SERIES).select(*_SENT)
 
 
 def _successors(numbered: DataFrame, quiet: int) -> DataFrame:

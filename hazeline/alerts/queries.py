@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.alerts import history, rules
+from hazeline.alerts import history, recovery, rules
 from hazeline.alerts.notifications import notifications
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.table import Table, text_partition
@@ -31,7 +31,7 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the air was back within the limit after each alert, and which alerts are still active."""
     data = Dataset(spark, data_dir)
-    return history.recoveries(data.alerts, data.readings)
+    return recovery.recoveries(data.alerts, data.readings)
 
 
 def daily_alert_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ from hazeline.sources.workspace import materialize
 # Correlations this close count as tied.
 _ROUNDING_NOISE = 1e-13
 
+# So many pairs are correlated at once, on timelines that lie further apart than any two hours.
+_PAIRS_AT_ONCE = 128
+_HOURS_APART = 1 << 32
+
 
 def stand_ins(readings: DataFrame, cities: DataFrame, count: int = 3, fresh_seconds: int = DAY) -> DataFrame:
     """For every city, the nearest others whose PM2.5 is at most ``fresh_seconds`` older than the newest reading."""
@@ -81,41 +86,57 @@ def lead_lag(
     )
     lags = np.arange(-max_lag, max_lag + 1)
 
-    def best_lags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def best_lags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := [best for pair in batch.itertuples() if (best := _best_lag(pair, lags, min_hours))]:
-                yield pd.DataFrame(found)
+            for start in range(0, batch.num_rows, _PAIRS_AT_ONCE):
+                yield _best_lags(batch.slice(start, _PAIRS_AT_ONCE), lags, min_hours)
 
     schema = "city_id long, neighbour_id long, lag_hours int, correlation double, matched_hours long"
-    return pairs.mapInPandas(best_lags, schema)
+    return pairs.mapInArrow(best_lags, schema)
+
+
+def _best_lags(pairs: pa.RecordBatch, lags: np.ndarray, min_hours: int) -> pa.RecordBatch:
+    """The lag with the highest correlation for each pair. All series are laid end to end and matched together."""
+    numbers = np.arange(pairs.num_rows)
+
+    def end_to_end(hours: str, means: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners = np.repeat(numbers, pairs[hours].value_lengths())
+        return owners, owners * _HOURS_APART + pairs[hours].flatten().to_numpy(), pairs[means].flatten().to_numpy()
+
+    owners, hours, means = end_to_end("hours", "means")
+    _, their_hours, their_means = end_to_end("their_hours", "their_means")
+    correlations, counts = np.empty((len(lags), len(numbers))), np.empty((len(lags), len(numbers)), np.int64)
+    for row, lag in enumerate(lags):
+        found = np.searchsorted(their_hours, hours + lag).clip(max=len(their_hours) - 1)
+        matched = their_hours[found] == hours + lag
+        counts[row] = np.bincount(owners[matched], minlength=len(numbers))
+        correlations[row] = _correlations(owners[matched], counts[row], means[matched], their_means[found[matched]])
+    correlations[counts < min_hours] = -np.inf
+    best = (correlations >= correlations.max(axis=0) - _ROUNDING_NOISE).argmax(axis=0)
+    columns = {
+        "city_id": pairs["city_id"],
+        "neighbour_id": pairs["neighbour_id"],
+        "lag_hours": lags[best].astype(np.int32),
+        "correlation": correlations[best, numbers],
+        "matched_hours": counts[best, numbers],
+    }
+    return pa.record_batch(columns).filter(np.isfinite(columns["correlation"]))
+
 
+def _correlations(owners: np.ndarray, counts: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """The Pearson correlation within each of the sorted ``owners``; minus infinity if a side is constant."""
 
-def _best_lag(pair: tuple, lags: np.ndarray, min_hours: int) -> dict | None:
-    """The lag with the highest correlation for one pair of series. The matrices have one row per lag."""
-    wanted = pair.hours + lags[:, None]
-    found = np.searchsorted(pair.their_hours, wanted).clip(max=len(pair.their_hours) - 1)
-    matched = pair.their_hours[found] == wanted
-    counts = matched.sum(axis=1)
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(counts))
 
     def centred(values: np.ndarray) -> np.ndarray:
-        # Measuring from a matched value first leaves a constant series at exactly zero.
-        shifted = (values - values[np.arange(len(lags)), matched.argmax(axis=1), None]) * matched
-        return (shifted - (shifted.sum(axis=1) / counts.clip(1))[:, None]) * matched
-
-    own, theirs = centred(np.broadcast_to(pair.means, matched.shape)), centred(pair.their_means[found])
-    scale = np.sqrt((own**2).sum(axis=1) * (theirs**2).sum(axis=1))
-    valid = np.flatnonzero((counts >= min_hours) & (scale > 0))
-    if not len(valid):
-        return None
-    correlations = (own * theirs).sum(axis=1)[valid] / scale[valid]
-    best = (correlations >= correlations.max() - _ROUNDING_NOISE).argmax()
-    return {
-        "city_id": pair.city_id,
-        "neighbour_id": pair.neighbour_id,
-        "lag_hours": lags[valid[best]],
-        "correlation": correlations[best],
-        "matched_hours": counts[valid[best]],
-    }
+        # Measuring from the first value leaves a constant series at exactly zero.
+        shifted = values - values[(counts.cumsum() - counts)[owners]]
+        return shifted - (total(shifted) / counts.clip(1))[owners]
+
+    xs, ys = centred(xs), centred(ys)
+    scale = np.sqrt(total(xs * xs) * total(ys * ys))
+    return np.divide(total(xs * ys), scale, out=np.full(len(counts), -np.inf), where=scale > 0)
 
 
 def _medians(own: pd.DataFrame, values: np.ndarray, counts: np.ndarray) -> pd.DataFrame:

@@ -49,7 +49,8 @@ def events(
     # A city without a place links only to itself, so each of its streaks is an event.
     unplaced = F.col("node").isNull()
     event = F.struct(F.when(unplaced, F.col("city_id")), F.coalesce("component", "node", "streak"))
-    members = lookup(smog, components, ["node"], "city_id", "left").select("city_id", "day", event.alias("event"))
+    members = lookup(smog, components, ["node"], "city_id", "left", salts=1)
+    members = members.select("city_id", "day", event.alias("event"))
     figures = members.groupBy("event").agg(
         F.date_from_unix_date(F.min("day")).alias("event_start"),
         F.min_by("city_id", F.struct("day", "city_id")).alias("event_city_id"),

@@ -3,7 +3,7 @@
 The caller cuts each series into blocks with an expression that never falls as the order rises. Rows are
 processed per key and block; only a summary of each block meets the key's other blocks.
 
-Blocks come from :func:`hazeline.operators.skew.time_block` for a series with one row per instant, and from
+Blocks come from :class:`hazeline.operators.skew.TimeBlocks` for a series with one row per instant, and from
 :func:`hazeline.operators.ranking.with_range_block` for any other.
 """
 

@@ -4,21 +4,22 @@ The setting ``spark.hazeline.maxGroupRows`` says how many rows of one key a task
 how work is split, never what the result is.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.time import DAY, MICROS, period_number
+from hazeline.functions.time import DAY, MICROS
 from hazeline.operators.joins import lookup
 from hazeline.sources.workspace import materialize
 
 GROUP_ROWS_SETTING = "spark.hazeline.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
 
-# Any city beyond this many of the busiest has less than a ten-thousandth of all rows on any one day.
-_BUSIEST_CITIES = 10_000
+BLOCK = ["city_id", "block"]
+
+# A crowded block is cut into at least this many, so that few cuts isolate even a single instant.
+_FEWEST_SLICES = 32
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -26,24 +27,68 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], spread_by: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that fit one task, and those of the other keys if there are any."""
-    busy = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows)).select(*keys))
-    if busy.isEmpty():
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, *per: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit one task, ``per`` some period if given, and those of other keys if there are any."""
+    large = rows.groupBy(*keys, *per).count().where(F.col("count") > max_group_rows(rows))
+    return split_by_keys(rows, large.select(*keys).distinct(), spread_by)
+
+
+def split_by_keys(rows: DataFrame, special: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key is not among the ``special`` ones, and the others if there are any."""
+    special = materialize(special)
+    if special.isEmpty():
         return rows, None
-    return lookup(rows, busy, keys, spread_by, "left_anti"), lookup(rows, busy, keys, spread_by, "left_semi")
+    others, chosen = (lookup(rows, special, special.columns, spread_by, how) for how in ("left_anti", "left_semi"))
+    return others, chosen
+
+
+class TimeBlocks:
+    """Cuts of each city's timeline such that a block's ``events`` fit one task or all share one instant.
+
+    A block starts as a UTC day. Blocks are counted, and those with too many events are sliced between their first
+    and last one, until none is left. The cuts are stored tables, which are empty for all but very busy cities.
+    """
+
+    def __init__(self, events: DataFrame):
+        self._cuts: list[DataFrame] = []
+        limit, micros = max_group_rows(events), F.unix_micros("ts")
+        slices = F.greatest(2 * F.count("*") / limit, F.lit(_FEWEST_SLICES))
+        width = F.ceil((F.max(micros) - F.min(micros)) / slices)
+        while True:
+            blocks = self.add_to(events.where("city_id is not null")).groupBy(*BLOCK)
+            tallies = blocks.agg(F.count("*").alias("count"), F.min(micros).alias("_first"), width.alias("_width"))
+            crowded = materialize(tallies.where(F.col("count") > limit).drop("count"))
+            widest = crowded.agg(F.max("_width")).first()[0]
+            if not widest:
+                break
+            self._cuts.append(crowded.where("_width > 0"))
+        self.floods = None if widest is None else crowded.select(*BLOCK)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``, its start in microseconds, to rows that are among the counted events."""
+        micros = F.unix_micros("ts")
+        rows = rows.withColumn("block", micros - F.pmod(micros, DAY * MICROS))
+        sliced = F.coalesce(micros - (micros - F.col("_first")) % F.col("_width"), "block")
+        for cuts in self._cuts:
+            rows = lookup(rows, cuts, BLOCK, "ts", "left").withColumn("block", sliced).drop("_first", "_width")
+        return rows
 
 
-def time_block(events: DataFrame) -> Column:
-    """An expression on ``city_id`` and ``ts`` that cuts each city's timeline into blocks that fit one task.
+def current_versions_by_block(readings: DataFrame, *measures: str, **periods: Column) -> DataFrame:
+    """One reading per city and time, the one stored last, partitioned by city, ``block`` and any ``periods``.
 
-    A block is a UTC day or, for a busy city, a slice of one. Slices get as short as a second, which holds at
-    most a million distinct instants. The value is the block's start in microseconds.
+    Older versions drop out in the sort that the ordered work on a block needs anyway, so there is one shuffle.
+    Only an instant with too many copies for a task is thinned out before it.
     """
-    limit = max_group_rows(events)
-    busy_days = events.groupBy("city_id", period_number("ts", DAY)).count().where(F.col("count") > limit).dropna()
-    peaks = busy_days.groupBy("city_id").agg(F.max("count").alias("peak"))
-    busiest = dict(peaks.orderBy(F.desc("peak")).limit(_BUSIEST_CITIES).collect())
-    slice_seconds = math.ceil(DAY * limit / max(busiest.values(), default=limit))
-    length = F.when(F.col("city_id").isin(*busiest), slice_seconds * MICROS).otherwise(DAY * MICROS)
-    return F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), DAY * MICROS) % length
+    rows = readings.where("city_id is not null").select("city_id", "ts", "record_id", *measures)
+    blocks = TimeBlocks(rows)
+    rows = blocks.add_to(rows).withColumns(periods)
+    if blocks.floods is not None:
+        flooded = lookup(rows, blocks.floods, BLOCK, "record_id", "left_semi")
+        newest = materialize(flooded.groupBy(*BLOCK).agg(F.max("record_id").alias("_newest")))
+        marked = lookup(rows, newest, BLOCK, "record_id", "left")
+        rows = marked.where("_newest is null or _newest = record_id").drop("_newest")
+    following = F.lead("ts").over(Window.partitionBy(*BLOCK, *periods).orderBy("ts", "record_id"))
+    return rows.withColumn("_next", following).where("not _next <=> ts").drop("_next", "record_id")

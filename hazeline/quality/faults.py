@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.time import HOUR, utc_day
 from hazeline.operators.histogram import middle_value, with_cumulative_counts
-from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import hourly_means, measured
 from hazeline.operators.series import merge_runs
-from hazeline.operators.skew import time_block
+from hazeline.operators.skew import current_versions_by_block
 from hazeline.schema import POLLUTANTS
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
     """Stretches in which a city repeats the same six pollutant values under new timestamps."""
-    pieces = current_versions(readings, *POLLUTANTS).select(
+    pieces = current_versions_by_block(readings, *POLLUTANTS).select(
         "city_id",
         F.col("ts").alias("started"),
         F.col("ts").alias("ended"),
-        time_block(readings).alias("block"),
+        "block",
         F.lit(1).alias("readings"),
         *POLLUTANTS,
     )

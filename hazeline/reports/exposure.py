@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.measures import aqi_label, mean_exceeds, row_per_measure, severity
 from hazeline.functions.time import DAY, HOUR, MICROS, period_number, seconds_between, utc_day
-from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import hourly_means, per_pollutant
-from hazeline.operators.series import merge_runs, with_running
-from hazeline.operators.skew import time_block
+from hazeline.operators.series import merge_runs
+from hazeline.operators.skew import BLOCK, current_versions_by_block
 from hazeline.schema import POLLUTANT_LIMITS
 
 
@@ -34,20 +33,33 @@ def time_per_category(readings: DataFrame, hold_seconds: int = 2 * HOUR) -> Data
     """The time each city spent per day in each health category.
 
     A reading holds until the next one, for ``hold_seconds`` at most, so polling more often adds no weight.
+    Only the last reading of a block, which never spans midnight, has to look beyond that block.
     """
-    versions = current_versions(readings, "aqi").drop("record_id")
-    next_time = {"next": (F.min, "ts")}
-    following = with_running(versions, ["city_id"], time_block(readings), ["ts"], next_time, backwards=True)
-    start = F.unix_micros("ts")
-    end = F.least(F.unix_micros("next"), start + hold_seconds * MICROS)
-    days = F.sequence(period_number("ts", DAY), period_number(F.timestamp_micros(end - 1), DAY))
+    start, longest = F.unix_micros("ts"), hold_seconds * MICROS
+    gap = F.lead(start).over(Window.partitionBy(*BLOCK).orderBy("ts")) - start
+    blocks = (
+        current_versions_by_block(readings, "aqi")
+        .withColumn("gap", gap)
+        .groupBy(*BLOCK, aqi_label().alias("aqi_label"))
+        .agg(
+            F.sum(F.least(F.zeroifnull("gap"), F.lit(longest))).alias("inside"),
+            F.min(start).alias("first"),
+            F.max(start).alias("last"),
+            F.bool_or(F.col("gap").isNull()).alias("closes"),
+        )
+    )
+    later_blocks = Window.partitionBy("city_id").orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+    until = F.coalesce(F.when(F.col("closes"), F.min("first").over(later_blocks)), "last")
+    first_day, last_day = (period_number(F.timestamp_micros(moment), DAY) for moment in ("last", "end"))
     midnight = F.col("day") * (DAY * MICROS)
-    held = F.least(end, midnight + DAY * MICROS) - F.greatest(start, midnight)
+    beyond = F.least("end", midnight + DAY * MICROS) - F.greatest("last", midnight)
+    held = beyond + F.when(F.col("day") == first_day, F.col("inside")).otherwise(0)
     whole_day = F.sum("held_seconds").over(Window.partitionBy("city_id", "utc_day"))
     return (
-        following.where("next is not null")
-        .withColumn("day", F.explode(days))
-        .groupBy("city_id", utc_day(F.timestamp_micros(midnight)).alias("utc_day"), aqi_label().alias("aqi_label"))
+        blocks.withColumn("end", F.least(until, F.col("last") + longest))
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .where(held > 0)
+        .groupBy("city_id", utc_day(F.timestamp_micros(midnight)).alias("utc_day"), "aqi_label")
         .agg((F.sum(held) / MICROS).alias("held_seconds"))
         .withColumn("day_share", F.col("held_seconds") / whole_day)
     )
@@ -85,9 +97,7 @@ def episodes(
     """Runs of readings above a limit, each ended by a value within it or by a gap of over ``gap_seconds``."""
     values = row_per_measure(limits, lambda name: {"value": F.col(name), "over": F.col(name) > limits[name]})
     pieces = (
-        current_versions(readings, *limits)
-        .withColumn("block", time_block(readings))
-        .repartition("city_id", "block")
+        current_versions_by_block(readings, *limits)
         .select("city_id", "block", "ts", values)
         .where("value >= 0")
         .withColumns({"started": F.col("ts"), "ended": F.col("ts")})

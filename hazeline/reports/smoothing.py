@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import named
 from hazeline.functions.measures import from_hundredths, hundredths
 from hazeline.functions.time import DAY, HOUR, MICROS, period_number
-from hazeline.operators.latest import current_versions
 from hazeline.operators.resample import measured
-from hazeline.operators.skew import time_block
+from hazeline.operators.skew import TimeBlocks, current_versions_by_block, split_by_size
 from hazeline.schema import POLLUTANT_LIMITS
 
 HALF_LIVES_PER_PERIOD = 8
@@ -25,26 +24,17 @@ def trailing_day(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
     Those hours are today up to the present time of day, plus yesterday after it. So each instant is also laid
     on the next day's timeline, where both parts are running aggregates. A sliding window would instead go
     through its whole frame again for every row.
-    """
-    rows = measured(readings, pollutant)
-    instants = rows.groupBy("city_id", "ts").agg(
-        F.count("*").alias("samples"),
-        F.sum(hundredths(pollutant)).alias("total"),
-        F.max(hundredths(pollutant)).alias("peak"),
-    )
-    block = ["city_id", "day", "block"]
-    timeline = (
-        instants.withColumn("age", F.explode(F.lit([0, 1])))
-        .withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + F.col("age") * (DAY * MICROS)))
-        .withColumns({"day": period_number("ts", DAY), "block": time_block(rows)})
-    )
-    block_totals = timeline.groupBy(*block, "age").agg(*named({name: fold(name) for name, fold in _FOLDS.items()}))
-    # What a block's spans cover of the other blocks enters it as one more row, ahead of all times.
-    other_blocks = _spans(block_totals, ["city_id", "day"], "block", until=-1)
-    spans = _spans(timeline.unionByName(other_blocks, allowMissingColumns=True), block, "ts", until=0)
 
-    # Both sides are shuffled for this join, so adaptive execution can split an instant with very many copies.
-    return rows.join(spans, ["city_id", "ts"]).select(
+    The readings of a city whose days fit a task go through that timeline themselves, in one shuffle.
+    """
+    amount = hundredths(pollutant)
+    rows = measured(readings, pollutant).select("record_id", "city_id", "ts", amount.alias("total"))
+    rows = rows.withColumns({"samples": F.lit(1), "peak": F.col("total")})
+    ordinary, busy = split_by_size(rows, ["city_id"], "record_id", period_number("ts", DAY))
+    spans = _spans(_on_two_days(ordinary), ["city_id", "day"], "ts", until=0)
+    if busy is not None:
+        spans = spans.unionByName(_spans_in_blocks(busy), allowMissingColumns=True)
+    return spans.select(
         "record_id",
         "city_id",
         "ts",
@@ -64,14 +54,12 @@ def fading_mean(readings: DataFrame, pollutant: str = "pm25", half_life_seconds:
     """
     rows = measured(readings, pollutant)
     period_seconds = half_life_seconds * HALF_LIVES_PER_PERIOD
-    block = ["city_id", "period", "block"]
+    block = ["city_id", "block", "period"]
     in_block = Window.partitionBy(*block).orderBy("ts")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     scale = F.pow(2.0, F.pmod(F.unix_micros("ts"), period_seconds * MICROS) / (half_life_seconds * MICROS))
     points = (
-        current_versions(rows, pollutant)
-        .withColumns({"period": period_number("ts", period_seconds), "block": time_block(rows)})
-        .repartition(*block)
+        current_versions_by_block(rows, pollutant, period=period_number("ts", period_seconds))
         .withColumns({"value": F.col(pollutant).cast("double"), "scale": scale})
         .withColumn("gain", F.col("value") * (F.col("scale") - F.lag("scale", 1, 0.0).over(in_block)))
         .withColumns(
@@ -91,10 +79,31 @@ def fading_mean(readings: DataFrame, pollutant: str = "pm25", half_life_seconds:
     return points.join(carries, block, "left").select("city_id", "ts", pollutant, bounded.alias("smoothed"))
 
 
+def _on_two_days(rows: DataFrame) -> DataFrame:
+    """Each row on its own ``day`` with ``age`` 0, and at the same time of the next day with ``age`` 1."""
+    return (
+        rows.withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + F.col("age") * (DAY * MICROS)))
+        .withColumn("day", period_number("ts", DAY))
+    )
+
+
+def _spans_in_blocks(rows: DataFrame) -> DataFrame:
+    """The figures of the last 24 hours for busy cities, worked out once per instant and block by block."""
+    folds = named({name: fold(name) for name, fold in _FOLDS.items()})
+    timeline = TimeBlocks(_on_two_days(rows)).add_to(_on_two_days(rows.groupBy("city_id", "ts").agg(*folds)))
+    block = ["city_id", "day", "block"]
+    # What a block's spans cover of the other blocks enters it as one more row, ahead of all times.
+    other_blocks = _spans(timeline.groupBy(*block, "age").agg(*folds), ["city_id", "day"], "block", until=-1)
+    spans = _spans(timeline.unionByName(other_blocks, allowMissingColumns=True), block, "ts", until=0)
+    # Both sides are shuffled for this join, so adaptive execution can split an instant with very many copies.
+    return rows.drop(*_FOLDS).join(spans, ["city_id", "ts"])
+
+
 def _spans(rows: DataFrame, keys: list[str], time: str, until: int) -> DataFrame:
-    """Today's rows, with figures that cover today up to the row ``until`` and yesterday after the row's time."""
+    """Today's rows, with figures that cover today up to the row's ``time`` + ``until``, and yesterday after it."""
     group = Window.partitionBy(*keys)
-    up_to_now = group.orderBy(time).rowsBetween(Window.unboundedPreceding, until)
+    up_to_now = group.orderBy(time).rangeBetween(Window.unboundedPreceding, until)
     after_now = group.orderBy(F.desc(time), "age").rowsBetween(Window.unboundedPreceding, 0)
 
     def part(name: str, age: int, frame: WindowSpec) -> Column:

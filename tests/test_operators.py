@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hazeline.alerts import recovery
 from hazeline.alerts.notifications import notifications
 from hazeline.dashboard.panels import alert_banner, newest_alerts, newest_readings
 from hazeline.operators.graph import connected_components
 from hazeline.operators.joins import lookup
 from hazeline.operators.ranking import with_position
 from hazeline.operators.series import merge_runs, with_running
-from hazeline.operators.skew import GROUP_ROWS_SETTING, time_block
+from hazeline.operators.skew import GROUP_ROWS_SETTING, TimeBlocks
 from hazeline.reports.smoothing import fading_mean
 from hazeline.reports.summaries import exact_percentiles
 from tests.comparison import assert_matches_definition, assert_same_table
@@ -101,11 +102,24 @@ def test_the_fading_mean_follows_its_recurrence(awkward, half_life):
 
 def test_time_blocks_slice_only_the_days_of_busy_cities(spark):
     events = spark.range(2000).selectExpr("if(id % 100 = 0, 2, 1) AS city_id", "timestamp_seconds(id * 86) AS ts")
-    sizes = events.groupBy("city_id", time_block(events).alias("block")).count()
+    sizes = TimeBlocks(events).add_to(events).groupBy("city_id", "block").count()
     assert max(values(sizes.where("city_id = 1"), "count")) <= 41
     assert values(sizes.where("city_id = 2"), "count") == [11, 9]
 
 
+def test_time_blocks_keep_their_limit_in_a_burst(spark, configure):
+    configure({GROUP_ROWS_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "10m"})
+    events = spark.range(10**6).selectExpr("1 AS city_id", "timestamp_micros(if(id = 0, 86e9bd, id * 3600)::long) AS ts")
+    assert max(values(TimeBlocks(events).add_to(events).groupBy("block").count(), "count")) <= 50_000
+
+
+@pytest.mark.parametrize("most_rules", [0, 12])
+def test_recoveries_are_the_same_for_cities_with_many_thresholds(awkward, configure, monkeypatch, most_rules):
+    configure({GROUP_ROWS_SETTING: "50000"})
+    monkeypatch.setattr(recovery, "MOST_RULES", most_rules)
+    assert_matches_definition(recovery.recoveries(awkward.alerts, awkward.readings), "alert_recovery", awkward.folder)
+
+
 @pytest.mark.parametrize("group_rows", ["1", "100"])
 def test_only_sent_alerts_restart_the_quiet_time(spark, configure, group_rows):
     configure({GROUP_ROWS_SETTING: group_rows})

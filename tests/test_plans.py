@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,14 @@ from hazeline.dashboard import panels
 from hazeline.ingest.messages import accepted, screen
 from hazeline.ingest.responses import read_polls, to_messages
 from hazeline.operators.joins import with_city
+from hazeline.operators.skew import current_versions_by_block
 from hazeline.quality.faults import stuck_runs
-from hazeline.reports.exposure import daily_peak_ozone, episodes
+from hazeline.reports.exposure import daily_peak_ozone, episodes, time_per_category
 from hazeline.reports.smoothing import fading_mean, trailing_day
+from hazeline.schema import READINGS
+from hazeline.sources.dataset import Dataset
+from hazeline.sources.warehouse import ParquetWarehouse
+from tests.rows import at, readings
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.shuffle.partitions": "64",
@@ -44,12 +50,14 @@ def rows_in_largest_task(rows) -> int:
 
 def test_alerts_come_from_one_scan_and_one_parse(sample, plan):
     text = plan(raise_alerts(accepted(screen(sample.messages, sample.cities))))
-    assert text.count("reading_messages.parquet") == text.count("from_json(") == 1
+    assert text.count("reading_messages.parquet") == 1
+    # The only other parse is the second look at messages with a non-finite value.
+    assert text.count("from_json(") == 2 and text.count("Infinity)) THEN from_json(") == 1
     assert "BroadcastHashJoin" in text and "Python" not in text
 
 
-def test_responses_are_parsed_once(sample, plan):
-    assert plan(to_messages(read_polls(sample.responses, sample.cities))).count("from_json(") == 1
+def test_a_response_and_its_first_entry_are_each_parsed_once(sample, plan):
+    assert plan(to_messages(read_polls(sample.responses, sample.cities))).count("from_json(") == 2
 
 
 def test_filters_and_columns_reach_the_scan(sample, plan):
@@ -69,10 +77,34 @@ def test_the_newest_rows_need_no_sort_of_the_table(sample, plan):
     assert "TakeOrderedAndProject" in text and "partitioning(" not in text
 
 
-@pytest.mark.parametrize("analysis", [stuck_runs, episodes, fading_mean])
-def test_readings_are_shuffled_by_instant_and_then_by_block(sample, plan, analysis):
-    first, second, *_ = re.findall(r"hashpartitioning\((.*?)\)", plan(analysis(sample.readings)))
-    assert " ts#" in first and " block#" in second
+@pytest.mark.parametrize("analysis", [stuck_runs, episodes, fading_mean, time_per_category, trailing_day])
+def test_readings_are_scanned_and_shuffled_once(sample, analysis):
+    result = analysis(sample.readings)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    *of_summaries, of_readings = re.findall(r"[-+] Exchange hashpartitioning\((.*?)\)", final)
+    assert final.count("FileScan") == 1 and len(of_summaries) <= 1
+    assert not any(" ts#" in keys for keys in (*of_summaries, of_readings))
+
+
+def test_the_trend_stores_no_copy_of_the_readings(sample):
+    read = {Path(file).name for file in panels.trend(sample.readings, sample.cities).inputFiles()}
+    assert read == {"fact_air_quality.parquet", "dim_city.parquet"}
+
+
+def test_a_day_filter_prunes_the_partitions_of_a_warehouse(spark, tmp_path, plan):
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
+    warehouse.create()
+    for days in ((0, 1), (1, 2)):
+        warehouse.append(READINGS, readings(spark, *({"ts": at(days=day)} for day in days)))
+    chosen = Dataset(spark, str(tmp_path), days=(at(days=1).date(),) * 2).readings
+    assert chosen.count() == 2 and re.search(r"PartitionFilters: \[.*2024-03-05", plan(chosen))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_versions_is_thinned_before_its_block_is_sorted(flood):
+    current = current_versions_by_block(flood.withColumn("aqi", F.col("record_id")), "aqi")
+    assert [row.aqi for row in current.collect()] == [49_999]
 
 
 @pytest.mark.usefixtures("as_if_large")
