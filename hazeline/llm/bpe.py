@@ -3,16 +3,20 @@
 Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back by position.
 The most frequent words, which are also the hot keys, are joined by a broadcast of bounded size. Only the
 occurrences of the other words are shuffled, and each document moves once, compressed, to meet their ids.
+
+The two broadcast joins, word to ids and id to piece, run on a task's flattened lists. A Spark row per token would
+cost several times as much and would have to be gathered into documents again.
 """
 
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,15 +27,18 @@ from hazeline.sources.workspace import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Words end at ASCII white space, and between a Latin letter and a full stop or comma. No token, and no step of
-# Unicode normalisation, reaches across those places. All finer splitting is the tokenizer's.
-_WORD_BORDER = r"[\t-\r ]+|(?=[.,])(?<=[A-Za-zÀ-ÖØ-öø-ÿ])"
+# Words end at spaces and line ends, and before a full stop or comma that follows a Latin letter. No token, and no
+# step of Unicode normalisation, reaches across those places. All finer splitting is the tokenizer's.
+_CLOSING_MARK = r"[.,](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)"
 _SAMPLE_TEXT, _SAMPLE_WORDS = "One, two.\n three", ["One", ",", "two", ".", "three"]
 
 _LONGEST_BROADCAST_WORD = 32
 _TIERS_PER_DOUBLING = 8
 _IDS = pa.list_(pa.int32())
 
+# Each lookup first builds its hash table, so it takes this many words or ids at once.
+_ITEMS_PER_LOOKUP = 1 << 20
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a word-end BPE in the ``tokenizers`` JSON format, by default from the folder in ``TOKENIZER_DIR``.
@@ -50,7 +57,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` of the corpus with its ``count`` and its token ``ids``."""
-    counts = docs.select(_words()).groupBy("word").count()
+    counts = docs.select(F.explode(_split()).alias("word")).groupBy("word").count()
     encode_words = partial(_encode_words, definition=tokenizer.to_str())
     return counts.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
@@ -64,9 +71,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = 400_000
     table = materialize(word_table(docs, tokenizer))
     frequent = _is_frequent(table, broadcast_words)
     head, tail = (table.where(part).select("word", "ids") for part in (frequent, ~frequent))
-    words = _with_rare_ids(docs, head, tail).select("doc_id", "rare", _words()).join(F.broadcast(head), "word", "left")
-    rare_once = F.when(F.col("position") == 0, F.col("rare")).alias("rare")
-    return words.select("doc_id", "position", "ids", rare_once).mapInArrow(_gather_ids, "doc_id bigint, ids array<int>")
+    words = _with_rare_ids(docs, head, tail).select("doc_id", "rare", _split().alias("words"))
+    shared = docs.sparkSession.sparkContext.broadcast(head.toArrow())
+    return words.mapInArrow(partial(_join_ids, head=shared), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -77,14 +84,14 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    tokens = encoded.select(doc_id(), F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    return joined.mapInArrow(_gather_pieces, "doc_id bigint, ids array<int>, text string")
+    tokens = encoded.select(doc_id(), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    return tokens.mapInArrow(partial(_join_pieces, vocabulary=shared), "doc_id bigint, ids array<int>, text string")
 
 
-def _words() -> Column:
-    """At least one row for each text: an empty text is one empty word."""
-    return F.posexplode(F.split(whole_text(), _WORD_BORDER)).alias("position", "word")
+def _split() -> Column:
+    """A text's words in order. Those between two separators are empty and have no token."""
+    return F.split(F.replace(F.regexp_replace(whole_text(), _CLOSING_MARK, " $0"), F.lit("\n"), F.lit(" ")), " ")
 
 
 def _is_frequent(table: DataFrame, most: int) -> Column:
@@ -100,7 +107,8 @@ def _with_rare_ids(docs: DataFrame, head: DataFrame, tail: DataFrame) -> DataFra
     """Each ``doc_id`` and ``text`` with ``rare``: the ids of its words that are in ``tail``, in their order."""
     if tail.isEmpty():
         return docs.select(doc_id(), "text", F.lit(None).cast("array<array<int>>").alias("rare"))
-    occurrences = docs.select(row_key(), _words()).join(F.broadcast(head), "word", "left_anti").join(tail, "word")
+    words = docs.select(row_key(), F.posexplode(_split()).alias("position", "word"))
+    occurrences = words.join(F.broadcast(head), "word", "left_anti").join(tail, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     rare = materialize(occurrences.groupBy("key").agg(in_order.alias("rare")))
     texts = docs.select(row_key(), whole_text()).withColumn("size", F.octet_length("text"))
@@ -132,53 +140,30 @@ def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts.view(pa.string()), "rare": batch["rare"]})
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Exploded rows, cut only between documents, with the offsets of the documents.
-
-    A broadcast join leaves a document's rows together and in order, so no shuffle is needed to gather them.
-    """
-
-    def positions(batch: pa.RecordBatch) -> np.ndarray:
-        return batch["position"].fill_null(0).to_numpy()
-
-    def gathered(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        whole = pa.concat_batches(parts)
-        offsets = np.append(np.flatnonzero(positions(whole) == 0), whole.num_rows)
-        if not np.array_equal(positions(whole), arrays.places_within(np.diff(offsets))):
-            raise RuntimeError("the rows of a document arrived out of order")
-        return whole, offsets
-
-    held = []
+def _lookups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in parts of about ``_ITEMS_PER_LOOKUP`` items of a list ``column``, with the lists' offsets."""
     for batch in batches:
-        starts = np.flatnonzero(positions(batch) == 0)
-        if len(starts):
-            yield gathered([*held, batch.slice(0, starts[-1])])
-            held, batch = [], batch.slice(starts[-1])
-        held.append(batch)
-    if held:
-        yield gathered(held)
-
-
-def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate each document's word ids, filling the gaps from its ``rare`` list."""
-    for words, offsets in _whole_documents(batches):
-        missing = words["ids"].is_null().to_numpy(zero_copy_only=False)
-        source = np.where(missing, words.num_rows + np.cumsum(missing) - 1, np.arange(words.num_rows))
-        ids = pa.concat_arrays([words["ids"].cast(_IDS), words["rare"].flatten().cast(_IDS)]).take(source)
+        offsets = arrays.offsets_of(batch[column].value_lengths().to_numpy())
+        cuts = np.flatnonzero(arrays.starts_run(offsets[:-1] // _ITEMS_PER_LOOKUP))
+        for start, end in pairwise([*cuts, batch.num_rows]):
+            yield batch.slice(start, end - start), offsets[start : end + 1] - offsets[start]
+
+
+def _join_ids(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Concatenate each document's word ids. The words that ``head`` lacks take the ``rare`` ids in turn."""
+    known_words, known_ids = head.value["word"].combine_chunks(), head.value["ids"].combine_chunks().cast(_IDS)
+    for docs, offsets in _lookups(batches, "words"):
+        rows = pc.index_in(docs["words"].flatten(), known_words).fill_null(-1).to_numpy()
+        rows = np.where(rows < 0, len(known_ids) - 1 + np.cumsum(rows < 0), rows)
+        ids = pa.concat_arrays([known_ids, docs["rare"].flatten().cast(_IDS)]).take(rows)
         per_document = arrays.lists(ids.values, ids.offsets.to_numpy()[offsets])
-        yield pa.record_batch({"doc_id": words["doc_id"].take(offsets[:-1]), "ids": per_document})
-
-
-def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def lists_of(values: pa.Array, present: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-        return arrays.lists(values.filter(present), arrays.offsets_of(present.to_numpy(zero_copy_only=False))[offsets])
-
-    for tokens, offsets in _whole_documents(batches):
-        pieces = lists_of(tokens["piece"], tokens["piece"].is_valid(), offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": tokens["doc_id"].take(offsets[:-1]),
-                "ids": lists_of(tokens["id"], tokens["position"].is_valid(), offsets),
-                "text": pc.binary_join(pieces, pa.scalar(" ", pieces.type.value_type)),
-            }
-        )
+        yield pa.record_batch({"doc_id": docs["doc_id"], "ids": per_document})
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    known_ids, pieces = (vocabulary.value[name].combine_chunks() for name in ("id", "piece"))
+    for docs, offsets in _lookups(batches, "ids"):
+        rows = pc.index_in(docs["ids"].flatten(), known_ids)
+        found_before = arrays.offsets_of(rows.is_valid().to_numpy(zero_copy_only=False))
+        per_document = arrays.lists(pieces.take(rows.drop_null()), found_before[offsets])
+        yield docs.append_column("text", pc.binary_join(per_document, " "))

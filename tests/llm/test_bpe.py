@@ -10,7 +10,8 @@ from hazeline.llm.corpus import read_table
 from tests.llm.corpora import documents, frame, in_any_order, odd_rows, sample_folder
 
 # Pieces around which splitting and normalising can go wrong.
-TRICKY = [*"aZéÿßİΣς.,'s1 \t\n\x0b\x1c\x85\xa0\u2003\u0301\u030cJ한😀<|>", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
+TRICKY = [*"aZéÿßİΣς.,'s1 \t\n\x0b\x1c\x85\xa0\u2003\u0301\u030cJ한😀<|>"]
+TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,8 @@ def test_each_distinct_word_is_encoded_once(spark, tokenizer):
 
 
 def test_unknown_and_null_ids_decode_to_nothing(spark, tokenizer):
-    encoded = frame(spark, [(1, [0, 999_999, None, 1]), (2, None), (3, [])], doc_id=pa.int64(), ids=pa.list_(pa.int32()))
+    rows = [(1, [0, 999_999, None, 1]), (2, None), (3, [])]
+    encoded = frame(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32()))
     assert sorted(map(tuple, bpe.decode(encoded, tokenizer).drop("ids").collect())) == [(1, '! "'), (2, ""), (3, "")]
 
 
