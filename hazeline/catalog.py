@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from importlib import import_module
 from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,13 @@ PACKAGES = ("ingest", "streaming", "plans", "warehouse", "dashboard", "alerts",
 def all_queries() -> dict[str, Query]:
     """The queries, in the order of their packages."""
     modules = (import_module(f"hazeline.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines itself."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -48,7 +48,8 @@ def hotspots(
     """Days on which a city's PM2.5 level is above ``percent`` of the exact median level of its neighbours."""
     levels = daily_levels(readings, "pm25").withColumn("value", hundredths("level"))
     schema = "city_id long, utc_day date, value long, neighbours long, twice_median long"
-    medians = Boxes(located(cities)).reduce_neighbours(levels, ["utc_day"], radius_km, _medians, schema)
+    parts = Boxes(located(cities)).reduce_neighbours(levels, ["utc_day"], radius_km, _medians, schema)
+    medians = parts.groupBy(*parts.columns[:-1]).agg(F.sum("twice_median").alias("twice_median"))
     stands_out = F.col("value") * 200 > F.col("twice_median") * percent
     return medians.where(stands_out & (F.col("neighbours") >= min_neighbours)).select(
         "city_id",
@@ -140,9 +141,14 @@ def _correlations(owners: np.ndarray, counts: np.ndarray, xs: np.ndarray, ys: np
 
 
 def _medians(own: pd.DataFrame, values: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """Each row's number of neighbours and the sum of their two middle values, which stays an integer."""
-    running = counts.cumsum(axis=1)
-    total = running[:, -1:]
-    lower, upper = (2 * running >= total).argmax(axis=1), (2 * running > total).argmax(axis=1)
-    city_days = own[["city_id", "utc_day", "value"]]
-    return city_days.assign(neighbours=total[:, 0], twice_median=values[lower] + values[upper])
+    """Each row's number of neighbours, and the sum of those of their two middle values that are among ``values``."""
+    below, above = own[["below"]].to_numpy(), own[["above"]].to_numpy()
+    running = below + counts.cumsum(axis=1)
+    total = running[:, -1:] + above
+
+    def value_at(rank: np.ndarray) -> np.ndarray:
+        reached = running >= rank
+        return values[reached.argmax(axis=1)] * (reached[:, -1] & (below < rank)[:, 0])
+
+    twice_median = value_at((total + 1) // 2) + value_at(total // 2 + 1)
+    return own[["city_id", "utc_day", "value"]].assign(neighbours=total[:, 0], twice_median=twice_median)

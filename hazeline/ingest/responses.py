@@ -42,7 +42,7 @@ def read_polls(responses: DataFrame, cities: DataFrame) -> DataFrame:
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
         .when(F.col("answer").isNull(), "bad_json")
-        .when(F.get(_ENTRIES, 0).isNull(), "no_entry")
+        .when(F.zeroifnull(F.array_size(_ENTRIES)) == 0, "no_entry")
         .when(F.col("reading").isNull(), "bad_entry")
     )
     polls = polls.withColumn("reason", reason).drop("body", "answer")

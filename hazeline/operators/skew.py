@@ -30,7 +30,7 @@ def max_group_rows(rows: DataFrame) -> int:
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *per: Column
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that fit one task, ``per`` some period if given, and those of other keys if there are any."""
+    """The rows of the keys that fit one task, ``per`` some period if given, and those of any other keys."""
     large = rows.groupBy(*keys, *per).count().where(F.col("count") > max_group_rows(rows))
     return split_by_keys(rows, large.select(*keys).distinct(), spread_by)
 

@@ -18,6 +18,7 @@ from hazeline.functions.sphere import AXES, EARTH_RADIUS_KM, chord_km, cube_id,
 from hazeline.operators.joins import lookup
 from hazeline.operators.layout import spread
 from hazeline.operators.ranking import with_position
+from hazeline.operators.skew import max_group_rows
 from hazeline.sources.workspace import materialize
 
 BITS_PER_LEVEL = 4
@@ -89,7 +90,8 @@ class Boxes:
     def __init__(self, points: DataFrame):
         ordered = with_position(points.withColumn("curve", z_order(F.col("at"))), ["curve", "city_id"], "slot")
         self.points = ordered.select("city_id", "at", (F.col("slot") - 1).alias("slot"))
-        slot_bits = self.points.count().bit_length()
+        self._size = self.points.count()
+        slot_bits = self._size.bit_length()
         self.height = max(1, (slot_bits - 1) // BITS_PER_LEVEL)
         self._tile = F.shiftright("slot", min(max(slot_bits // 2 + 2, 8), 12))
         low, high = (F.struct(*(edge(f"at.{axis}").alias(axis) for axis in AXES)) for edge in (F.min, F.max))
@@ -115,22 +117,19 @@ class Boxes:
         sorted array of values, and a matrix with how many neighbours of each row have each value.
 
         Work is split into tiles of 256 to 4,096 cities, larger for more cities. A box that no circle of a tile
-        cuts reaches it as a histogram.
+        cuts reaches it as a histogram. Surroundings too large for one call are cut into ranges of values. The reducer
+        then meets a row once per range, and its columns ``below`` and ``above`` count the neighbours in the others.
         """
         placed = rows.join(self.points, "city_id")
         own = placed.select(self._tile.alias("tile"), *by, "city_id", "value", *_axes("at"))
         histograms = self._on_levels(placed, 0).groupBy("level", "box", *by, "value").count()
         around = self._cover(radius_km).join(histograms, ["level", "box"]).select("tile", *by, "value", "count", *AXES)
-        reach = chord_km(radius_km)
-
-        def reduce_tile(mine: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-            if mine.empty:
-                return pd.DataFrame()
-            return pd.concat(reducer(*chunk) for chunk in _neighbour_counts(mine, theirs, reach))
-
-        # Both sides come from the same rows; renaming one keeps Spark from confusing their columns.
-        tiles = own.groupBy("tile", *by).cogroup(around.toDF(*around.columns).groupBy("tile", *by))
-        return tiles.applyInPandas(reduce_tile, schema)
+        keys, reach = ["tile", *by], chord_km(radius_km)
+        own = own.withColumns({"below": F.lit(0), "above": F.lit(0)})
+        if self._size > max_group_rows(rows):
+            own, around = _in_value_ranges(own, around, keys, reach)
+            keys.append("range")
+        return _reduce_tiles(own, around, keys, reach, reducer, schema)
 
     def _cover(self, radius_km: float) -> DataFrame:
         """Per tile, disjoint boxes that hold all its neighbours, each with the position of one city inside.
@@ -177,6 +176,38 @@ class Boxes:
         return levels.withColumn("box", F.call_function("shiftright", F.col("slot"), F.col("level") * BITS_PER_LEVEL))
 
 
+def _reduce_tiles(
+    own: DataFrame, around: DataFrame, keys: Sequence[str], reach: float, reducer: Reducer, schema: str
+) -> DataFrame:
+    def reduce_tile(mine: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        if mine.empty:
+            return pd.DataFrame()
+        return pd.concat(reducer(*chunk) for chunk in _neighbour_counts(mine, theirs, reach))
+
+    # Both sides come from the same rows; renaming one keeps Spark from confusing their columns.
+    tiles = own.groupBy(*keys).cogroup(around.toDF(*around.columns).groupBy(*keys))
+    return tiles.applyInPandas(reduce_tile, schema)
+
+
+def _in_value_ranges(own: DataFrame, around: DataFrame, keys: list[str], reach: float) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``range``. A range starts a new value, and ends with the first after a task's fill of rows."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy("value"))
+    around = materialize(around.withColumn("range", F.floor((rank - 1) / max_group_rows(around))))
+    ranges = around.groupBy(*keys).agg(F.collect_set("range").alias("ranges")).where("size(ranges) > 1")
+    whole = own.join(ranges, keys, "left_anti").withColumn("range", F.lit(0).cast("bigint"))
+    split = own.join(ranges, keys).withColumn("range", F.explode("ranges")).drop("ranges")
+
+    def count(rows: pd.DataFrame, _: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        return rows.assign(within=counts.sum(axis=1))
+
+    schema = f"{split.schema.toDDL()}, within bigint"
+    counted = _reduce_tiles(split, around.join(ranges, keys, "left_semi"), [*keys, "range"], reach, count, schema)
+    earlier = Window.partitionBy("city_id", *keys).rowsBetween(Window.unboundedPreceding, -1)
+    sides = {"below": earlier.orderBy("range"), "above": earlier.orderBy(F.desc("range"))}
+    placed = counted.withColumns({name: F.zeroifnull(F.sum("within").over(side)) for name, side in sides.items()})
+    return whole.unionByName(placed.drop("within")), around
+
+
 def _neighbour_counts(
     own: pd.DataFrame, around: pd.DataFrame, reach: float
 ) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -198,7 +229,8 @@ def _neighbour_counts(
         near = here[start : start + step] @ there.T >= EARTH_RADIUS_KM**2 - reach**2 / 2
         counts = np.tile(common, (len(chunk), 1))
         counts[:, fringe] += np.add.reduceat(near * weights, starts, axis=1)
-        counts[np.arange(len(chunk)), np.searchsorted(values, chunk["value"])] -= 1
+        itself = np.searchsorted(values, chunk["value"]).clip(max=len(values) - 1)
+        counts[np.arange(len(chunk)), itself] -= values[itself] == chunk["value"].to_numpy()
         yield chunk, values, counts
 
 

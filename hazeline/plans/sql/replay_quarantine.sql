@@ -7,7 +7,8 @@ registered AS (
     QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY count(*) DESC, min(msg_offset)) = 1),
 judged AS (
     SELECT *, nullif(array_to_string(
-        [reason FOR reason IN string_split(reasons, ',') IF reason <> 'unknown_city' OR name IS NULL], ','), '') AS still
+        [reason FOR reason IN string_split(reasons, ',') IF reason <> 'unknown_city' OR name IS NULL],
+        ','), '') AS still
     FROM refused LEFT JOIN registered USING (city_id))
 SELECT msg_offset, city_id, still IS NULL AS recovered, still AS reasons,
        CASE WHEN still IS NULL THEN name END AS city_name,

@@ -11,7 +11,7 @@ from hazeline.sources.topic import BATCH_MESSAGES, FolderLog
 
 
 def slices(rows: DataFrame, key: str, at_least: int, most_rows: int = BATCH_MESSAGES) -> Iterator[DataFrame]:
-    """All ``rows``, in consecutive ranges of the non-null ``key`` that hold about equal numbers, up to ``most_rows``."""
+    """All ``rows``, in consecutive ranges of the non-null ``key`` with about equal counts, up to ``most_rows``."""
     count = max(at_least, -(-rows.count() // most_rows))
     quantiles = F.percentile_approx(key, [number / count for number in range(count)], 100 * count)
     cuts = rows.agg(quantiles).first()[0] or [0] * count

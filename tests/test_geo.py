@@ -8,6 +8,7 @@ import pytest
 from hazeline.definitions import definition
 from hazeline.geo import queries
 from hazeline.geo.polling import reduced_set
+from hazeline.operators.skew import GROUP_ROWS_SETTING
 from hazeline.schema import CITIES, READINGS
 from hazeline.sources.dataset import Dataset
 from tests.comparison import assert_matches_definition, assert_same_table, run_sql
@@ -44,6 +45,12 @@ def test_searches_in_a_crowd(spark, crowded, name):
     assert_matches_definition(getattr(queries, name)(spark, crowded.folder), name, crowded.folder)
 
 
+@pytest.mark.parametrize("name", ["local_hotspots", "regional_smog_events"])
+def test_large_surroundings_are_cut_into_ranges_of_values(spark, crowded, configure, name):
+    configure({GROUP_ROWS_SETTING: "60"})
+    assert_matches_definition(getattr(queries, name)(spark, crowded.folder), name, crowded.folder)
+
+
 @pytest.mark.parametrize("tables", ["crowded", "awkward"])
 def test_the_polling_set_covers_all_cities_without_redundancy(spark, tables, request):
     data = request.getfixturevalue(tables)

@@ -98,9 +98,10 @@ def test_clusters_are_tight_settled_and_independent_of_the_layout(spark, sample)
 
 def test_a_rare_kind_among_many_cities_gets_its_own_cluster(spark):
     kind = "if(id < 20, 4, id % 4)"
-    levels = (f"if({kind} = {n}, 900, 10) + pmod(hash(id, {n}), 50) / 1000 AS {name}" for n, name in enumerate(POLLUTANTS))
-    history = spark.range(50_000).selectExpr("id AS city_id", *levels).withColumn("so2", F.lit(1))
-    assert sorted(values(clustering.city_clusters(history).groupBy("cluster_id").count(), "count")) == [20] + [12_495] * 4
+    levels = (f"if({kind} = {axis}, 900, 10) + pmod(hash(id, {axis}), 50) / 1000" for axis in range(5))
+    history = spark.range(50_000).selectExpr("id", *levels, "1").toDF("city_id", *POLLUTANTS)
+    sizes = clustering.city_clusters(history).groupBy("cluster_id").count()
+    assert sorted(values(sizes, "count")) == [20] + [12_495] * 4
 
 
 @pytest.mark.parametrize(

@@ -109,7 +109,8 @@ def test_time_blocks_slice_only_the_days_of_busy_cities(spark):
 
 def test_time_blocks_keep_their_limit_in_a_burst(spark, configure):
     configure({GROUP_ROWS_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "10m"})
-    events = spark.range(10**6).selectExpr("1 AS city_id", "timestamp_micros(if(id = 0, 86e9bd, id * 3600)::long) AS ts")
+    micros = "if(id = 0, 86000000000, id * 3600)"
+    events = spark.range(10**6).selectExpr("1 AS city_id", f"timestamp_micros({micros}) AS ts")
     assert max(values(TimeBlocks(events).add_to(events).groupBy("block").count(), "count")) <= 50_000
 
 

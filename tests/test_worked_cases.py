@@ -71,7 +71,10 @@ def test_exposure_is_capped_split_at_midnight_and_ends_with_the_last_reading(spa
 def test_an_ozone_span_needs_six_hours_and_may_end_on_a_day_without_readings(spark):
     points = [(17, 80), *((hour, 10) for hour in range(19, 24)), (23, 30), (18, 10)]
     found = exposure.daily_peak_ozone(readings(spark, *series("o3", points)))
-    assert values(found, "utc_day", "valid_spans", "max_8h_o3") == [(march(4), 2, approx(130 / 6)), (march(5), 2, 150 / 7)]
+    assert values(found, "utc_day", "valid_spans", "max_8h_o3") == [
+        (march(4), 2, approx(130 / 6)),
+        (march(5), 2, approx(150 / 7)),
+    ]
 
 
 def test_a_stuck_run_needs_four_current_readings_with_some_value(spark):
@@ -125,7 +128,8 @@ def test_disparity_weighs_cities_equally_and_breaks_ties_by_id(spark):
 
 
 def test_league_places_are_shared_and_compared_with_the_week_just_before(spark):
-    first, second = series("pm25", [(-1, 10), (0, 20), (1, 20.01)]), series("pm25", [(-169, 5), (167, 20.01)], city_id=2)
+    first = series("pm25", [(-1, 10), (0, 20), (1, 20.01)])
+    second = series("pm25", [(-169, 5), (167, 20.01)], city_id=2)
     history = readings(spark, *first, *second, {"city_id": 3, "pm25": 1})
     found = rankings.weekly_league(history, cities(spark, {}, {}, {})).where("week_start = '2024-03-04'")
     expected = [(1, 1, Decimal("10.01")), (1, None, None), (3, None, None)]
@@ -135,7 +139,8 @@ def test_league_places_are_shared_and_compared_with_the_week_just_before(spark):
 def test_the_sweep_is_strict_and_counts_readings_without_a_city(spark):
     history = readings(spark, *series("pm25", [(0, 10), (24, 10.01)]), {"city_id": None, "pm25": 4000.01})
     found = sweep_thresholds(history).where("pollutant = 'pm25' and threshold in (5, 10, 2000)")
-    assert values(found, "alerts", "critical_alerts", "cities", "city_days") == [(3, 2, 1, 2), (2, 1, 1, 1), (1, 1, 0, 0)]
+    expected = [(3, 2, 1, 2), (2, 1, 1, 1), (1, 1, 0, 0)]
+    assert values(found, "alerts", "critical_alerts", "cities", "city_days") == expected
 
 
 def test_a_lag_of_ten_minutes_is_not_late_and_a_repeat_is_not_out_of_order(spark):
