@@ -5,19 +5,18 @@ harmless text. They are reported only when an interval join finds a complementar
 *scope*: a stretch of text without a blank line or a ``[section]`` header.
 """
 
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import any_of
 from hazeline.llm.corpus import row_key, whole_text
 from hazeline.sources.workspace import materialize
 
 
 class Pattern(NamedTuple):
-    """A regular expression whose only capturing group ends the match and is the span, if it is long enough."""
+    """A regular expression whose only capturing group, the value, ends the match. A shorter value is no finding."""
 
     kind: str
     regex: str
@@ -58,18 +57,19 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     """Find secrets, and the weak parts that lie within ``reach`` characters of a complementary part.
 
     Matches are leftmost and do not overlap within one pattern. The strong kinds are always reported: ``assign``,
-    the value given to a password or token; ``access``, a cloud access key id; and ``hex``, a long hexadecimal run.
+    a password or token with its name; ``access``, a cloud access key id; and ``hex``, a long hexadecimal run.
 
     Returns one row per input row, whatever its id: ``doc_id`` and its ``spans`` (``kind``, ``start``, exclusive
     ``end``, in code points from 0), ordered by start and then as in ``KINDS``. Null and empty texts have none.
+    A span's ``value_start`` is where the part to redact begins, which for an assignment is after the name.
     """
     if reach < 1:
         raise ValueError("reach must be positive")
     parts = materialize(_parts(docs.select(row_key(), whole_text())))
     strong = parts.where(F.col("kind").isin(*STRONG_KINDS))
-    weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).join(strong, ["key", "start", "end"], "left_anti")
+    weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).join(strong, ["key", "value_start", "end"], "left_anti")
     order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    ranked = F.struct("start", order, F.struct("kind", "start", "end").alias("span"))
+    ranked = F.struct("start", order, F.struct("kind", "start", "end", "value_start").alias("span"))
     reported = strong.unionByName(_corroborated(weak, parts, reach))
     found = reported.groupBy("key").agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans"))
     scanned = docs.select(row_key()).join(found, "key", "left")
@@ -77,14 +77,15 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """Every match as ``key``, ``scope``, ``kind``, ``start`` and ``end``."""
-    suspect = texts.where(reduce(or_, (F.col("text").rlike(pattern.regex) for pattern in _SECRET_PATTERNS)))
+    """Every match as ``key``, ``scope``, ``kind``, ``start``, ``end`` and ``value_start``."""
+    suspect = texts.where(any_of(F.col("text").rlike(pattern.regex) for pattern in _SECRET_PATTERNS))
     matches = [_matches(pattern, number) for number, pattern in enumerate((*_SECRET_PATTERNS, *_CONTEXT_PATTERNS))]
     steps = suspect.select("key", F.inline(F.concat(*matches))).repartition("key").distinct()
     end = F.sum("step").over(Window.partitionBy("key", "pattern").orderBy("ordinal"))
-    located = steps.withColumn("end", end).where("long_enough").withColumn("start", F.col("end") - F.col("length"))
+    starts = {"start": F.col("end") - F.col("length"), "value_start": F.col("end") - F.col("value_length")}
+    located = steps.withColumn("end", end).where("long_enough").withColumns(starts)
     scope = F.count_if(F.col("kind") == "scope").over(Window.partitionBy("key").orderBy("start"))
-    return located.select("key", scope.alias("scope"), "kind", "start", "end").where("kind != 'scope'")
+    return located.select("key", scope.alias("scope"), "kind", "end", *starts).where("kind != 'scope'")
 
 
 def _matches(pattern: Pattern, number: int) -> Column:
@@ -92,7 +93,7 @@ def _matches(pattern: Pattern, number: int) -> Column:
     found = F.arrays_zip(
         F.split("text", pattern.regex).alias("gap"),
         F.regexp_extract_all("text", F.lit(pattern.regex), 0).alias("whole"),
-        F.regexp_extract_all("text", F.lit(pattern.regex), 1).alias("span"),
+        F.regexp_extract_all("text", F.lit(pattern.regex), 1).alias("value"),
     )
     return F.transform(
         F.filter(found, lambda match: match["whole"].isNotNull()),
@@ -101,8 +102,9 @@ def _matches(pattern: Pattern, number: int) -> Column:
             F.lit(pattern.kind).alias("kind"),
             ordinal.alias("ordinal"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("step"),
-            F.length(match["span"]).alias("length"),
-            (F.length(match["span"]) >= pattern.min_length).alias("long_enough"),
+            F.length(match["whole" if pattern.kind in STRONG_KINDS else "value"]).alias("length"),
+            F.length(match["value"]).alias("value_length"),
+            (F.length(match["value"]) >= pattern.min_length).alias("long_enough"),
         ),
     )
 
@@ -121,4 +123,4 @@ def _corroborated(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("key", "scope", "bin")]
     gap = F.greatest(F.col("own.start") - F.col("other.end"), F.col("other.start") - F.col("own.end"))
     pairings = ((F.col("own.kind") == kind) & F.col("other.kind").isin(*needs) for kind, needs in COMPLEMENTS.items())
-    return own.join(other, [*together, gap.between(0, reach), reduce(or_, pairings)], "left_semi").drop("bin")
+    return own.join(other, [*together, gap.between(0, reach), any_of(pairings)], "left_semi").drop("bin")

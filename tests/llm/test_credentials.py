@@ -19,20 +19,21 @@ STRONG = (
 
 def findings(spark, texts, **settings):
     result = dict(scan_secrets(documents(spark, list(enumerate(texts))), **settings).collect())
-    return [[(kind, text[start:end]) for kind, start, end in result[n]] for n, text in enumerate(texts)]
+    return [[(kind, text[start:end]) for kind, _, end, start in result[n]] for n, text in enumerate(texts)]
 
 
 def test_strong_findings_match_a_plain_scan(large_data_session, tmp_path):
     def expected(doc_id, text):
         found = [
-            [match.span(1) for match in re.finditer(regex, text or "") if len(match[1]) >= shortest]
+            [match.span() for match in re.finditer(regex, text or "") if len(match[1]) >= shortest]
             for _, regex, shortest in STRONG
         ]
         spans = sorted((start, order, end) for order, kind in enumerate(found) for start, end in kind)
         listed = ",".join(f"{STRONG[order][0]}:{start}:{end}" for start, order, end in spans)
         return doc_id, *map(len, found), sha256(listed.encode()).hexdigest()
 
-    pieces = ["token", "API_KEY", "paſſwd", "to\u212aen", *"=: \"'\n😀é", " = ", "AKIA", "A1" * 7, "0af" * 4, "0af" * 7, "x"]
+    pieces = ["token", "API_KEY", "paſſwd", "to\u212aen", *"=: \"'\n😀é", " = "]
+    pieces += ["AKIA", "A1" * 7, "0af" * 4, "0af" * 7, "x"]
     draw = random.Random(1)
     rows = [(n, "".join(draw.choices(pieces, k=60))) for n in range(400)] + odd_rows()
     rows += [(500, "token=abcdef " * 20_000)] + [(None, "token=token: abcdefg secret=abcdef")] * 2
