@@ -38,7 +38,8 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
 @pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(window=10, substitutions=1, min_words=7)])
 def test_texts_of_few_distinct_words_match_brute_force(large_data_session, rule):
     draw = random.Random(2)
-    rows, items = ([(n, " ".join(draw.choices("ab", k=draw.randint(4, 24)))) for n in range(size)] for size in (150, 12))
+    texts = [(n, " ".join(draw.choices("ab", k=draw.randint(4, 24)))) for n in range(162)]
+    rows, items = texts[:150], texts[150:]
     result = report(documents(large_data_session, rows), benchmark(large_data_session, items), rule)
     assert in_any_order(result.collect()) == in_any_order(brute_force(rows, items, rule))
 

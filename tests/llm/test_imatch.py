@@ -17,7 +17,8 @@ def test_the_lexicon_holds_the_terms_within_the_band(spark):
     counts = Counter(word for text in texts for word in set(text.split()))
     words = [(word,) for word, count in counts.items() if 1 <= math.log(100 / count) <= 3.5]
     lexicon = imatch.build_lexicon(documents(spark, [*enumerate(texts), (None, None)]), 1, 3.5)
-    assert sorted(lexicon.collect()) == sorted(frame(spark, words, word=pa.string()).select(F.xxhash64("word")).collect())
+    expected = frame(spark, words, word=pa.string()).select(F.xxhash64("word"))
+    assert sorted(lexicon.collect()) == sorted(expected.collect())
 
 
 def test_likeness_falls_with_the_size_of_the_change(spark):
