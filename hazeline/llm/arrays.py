@@ -1,6 +1,6 @@
 """NumPy views of Arrow text batches, and hashes of their words, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -36,14 +36,17 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in parts of about ``SLICE_BYTES`` of ``column``. A row is never cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch],
+    column: str,
+    size: int = SLICE_BYTES,
+    measure: Callable[[pa.Array], pa.Array] = pc.binary_length,
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts whose ``column`` measures about ``size``, by default in bytes. A row is never cut."""
     for batch in batches:
-        if batch.num_rows:
-            _, offsets = flat_bytes(batch[column])
-            cuts = np.flatnonzero(starts_run(offsets[:-1] // SLICE_BYTES))
-            for start, end in pairwise([*cuts, batch.num_rows]):
-                yield batch.slice(start, end - start)
+        cuts = np.flatnonzero(starts_run(offsets_of(measure(batch[column]).to_numpy())[:-1] // size))
+        for start, end in pairwise([*cuts, batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +88,12 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def regrouped(values: pa.Array, like: pa.ListArray) -> pa.ListArray:
+    """``values``, which has one for each item of the lists ``like``, in those lists and without its nulls."""
+    kept_before = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))
+    return lists(values.drop_null(), kept_before[offsets_of(like.value_lengths().to_numpy())])
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     """An Arrow list column of the rows of ``matrix``."""
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -103,11 +112,11 @@ def sequence_hashes(values: np.ndarray, counts: np.ndarray, seed: int = 1) -> np
     return sums_between(mix(values ^ salts[places_within(counts)]), offsets_of(counts))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of every maximal run of ``in_word`` bytes within one text."""
-    inside = np.concatenate([[False], in_word.take(data), [False]])
+def word_spans(data: np.ndarray, borders: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of every maximal run of ``in_word`` bytes that crosses none of the ``borders``."""
+    inside = np.concatenate([[False], in_word[data], [False]])
     joined = inside[:-1] & inside[1:]
-    joined[offsets] = False
+    joined[borders] = False
     starts = np.flatnonzero(inside[1:] & ~joined)
     return starts, np.flatnonzero(inside[:-1] & ~joined) - starts
 

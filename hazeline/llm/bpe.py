@@ -1,6 +1,6 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back by position.
+Tasks split the texts into words, each distinct word is encoded once, and the ids are joined back by position.
 The most frequent words, which are also the hot keys, are joined by a broadcast of bounded size. Only the
 occurrences of the other words are shuffled, and each document moves once, compressed, to meet their ids.
 
@@ -11,7 +11,7 @@ cost several times as much and would have to be gathered into documents again.
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,14 @@ from hazeline.sources.workspace import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Words end at spaces and line ends, and before a full stop or comma that follows a Latin letter. No token, and no
-# step of Unicode normalisation, reaches across those places. All finer splitting is the tokenizer's.
-_CLOSING_MARK = r"[.,](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)"
 _SAMPLE_TEXT, _SAMPLE_WORDS = "One, two.\n three", ["One", ",", "two", ".", "three"]
 
 _LONGEST_BROADCAST_WORD = 32
 _TIERS_PER_DOUBLING = 8
 _IDS = pa.list_(pa.int32())
 
-# Each lookup first builds its hash table, so it takes this many words or ids at once.
-_ITEMS_PER_LOOKUP = 1 << 20
+# Each lookup first builds its hash table, so it takes this much text at once.
+_BYTES_PER_LOOKUP = 1 << 22
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -57,7 +54,8 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` of the corpus with its ``count`` and its token ``ids``."""
-    counts = docs.select(F.explode(_split()).alias("word")).groupBy("word").count()
+    partial_counts = docs.select(whole_text()).mapInArrow(_count_words, "word string, count bigint")
+    counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
     encode_words = partial(_encode_words, definition=tokenizer.to_str())
     return counts.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
@@ -70,10 +68,16 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = 400_000
     """
     table = materialize(word_table(docs, tokenizer))
     frequent = _is_frequent(table, broadcast_words)
-    head, tail = (table.where(part).select("word", "ids") for part in (frequent, ~frequent))
-    words = _with_rare_ids(docs, head, tail).select("doc_id", "rare", _split().alias("words"))
-    shared = docs.sparkSession.sparkContext.broadcast(head.toArrow())
-    return words.mapInArrow(partial(_join_ids, head=shared), "doc_id bigint, ids array<int>")
+    head = docs.sparkSession.sparkContext.broadcast(table.where(frequent).select("word", "ids").toArrow())
+
+    texts = docs.select(row_key(), whole_text())
+    misses = texts.mapInArrow(partial(_rare_words, head=head), f"key {ROW_KEY_TYPE}, position int, word string")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    rare = materialize(misses.join(table.where(~frequent), "word").groupBy("key").agg(in_order.alias("rare")))
+
+    packed = texts.mapInArrow(_compress, f"key {ROW_KEY_TYPE}, size bigint, packed binary")
+    met = packed.join(rare, "key", "left").select("key.doc_id", "size", "packed", "rare")
+    return met.mapInArrow(partial(_join_ids, head=head), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -89,11 +93,6 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return tokens.mapInArrow(partial(_join_pieces, vocabulary=shared), "doc_id bigint, ids array<int>, text string")
 
 
-def _split() -> Column:
-    """A text's words in order. Those between two separators are empty and have no token."""
-    return F.split(F.replace(F.regexp_replace(whole_text(), _CLOSING_MARK, " $0"), F.lit("\n"), F.lit(" ")), " ")
-
-
 def _is_frequent(table: DataFrame, most: int) -> Column:
     """A condition that holds for at most ``most`` short words, the most frequent ones."""
     short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
@@ -103,18 +102,24 @@ def _is_frequent(table: DataFrame, most: int) -> Column:
     return short & (tier >= fitting[-1]) if fitting else F.lit(False)
 
 
-def _with_rare_ids(docs: DataFrame, head: DataFrame, tail: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``text`` with ``rare``: the ids of its words that are in ``tail``, in their order."""
-    if tail.isEmpty():
-        return docs.select(doc_id(), "text", F.lit(None).cast("array<array<int>>").alias("rare"))
-    words = docs.select(row_key(), F.posexplode(_split()).alias("position", "word"))
-    occurrences = words.join(F.broadcast(head), "word", "left_anti").join(tail, "word")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = materialize(occurrences.groupBy("key").agg(in_order.alias("rare")))
-    texts = docs.select(row_key(), whole_text()).withColumn("size", F.octet_length("text"))
-    packed = texts.mapInArrow(_compress, f"key {ROW_KEY_TYPE}, size int, packed binary")
-    met = packed.join(rare, "key", "left").select("key.doc_id", "size", "packed", "rare")
-    return met.mapInArrow(_decompress, "doc_id bigint, text string, rare array<array<int>>")
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, and the offsets of each text's words.
+
+    Words end at ASCII white space, and before a full stop or comma that follows an ASCII letter. No token, and no
+    step of Unicode normalisation, reaches across those places. All finer splitting is the tokenizer's.
+    """
+    data, offsets = arrays.flat_bytes(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[marks - 1] | ord(" ")
+    borders = np.concatenate([offsets, marks[(before >= ord("a")) & (before <= ord("z"))]])
+    starts, lengths = arrays.word_spans(data, borders, arrays.NOT_SPACE)
+    buffers = arrays.offsets_of(lengths).astype(np.int32), data[arrays.NOT_SPACE[data]]
+    return pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers)), np.searchsorted(starts, offsets)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "text", _BYTES_PER_LOOKUP):
+        yield pa.record_batch(_split(batch["text"])[0].value_counts().flatten(), ["word", "count"])
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
@@ -125,45 +130,39 @@ def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterato
         yield batch.append_column("ids", arrays.lists(np.array(tokens.ids, np.int32), offsets))
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = pa.Codec("zstd")
-    for batch in arrays.slices(batches, "text"):
-        packed = [codec.compress(text.as_buffer(), asbytes=True) for text in batch["text"]]
-        yield pa.record_batch({"key": batch["key"], "size": batch["size"], "packed": packed})
+def _rare_words(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The occurrences of the words that ``head`` lacks."""
+    for batch in arrays.slices(batches, "text", _BYTES_PER_LOOKUP):
+        words, offsets = _split(batch["text"])
+        places = np.flatnonzero(~pc.is_in(words, head.value["word"]).to_numpy(zero_copy_only=False))
+        rows = np.searchsorted(offsets, places, "right") - 1
+        positions = (places - offsets[rows]).astype(np.int32)
+        yield pa.record_batch({"key": batch["key"].take(rows), "position": positions, "word": words.take(places)})
 
 
-def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec = pa.Codec("zstd")
-    for batch in arrays.slices(batches, "packed"):
-        stored = zip(batch["packed"].to_pylist(), batch["size"].to_pylist())
-        texts = pa.array([codec.decompress(packed, size, asbytes=True) for packed, size in stored], pa.binary())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts.view(pa.string()), "rare": batch["rare"]})
-
-
-def _lookups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows in parts of about ``_ITEMS_PER_LOOKUP`` items of a list ``column``, with the lists' offsets."""
-    for batch in batches:
-        offsets = arrays.offsets_of(batch[column].value_lengths().to_numpy())
-        cuts = np.flatnonzero(arrays.starts_run(offsets[:-1] // _ITEMS_PER_LOOKUP))
-        for start, end in pairwise([*cuts, batch.num_rows]):
-            yield batch.slice(start, end - start), offsets[start : end + 1] - offsets[start]
+    for batch in arrays.slices(batches, "text"):
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        packed = [codec.compress(text, asbytes=True) for text in texts]
+        yield pa.record_batch({"key": batch["key"], "size": list(map(len, texts)), "packed": packed})
 
 
 def _join_ids(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa.RecordBatch]:
     """Concatenate each document's word ids. The words that ``head`` lacks take the ``rare`` ids in turn."""
-    known_words, known_ids = head.value["word"].combine_chunks(), head.value["ids"].combine_chunks().cast(_IDS)
-    for docs, offsets in _lookups(batches, "words"):
-        rows = pc.index_in(docs["words"].flatten(), known_words).fill_null(-1).to_numpy()
+    codec, known_ids = pa.Codec("zstd"), head.value["ids"].combine_chunks().cast(_IDS)
+    for batch in arrays.slices(batches, "size", _BYTES_PER_LOOKUP, measure=lambda sizes: sizes):
+        stored = zip(batch["packed"].to_pylist(), batch["size"].to_pylist())
+        words, offsets = _split(pa.array([codec.decompress(packed, size, asbytes=True) for packed, size in stored]))
+        rows = pc.index_in(words, head.value["word"]).fill_null(-1).to_numpy()
         rows = np.where(rows < 0, len(known_ids) - 1 + np.cumsum(rows < 0), rows)
-        ids = pa.concat_arrays([known_ids, docs["rare"].flatten().cast(_IDS)]).take(rows)
+        ids = pa.concat_arrays([known_ids, batch["rare"].flatten().cast(_IDS)]).take(rows)
         per_document = arrays.lists(ids.values, ids.offsets.to_numpy()[offsets])
-        yield pa.record_batch({"doc_id": docs["doc_id"], "ids": per_document})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": per_document})
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     known_ids, pieces = (vocabulary.value[name].combine_chunks() for name in ("id", "piece"))
-    for docs, offsets in _lookups(batches, "ids"):
-        rows = pc.index_in(docs["ids"].flatten(), known_ids)
-        found_before = arrays.offsets_of(rows.is_valid().to_numpy(zero_copy_only=False))
-        per_document = arrays.lists(pieces.take(rows.drop_null()), found_before[offsets])
-        yield docs.append_column("text", pc.binary_join(per_document, " "))
+    for batch in arrays.slices(batches, "ids", measure=pc.list_value_length):
+        rows = pc.index_in(batch["ids"].flatten(), known_ids)
+        yield batch.append_column("text", pc.binary_join(arrays.regrouped(pieces.take(rows), batch["ids"]), " "))

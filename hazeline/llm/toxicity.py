@@ -77,9 +77,7 @@ def train(
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = pc.index_in(batch["slots"].flatten(), pa.array(slots))
-            before = arrays.offsets_of(features.is_valid().to_numpy(zero_copy_only=False))
-            offsets = before[arrays.offsets_of(batch["slots"].value_lengths().to_numpy())]
-            yield batch.drop_columns("slots").append_column("features", arrays.lists(features.drop_null(), offsets))
+            yield batch.drop_columns("slots").append_column("features", arrays.regrouped(features, batch["slots"]))
 
     rows = examples.mapInArrow(narrowed, "example bigint, toxic int, features array<int>").toArrow().sort_by("example")
     features = rows["features"].combine_chunks()
