@@ -24,6 +24,7 @@ class Words(NamedTuple):
     """The words of several texts in one array: those of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``."""
 
     hashes: np.ndarray
+    lengths: np.ndarray
     offsets: np.ndarray
 
     @property
@@ -136,7 +137,7 @@ def hashed_words(texts: pa.Array, in_word: np.ndarray) -> Words:
     """The runs of ``in_word`` bytes of each text."""
     data, offsets = flat_bytes(texts)
     starts, lengths = word_spans(data, offsets, in_word)
-    return Words(span_hashes(data, starts, lengths), np.searchsorted(starts, offsets))
+    return Words(span_hashes(data, starts, lengths), lengths, np.searchsorted(starts, offsets))
 
 
 def plain_words(texts: pa.Array) -> Words:
