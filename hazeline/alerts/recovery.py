@@ -7,7 +7,7 @@ from hazeline.functions.measures import hundredths, row_per_measure
 from hazeline.functions.time import seconds_between
 from hazeline.operators.joins import lookup
 from hazeline.operators.series import with_running
-from hazeline.operators.skew import BLOCK, TimeBlocks, split_by_keys
+from hazeline.operators.skew import BLOCK, TimeBlocks
 from hazeline.schema import LIMITS
 from hazeline.sources.workspace import materialize
 
@@ -28,8 +28,16 @@ def recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     spans = materialize(raised.groupBy(*RULE, "block").agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
 
     rule_counts = spans.select(*RULE).distinct().groupBy("city_id").count()
-    usual, varied = split_by_keys(spans, rule_counts.where(F.col("count") > MOST_RULES).select("city_id"), "block")
-    outcomes = _by_rules(raised, readings, usual) if varied is None else _by_either(raised, readings, usual, varied)
+    varied = materialize(rule_counts.where(F.col("count") > MOST_RULES).select("city_id"))
+
+    def cities_of(how: str, *tables: DataFrame) -> list[DataFrame]:
+        return [lookup(rows, varied, ["city_id"], "block", how) for rows in tables]
+
+    if varied.isEmpty():
+        outcomes = _by_rules(raised, readings, spans)
+    else:
+        banded = _by_bands(*cities_of("left_semi", raised, readings))
+        outcomes = _by_rules(*cities_of("left_anti", raised, readings, spans)).unionByName(banded)
     return raised.join(outcomes, [*RULE, "ts"], "left").select(
         "alert_id",
         "city_id",
@@ -41,16 +49,6 @@ def recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_either(raised: DataFrame, readings: DataFrame, usual: DataFrame, varied: DataFrame) -> DataFrame:
-    cities = materialize(varied.select("city_id").distinct())
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, cities, ["city_id"], "ts", how)
-
-    banded = _by_bands(part(raised, "left_semi"), part(readings, "left_semi"))
-    return _by_rules(part(raised, "left_anti"), readings, usual).unionByName(banded)
-
-
 def _by_rules(raised: DataFrame, readings: DataFrame, spans: DataFrame) -> DataFrame:
     """``recovered_at`` per rule and time, given the ``spans`` of each rule's alerts within each block.
 

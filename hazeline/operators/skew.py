@@ -32,16 +32,10 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that fit one task, ``per`` some period if given, and those of any other keys."""
     large = rows.groupBy(*keys, *per).count().where(F.col("count") > max_group_rows(rows))
-    return split_by_keys(rows, large.select(*keys).distinct(), spread_by)
-
-
-def split_by_keys(rows: DataFrame, special: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose key is not among the ``special`` ones, and the others if there are any."""
-    special = materialize(special)
-    if special.isEmpty():
+    busy = materialize(large.select(*keys).distinct())
+    if busy.isEmpty():
         return rows, None
-    others, chosen = (lookup(rows, special, special.columns, spread_by, how) for how in ("left_anti", "left_semi"))
-    return others, chosen
+    return lookup(rows, busy, keys, spread_by, "left_anti"), lookup(rows, busy, keys, spread_by, "left_semi")
 
 
 class TimeBlocks:
