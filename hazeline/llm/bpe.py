@@ -4,8 +4,8 @@ Tasks split the texts into words, each distinct word is encoded once, and the id
 The most frequent words, which are also the hot keys, are joined by a broadcast of bounded size. Only the
 occurrences of the other words are shuffled, and each document moves once, compressed, to meet their ids.
 
-The two broadcast joins, word to ids and id to piece, run on a task's flattened lists. A Spark row per token would
-cost several times as much and would have to be gathered into documents again.
+The two broadcast joins, word to ids and id to piece, run on each document's whole list, the second with the dense
+ids as its index. A Spark row per token would cost several times as much and have to be gathered again.
 """
 
 import os
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hazeline.functions.columns import array_literal
 from hazeline.llm import arrays
 from hazeline.llm.corpus import ROW_KEY_TYPE, doc_id, row_key, whole_text
 from hazeline.sources.workspace import materialize
@@ -29,6 +30,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _SAMPLE_TEXT, _SAMPLE_WORDS = "One, two.\n three", ["One", ",", "two", ".", "three"]
 
+# For any two bytes of UTF-8, whether they end in a letter: one of ASCII, or one of Latin-1 after its lead byte.
+_ENDS_LETTER = np.tile([bytes([byte]).isalpha() for byte in range(256)], (256, 1))
+_ENDS_LETTER[0xC3, 0x80:0xC0] = [chr(code).isalpha() for code in range(0xC0, 0x100)]
+
 _LONGEST_BROADCAST_WORD = 32
 _TIERS_PER_DOUBLING = 8
 _IDS = pa.list_(pa.int32())
@@ -36,6 +41,9 @@ _IDS = pa.list_(pa.int32())
 # Each lookup first builds its hash table, so it takes this much text at once.
 _BYTES_PER_LOOKUP = 1 << 22
 
+# The tokenizer keeps some hundred bytes for each token of a call.
+_BYTES_PER_ENCODING = 1 << 14
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a word-end BPE in the ``tokenizers`` JSON format, by default from the folder in ``TOKENIZER_DIR``.
@@ -86,11 +94,10 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The text is that of ``tokenizer.decode(ids, skip_special_tokens=False)``: the pieces, parted by spaces.
     Unknown and null ids are skipped, and a null list is an empty one. The vocabulary bounds the broadcast.
     """
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = {number: piece for piece, number in tokenizer.get_vocab(with_added_tokens=True).items()}
+    by_id = array_literal([pieces.get(number) for number in range(max(pieces) + 1)], "string")
     tokens = encoded.select(doc_id(), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
-    return tokens.mapInArrow(partial(_join_pieces, vocabulary=shared), "doc_id bigint, ids array<int>, text string")
+    return tokens.withColumn("text", F.array_join(F.transform("ids", lambda number: F.get(by_id, number)), " "))
 
 
 def _is_frequent(table: DataFrame, most: int) -> Column:
@@ -105,13 +112,12 @@ def _is_frequent(table: DataFrame, most: int) -> Column:
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts end to end, and the offsets of each text's words.
 
-    Words end at ASCII white space, and before a full stop or comma that follows an ASCII letter. No token, and no
+    Words end at ASCII white space, and before a full stop or comma that follows a Latin-1 letter. No token, and no
     step of Unicode normalisation, reaches across those places. All finer splitting is the tokenizer's.
     """
     data, offsets = arrays.flat_bytes(texts)
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    before = data[marks - 1] | ord(" ")
-    borders = np.concatenate([offsets, marks[(before >= ord("a")) & (before <= ord("z"))]])
+    borders = np.concatenate([offsets, marks[_ENDS_LETTER[data[marks - 2], data[marks - 1]]]])
     starts, lengths = arrays.word_spans(data, borders, arrays.NOT_SPACE)
     buffers = arrays.offsets_of(lengths).astype(np.int32), data[arrays.NOT_SPACE[data]]
     return pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers)), np.searchsorted(starts, offsets)
@@ -124,7 +130,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition)
-    for batch in arrays.slices(batches, "word"):
+    for batch in arrays.slices(batches, "word", _BYTES_PER_ENCODING):
         tokens = tokenizer.encode(batch["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(tokens.word_ids, np.arange(batch.num_rows + 1))
         yield batch.append_column("ids", arrays.lists(np.array(tokens.ids, np.int32), offsets))
@@ -159,10 +165,3 @@ def _join_ids(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[pa
         ids = pa.concat_arrays([known_ids, batch["rare"].flatten().cast(_IDS)]).take(rows)
         per_document = arrays.lists(ids.values, ids.offsets.to_numpy()[offsets])
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": per_document})
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    known_ids, pieces = (vocabulary.value[name].combine_chunks() for name in ("id", "piece"))
-    for batch in arrays.slices(batches, "ids", measure=pc.list_value_length):
-        rows = pc.index_in(batch["ids"].flatten(), known_ids)
-        yield batch.append_column("text", pc.binary_join(arrays.regrouped(pieces.take(rows), batch["ids"]), " "))

@@ -10,7 +10,7 @@ from hazeline.llm.corpus import read_table
 from tests.llm.corpora import documents, frame, in_any_order, odd_rows, sample_folder
 
 # Pieces around which splitting and normalising can go wrong.
-TRICKY = [*"aZéÿßİΣς.,'s1 \t\n\x0b\x1c\x85\xa0\u2003\u0301\u030cJ한😀<|>"]
+TRICKY = [*"aZéÿß×÷İΣς.,'s1 \t\n\x0b\x1c\x85\xa0\u2003\u0301\u030cJ한😀<|>"]
 TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
 
 
