@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import bpe, contamination, credentials, jaccard, licenses, lines, substrings, toxicity, urls
+from hazeline.llm import bpe, contamination, credentials, imatch, jaccard, licenses, lines, substrings, toxicity, urls
 from hazeline.llm.corpus import read_table
 
 # The crawl's policy, as verdict, host and start of the path.
@@ -73,6 +73,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint under the corpus's own lexicon."""
+    docs = read_table(spark, data_dir, "documents")
+    return imatch.fingerprints(docs, imatch.build_lexicon(docs))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard.similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, similarity=0.85)

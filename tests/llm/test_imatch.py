@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.llm import imatch
+from hazeline.llm.__main__ import main
 from tests.llm.corpora import documents, frame, in_any_order, odd_rows, prose, substituted
 
 
@@ -50,6 +51,14 @@ def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(large_data_ses
     assert len({row.fingerprint for row in result}) == len({row[1:] for row in result}) == distinct_texts
 
 
+def test_the_command_line_fingerprints_every_document(spark, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    documents(spark, [(1, "a b"), (2, "a b"), (3, "c")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document_fingerprints", "--data", str(tmp_path), "--out", f"{tmp_path}/out"])
+    first, copy, other = (row.fingerprint for row in sorted(spark.read.parquet(f"{tmp_path}/out").collect()))
+    assert first == copy != other
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert imatch.fingerprints(docs, imatch.build_lexicon(docs)).collect() == []

@@ -8,6 +8,8 @@ from hazeline.llm.stars import star_components
 from hazeline.llm.urls import judge_urls, rule_table
 from tests.llm.corpora import frame, groups_of, in_any_order
 
+# All sites and pages in this file are made up for the tests.
+
 
 def page_table(spark, rows):
     pages = frame(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
