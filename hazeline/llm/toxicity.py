@@ -20,12 +20,16 @@ from hazeline.sources.workspace import materialize
 THRESHOLD = 0.3
 
 _SLOT_BITS = 24
+_SLOT_MASK = (1 << _SLOT_BITS) - 1
 
 # A word's first bytes are terms too, so that forms of it which no label covers still count.
-_STEM_BYTES = (4, 6, 8)
+_STEM_BYTES = (4, 5, 6, 7, 8)
+
+# One word may have a stem by chance. A stem that several words of a text share gets a second slot, this far away.
+_SHARED_STEM_OFFSET = 0x9E3779
 
 # A term's input grows with its G statistic up to this value, which damps terms that go with the label by chance.
-_CONVINCING_EVIDENCE = 30.0
+_CONVINCING_EVIDENCE = 20.0
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,7 @@ class ToxicityModel:
                 for part in arrays.slices([pa.record_batch({"text": texts.fill_null("")})], "text"):
                     slots, owners = _term_slots(part["text"])
                     known = np.flatnonzero(features := feature_at[slots])
-                    features, owners = _distinct(features[known] - 1, owners[known])
-                    scores.append(self.machine.probabilities(features, owners, part.num_rows))
+                    scores.append(self.machine.probabilities(features[known] - 1, owners[known], part.num_rows))
                 yield pa.array(np.concatenate(scores))
 
         return toxicity(text)
@@ -117,24 +120,27 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
 
 
 def _term_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every word and word stem, and the number of its text."""
+    """Each text's distinct slots of words, stems and shared stems, and the number of that text, ascending."""
     data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
     starts, lengths = arrays.word_spans(data, offsets, arrays.ALPHANUMERIC)
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    stem, word = np.nonzero(lengths > np.array(_STEM_BYTES)[:, None])
-    hashes = arrays.span_hashes(data, np.append(starts, starts[word]), np.append(lengths, np.take(_STEM_BYTES, stem)))
-    return (hashes >> 64 - _SLOT_BITS).view(np.int64), np.append(owners, owners[word])
 
+    def owned_slots(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        hashes = arrays.span_hashes(data, starts[words], sizes)
+        return owners[words] << _SLOT_BITS | (hashes >> 64 - _SLOT_BITS).view(np.int64)
 
-def _distinct(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each owner's values once, sorted by owner and value."""
-    pairs = np.sort(owners << _SLOT_BITS | values)
-    pairs = pairs[arrays.starts_run(pairs)]
-    return pairs & (1 << _SLOT_BITS) - 1, pairs >> _SLOT_BITS
+    whole, distinct = np.unique(owned_slots(np.arange(len(starts)), lengths), return_index=True)
+    stem, word = np.nonzero(lengths[distinct] > np.array(_STEM_BYTES)[:, None])
+    stems = owned_slots(distinct[word], np.take(_STEM_BYTES, stem))
+    terms, forms = np.unique(np.append(whole, stems), return_counts=True)
+    shared = terms[forms > 1]
+    terms = np.sort(np.append(terms, shared & ~_SLOT_MASK | (shared + _SHARED_STEM_OFFSET) & _SLOT_MASK))
+    terms = terms[arrays.starts_run(terms)]
+    return terms & _SLOT_MASK, terms >> _SLOT_BITS
 
 
 def _hash_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text"):
-        slots, owners = _distinct(*_term_slots(batch["text"]))
+        slots, owners = _term_slots(batch["text"])
         offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
         yield pa.record_batch({"toxic": batch["toxic"], "slots": arrays.lists(slots.astype(np.int32), offsets)})

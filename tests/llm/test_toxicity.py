@@ -45,6 +45,16 @@ def test_pairs_are_learned_that_no_linear_model_can_separate(spark):
     assert held_out_accuracy(rank=0) < 0.92
 
 
+def test_several_unseen_forms_of_a_stem_count_for_more_than_one(spark):
+    # "blarg" is a made-up stem. No form of it occurs in two documents.
+    truth = [int(n % 3 == 2) for n in range(400)]
+    rows = [(n, " ".join([prose(n, 15), *(f"blarg{form}x{n}" for form in range(n, n + n % 3))])) for n in range(400)]
+    docs = documents(spark, rows)
+    model = toxicity.train(docs, label_table(spark, list(enumerate(truth[:300]))))
+    scored = toxicity.scores(docs.where("doc_id >= 300"), model).collect()
+    assert [int(score >= toxicity.THRESHOLD) for _, score in sorted(scored)] == truth[300:]
+
+
 def test_odd_rows_and_labels_get_scores(spark):
     # "blarg" is a made-up insult.
     rows = [(n, prose(n, 20) + " BLARG!" * (n % 4 == 0)) for n in range(80)] + odd_rows()
