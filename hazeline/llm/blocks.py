@@ -2,10 +2,11 @@
 
 A task searches a block and reports just enough links to connect what is similar in it, never all pairs. A block
 too large for a task is dealt into overlapping chunks, which connects any large group in it in one pass. Only the
-members left outside its largest group are then searched against every chunk, so no link is lost.
+members left outside its largest group are then searched against every chunk, so no link is lost. Where the
+links themselves are wanted, :func:`scored_pairs` lists them from the same blocks.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -18,7 +19,7 @@ from hazeline.llm.arrays import slices
 from hazeline.operators.graph import connected_components
 from hazeline.sources.workspace import materialize
 
-Search = Callable[[list[bytes]], Iterable[tuple[int, int]]]
+Search = Callable[[list[bytes]], Iterable[tuple]]
 
 # An item counts as one member of a chunk, and as one more for each so many bytes, up to a ceiling that keeps
 # enough members in a chunk for chunks to overlap.
@@ -38,10 +39,7 @@ def group_leaders(members: DataFrame, items: DataFrame, search: Search, chunk_me
     are read several times, so they should be stored. ``search`` takes payloads and yields pairs of their indexes
     that connect the similar ones. ``chunk_members`` bounds what it gets at once and never changes the result.
     """
-    load = F.least(1 + F.length("payload") / _BYTES_PER_MEMBER, F.lit(_MOST_MEMBERS_PER_ITEM)) / chunk_members
-    loaded = members.join(items.select("node", load.alias("load")), "node")
-    placed = materialize(loaded.join(_chunk_counts(loaded, "chunks"), "block"))
-
+    placed = _with_chunks(members, items, chunk_members)
     second = F.when(F.pmod(F.xxhash64("node"), _OVERLAP_EVERY) == 0, _chunk("chunks", seed=1))
     chunks = F.array_distinct(F.array_compact(F.array(_chunk("chunks"), second)))
     groups = connected_components(_links(placed.withColumn("tile", F.explode(chunks)), items, search))
@@ -57,6 +55,26 @@ def group_leaders(members: DataFrame, items: DataFrame, search: Search, chunk_me
     return groups.join(materialize(leaders), "component").select("node", "leader")
 
 
+def scored_pairs(members: DataFrame, items: DataFrame, search: Search, chunk_members: int) -> DataFrame:
+    """Every link, once, as the nodes ``a`` < ``b`` and its ``score``.
+
+    The arguments are those of :func:`group_leaders`, but ``search`` yields all its links, each with a score.
+    Each two chunks of a split block meet in one tile.
+    """
+    placed = _with_chunks(members, items, chunk_members).withColumn("own", _chunk("chunks"))
+    met = placed.withColumn("other", _every("chunks")).where("own != other OR chunks = 1")
+    tiles = met.withColumn("tile", F.least("own", "other") * F.col("chunks") + F.greatest("own", "other"))
+    links = _links(tiles, items, search, "score")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "score").distinct()
+
+
+def _with_chunks(members: DataFrame, items: DataFrame, chunk_members: int) -> DataFrame:
+    """Add each member's ``load``, its share of a chunk, and the number of ``chunks`` of its block."""
+    load = F.least(1 + F.length("payload") / _BYTES_PER_MEMBER, F.lit(_MOST_MEMBERS_PER_ITEM)) / chunk_members
+    loaded = members.join(items.select("node", load.alias("load")), "node")
+    return materialize(loaded.join(_chunk_counts(loaded, "chunks"), "block"))
+
+
 def _chunk_counts(members: DataFrame, name: str) -> DataFrame:
     """The chunks that each block needs. Stored, since a sum of floats may differ when a lost task runs again."""
     return materialize(members.groupBy("block").agg(F.ceil(F.sum("load")).alias(name)))
@@ -66,6 +84,10 @@ def _chunk(count: str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", "block", F.lit(seed)), F.col(count))
 
 
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _stray_tiles(split: DataFrame, groups: DataFrame) -> DataFrame:
     """Tiles in which each member outside its block's largest group meets every other member of the block."""
     known = materialize(split.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -73,30 +95,27 @@ def _stray_tiles(split: DataFrame, groups: DataFrame) -> DataFrame:
     largest = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     strays = materialize(known.join(largest, ["block", "component"], "left_anti"))
     counts = _chunk_counts(strays, "stray_chunks")
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    across = strays.join(counts, "block").withColumn("row", _chunk("stray_chunks")).withColumn("col", every("chunks"))
-    down = known.join(counts, "block").withColumn("row", every("stray_chunks")).withColumn("col", _chunk("chunks"))
+    across = strays.join(counts, "block").withColumn("row", _chunk("stray_chunks")).withColumn("col", _every("chunks"))
+    down = known.join(counts, "block").withColumn("row", _every("stray_chunks")).withColumn("col", _chunk("chunks"))
     tile = F.col("row") * F.col("chunks") + F.col("col")
     return across.unionByName(down).select("block", tile.alias("tile"), "node")
 
 
-def _links(tiles: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+def _links(tiles: DataFrame, items: DataFrame, search: Search, *scores: str) -> DataFrame:
     filled = tiles.join(items, "node").select("block", "tile", "node", "payload")
     ordered = filled.repartition("block", "tile").sortWithinPartitions("block", "tile", "node")
-    return ordered.mapInArrow(partial(_search_tiles, search=search), "a bigint, b bigint")
+    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in scores)])
+    return ordered.mapInArrow(partial(_search_tiles, search=search, names=("a", "b", *scores)), schema)
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    def links() -> Iterator[dict[str, int]]:
+def _search_tiles(batches: Iterator[pa.RecordBatch], search: Search, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    def links() -> Iterator[dict[str, float]]:
         rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
         for _, tile in groupby(rows, itemgetter("block", "tile")):
             payloads = {row["node"]: row["payload"] for row in tile}
             nodes = list(payloads)
-            for a, b in search(list(payloads.values())):
-                yield {"a": nodes[a], "b": nodes[b]}
+            for a, b, *scores in search(list(payloads.values())):
+                yield dict(zip(names, (nodes[a], nodes[b], *scores)))
 
     found = links()
     while part := list(islice(found, _LINKS_PER_BATCH)):

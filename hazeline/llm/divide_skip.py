@@ -69,32 +69,55 @@ def divide_skip(lists: list[InvertedList], threshold: int) -> Iterator[tuple[int
             yield candidate, reachable
 
 
+class _Index:
+    """The inverted lists of some sets (packed 64-bit elements), searched for a Jaccard ``similarity`` or more."""
+
+    def __init__(self, payloads: list[bytes], similarity: Fraction):
+        sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
+        self.waiting = set(range(len(sets)))
+        self._sizes = [len(elements) for elements in sets]
+        self._lists_of, self._smallest, self._similarity = _inverted_lists(sets), min(self._sizes), similarity
+
+    def withdraw(self, number: int) -> int:
+        """Take a set off the lists, so that no later search finds it."""
+        self.waiting.remove(number)
+        for entry in self._lists_of[number]:
+            del entry.sets[bisect_left(entry.sets, number)]
+        return number
+
+    def partners(self, query: int) -> list[tuple[int, float]]:
+        """The waiting sets that are similar to a withdrawn one, each with its similarity."""
+        size, (shared, total) = self._sizes[query], self._similarity.as_integer_ratio()
+        required = max(-(-shared * size // total), -(-shared * (size + self._smallest) // (shared + total)))
+        return [
+            (found, overlap / union)
+            for found, overlap in divide_skip(self._lists_of[query], required)
+            if total * overlap >= shared * (union := size + self._sizes[found] - overlap)
+        ]
+
+
 def spanning_links(payloads: list[bytes], similarity: Fraction) -> Iterator[tuple[int, int]]:
     """Links that connect all sets (packed 64-bit elements) with a Jaccard ``similarity`` or more.
 
     A set leaves the lists when it is first reached and is then searched for in its turn, so a group of near
     copies yields one link per member.
     """
-    sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
-    sizes = [len(elements) for elements in sets]
-    lists_of, waiting, smallest = _inverted_lists(sets), set(range(len(sets))), min(sizes)
-    shared, total = similarity.as_integer_ratio()
-
-    def withdraw(number: int) -> int:
-        waiting.remove(number)
-        for entry in lists_of[number]:
-            del entry.sets[bisect_left(entry.sets, number)]
-        return number
-
-    for seed in range(len(sets)):
-        reached = [withdraw(seed)] if seed in waiting else []
-        while reached and waiting:
-            size = sizes[query := reached.pop()]
-            required = max(-(-shared * size // total), -(-shared * (size + smallest) // (shared + total)))
-            for found, overlap in list(divide_skip(lists_of[query], required)):
-                if total * overlap >= shared * (size + sizes[found] - overlap):
-                    reached.append(withdraw(found))
-                    yield query, found
+    index = _Index(payloads, similarity)
+    for seed in range(len(payloads)):
+        reached = [index.withdraw(seed)] if seed in index.waiting else []
+        while reached and index.waiting:
+            query = reached.pop()
+            for found, _ in index.partners(query):
+                reached.append(index.withdraw(found))
+                yield query, found
+
+
+def scored_links(payloads: list[bytes], similarity: Fraction) -> Iterator[tuple[int, int, float]]:
+    """Every two sets with a Jaccard ``similarity`` or more, once, and their similarity."""
+    index = _Index(payloads, similarity)
+    for query in range(len(payloads)):
+        for found, score in index.partners(index.withdraw(query)):
+            yield query, found, score
 
 
 def _inverted_lists(sets: list[np.ndarray]) -> list[list[InvertedList]]:

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm import arrays
-from hazeline.llm.blocks import group_leaders
+from hazeline.llm.blocks import group_leaders, scored_pairs
 from hazeline.llm.corpus import ROW_KEY_TYPE, digest, row_key, whole_text, without
-from hazeline.llm.divide_skip import spanning_links
+from hazeline.llm.divide_skip import scored_links, spanning_links
 from hazeline.sources.workspace import materialize
 
 # To prove a document unlinked, this many times the shingles that it may lack are looked up first.
 _SCREEN_MARGIN = Fraction(5, 3)
 
 
+class SimilarPairs(NamedTuple):
+    """A join result in which documents with equal sets form one class, named by its smallest id.
+
+    ``members`` has one row per input row: ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of
+    other rows that it is similar to. ``pairs`` has each two similar classes once: ``class_a``, ``class_b`` and their
+    ``similarity``. A class that has only null ids is null, and comes second in a pair.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, chunk_members: int = 1024
 ) -> DataFrame:
@@ -39,33 +52,68 @@ def similar_groups(
     Returns one row per input row, repeated rows included: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id in the row's group, which is null only if the group has none.
     """
-    if shingle_words < 1 or not 0 < similarity <= 1:
-        raise ValueError("shingle_words must be positive and similarity in (0, 1]")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    texts = docs.select(row_key(), whole_text())
-    outline = partial(_outlines, size=shingle_words, share=_SCREEN_MARGIN * (1 - threshold))
-    outlines = materialize(texts.mapInArrow(outline, f"key {ROW_KEY_TYPE}, size bigint, screened array<bigint>"))
-
-    linkable = texts.join(materialize(_unlinked(outlines, threshold)), "key", "left_anti")
-    packed = linkable.mapInArrow(partial(_packed_sets, size=shingle_words), f"key {ROW_KEY_TYPE}, payload binary")
-    candidates = materialize(packed.withColumn("content", digest("payload")))
-    distinct = candidates.groupBy("content").agg(F.min("key.doc_id").alias("rank"), F.first("payload").alias("payload"))
-    sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-
+    outlines, candidates, sets = _distinct_sets(docs, shingle_words, threshold)
     search = partial(spanning_links, similarity=threshold)
     leaders = group_leaders(_blocks(sets, threshold), sets, search, chunk_members)
     labels = sets.join(leaders, "node", "left").select("content", F.coalesce("leader", "rank").alias("leader"))
-    labelled = outlines.join(candidates.select("key", "content").distinct().join(labels, "content"), "key", "left")
+    labelled = outlines.join(candidates.distinct().join(labels, "content"), "key", "left")
     component = F.coalesce("leader", "key.doc_id").alias("component_id")
     return labelled.select("key.doc_id", F.col("size").alias("n_shingles"), component)
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, chunk_members: int = 1024
+) -> SimilarPairs:
+    """The links behind :func:`similar_groups`, which treats words, nulls and ties in the same way.
+
+    Copies are never expanded. Different texts keep every link, so the result itself is large where many of them
+    are all alike; deduplication needs only the groups.
+    """
+    threshold = Fraction(similarity).limit_denominator(10**6)
+    outlines, candidates, sets = _distinct_sets(docs, shingle_words, threshold)
+    search = partial(scored_links, similarity=threshold)
+    links = materialize(scored_pairs(_blocks(sets, threshold), sets, search, chunk_members))
+    classes = materialize(sets.drop("payload").join(candidates.groupBy("content").count(), "content"))
+
+    ends = links.select("a", "b").union(links.select("b", "a")).toDF("node", "partner")
+    partners = ends.join(classes.select(F.col("node").alias("partner"), "count"), "partner")
+    reached = materialize(partners.groupBy("node").agg(F.sum("count").alias("reached")))
+    labels = materialize(classes.join(reached, "node", "left"))
+    members = outlines.join(candidates.distinct().join(labels, "content"), "key", "left").select(
+        "key.doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("rank", "key.doc_id").alias("class_id"),
+        (F.zeroifnull(F.col("count") - 1) + F.zeroifnull("reached")).alias("n_links"),
+    )
+    names = classes.select("node", F.struct(F.col("rank").isNull().alias("unnamed"), "rank"))
+    named = links.join(names.toDF("a", "one"), "a").join(names.toDF("b", "other"), "b")
+    pairs = named.select(F.least("one", "other")["rank"], F.greatest("one", "other")["rank"], "score")
+    return SimilarPairs(members, pairs.toDF("class_a", "class_b", "similarity"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without the ids that are linked to a smaller one. A null id counts as the largest."""
     groups = similar_groups(docs, shingle_words, similarity)
     return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _distinct_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's outline, the ``content`` of each row that may have a partner, and one set per such content."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingle_words must be positive and similarity in (0, 1]")
+    texts = docs.select(row_key(), whole_text())
+    outline = partial(_outlines, size=shingle_words, share=_SCREEN_MARGIN * (1 - threshold))
+    outlines = materialize(texts.mapInArrow(outline, f"key {ROW_KEY_TYPE}, size bigint, screened array<bigint>"))
+
+    linkable = texts.join(materialize(_unlinked(outlines, threshold)), "key", "left_anti")
+    packed = linkable.mapInArrow(partial(_packed_sets, size=shingle_words), f"key {ROW_KEY_TYPE}, payload binary")
+    candidates = materialize(packed.withColumn("content", digest("payload")))
+    distinct = candidates.groupBy("content").agg(F.min("key.doc_id").alias("rank"), F.first("payload").alias("payload"))
+    sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return outlines, candidates.select("key", "content"), sets
+
+
 def _required_overlap(threshold: Fraction) -> Column:
     shared, total = threshold.as_integer_ratio()
     return F.expr(f"(size * {shared} + {total - 1}) div {total}")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hazeline.llm import queries
 from hazeline.llm.corpus import read_table
 from hazeline.llm.divide_skip import InvertedList, divide_skip, merge_skip
-from hazeline.llm.jaccard import drop_near_duplicates, similar_groups
+from hazeline.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm.corpora import documents, groups_of, in_any_order, odd_rows, prose, sample_folder, substituted
 
 
@@ -55,6 +55,29 @@ def test_chains_crowds_and_odd_rows_match_brute_force(large_data_session, chunk_
     assert in_any_order(result.collect()) == in_any_order(brute_force(rows, 5, 80))
 
 
+@pytest.mark.parametrize("chunk_members", [1024, 8])
+def test_pairs_and_link_counts_match_brute_force(large_data_session, chunk_members):
+    draw, base = random.Random(2), prose(2, 150)
+    texts = [substituted(base, draw.sample(range(150), draw.randint(0, 4)), n) for n in range(50)]
+    rows = [*enumerate(texts), *odd_rows(), (None, substituted(base, [0]))]
+    words = [(text or "").encode().lower().split() for _, text in rows]
+    sets = [frozenset(tuple(text[at : at + 5]) for at in range(max(len(text) - 4, bool(text)))) for text in words]
+    names = {shingles: row[0] for row, shingles in reversed(list(zip(rows, sets))) if shingles}
+
+    def similar(a, b):
+        return bool(a) and 5 * len(a & b) >= 4 * len(a | b)
+
+    ordered = sorted(names, key=lambda shingles: (names[shingles] is None, names[shingles] or 0))
+    result = similar_pairs(documents(large_data_session, rows), chunk_members=chunk_members)
+    assert in_any_order(result.pairs.collect()) == in_any_order(
+        (names[a], names[b], len(a & b) / len(a | b)) for a, b in combinations(ordered, 2) if similar(a, b)
+    )
+    assert in_any_order(result.members.collect()) == in_any_order(
+        (doc_id, len(own), names.get(own, doc_id), sum(similar(own, other) for other in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    )
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(4, 200)
     docs = documents(spark, [(3, text), (2, substituted(text, [7])), (None, text), (4, prose(5, 9)), (5, ""), (6, "")])
@@ -63,6 +86,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_groups(documents(spark, [])).collect() == []
+    assert [part.collect() for part in similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_the_query_matches_brute_force(spark):
