@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.catalog import all_queries
 from hazeline.dashboard.refresh import Dashboard
+from hazeline.dashboard.served import served_panels
 from hazeline.ingest import responses
 from hazeline.plans.pipeline import run_pipeline
 from hazeline.schema import ALERTS, CITIES, LIMITS, READINGS
 from hazeline.session import build_session
+from hazeline.sources.database import JdbcWarehouse
 from hazeline.sources.dataset import RESPONSE_LOG_SCHEMA, ROSTER_SCHEMA, Dataset
 from hazeline.sources.table import Table
 from hazeline.sources.topic import BATCH_BYTES, BATCH_MESSAGES, FolderTopic, KafkaTopic, Topic
-from hazeline.sources.warehouse import FactLogs, JdbcWarehouse, ParquetWarehouse, Warehouse
+from hazeline.sources.warehouse import FactLogs, ParquetWarehouse, Warehouse
 from hazeline.sources.workspace import workspace
 from hazeline.streaming import alerts, readings, spells
 from hazeline.streaming.ingest import Ingest
-from hazeline.warehouse import cities, history, quarantine, setup, sharing
+from hazeline.warehouse import cities, history, quarantine, serving, setup, sharing
 from hazeline.warehouse.rollups import Retention
 
 log = logging.getLogger(__name__)
@@ -65,8 +67,14 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """load existing history into a warehouse folder, under its constraints"""
-    setup.initialise(ParquetWarehouse(spark, args.warehouse), Dataset(spark, args.history))
+    """load existing history into a warehouse, under its constraints"""
+    warehouse, given = _warehouse(spark, args.warehouse), Dataset(spark, args.history)
+    if isinstance(warehouse, JdbcWarehouse):
+        refused = args.refused or workspace(spark, "load-refused")
+        serving.load_database(warehouse, given, refused)
+        log.info("refused rows are in %s", refused)
+    else:
+        setup.initialise(warehouse, given)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
@@ -120,14 +128,19 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """write the dashboard's panels, from the mirror if one is given"""
-    panels = Dashboard(spark, args.out)
+    board = Dashboard(spark, args.out)
     while True:
-        panels.refresh(_warehouse(spark, args.warehouse), args.mirror and _warehouse(spark, args.mirror))
+        board.refresh(_warehouse(spark, args.warehouse), args.mirror and _warehouse(spark, args.mirror))
         if args.once:
             return
         time.sleep(args.every)
 
 
+def panels(spark: SparkSession, args: Namespace) -> None:
+    """ask a loaded database for the city cards and the newest readings and alerts"""
+    _deliver(served_panels(_database(spark, args.database)), args.out)
+
+
 def pipeline(spark: SparkSession, args: Namespace) -> None:
     """publish a response log, ingest it and show each city's current air"""
     topic, warehouse = _topic(spark, args), _warehouse(spark, args.warehouse)
@@ -158,8 +171,9 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """append the readings and alerts that a mirror missed"""
+    """append the cities, readings and alerts that a mirror missed"""
     primary, mirror = _warehouse(spark, args.warehouse), _warehouse(spark, args.mirror)
+    sharing.copy_new_cities(primary, mirror)
     for spec in (READINGS, ALERTS):
         found = history.catch_up(primary.read(spec), mirror, spec)
         missing, surplus = found.groupBy().sum("missing_rows", "surplus_rows").fillna(0).first()
@@ -185,9 +199,12 @@ def folders(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """run a named query on a warehouse folder or a folder of Parquet tables"""
-    result = all_queries()[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    _deliver(all_queries()[args.name](spark, args.data), args.out)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 
@@ -212,7 +229,7 @@ def _parser() -> ArgumentParser:
         return options
 
     command(init, "warehouse")
-    command(load, "warehouse", "history")
+    command(load, "warehouse", "history").add_argument("--refused", help="where to keep what a database would refuse")
     options = command(seed, "warehouse")
     options.add_argument("--roster", help="Parquet roster; default: five starter cities")
     options.add_argument("--refused", help="where to keep rejected lines")
@@ -226,6 +243,7 @@ def _parser() -> ArgumentParser:
     command(view, "topic", "warehouse", "home", repeats=True).add_argument("name", choices=VIEWS)
     command(watch, "fact-logs", "home", repeats=True).add_argument("name", choices=FACT_VIEWS)
     command(dashboard, "warehouse", "out", repeats=True).add_argument("--mirror", metavar="WAREHOUSE")
+    command(panels, "database").add_argument("--out", help="a new folder for the rows; default: show the first")
     command(pipeline, "responses", "topic", "warehouse", "home")
     command(compact, "warehouse").add_argument("--day", action="append", help="YYYY-MM-DD; default: all days")
     command(merge_files, "table").add_argument("--partition", action="append", help="such as a day; default: all")
@@ -246,10 +264,12 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, place: str) -> Warehouse:
-    if not place.startswith("jdbc:"):
-        return ParquetWarehouse(spark, place)
+    return _database(spark, place) if place.startswith("jdbc:") else ParquetWarehouse(spark, place)
+
+
+def _database(spark: SparkSession, url: str) -> JdbcWarehouse:
     login = {key: os.environ.get(f"HAZELINE_DB_{key.upper()}") for key in ("user", "password")}
-    return JdbcWarehouse(spark, place, {key: value for key, value in login.items() if value})
+    return JdbcWarehouse(spark, url, {key: value for key, value in login.items() if value})
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:

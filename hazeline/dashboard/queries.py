@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from hazeline.dashboard import panels
 from hazeline.dashboard.refresh import Dashboard
+from hazeline.dashboard.served import served_panels
 from hazeline.schema import READINGS
+from hazeline.sources.database import JdbcWarehouse, embedded_database_url
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.workspace import workspace
+from hazeline.warehouse.serving import load_database
 
 
 def city_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return dashboard.summary().select(F.lit(store).alias("store"), "*")
 
     return refreshed("primary", None).unionByName(refreshed("mirror", data.mirror(READINGS)))
+
+
+def database_dashboard(spark: SparkSession, data_dir: str, database: JdbcWarehouse | None = None) -> DataFrame:
+    """Load a ``database``, by default an embedded one, and let it answer the cards and the newest rows."""
+    home = workspace(spark, "serving")
+    database = database or JdbcWarehouse(spark, embedded_database_url(spark, home))
+    load_database(database, Dataset(spark, data_dir), home)
+    return served_panels(database)

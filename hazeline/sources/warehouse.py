@@ -1,18 +1,15 @@
-"""The star schema at rest: in Parquet, or in a relational database reached through JDBC."""
+"""The star schema at rest, and its stores in Parquet."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.time import utc_day
 from hazeline.schema import QUARANTINE, STAR, TableSpec
-from hazeline.sources.table import PART, Batch, Table, in_schema, no_rows
+from hazeline.sources.table import PART, Batch, Table, in_schema
 from hazeline.sources.topic import BATCH_BYTES, FolderLog
-from hazeline.sources.workspace import is_local, materialize, short_lived_stages
 
 
 class Store(Protocol):
@@ -87,71 +84,3 @@ class FactLogs:
         new = in_schema(rows, spec.ddl).join(log.read(start=log.end() - 1), spec.key, "left_anti")
         if not new.isEmpty():
             log.append(new)
-
-
-@dataclass(frozen=True)
-class JdbcWarehouse:
-    """The tables in the database at ``url``, used through at most ``connections`` connections at a time.
-
-    Instants are kept as microseconds since the epoch, in columns ending in ``_micros``. JDBC passes a
-    ``TIMESTAMP`` through each machine's local time, which loses an hour whenever the clocks go back.
-    """
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    def create(self) -> None:
-        for spec in (*STAR, QUARANTINE):
-            self._create(spec)
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Rows are told apart by key, since a task lost just after its commit inserts its rows again."""
-        rows = self._scan(spec, *self._key_range(spec)).dropDuplicates([spec.key])
-        if spec.time_column:
-            rows = rows.withColumn(spec.time_column, F.timestamp_micros(f"{spec.time_column}_micros"))
-        return rows.select(*(column.name for column in spec.fields + spec.lineage))
-
-    @short_lived_stages()
-    def append(self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert the rows whose key is not stored yet, which also completes a half-written batch."""
-        self._create(spec)
-        low, high = self._key_range(spec)
-        if low is not None:
-            overlap = rows.where(F.col(spec.key).between(low, high)).agg(F.min(spec.key), F.max(spec.key)).first()
-            if overlap[0] is not None:
-                rows = materialize(rows.join(self._scan(spec, *overlap), spec.key, "left_anti"))
-        self._save(spec, rows, "append")
-
-    def _create(self, spec: TableSpec) -> None:
-        self._save(spec, no_rows(self.spark, spec.ddl), "ignore")
-
-    def _save(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
-        rows = in_schema(rows, spec.ddl)
-        if spec.time_column:
-            rows = rows.withColumn(f"{spec.time_column}_micros", F.unix_micros(spec.time_column))
-            rows = rows.drop(spec.time_column)
-        writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
-        writer.jdbc(self.url, spec.name, mode, dict(self.properties))
-
-    def _key_range(self, spec: TableSpec) -> tuple[int | None, int | None]:
-        bounds = f'(SELECT MIN("{spec.key}") AS low, MAX("{spec.key}") AS high FROM {spec.name}) bounds'
-        return tuple(self.spark.read.jdbc(self.url, bounds, properties=dict(self.properties)).first())
-
-    def _scan(self, spec: TableSpec, low: int | None, high: int | None) -> DataFrame:
-        """The rows with keys from ``low`` to ``high``, read in parallel ranges."""
-        reader = self.spark.read.option("fetchsize", 10_000)
-        ranges = (spec.key, low or 0, high or 0, self.connections)
-        rows = reader.jdbc(self.url, spec.name, *ranges, properties=dict(self.properties))
-        return rows.where(F.col(spec.key).between(low, high))
-
-
-def embedded_database_url(spark: SparkSession, folder: str) -> str:
-    """A Derby database in ``folder`` that runs inside this process, for trials without a database server."""
-    if not is_local(spark):
-        raise ValueError("executors cannot see an embedded database; pass the JDBC URL of a shared one")
-    home = urlparse(folder).path
-    # Derby would otherwise leave its log in the current directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:{home}/database;create=true"

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hazeline.functions.time import utc_day
 from hazeline.ingest.messages import city_readings
 from hazeline.schema import ALERTS, CITIES, READINGS, TableSpec
+from hazeline.sources.database import JdbcWarehouse, embedded_database_url
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.replay import slices
 from hazeline.sources.table import Batch, Table
-from hazeline.sources.warehouse import JdbcWarehouse, ParquetWarehouse, embedded_database_url
+from hazeline.sources.warehouse import ParquetWarehouse
 from hazeline.sources.workspace import workspace
-from hazeline.warehouse import cities, constraints, history, setup, sharing
+from hazeline.warehouse import cities, constraints, history, serving, setup, sharing
 from hazeline.warehouse.rollups import DailyRollup, Retention
 
 
@@ -106,11 +107,20 @@ def export_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_round_trip(spark: SparkSession, data_dir: str, database: JdbcWarehouse | None = None) -> DataFrame:
     """Copy the star schema to a relational ``database``, by default an embedded one, and total it from there."""
-    database = database or JdbcWarehouse(spark, embedded_database_url(spark, workspace(spark, "serving")))
+    database = database or JdbcWarehouse(spark, embedded_database_url(spark, workspace(spark, "serving")), strict=False)
     sharing.copy_star(Dataset(spark, data_dir), database)
     return sharing.city_totals(database)
 
 
+def database_schema(spark: SparkSession, data_dir: str, database: JdbcWarehouse | None = None) -> DataFrame:
+    """Load a ``database``, by default an embedded one, under its own constraints, do so again, and describe it."""
+    home = workspace(spark, "serving")
+    database = database or JdbcWarehouse(spark, embedded_database_url(spark, home))
+    for _ in range(2):
+        serving.load_database(database, Dataset(spark, data_dir), home)
+    return serving.describe_database(database)
+
+
 def _caught_up(data: Dataset, spec: TableSpec) -> DataFrame:
     mirror = _working_copy(data.mirror(spec), spec)
     found = history.catch_up(data.read(spec), mirror, spec)

@@ -5,6 +5,7 @@ import json
 from hazeline.cli import main
 from hazeline.dashboard.refresh import Dashboard
 from hazeline.schema import READINGS
+from hazeline.sources.database import embedded_database_url
 from hazeline.sources.dataset import RESPONSE_LOG_SCHEMA
 from hazeline.sources.warehouse import ParquetWarehouse
 from hazeline.streaming.spells import AlertIncidents
@@ -37,6 +38,12 @@ def test_from_an_empty_warehouse_to_dashboard_export_and_archive(spark, tmp_path
     assert values(panels.panel("cards"), "city_name", "aqi_label") == [("London", "Moderate")]
     assert values(panels.panel("recent_alerts"), "threshold") == [25, 25]
 
+    database = embedded_database_url(spark, str(tmp_path))
+    run(f"init --warehouse {database}")
+    run("catch-up --warehouse {0}/main --mirror " + database)
+    run("panels --out {0}/served --database " + database)
+    assert values(spark.read.parquet(f"{tmp_path}/served"), "city_name") == ["London"] * 5
+
     run("compact --warehouse {0}/main")
     run("export --warehouse {0}/main --out {0}/open")
     assert values(read_csv_export(spark, f"{tmp_path}/open"), "country", "pm25") == [("GB", 30)]

@@ -10,13 +10,15 @@ from hazeline.plans.drills import stop_between_writes, unwritable_warehouse
 from hazeline.plans.pipeline import city_status
 from hazeline.plans.queries import ingest_restart
 from hazeline.schema import ALERTS, CITIES, QUARANTINE, READINGS
+from hazeline.sources.database import JdbcWarehouse, embedded_database_url
 from hazeline.sources.topic import FolderTopic
-from hazeline.sources.warehouse import JdbcWarehouse, ParquetWarehouse, embedded_database_url
+from hazeline.sources.warehouse import ParquetWarehouse
 from hazeline.streaming import queries
 from hazeline.streaming.ingest import Ingest
 from hazeline.warehouse import quarantine
 from hazeline.warehouse.history import catch_up
 from tests.comparison import assert_matches_definition
+from hazeline.warehouse.sharing import copy_new_cities
 from tests.rows import cities, messages, readings, values
 
 SMOKY = {"pm25": 80, "aqi": 5}
@@ -175,9 +177,10 @@ def test_a_failing_primary_ends_the_run_before_any_mirror(spark, topic, warehous
     assert offsets(mirror) == offsets(warehouse) == [[1], [1, 1], []]
 
 
-def test_a_failing_mirror_is_logged_and_a_database_mirror_still_served(spark, topic, run, tmp_path, caplog):
+def test_a_failing_mirror_is_logged_and_a_database_mirror_still_served(spark, topic, warehouse, run, tmp_path, caplog):
     database = JdbcWarehouse(spark, embedded_database_url(spark, str(tmp_path)))
     database.create()
+    copy_new_cities(warehouse, database)
     topic.append(messages(spark, SMOKY))
     run(mirrors={"broken": unwritable_warehouse(spark, f"{tmp_path}/broken"), "database": database})
     assert "mirror broken refused fact_alerts" in caplog.text

@@ -10,9 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hazeline.schema import READINGS
+from hazeline.sources.database import JdbcWarehouse, embedded_database_url
 from hazeline.sources.replay import slices
 from hazeline.sources.table import Batch, ConcurrentChange, Table
-from hazeline.sources.warehouse import FactLogs, JdbcWarehouse, embedded_database_url
+from hazeline.sources.warehouse import FactLogs
 from hazeline.sources.workspace import materialize, shared_root, short_lived_stages
 from tests.rows import readings, values
 
@@ -122,7 +123,7 @@ def test_the_database_completes_a_half_written_batch_and_keeps_ambiguous_hours(s
     # Both are 01:30 on the machine's clock, on the night it goes back.
     times = [datetime(2024, 11, 3, hour, 30, 0, 1, timezone.utc) for hour in (5, 6)]
     batch = readings(spark, *({"ts": ts} for ts in times))
-    database = JdbcWarehouse(spark, embedded_database_url(spark, str(tmp_path)))
+    database = JdbcWarehouse(spark, embedded_database_url(spark, str(tmp_path)), strict=False)
     for rows in (batch.where("record_id = 1"), batch, batch):
         database.create()
         database.append(READINGS, rows)
