@@ -30,6 +30,15 @@ def substituted(text: str, places: Iterable[int], tag: object = "") -> str:
     return " ".join(words)
 
 
+def reworded(text: str, edits: int, seed: int) -> str:
+    """``text`` with made-up edits: words inserted, deleted and replaced in turn, at random places."""
+    draw, words = random.Random(seed), text.split(" ")
+    for turn, place in enumerate(sorted(draw.sample(range(len(words)), edits), reverse=True), seed):
+        new = prose(draw.getrandbits(64), 1)
+        words[place : place + 1] = ([new, words[place]], [], [new])[turn % 3]
+    return " ".join(words)
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, wordless and very long texts, a null id, a repeated row and an id with two texts."""
     texts = [None, "", " \t\r\n\n", "?!", "one", "İstanbul ΟΔΟΣ 😀 é\x00", prose(901, 50_000), "z" * 5000]
