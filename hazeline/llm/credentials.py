@@ -1,7 +1,7 @@
 """Finding secrets, and credentials that come in several parts, with built-in functions only.
 
 Some strings are findings by themselves. Others, such as a user name, a host or a 40-character key, are common in
-harmless text. They are reported only when an interval join finds a complementary part close by in the same
+harmless text. They are reported only when a complementary part lies anywhere in the same
 *scope*: a stretch of text without a blank line or a ``[section]`` header.
 """
 
@@ -53,8 +53,8 @@ _CONTEXT_PATTERNS = (
 )
 
 
-def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
-    """Find secrets, and the weak parts that lie within ``reach`` characters of a complementary part.
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
+    """Find secrets, and the weak parts with a complement in their scope: at any distance, unless ``reach`` sets one.
 
     Matches are leftmost and do not overlap within one pattern. The strong kinds are always reported: ``assign``,
     a password or token with its name; ``access``, a cloud access key id; and ``hex``, a long hexadecimal run.
@@ -63,14 +63,14 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     ``end``, in code points from 0), ordered by start and then as in ``KINDS``. Null and empty texts have none.
     A span's ``value_start`` is where the part to redact begins, which for an assignment is after the name.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("reach must be positive")
     parts = materialize(_parts(docs.select(row_key(), whole_text())))
     strong = parts.where(F.col("kind").isin(*STRONG_KINDS))
     weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).join(strong, ["key", "value_start", "end"], "left_anti")
     order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     ranked = F.struct("start", order, F.struct("kind", "start", "end", "value_start").alias("span"))
-    reported = strong.unionByName(_corroborated(weak, parts, reach))
+    reported = strong.unionByName(_corroborated(weak, parts) if reach is None else _within_reach(weak, parts, reach))
     found = reported.groupBy("key").agg(F.sort_array(F.collect_set(ranked))["span"].alias("spans"))
     scanned = docs.select(row_key()).join(found, "key", "left")
     return scanned.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -109,7 +109,19 @@ def _matches(pattern: Pattern, number: int) -> Column:
     )
 
 
-def _corroborated(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
+def _corroborated(weak: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``weak`` parts with a complement in their scope that is not the same piece of text.
+
+    If any part of a kind lies wholly before or after a weak one, so does the first to end or the last to start.
+    """
+    extremes = F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    own, other = weak.alias("own"), parts.groupBy("key", "scope", "kind").agg(*extremes).alias("other")
+    together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("key", "scope")]
+    apart = (F.col("first_end") <= F.col("own.start")) | (F.col("last_start") >= F.col("own.end"))
+    return own.join(other, [*together, apart, _complementary()], "left_semi")
+
+
+def _within_reach(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     """The ``weak`` parts with a complement nearby that is not the same piece of text, possibly more than once.
 
     Intervals meet in bins as wide as the reach, so a part is held against a bounded number of others.
@@ -122,5 +134,9 @@ def _corroborated(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     own, other = weak.withColumn("bin", bins(reach)).alias("own"), parts.withColumn("bin", bins(0)).alias("other")
     together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("key", "scope", "bin")]
     gap = F.greatest(F.col("own.start") - F.col("other.end"), F.col("other.start") - F.col("own.end"))
+    return own.join(other, [*together, gap.between(0, reach), _complementary()], "left_semi").drop("bin")
+
+
+def _complementary() -> Column:
     pairings = ((F.col("own.kind") == kind) & F.col("other.kind").isin(*needs) for kind, needs in COMPLEMENTS.items())
-    return own.join(other, [*together, gap.between(0, reach), any_of(pairings)], "left_semi").drop("bin")
+    return any_of(pairings)

@@ -65,5 +65,16 @@ def test_parts_link_only_within_reach_and_scope(spark):
     assert list(map(len, findings(spark, texts, reach=20))) == list(gaps.values()) * 7
 
 
+def test_parts_link_at_any_distance_within_their_scope(spark):
+    tokens = ["madeUpToken/" * repeats for repeats in (60, 5000)]
+    blocks = [f"[default]\naws_access_key_id = {ACCESS}\naws_session_token = {token}" for token in tokens]
+    cases = {f"{KEY}{' ' * 9000}{ACCESS}": [("secret", KEY), ("access", ACCESS)], f"user={'MadeUpName' * 4}": []}
+    for block, token in zip(blocks, tokens):
+        strong = [("access", ACCESS), ("assign", token)]
+        cases[f"{block}\naws_secret_access_key = {KEY}"] = [*strong, ("secret", KEY)]
+        cases[f"{block}\n[other]\naws_secret_access_key = {KEY}"] = strong
+    assert findings(spark, list(cases)) == list(cases.values())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
