@@ -5,6 +5,7 @@ joined, and the words around each hit are compared. A Bloom filter of the benchm
 bounded, keeps nearly all training hashes out of the join.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,12 +24,15 @@ _FILTER_BITS_PER_SEED = 128
 _MOST_FILTER_BITS = 1 << 27
 _PROBE_SHIFTS = (0, 18, 36)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is ``window`` consecutive words of an item, of which at most ``substitutions`` were replaced.
 
-    An item shorter than the window must occur whole and unchanged, and counts only from ``min_words`` words.
+    An item shorter than the window must occur whole, with at most one of those substitutions. It counts only from
+    ``min_words`` words; :func:`unsearched_items` lists the others.
     """
 
     window: int = 13
@@ -49,17 +53,25 @@ class OverlapRule:
         """Each mask is two blocks with so many ignored words between: by default ######, ###---###, ###------###."""
         return range(0, (self.substitutions + 1) * self.block, self.block)
 
+    @property
+    def half(self) -> int:
+        """The shorter seed of items under three blocks. Each starts with two such runs, so one is always intact."""
+        return self.min_words // 2
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - 2 * self.block
+        return max(self.window - 2 * self.block, self.half)
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Word ranges (``start``, exclusive ``end``) that cover every overlap of a row's ``key`` with an ``item_id``.
 
     Words are compared regardless of case and ASCII punctuation. Null texts have no words. Ranges may repeat.
+    The number of items that are too short to search is logged as a warning.
     """
+    if too_short := unsearched_items(benchmark, rule).count():
+        log.warning("Benchmark items not searched, as they have under %d words: %d", rule.min_words, too_short)
     seed_columns = "seed bigint, place bigint, words bigint, context array<bigint>"
     items = benchmark.select(F.col("item_id").cast("bigint").alias("key"), whole_text())
     hashed = items.mapInArrow(partial(_seeds, rule=rule), f"key bigint, {seed_columns}")
@@ -101,6 +113,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return without(docs, overlaps(docs, benchmark, rule).select("key.doc_id").distinct())
 
 
+def unsearched_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``item_id`` and number of ``words`` of each item that is too short to tell a leak from chance."""
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text())
+    return items.mapInArrow(_word_counts, "item_id bigint, words bigint").where(F.col("words") < rule.min_words)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "text"):
+        yield pa.record_batch({"item_id": batch["item_id"], "words": arrays.plain_words(batch["text"]).counts})
+
+
 def _bloom_filter(tests: DataFrame) -> np.ndarray:
     """A bit table, as 64-bit numbers, in which the probes of every ``seed`` are set."""
     bits = min(1 << (_FILTER_BITS_PER_SEED * (tests.count() + 1)).bit_length(), _MOST_FILTER_BITS)
@@ -122,19 +145,31 @@ def _may_match(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return places
 
 
+def _mask_hashes(hashes: np.ndarray, rule: OverlapRule) -> Iterator[tuple[np.ndarray, int, bool]]:
+    """For each mask, its hash at every word, the number of words it spans, and whether it is the shorter seed."""
+    blocks = arrays.gram_hashes(hashes, rule.block)
+    for gap in rule.gaps:
+        shift = rule.block + gap
+        seeds = blocks[:-shift] * (arrays.GOLDEN + np.uint64(2 * gap)) + blocks[shift:]
+        yield seeds.view(np.int64), shift + rule.block, False
+    yield arrays.gram_hashes(hashes, rule.half).view(np.int64), rule.half, True
+
+
 def _seeds(
     batches: Iterator[pa.RecordBatch], rule: OverlapRule, bloom: np.ndarray | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Each mask's hash at each ``place``, with the word hashes around it as ``context``; zero is outside the text."""
+    """Each mask's hash at each ``place``, with the word hashes around it as ``context``; zero is outside the text.
+
+    Texts without a ``bloom`` filter are benchmark items, which get the shorter seed only if they need it.
+    """
     for batch in arrays.slices(batches, "text"):
         words = arrays.plain_words(batch["text"])
-        blocks = arrays.gram_hashes(words.hashes, rule.block)
-        for gap in rule.gaps:
-            shift = rule.block + gap
-            seeds = (blocks[:-shift] * (arrays.GOLDEN + np.uint64(2 * gap)) + blocks[shift:]).view(np.int64)
+        for seeds, span, shorter in _mask_hashes(words.hashes, rule):
             places = np.arange(len(seeds)) if bloom is None else _may_match(seeds, bloom)
             rows = np.searchsorted(words.offsets, places, "right") - 1
-            fits = places + shift + rule.block <= words.offsets[rows + 1]
+            fits = places + span <= words.offsets[rows + 1]
+            if shorter and bloom is None:
+                fits &= words.counts[rows] < 3 * rule.block
             if not fits.any():
                 continue
             places, rows = places[fits], rows[fits]
@@ -162,7 +197,7 @@ def _verified(batches: Iterator[pa.RecordBatch], rule: OverlapRule) -> Iterator[
         costs = np.where((found == 0) | (expected == 0), rule.window, found != expected)
         running = np.pad(costs.cumsum(axis=1), ((0, 0), (1, 0)))
         differences = np.take_along_axis(running, starts + window[:, None], axis=1) - running[:, starts]
-        close = differences <= np.where(window == rule.window, rule.substitutions, 0)[:, None]
+        close = differences <= np.where(window == rule.window, rule.substitutions, min(rule.substitutions, 1))[:, None]
         place = batch["place"].to_numpy()
         ranges = {
             "key": batch["key"],

@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from hazeline.llm.contamination import OverlapRule, drop_contaminated, report
+from hazeline.llm.contamination import OverlapRule, drop_contaminated, report, unsearched_items
 from tests.llm.corpora import documents, frame, in_any_order, odd_rows, prose, substituted
 
 
@@ -17,7 +17,7 @@ def brute_force(rows, items, rule):
         words, found, covered = text.split(), set(), set()
         for item_id, item in ((item_id, item.split()) for item_id, item in items):
             size = min(len(item), rule.window)
-            allowed = rule.substitutions if size == rule.window else 0 if size >= rule.min_words else -1
+            allowed = rule.substitutions if size == rule.window else 1 if size >= rule.min_words else -1
             for at in range(len(words) - size + 1):
                 for start in range(len(item) - size + 1):
                     if sum(a != b for a, b in zip(words[at : at + size], item[start:])) <= allowed:
@@ -35,6 +35,23 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
     assert {(*row.item_ids, row.leaked_words) for row in flagged} == {(7, 13)}
 
 
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(window=9, substitutions=1)])
+def test_any_one_substitution_in_a_short_item_is_found_and_no_two(spark, rule):
+    items = {size: prose(size, size) for size in range(rule.min_words, rule.window)}
+    changes = [(size, places) for size in items for count in range(3) for places in combinations(range(size), count)]
+    rows = [(n, f"before {substituted(items[size], places)} after") for n, (size, places) in enumerate(changes)]
+    flagged = report(documents(spark, rows), benchmark(spark, list(items.items())), rule).where("contaminated")
+    expected = [(n, True, [size], size) for n, (size, places) in enumerate(changes) if len(places) <= 1]
+    assert in_any_order(flagged.collect()) == in_any_order(expected)
+
+
+def test_items_too_short_to_search_are_reported(spark, caplog):
+    items = benchmark(spark, [(1, prose(1, 8)), (2, prose(2, 7)), (3, "one"), (None, None)])
+    assert in_any_order(unsearched_items(items).collect()) == [(2, 7), (3, 1), (None, 0)]
+    drop_contaminated(documents(spark, []), items)
+    assert "under 8 words: 3" in caplog.text
+
+
 @pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(window=10, substitutions=1, min_words=7)])
 def test_texts_of_few_distinct_words_match_brute_force(large_data_session, rule):
     draw = random.Random(2)
