@@ -59,13 +59,14 @@ def merge_runs(
     totals: Mapping[str, Column],
     keep: Column,
     eligible: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fuse consecutive pieces of each key into maximal runs, and return those that satisfy ``keep``.
 
     Pieces and runs have the same columns: the keys, ``started``, ``ended`` and one for each associative
     aggregate in ``totals``. ``continues(previous)`` says whether a piece carries on the one before it, whose
     columns it gets from ``previous(name)``. ``eligible`` rules out early the pieces that cannot be part of a
-    kept run, and must not change within a run.
+    kept run, and must not change within a run. The blocks' runs are fused in so many ``tasks``, if given.
     """
     merged = named({"started": F.min("started"), "ended": F.max("ended"), **totals})
     eligible = F.lit(True) if eligible is None else eligible
@@ -93,8 +94,9 @@ def merge_runs(
     # Only runs at the edge of a block can reach into another. They share lane null; the rest stay apart.
     across = Window.partitionBy(*keys, "_lane").orderBy("started")
     blocks_meet = F.lag("_last").over(across) & F.col("_first")
+    lanes = local.withColumn("_lane", F.when(~at_edge, F.col(block)))
     return (
-        local.withColumn("_lane", F.when(~at_edge, F.col(block)))
+        (lanes.repartition(tasks, *keys, "_lane") if tasks else lanes)
         .withColumn("_joins", blocks_meet & continues(lambda name: F.lag(name).over(across)))
         .withColumn("_run", run_number(across))
         .groupBy(*keys, "_lane", "_run")

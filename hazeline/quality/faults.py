@@ -7,7 +7,7 @@ from hazeline.functions.time import HOUR, utc_day
 from hazeline.operators.histogram import middle_value, with_cumulative_counts
 from hazeline.operators.resample import hourly_means, measured
 from hazeline.operators.series import merge_runs
-from hazeline.operators.skew import current_versions_by_block
+from hazeline.operators.skew import current_versions_by_block, task_count
 from hazeline.schema import POLLUTANTS
 
 
@@ -28,6 +28,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 4) -> DataFrame:
         continues=lambda previous: F.array(*map(previous, POLLUTANTS)) == F.array(*POLLUTANTS),
         totals={"readings": F.sum("readings"), **{name: F.max(name) for name in POLLUTANTS}},
         keep=(F.col("readings") >= min_readings) & F.coalesce(*POLLUTANTS).isNotNull(),
+        tasks=task_count(readings),
     )
     return runs.select("city_id", "started", "ended", "readings", "pm25")
 

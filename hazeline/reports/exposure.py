@@ -9,7 +9,7 @@ from hazeline.functions.measures import aqi_label, mean_exceeds, row_per_measure
 from hazeline.functions.time import DAY, HOUR, MICROS, period_number, seconds_between, utc_day
 from hazeline.operators.resample import hourly_means, per_pollutant
 from hazeline.operators.series import merge_runs
-from hazeline.operators.skew import BLOCK, current_versions_by_block
+from hazeline.operators.skew import BLOCK, current_versions_by_block, task_count
 from hazeline.schema import POLLUTANT_LIMITS
 
 
@@ -113,6 +113,7 @@ def episodes(
         totals={"over": F.max("over"), "readings": F.sum("readings"), "peak": F.min("peak")},
         keep=F.col("over"),
         eligible=F.col("over"),
+        tasks=task_count(readings),
     )
     limit = F.create_map(*(F.lit(item) for pair in limits.items() for item in pair))[F.col("pollutant")]
     peak_value = -F.col("peak.negated")
