@@ -12,6 +12,7 @@ from hazeline.functions.columns import array_literal
 from hazeline.functions.measures import on_scale
 from hazeline.functions.time import DAY
 from hazeline.models.common import TEST_DAYS, complete, first_test_day
+from hazeline.operators.skew import task_count
 from hazeline.schema import POLLUTANTS
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,16 @@ def predicted_index(readings: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     valid = F.coalesce(on_scale(), F.lit(False))
     held_out = F.col("ts") >= F.timestamp_seconds(F.lit(first_test_day(readings, test_days) * DAY))
     binned = complete(readings).withColumns(_bins(complete(readings).where(valid & ~held_out)))
-    rows = VectorAssembler(inputCols=POLLUTANTS, outputCol="features").transform(binned)
-    training, wanted = rows.where(valid & ~held_out), rows.where(~valid | held_out)
+    with_features = VectorAssembler(inputCols=POLLUTANTS, outputCol="features").transform
+    training, wanted = binned.where(valid & ~held_out), binned.where(~valid | held_out)
     if training.isEmpty():
         log.warning("there are no readings before the test days to learn from")
         predicted = wanted.withColumn("prediction", F.lit(MIDDLE_OF_SCALE))
     else:
         tree = DecisionTreeClassifier(labelCol="aqi", maxDepth=9, maxBins=_MOST_SPLIT_POINTS, minInstancesPerNode=2)
-        predicted = tree.setSeed(0).fit(training).transform(wanted)
+        # MLlib caches each partition as one block of objects, many times the size of its rows in a file.
+        dealt = training.select("record_id", "aqi", *POLLUTANTS).repartition(task_count(readings), "record_id")
+        predicted = tree.setSeed(0).fit(with_features(dealt)).transform(with_features(wanted))
     return predicted.select(
         "record_id",
         F.when(valid, "test").otherwise("impute").alias("usage"),

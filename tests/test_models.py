@@ -81,6 +81,19 @@ def test_the_imputed_index_does_not_depend_on_the_layout(sample):
     assert one.exceptAll(other).isEmpty()
 
 
+def test_the_index_is_learned_from_partitions_of_bounded_size(sample, configure, monkeypatch):
+    configure({"spark.hazeline.taskRows": "8000"})
+    fit, sizes = imputation.DecisionTreeClassifier.fit, []
+
+    def counted_fit(tree, rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(tree, rows)
+
+    monkeypatch.setattr(imputation.DecisionTreeClassifier, "fit", counted_fit)
+    imputation.predicted_index(sample.readings)
+    assert max(sizes) <= 8000 < sum(sizes)
+
+
 def test_clusters_are_tight_settled_and_independent_of_the_layout(spark, sample):
     clusters = queries.cluster_cities(spark, sample.folder)
     assert_same_table(clustering.city_clusters(sample.readings.repartition(7)).toArrow(), clusters.toArrow())
