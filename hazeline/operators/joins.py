@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.layout import estimated_bytes
 
+# A sieve has at most this many rows of 64 bits, so it can always be broadcast.
+_SIEVE_ROWS = 1 << 19
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -30,6 +33,22 @@ def lookup(
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def among(rows: DataFrame, probes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that agree with one of ``probes`` in the columns ``on``.
+
+    Keys too many to broadcast each set one bit of a sieve, which keeps most other rows out of the exact join's shuffle.
+    """
+    keys = probes.select(*on)
+    if not fits_broadcast(keys):
+        hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+        slot = F.pmod(F.shiftright(hashed, 6), _SIEVE_ROWS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        sieve = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+        sifted = rows.withColumn("_slot", slot).join(F.broadcast(sieve), "_slot")
+        rows = sifted.where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_slot", "_bits")
+    return lookup(rows, keys.distinct(), on, on[0], "left_semi", salts=1)
+
+
 def with_city(rows: DataFrame, cities: DataFrame, spread_by: str, *details: str) -> DataFrame:
     """The rows of known cities, with the ``details`` columns of their city."""
     return lookup(rows, cities.select("city_id", *details), ["city_id"], spread_by)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.measures import is_critical
 from hazeline.functions.time import utc_day
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import among, lookup
 from hazeline.operators.latest import last_per_key
 from hazeline.schema import MEASURES, MEASURES_SCHEMA, READINGS, ddl
 from hazeline.sources.table import Batch, Table
@@ -39,13 +39,15 @@ class AlertContext(Consumer):
         return both.where("city_id is not null")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        new_readings = self._current(rows.where("record_id is not null"))
+        new_readings = rows.where("record_id is not null").select(*READINGS.columns)
         new_alerts = rows.where("alert_id is not null").select(*self.ALERT)
-        with cached(new_readings), cached(new_alerts):
+        with cached(new_alerts):
+            # Few readings ever meet an alert, so versions are stored as they come and folded only when one does.
             self._readings.add(new_readings, batch)
             # Stored alerts only have to meet the new readings; older readings are fetched for new alerts alone.
-            stored_alerts = self._matches.matching(new_readings, self.MOMENT).select(*self.ALERT)
-            revised = lookup(stored_alerts, new_readings, self.MOMENT, "alert_id", salts=1)
+            stored_alerts = self._matches.beside(new_readings).select(*self.ALERT)
+            revisions = self._current(among(new_readings, stored_alerts, self.MOMENT))
+            revised = lookup(stored_alerts.distinct(), revisions, self.MOMENT, "alert_id", salts=1)
             offers = self._readings.matching(new_alerts, self.MOMENT)
             fresh = lookup(new_alerts, offers, self.MOMENT, "alert_id", "left", salts=1)
             self._matches.add(fresh.unionByName(revised), batch)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.time import DAY, period_number
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import among
 from hazeline.sources.table import NULL_PARTITION, Batch, Table
 
 # After this many writes their files are merged, after this many merges those are, and so on.
@@ -42,10 +42,13 @@ class FoldedTable:
         """One row per key."""
         return self._fold(self.table.read())
 
+    def beside(self, probes: DataFrame) -> DataFrame:
+        """The rows of the partitions that ``probes`` belong to, not folded."""
+        return self.table.read(self.table.partitions_of(probes))
+
     def matching(self, probes: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that agree with one of ``probes`` in the columns ``on``, which must decide the partition."""
-        stored = self.table.read(self.table.partitions_of(probes))
-        return self._fold(lookup(stored, probes.select(*on).distinct(), on, on[0], "left_semi", salts=1))
+        return self._fold(among(self.beside(probes), probes, on))
 
 
 class IntervalTable:
