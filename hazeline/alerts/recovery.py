@@ -7,7 +7,7 @@ from hazeline.functions.measures import hundredths, row_per_measure
 from hazeline.functions.time import seconds_between
 from hazeline.operators.joins import lookup
 from hazeline.operators.series import with_running
-from hazeline.operators.skew import BLOCK, TimeBlocks
+from hazeline.operators.skew import BLOCK, TimeBlocks, task_count
 from hazeline.schema import LIMITS
 from hazeline.sources.workspace import materialize
 
@@ -23,21 +23,23 @@ _THRESHOLD_BITS = 27
 def recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """For each alert, the first later reading of its city with a value from zero to the alert's own threshold."""
     raised = alerts.dropna(subset=RULE).where(F.col("pollutant").isin(*LIMITS))
+    tasks = task_count(readings.select("ts").union(alerts.select("ts")))
     blocks = TimeBlocks(readings.select("city_id", "ts").union(raised.select("city_id", "ts")))
-    raised, readings = blocks.add_to(raised), blocks.add_to(readings)
-    spans = materialize(raised.groupBy(*RULE, "block").agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    raised, readings, flooded = blocks.add_to(raised), blocks.add_to(readings), blocks.floods is not None
+    rules = materialize(raised.select(*RULE).distinct())
 
-    rule_counts = spans.select(*RULE).distinct().groupBy("city_id").count()
+    rule_counts = rules.groupBy("city_id").count()
     varied = materialize(rule_counts.where(F.col("count") > MOST_RULES).select("city_id"))
 
     def cities_of(how: str, *tables: DataFrame) -> list[DataFrame]:
         return [lookup(rows, varied, ["city_id"], "block", how) for rows in tables]
 
     if varied.isEmpty():
-        outcomes = _by_rules(raised, readings, spans)
+        outcomes = _by_rules(raised, readings, rules, tasks, flooded)
     else:
         banded = _by_bands(*cities_of("left_semi", raised, readings))
-        outcomes = _by_rules(*cities_of("left_anti", raised, readings, spans)).unionByName(banded)
+        rules = lookup(rules, varied, ["city_id"], "threshold", "left_anti")
+        outcomes = _by_rules(*cities_of("left_anti", raised, readings), rules, tasks, flooded).unionByName(banded)
     return raised.join(outcomes, [*RULE, "ts"], "left").select(
         "alert_id",
         "city_id",
@@ -49,43 +51,47 @@ def recoveries(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_rules(raised: DataFrame, readings: DataFrame, spans: DataFrame) -> DataFrame:
-    """``recovered_at`` per rule and time, given the ``spans`` of each rule's alerts within each block.
+def _by_rules(raised: DataFrame, readings: DataFrame, rules: DataFrame, tasks: int, flooded: bool) -> DataFrame:
+    """``recovered_at`` per rule and time of an alert.
 
-    In blocks with alerts, alerts and good readings are laid on one timeline per rule, which is read backwards.
-    Of other blocks only the first good reading is kept.
+    Readings and alerts are shuffled once, by block. There they are laid on one timeline per rule, which is read
+    backwards. Only the alerts and the block's first good reading leave it.
     """
-    rule_block = [*RULE, "block"]
-
-    def good_readings(rules: DataFrame, on: list[str]) -> DataFrame:
-        """Readings within the threshold of ``rules``, which are packed so that each reading is joined once."""
-        packed = rules.groupBy(*on).agg(F.collect_list(F.struct(*rules.drop(*on).columns)).alias("rules"))
-        value = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in LIMITS))
-        tested = lookup(readings, packed, on, "record_id").select("*", F.inline("rules"))
-        return tested.where(value.between(0, F.col("threshold")))
-
-    later = Window.rowsBetween(Window.unboundedPreceding, -1)
-    beyond = (
-        good_readings(spans.select(*RULE).distinct(), ["city_id"])
-        .select(*rule_block, "ts")
-        .unionByName(spans.select(*rule_block), allowMissingColumns=True)
-        .groupBy(*rule_block)
-        .agg(F.min(F.min("ts")).over(later.partitionBy(*RULE).orderBy(F.desc("block"))).alias("good_beyond"))
-    )
-    # Everything after a block's last alert shares one point on the timeline, which has no ts.
-    later_in_block = later.partitionBy(*rule_block).orderBy(F.desc_nulls_first("ts"))
-    inside = (
-        good_readings(spans, BLOCK)
-        .where(F.col("ts") > F.col("first"))
-        .select(*rule_block, F.when(F.col("ts") <= F.col("last"), F.col("ts")).alias("ts"), F.col("ts").alias("good"))
-        .unionByName(raised.select(*rule_block, "ts", F.lit(True).alias("alert")), allowMissingColumns=True)
-        .groupBy(*rule_block, "ts")
-        .agg(F.min("good").alias("good"), F.bool_or("alert").alias("alert"))
-        .withColumn("good_inside", F.min("good").over(later_in_block))
-        .where("alert")
+    rule_block, rule = [*RULE, "block"], F.struct("pollutant", "threshold")
+    is_alert, micros = F.col("threshold").isNotNull(), F.unix_micros("ts")
+    events = readings.where("city_id is not null").select(*BLOCK, "ts", *LIMITS)
+    events = events.unionByName(raised.select(*rule_block, "ts"), allowMissingColumns=True)
+    if flooded:
+        # An instant with too many rows for a task comes down to its lowest values and one alert per rule.
+        lowest = (F.min(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in LIMITS)
+        events = materialize(events.groupBy(*rule_block, "ts").agg(*lowest))
+
+    alerted = F.when(is_alert, micros)
+    spans = events.groupBy(*BLOCK).agg(F.min(alerted).alias("first"), F.max(alerted).alias("last"))
+    packed = rules.groupBy("city_id").agg(F.collect_list(rule).alias("rules"))
+    ruled = materialize(lookup(spans, packed, ["city_id"], "block", salts=1))
+    own_rules = F.inline(F.when(is_alert, F.array(rule)).otherwise(F.col("rules")))
+    # Everything after a block's last alert shares one point on the timeline. What precedes its first has none.
+    point = F.when(micros >= F.col("first"), F.least(micros, F.col("last") + 1))
+    value = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in LIMITS))
+    backwards = Window.partitionBy(*rule_block).orderBy(F.desc_nulls_last("point"))
+    inside = materialize(
+        events.repartition(tasks, *BLOCK)
+        .join(ruled.repartition(tasks, *BLOCK).hint("shuffle_hash"), BLOCK)
+        .select(*BLOCK, "ts", *LIMITS, is_alert.alias("alert"), point.alias("point"), own_rules)
+        .where(F.col("alert") | value.between(0, F.col("threshold")))
+        .groupBy(*rule_block, "point")
+        .agg(F.min(F.when(~F.col("alert"), F.col("ts"))).alias("good"), F.bool_or("alert").alias("alert"))
+        .withColumn("good_inside", F.min("good").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("opens", F.lead("alert").over(backwards).isNull())
+        .where("alert OR opens")
     )
+    later = Window.partitionBy(*RULE).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    good_beyond = F.min(F.least("good", "good_inside")).over(later)
+    beyond = inside.where("opens").select(*rule_block, good_beyond.alias("good_beyond"))
     recovered_at = F.coalesce("good_inside", "good_beyond").alias("recovered_at")
-    return inside.join(beyond, rule_block, "left").select(*RULE, "ts", recovered_at)
+    answered = inside.where("alert").join(beyond, rule_block, "left")
+    return answered.select(*RULE, F.timestamp_micros("point").alias("ts"), recovered_at)
 
 
 def _by_bands(raised: DataFrame, readings: DataFrame) -> DataFrame:

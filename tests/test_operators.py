@@ -121,6 +121,15 @@ def test_recoveries_are_the_same_for_cities_with_many_thresholds(awkward, config
     assert_matches_definition(recovery.recoveries(awkward.alerts, awkward.readings), "alert_recovery", awkward.folder)
 
 
+def test_recoveries_read_the_measures_once(sample, configure, monkeypatch):
+    configure({GROUP_ROWS_SETTING: "50000"})
+    materialize, steps = recovery.materialize, []
+    monkeypatch.setattr(recovery, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(recovery.recoveries(sample.alerts, sample.readings))
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
+    assert sum("FileScan" in line and "pm25#" in line for line in plans.splitlines()) == 1
+
+
 @pytest.mark.parametrize("group_rows", ["1", "100"])
 def test_only_sent_alerts_restart_the_quiet_time(spark, configure, group_rows):
     configure({GROUP_ROWS_SETTING: group_rows})
