init_warehouse: judge keys in one narrow pass

Symptom: Loading a history and loading it again read every fact eight times.
Evidence: Each load scanned its input for repeated keys, for refused rows and for sound rows. The second also shuffled 206 MB of whole rows to learn that none was new.
Fix: One pass over the key and the constrained columns finds the repeated, broken and new keys. Whole rows are read only when some have to be stored or refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 706 s, shuffle 4.93 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4160 -> 3098 s, shuffle 29.58 -> 16.97 GB, spill 3.45 -> 1.72 GB, read 29.70 -> 16.76 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 897 -> 800 s, shuffle 4.91 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.79 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import among, lookup
 from hazeline.schema import CITIES, STAR, TableSpec
 from hazeline.sources.warehouse import ParquetWarehouse, Store
-from hazeline.warehouse.constraints import conform, record_refusals, with_reasons
+from hazeline.sources.workspace import materialize, short_lived_stages
+from hazeline.warehouse.constraints import conform, pending_keys, record_refusals, with_reasons
 
 
 def initialise(warehouse: ParquetWarehouse, history: Store) -> None:
@@ -20,12 +22,29 @@ def initialise(warehouse: ParquetWarehouse, history: Store) -> None:
         load(warehouse, spec, history.read(spec))
 
 
+@short_lived_stages()
 def load(warehouse: ParquetWarehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Append the sound ``rows`` whose key the table does not hold yet."""
-    checked = with_reasons(rows, spec, warehouse.read(CITIES))
-    record_refusals(warehouse.side_table(f"{spec.name}_refused"), checked.where("reasons is not null"))
+    """Append the sound ``rows`` whose key the table does not hold yet.
+
+    One narrow pass finds the refused and the new keys. Whole rows are read only for a table that gets some.
+    """
+    key, cities, stored = spec.key, warehouse.read(CITIES), warehouse.read(spec)
+    # An empty table holds no keys to compare, and keys of another type can be compared only once they are conformed.
+    compare_keys = bool(warehouse.table(spec).partitions()) and rows.select(key).dtypes == stored.select(key).dtypes
+    keys = pending_keys(rows, spec, cities, stored if compare_keys else None)
+    pending = materialize(keys if compare_keys else keys.where("status != 'new'"))
+    found = {status for (status,) in pending.select("status").distinct().collect()}
+
+    may_repeat = among(rows, pending.where("status = 'repeated'"), [key]) if "repeated" in found else rows.limit(0)
+    checked = with_reasons(rows, spec, cities, may_repeat=may_repeat)
+    refused = checked.where("reasons is not null") if found & {"repeated", "broken"} else checked.limit(0)
+    record_refusals(warehouse.side_table(f"{spec.name}_refused"), refused)
+
     sound = conform(checked.where("reasons is null").drop("reasons"), spec.fields)
-    warehouse.append(spec, sound.join(warehouse.read(spec), spec.key, "left_anti"))
+    if not compare_keys:
+        warehouse.append(spec, sound.join(stored, key, "left_anti"))
+    elif "new" in found:
+        warehouse.append(spec, lookup(sound, pending.where("status = 'new'"), [key], key, "left_semi", salts=1))
 
 
 def describe(store: Store) -> DataFrame:

@@ -2,7 +2,8 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators.skew import GROUP_ROWS_SETTING
 from hazeline.session import build_session
@@ -64,6 +65,23 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def metered(spark: SparkSession) -> Callable[[DataFrame], tuple[DataFrame, Accumulator]]:
+    """Wrap rows in a source that counts how many of them are read."""
+
+    def meter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), rows_read
+
+    return meter
+
+
 @pytest.fixture(scope="session")
 def large_data_session(spark: SparkSession) -> SparkSession:
     """A second session that always takes the paths of large data."""

@@ -13,6 +13,7 @@ from hazeline.warehouse import constraints, history, queries, setup, sharing
 from hazeline.warehouse.cities import correct_coordinates, id_map, merge_duplicates, seed
 from hazeline.warehouse.rollups import DailyRollup, Retention
 from tests.comparison import assert_matches_definition, assert_same_table, run_sql
+from tests.conftest import AS_IF_LARGE
 from tests.rows import alerts, at, cities, messages, readings, values
 
 
@@ -42,6 +43,63 @@ def test_refusals_of_several_loads_accumulate(spark, warehouse):
     assert values(warehouse.side_table("dim_city_refused").read(), "city_id") == [1, 2]
 
 
+@pytest.mark.parametrize(("city_id", "passes"), [(None, [2, 1]), (7, [3, 2])])
+def test_a_load_reads_its_rows_again_only_to_write_them(spark, warehouse, metered, city_id, passes):
+    for expected in passes:
+        facts, rows_read = metered(readings(spark, {"city_id": None}, {"city_id": city_id}))
+        setup.load(warehouse, READINGS, facts)
+        assert rows_read.value == 2 * expected
+
+
+def test_keys_are_judged_without_reading_the_measures(sample, capsys):
+    constraints.pending_keys(sample.readings, READINGS, sample.cities).explain("formatted")
+    assert "ReadSchema: struct<record_id:bigint,city_id:bigint,ts:timestamp>" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_later_load_checks_all_its_rows_and_adds_only_new_keys(spark, warehouse, configure, settings):
+    configure(settings)
+    warehouse.append(CITIES, cities(spark, {}))
+    warehouse.append(ALERTS, alerts(spark, *({"alert_id": key} for key in (1, 2, 2, 3, 4))))
+    refused = warehouse.side_table("fact_alerts_refused")
+    setup.load(warehouse, ALERTS, alerts(spark))
+    assert refused.read().isEmpty()
+    later = alerts(
+        spark,
+        {"alert_id": 1, "pollutant": "no2"},
+        {"alert_id": 3, "pollutant": "x" * 21},
+        {"alert_id": 5, "city_id": None, "pollutant": None, "alert_level": ""},
+        {"alert_id": 6, "city_id": 7},
+        *({"alert_id": key} for key in (None, None, 2, 2, 6)),
+    )
+    for _ in range(2):
+        setup.load(warehouse, ALERTS, later)
+    assert values(warehouse.read(ALERTS), "alert_id") == [1, 2, 2, 3, 4, 5]
+    assert values(warehouse.read(ALERTS), "pollutant") == [*["pm25"] * 5, None]
+    assert values(refused.read(), "alert_id", "reasons") == [
+        *[(None, "alert_id_missing")] * 2,
+        *[(2, "alert_id_repeated")] * 2,
+        (3, "pollutant_too_long"),
+        (6, "alert_id_repeated"),
+        (6, "alert_id_repeated,unknown_city"),
+    ]
+
+
+def test_copies_in_the_table_neither_refuse_a_row_nor_let_it_in_again(spark, warehouse):
+    warehouse.append(CITIES, cities(spark, *({"city_id": key} for key in range(1, 10) for _ in range(key))))
+    for given in (9, 0):
+        setup.load(warehouse, CITIES, cities(spark, *[{}] * given))
+    assert warehouse.read(CITIES).count() == 45 and warehouse.side_table("dim_city_refused").read().isEmpty()
+
+
+def test_keys_of_another_type_are_conformed_and_loaded_once(spark, warehouse):
+    places = cities(spark, {"city_name": "01"}, {"city_name": "two"})
+    for _ in range(2):
+        setup.load(warehouse, CITIES, places.withColumn("city_id", places.city_name))
+    assert values(warehouse.read(CITIES), "city_id") == [1]
+    assert values(warehouse.side_table("dim_city_refused").read(), "reasons") == ["city_id_does_not_fit"]
+
+
 def test_the_set_up_describes_what_it_stored(spark, awkward):
     sound_cities = "FROM dim_city WHERE length(city_name) <= 100 AND coalesce(length(country), 0) <= 10"
     sound_city = f"(city_id IS NULL OR city_id IN (SELECT city_id {sound_cities}))"
