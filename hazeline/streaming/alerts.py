@@ -43,10 +43,10 @@ class AlertContext(Consumer):
         new_alerts = rows.where("alert_id is not null").select(*self.ALERT)
         with cached(new_alerts):
             # Few readings ever meet an alert, so versions are stored as they come and folded only when one does.
-            self._readings.add(new_readings, batch)
-            # Stored alerts only have to meet the new readings; older readings are fetched for new alerts alone.
-            stored_alerts = self._matches.beside(new_readings).select(*self.ALERT)
-            revisions = self._current(among(new_readings, stored_alerts, self.MOMENT))
+            days, late_readings = self._readings.add_and_read(new_readings, batch, self._matches.table.partitions())
+            # Stored alerts only have to meet their days' new readings; older readings are fetched for new alerts alone.
+            stored_alerts = self._matches.table.read(days).select(*self.ALERT)
+            revisions = self._current(among(late_readings, stored_alerts, self.MOMENT))
             revised = lookup(stored_alerts.distinct(), revisions, self.MOMENT, "alert_id", salts=1)
             offers = self._readings.matching(new_alerts, self.MOMENT)
             fresh = lookup(new_alerts, offers, self.MOMENT, "alert_id", "left", salts=1)

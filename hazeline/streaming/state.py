@@ -38,6 +38,20 @@ class FoldedTable:
         if reach > 1:
             self.table.compact(fold=self._fold, after_version=version - reach)
 
+    def add_and_read(self, rows: DataFrame, batch: Batch, partitions: set[str]) -> tuple[set[str], DataFrame]:
+        """Add a batch's rows, and return which of ``partitions`` they fall in and the rows that fall in those.
+
+        Both come from the folders just written. Only if a replay or a merge hides those are ``rows`` computed again.
+        """
+        before = self.table.manifest()
+        self.add(rows, batch)
+        after = self.table.manifest()
+        if before.holds(batch) or after.version != before.version + 1:
+            touched = self.table.partitions_of(rows) & partitions
+            return touched, rows.where(self.table.label().isin(touched))
+        written = [folder for folder in after.folders_of(partitions) if folder not in before.folders]
+        return {after.folders[folder] for folder in written}, self.table.read_folders(after, written)
+
     def read(self) -> DataFrame:
         """One row per key."""
         return self._fold(self.table.read())

@@ -1,10 +1,18 @@
 """The cost of matching alerts with their readings."""
 
-from hazeline.sources.table import Batch
+import pytest
+
+from hazeline.functions.time import utc_day
+from hazeline.sources.table import Batch, Table
+from hazeline.streaming import state
 from hazeline.streaming.alerts import AlertContext
 from tests.rows import alerts, at, readings, values
 
 
+def critical(spark, *rows):
+    return alerts(spark, *({"alert_level": "CRITICAL", **row} for row in rows))
+
+
 def test_readings_without_an_alert_stay_out_of_shuffled_joins(spark, tmp_path, as_if_large, monkeypatch):
     history = readings(spark, *({"ts": at(minutes=minute)} for minute in range(300)))
     log = alerts(spark, *({"ts": at(minutes=minute), "alert_level": "CRITICAL"} for minute in (5, 9)))
@@ -20,3 +28,42 @@ def test_readings_without_an_alert_stay_out_of_shuffled_joins(spark, tmp_path, a
     view.apply(view.combine(log.where("alert_id = 2"), history), Batch("stream", 1))
     assert values(view.read(), "alert_id", "record_id") == [(1, 6), (2, 10)]
     assert max(sizes) < 10
+
+
+def test_a_batch_is_read_once_for_its_readings_and_once_for_its_alerts(spark, tmp_path, metered):
+    view = AlertContext(spark, str(tmp_path))
+    view.apply(view.combine(critical(spark, {}), readings(spark)), Batch("stream", 0))
+    rows, rows_read = metered(view.combine(critical(spark, {"alert_id": 2}), readings(spark, {})))
+    view.apply(rows, Batch("stream", 1))
+    assert values(view.read(), "alert_id", "record_id") == [(1, 1), (2, 1)]
+    assert rows_read.value == 2 * 2
+
+
+def test_only_the_new_files_of_the_wanted_days_are_read_back(spark, tmp_path):
+    table = state.FoldedTable(Table(spark, str(tmp_path), utc_day()))
+    table.add(readings(spark, {"record_id": 7}), Batch("stream", 0))
+    arrived = readings(spark, {}, {"ts": at(days=1)})
+    days, rows = table.add_and_read(arrived, Batch("stream", 1), {"2024-03-03", "2024-03-04"})
+    assert days == {"2024-03-04"} and values(rows, "record_id") == [1] and len(rows.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("event", ["nothing", "merge", "stop"])
+def test_late_and_odd_readings_reach_stored_alerts_whatever_follows_their_write(spark, tmp_path, monkeypatch, event):
+    def stop(*_):
+        raise InterruptedError
+
+    if event == "merge":
+        monkeypatch.setattr(state, "MERGE_EVERY", 3)
+    view = AlertContext(spark, str(tmp_path))
+    log = critical(spark, {}, {"alert_id": 1}, {"ts": at(days=1), "pollutant": None}, {"ts": None}, {"city_id": None})
+    view.apply(view.combine(log, readings(spark, {"aqi": 1})), Batch("stream", 0))
+    late = readings(spark, {"aqi": 2}, {"ts": at(days=1)}, {"ts": None}, {"city_id": None}, {"record_id": None})
+    rows = view.combine(critical(spark), late)
+    if event == "stop":
+        monkeypatch.setattr(view._matches, "add", stop)
+        with pytest.raises(InterruptedError):
+            view.apply(rows, Batch("stream", 1))
+        view = AlertContext(spark, str(tmp_path))
+    view.apply(rows, Batch("stream", 1))
+    view.apply(rows.limit(0), Batch("stream", 2))
+    assert values(view.read(), "alert_id", "record_id", "aqi") == [(1, 1, 2), (3, 2, None), (4, None, None)]
