responses_to_city_cards: count readings in the cards' pass

Symptom: The status of each city read all stored readings twice.
Evidence: One scan of 4.2 million rows found each city's newest reading, a second counted its readings, and a sort-merge join put the two together.
Fix: The cards take further per-city totals into their own aggregate, and carry only the measures that the status shows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 597 s, shuffle 2.14 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 2710 -> 2026 s, shuffle 12.99 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 20.21 -> 17.82 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 596 -> 659 s, shuffle 2.14 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.95 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -1,6 +1,8 @@
 """One function per dashboard panel. Panels show only rows whose city is in the dimension."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import named
@@ -17,12 +19,20 @@ COMPARED = ("pm25", "aqi")
 _SHORTLIST_FACTOR = 20
 
 
-def cards(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each city's newest reading, with the label and colour of its index and its UTC clock time."""
+def cards(
+    readings: DataFrame,
+    cities: DataFrame,
+    measures: tuple[str, ...] = CARD_MEASURES,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Each city's newest reading, with the label and colour of its index and its UTC clock time.
+
+    ``measures`` must include the index. ``totals`` are aggregates over all of a city's readings to show beside it.
+    """
     return (
-        latest_per_city(readings, *CARD_MEASURES)
+        latest_per_city(readings, *measures, totals=totals)
         .join(cities, "city_id")
-        .select("city_id", "city_name", "ts", *CARD_MEASURES)
+        .select("city_id", "city_name", "ts", *measures, *(totals or ()))
         .withColumns({"aqi_label": aqi_label(), "aqi_color": aqi_color(), "clock": clock("ts")})
     )
 

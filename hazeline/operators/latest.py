@@ -1,17 +1,28 @@
 """One winning row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import named
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+
+def last_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Per key, the ``order`` and ``carry`` columns of the row that sorts last by ``order``.
 
-    It is an aggregate, so every task sends at most one row per key into the shuffle.
+    It is an aggregate, so every task sends at most one row per key into the shuffle. ``totals`` are further
+    aggregates over all rows of a key, computed in the same pass.
     """
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *carry)).alias("_row")).select(*keys, "_row.*")
+    totals = totals or {}
+    last = F.max(F.struct(*order, *carry)).alias("_row")
+    return rows.groupBy(*keys).agg(last, *named(totals)).select(*keys, "_row.*", *totals)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -19,9 +30,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ca
     return rows.groupBy(*keys).agg(F.min(F.struct(*order, *carry)).alias("_row")).select(*keys, "_row.*")
 
 
-def latest_per_city(readings: DataFrame, *measures: str) -> DataFrame:
-    """Each city's newest reading; of several at that time, the one stored last."""
-    return last_per_key(readings.where("city_id is not null"), ["city_id"], ["ts", "record_id"], measures)
+def latest_per_city(readings: DataFrame, *measures: str, totals: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each city's newest reading; of several at that time, the one stored last. ``totals`` cover all its readings."""
+    return last_per_key(readings.where("city_id is not null"), ["city_id"], ["ts", "record_id"], measures, totals)
 
 
 def current_versions(readings: DataFrame, *measures: str) -> DataFrame:

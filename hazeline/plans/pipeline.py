@@ -20,15 +20,11 @@ def run_pipeline(responses: DataFrame, topic: Topic, warehouse: Warehouse, home:
 
 def city_status(warehouse: Warehouse) -> DataFrame:
     """Each city's newest reading, its stored readings, and the readings and alerts that came from the topic."""
-    readings = warehouse.read(READINGS)
-    counts = readings.groupBy("city_id").agg(
-        F.count("*").alias("readings"), F.count("msg_offset").alias("new_readings")
-    )
+    counts = {"readings": F.count("*"), "new_readings": F.count("msg_offset")}
     alerts = warehouse.read(ALERTS).groupBy("city_id").agg(F.count("msg_offset").alias("new_alerts"))
     return (
-        cards(readings, warehouse.read(CITIES))
-        .select("city_id", "city_name", "ts", "aqi", "aqi_label", "pm25")
-        .join(counts, "city_id")
+        cards(warehouse.read(READINGS), warehouse.read(CITIES), ("aqi", "pm25"), counts)
+        .select("city_id", "city_name", "ts", "aqi", "aqi_label", "pm25", *counts)
         .join(alerts, "city_id", "left")
         .fillna(0, ["new_alerts"])
     )

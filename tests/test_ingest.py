@@ -19,7 +19,7 @@ from hazeline.warehouse import quarantine
 from hazeline.warehouse.history import catch_up
 from tests.comparison import assert_matches_definition
 from hazeline.warehouse.sharing import copy_new_cities
-from tests.rows import cities, messages, readings, values
+from tests.rows import at, cities, messages, readings, values
 
 SMOKY = {"pm25": 80, "aqi": 5}
 
@@ -87,6 +87,18 @@ def test_ids_follow_the_history_in_offset_order_whatever_the_offsets(spark, topi
     assert len(set(values(warehouse.read(ALERTS), "alert_id"))) == 6
 
 
+def test_the_city_status_counts_repeated_and_incomplete_readings(spark, topic, warehouse, run):
+    assert city_status(warehouse).isEmpty()
+    warehouse.append(CITIES, cities(spark, *({"city_id": key, "city_name": None} for key in (2, 2, 3, None))))
+    twice = [{"record_id": 9, "city_id": 2, "ts": at(hours=1)}] * 2
+    odd = {"city_id": 2, "ts": None, "aqi": 1}, {"city_id": None}, {"city_id": 8}, {"record_id": None, "aqi": 1}
+    warehouse.append(READINGS, readings(spark, *twice, *odd))
+    topic.append(messages(spark, SMOKY))
+    run()
+    status = values(city_status(warehouse), "city_id", "aqi_label", "pm25", "readings", "new_readings", "new_alerts")
+    assert status == [(1, "Very Poor", 80, 2, 1, 2), *[(2, "Unknown", None, 3, 0, 0)] * 2]
+
+
 def test_the_restart_drill_stops_even_if_the_first_batch_has_no_facts(spark, tmp_path, monkeypatch):
     def watched(*arguments):
         stops.append(stop_between_writes(*arguments))

@@ -13,13 +13,14 @@ from hazeline.ingest.messages import accepted, screen
 from hazeline.ingest.responses import read_polls, to_messages
 from hazeline.operators.joins import with_city
 from hazeline.operators.skew import current_versions_by_block
+from hazeline.plans.pipeline import city_status
 from hazeline.quality.faults import stuck_runs
 from hazeline.reports.exposure import daily_peak_ozone, episodes, time_per_category
 from hazeline.reports.smoothing import fading_mean, trailing_day
-from hazeline.schema import READINGS
+from hazeline.schema import CITIES, READINGS
 from hazeline.sources.dataset import Dataset
 from hazeline.sources.warehouse import ParquetWarehouse
-from tests.rows import at, readings
+from tests.rows import at, cities, readings
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.shuffle.partitions": "64",
@@ -72,6 +73,18 @@ def test_cards_are_reduced_before_their_only_shuffle(sample, plan):
     assert text.index("partial_max") < text.index("hashpartitioning(")
 
 
+def test_the_city_status_scans_and_shuffles_the_readings_once(spark, tmp_path, plan):
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
+    warehouse.append(CITIES, cities(spark, {}))
+    warehouse.append(READINGS, readings(spark, {}))
+    text = plan(city_status(warehouse))
+    assert re.findall(r"ReadSchema: struct<(.*)>", text) == [
+        "record_id:bigint,city_id:bigint,ts:timestamp,pm25:decimal(8,2),aqi:int,msg_offset:bigint",
+        "city_id:bigint,city_name:string",
+    ]
+    assert text.count("hashpartitioning(") == 1
+
+
 def test_the_newest_rows_need_no_sort_of_the_table(sample, plan):
     text = plan(panels.newest_readings(sample.readings, sample.cities))
     assert "TakeOrderedAndProject" in text and "partitioning(" not in text
