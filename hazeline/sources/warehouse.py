responses_to_city_cards: skip old rows when finding the next id

Symptom: A new ingest read the id of every stored reading before its first batch.
Evidence: Finding the greatest id took a scan of 3.9 million rows, which grows with the history.
Fix: The newest day is read first, and its greatest id filters the other days, so Parquet statistics skip whatever holds no greater one. The id is the same however ids are ordered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 597 s, shuffle 2.14 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 2710 -> 2026 s, shuffle 12.99 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 20.21 -> 17.82 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 596 -> 659 s, shuffle 2.14 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.95 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -61,6 +61,22 @@ class ParquetWarehouse:
         self.table(spec).append(rows, batch)
 
 
+def next_key(store: Store, spec: TableSpec) -> int:
+    """The first positive key above all those of a fact table.
+
+    In Parquet the newest day is read first, so that file statistics rule out whatever holds no greater key.
+    """
+    if isinstance(store, ParquetWarehouse):
+        days = sorted(store.table(spec).partitions())
+        parts = [store.table(spec).read(set(some)) for some in (days[-1:], days[:-1]) if some]
+    else:
+        parts = [store.read(spec)]
+    key = 1
+    for rows in parts:
+        key = rows.where(F.col(spec.key) >= key).agg(F.max(spec.key) + 1).first()[0] or key
+    return key
+
+
 @dataclass(frozen=True)
 class FactLogs:
     """A mirror that appends facts and alerts to one log each, from which other streaming jobs can read them."""

@@ -14,7 +14,7 @@ from hazeline.schema import ALERTS, CITIES, LIMITS, MEASURES, QUARANTINE, READIN
 from hazeline.sources.files import Files
 from hazeline.sources.table import Batch
 from hazeline.sources.topic import Feed
-from hazeline.sources.warehouse import Warehouse
+from hazeline.sources.warehouse import Warehouse, next_key
 from hazeline.sources.workspace import cached, short_lived_stages
 from hazeline.streaming.consumer import Consumer
 
@@ -89,10 +89,7 @@ class Ingest(Consumer):
     def _register(self, path: str, from_latest: bool) -> dict:
         """What is settled once per consumer: its name, its place in the topic and the first ids it may use."""
         if not self._files.exists(path):
-            first_ids = {
-                spec.key: self.primary.read(spec).agg(F.greatest(F.max(spec.key), F.lit(0)) + 1).first()[0]
-                for spec in (READINGS, ALERTS)
-            }
+            first_ids = {spec.key: next_key(self.primary, spec) for spec in (READINGS, ALERTS)}
             position = self.topic.end() if from_latest else None
             self._files.create_json(path, {"name": f"ingest-{uuid4().hex}", "position": position, **first_ids})
         return self._files.read_json(path)

@@ -87,6 +87,27 @@ def test_ids_follow_the_history_in_offset_order_whatever_the_offsets(spark, topi
     assert len(set(values(warehouse.read(ALERTS), "alert_id"))) == 6
 
 
+@pytest.mark.parametrize(("ids", "new_id"), [((3, 8, 8), 9), ((4, 2, 3), 5), ((7, 1, None), 8), ((-4, None, -2), 1)])
+def test_ids_follow_the_history_whichever_day_holds_its_greatest(spark, topic, warehouse, run, ids, new_id):
+    history = readings(spark, *({"record_id": key, "ts": at(days=day)} for day, key in enumerate(ids)))
+    warehouse.append(READINGS, history)
+    topic.append(messages(spark, {}))
+    run()
+    assert values(warehouse.read(READINGS).where("msg_offset = 1"), "record_id") == [new_id]
+
+
+def test_a_new_ingest_skips_older_files_that_hold_no_greater_id(spark, topic, warehouse, tmp_path, monkeypatch, capsys):
+    def explained_first(rows):
+        rows.explain("formatted")
+        return rows.head()
+
+    history = readings(spark, *({"ts": at(days=day)} for day in range(3)))
+    warehouse.append(READINGS, history)
+    monkeypatch.setattr(type(history), "first", explained_first)
+    Ingest(spark, topic, warehouse, f"{tmp_path}/home")
+    assert "GreaterThanOrEqual(record_id,4)" in capsys.readouterr().out
+
+
 def test_the_city_status_counts_repeated_and_incomplete_readings(spark, topic, warehouse, run):
     assert city_status(warehouse).isEmpty()
     warehouse.append(CITIES, cities(spark, *({"city_id": key, "city_name": None} for key in (2, 2, 3, None))))
